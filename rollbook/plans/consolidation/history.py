@@ -147,14 +147,14 @@ def history_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*STUDENT, "school_code", "grade", "home_lang", "parent_permission_codes", "learner_status").distinct()
 
 
-def read_coded_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history without its long remarks, which Spark can't prune once a whole record is chosen."""
-    return read_extract(spark, data_dir, HISTORY).drop("remarks")
+def without_remarks(history: DataFrame) -> DataFrame:
+    """For reports that don't show the long remarks. Spark can't prune a field of a record that is chosen whole."""
+    return history.drop("remarks")
 
 
 def history_student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's program history in one row."""
-    return summarize_history(read_coded_history(spark, data_dir)).select(
+    return summarize_history(without_remarks(read_extract(spark, data_dir, HISTORY))).select(
         *STUDENT,
         "last_row_id",
         "lep_status",
@@ -170,13 +170,13 @@ def history_student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_service_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dyslexia status, reportable years and services flag of each exported student."""
-    exported = consolidate_history(read_extract(spark, data_dir, STUDENTS), read_coded_history(spark, data_dir), AS_OF)
+    exported = consolidate_history(read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY)), AS_OF)
     return exported.select(*STUDENT, "learner_status", "dyslexic_status", "reported_years", "receiving_services").distinct()
 
 
 def active_learner_years(spark: SparkSession, data_dir: str, exit_pattern: str = EXIT_PATTERN) -> DataFrame:
     """The active students of the export, with years in US schools only for those who haven't left the program."""
-    students, history = read_extract(spark, data_dir, STUDENTS), read_coded_history(spark, data_dir)
+    students, history = read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY))
     exported = consolidate_history(students, history, AS_OF, active_only=True, exit_pattern=exit_pattern)
     exited = contains_pattern(F.col("learner_status"), exit_pattern)
     return exported.select(*STUDENT, "learner_status", exited.alias("exited"), "years_in_us_schools").distinct()

@@ -16,7 +16,7 @@ from rollbook.plans.consolidation.assessments import RANKED_LEVELS
 from rollbook.plans.consolidation.history import ACTIVE_STATUS
 from rollbook.plans.consolidation.roster import STUDENT_ROLE
 from rollbook.sources.inbox import decode_files, is_first_page, is_of_layout, missing_headers, page_records
-from rollbook.sources.layouts import ASSESSMENTS, DEMOGRAPHICS, EPISODES, HISTORY, INBOX, STUDENTS, SUPPLEMENT, USERS, Layout
+from rollbook.sources.layouts import ASSESSMENTS, DEMOGRAPHICS, EPISODES, FEED_MEMBERS, HISTORY, INBOX, STUDENTS, SUPPLEMENT, USERS, Layout
 from rollbook.sources.storage import materialize, new_folder, publish
 from rollbook.sources.tables import read_table
 
@@ -54,28 +54,36 @@ class Tolerance:
 
 def _measure(pages: DataFrame, layout: Layout, codes: dict[str, tuple[str, ...]]) -> DataFrame:
     """Per file of the layout and `measure`: its `value`, whether that `is_size`, and the file's `records`."""
-    records = clear_tokens(page_records(pages.where(is_of_layout(layout)), layout.headers), layout.fields, layout.null_tokens)
+    own = pages.where(is_of_layout(layout))
+    records = clear_tokens(page_records(own, layout.headers), layout.fields, layout.null_tokens)
     tests = {f"{name} blank": F.col(name).isNull() for name in layout.fields}
     tests |= {f"{name} = {code}": F.col(name) == code for name, watched in codes.items() for code in watched}
-    counted = records.groupBy(*FILE).agg(F.count("*").alias("records"), F.array(*map(F.count_if, tests.values())).alias("hits"))
+    shares = F.array(*[F.count_if(test) / F.count("*") for test in tests.values()])
+    counted = records.groupBy(*FILE).agg(F.count("*").alias("records"), shares.alias("shares"))
+    empty = own.where(F.size("records") == 0).select(*FILE, F.lit(0).alias("records"), F.array().alias("shares"))
 
     prefix = f"{layout.member}: " if layout.member else ""
     names = F.lit([prefix + name for name in ("records", *tests)])
-    values = F.array_prepend(F.transform("hits", lambda hits: hits / F.col("records")), F.log("records"))
-    measures = counted.select(*FILE, "records", F.posexplode(F.map_from_arrays(names, values)).alias("place", "measure", "value"))
-    return measures.withColumn("is_size", F.col("place") == 0).drop("place")
+    values = F.posexplode(F.array_prepend("shares", F.log1p("records"))).alias("place", "value")
+    place = F.col("place")
+    return (
+        stack([counted, empty])
+        .select(*FILE, "records", values)
+        .select(*FILE, "records", names[place].alias("measure"), "value", (place == 0).alias("is_size"))
+    )
 
 
 def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per file that is readable and has all its headers and some records.
 
     `deviation` is that of the file's most unusual measure, `held_back` says whether any is abnormal, and `reasons`
-    names those that are.
+    names those that are. An archive member without records is abnormal however much sizes vary.
     """
-    pages = materialize(decode_files(files.where(F.col("feed").isin([layout.feed for layout, _ in WATCHED_CODES]))))
-    incomplete = pages.where(is_first_page() & ((F.size(missing_headers()) > 0) | (F.size("records") == 0)))
+    pages = materialize(decode_files(files.where(F.col("feed").isin(*FEED_MEMBERS))))
+    well_formed = F.bool_and(F.size(missing_headers()) == 0) & F.bool_or(F.size("records") > 0)
+    checked = pages.where(is_first_page()).groupBy("file_id").agg(well_formed.alias("well_formed"))
     measured = stack(_measure(pages, layout, codes) for layout, codes in WATCHED_CODES)
-    measures = materialize(measured.join(incomplete.select("file_id"), "file_id", "anti"))
+    measures = materialize(measured.join(checked.where("well_formed"), "file_id", "semi"))
 
     series = ("district", "feed", "measure")
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
@@ -91,8 +99,9 @@ def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
     chance = F.when(is_size, _LEAST_SIZE_SPREAD).otherwise(F.sqrt(share * (1 - share) / F.col("records")))
     established = F.col("baseline_files") >= tolerance.baseline_files
     deviation = F.when(established, F.abs(value - usual) / F.hypot("spread", chance))
-    abnormal = (deviation >= tolerance.deviations) & (F.abs(value - usual) >= tolerance.difference)
-    reason = F.when(is_size, F.format_string("%s: %.0f, usually %.0f", "measure", F.exp(value), F.exp(usual))).otherwise(
+    improbable = (deviation >= tolerance.deviations) | (F.col("records") == 0)
+    abnormal = established & improbable & (F.abs(value - usual) >= tolerance.difference)
+    reason = F.when(is_size, F.format_string("%s: %.0f, usually %.0f", "measure", F.expm1(value), F.expm1(usual))).otherwise(
         F.format_string("%s: %.0f%%, usually %.0f%%", "measure", value * 100, usual * 100)
     )
     return (

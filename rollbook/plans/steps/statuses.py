@@ -7,10 +7,10 @@ from rollbook.defaults import AS_OF
 from rollbook.functions.learners import monitoring_status
 from rollbook.functions.logic import first_match
 from rollbook.plans.consolidation.episodes import classify_episodes, newest_delivery, reduce_episodes
-from rollbook.plans.consolidation.history import classify_students, read_coded_history, summarize_history
+from rollbook.plans.consolidation.history import classify_students, summarize_history, without_remarks
 from rollbook.plans.consolidation.roster import ROSTER_STUDENT, consolidate_roster
 from rollbook.plans.quality.codes import roster_status_rules
-from rollbook.sources.layouts import DEMOGRAPHICS, EPISODES, STUDENT, STUDENTS, SUPPLEMENT, USERS
+from rollbook.sources.layouts import DEMOGRAPHICS, EPISODES, HISTORY, STUDENT, STUDENTS, SUPPLEMENT, USERS
 from rollbook.sources.tables import read_extract
 
 
@@ -20,7 +20,7 @@ def _roster(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
 
 
 def _student_rows(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
-    classified = classify_students(read_extract(spark, data_dir, STUDENTS), read_coded_history(spark, data_dir), AS_OF)
+    classified = classify_students(read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY)), AS_OF)
     return classified.select("row_id", *STUDENT, *shown)
 
 
@@ -87,5 +87,5 @@ def imported_permission_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring year of every student who has exited."""
-    exited = summarize_history(read_coded_history(spark, data_dir)).where("exited")
+    exited = summarize_history(without_remarks(read_extract(spark, data_dir, HISTORY))).where("exited")
     return exited.select(*STUDENT, "exit_date", monitoring_status(F.col("last_end"), AS_OF).alias("monitoring_year"))

@@ -12,7 +12,9 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import chain
+from functools import partial
+from itertools import chain, islice
+from typing import BinaryIO
 
 import pyarrow as pa
 
@@ -27,6 +29,8 @@ _PAGE_TYPE = pa.struct(
     ]
 )
 PAGE_RECORDS = 2000
+_HELD_PAGES = 50
+_LONGEST_FIELD = 2**31 - 1
 
 _ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
@@ -50,32 +54,34 @@ class DamagedFile(Exception):
     """No record of the file can be trusted. The message says why."""
 
 
-def parse_csv(data: bytes) -> tuple[list[str], list[list[str]]]:
-    """The header and records of a CSV file. Empty lines are no records; short records stay short."""
+def csv_rows(stream: BinaryIO) -> Iterator[list[str]]:
+    """A CSV file's header, and then its records. Empty lines are no records; short records stay short."""
+    csv.field_size_limit(_LONGEST_FIELD)
+    lines = map(partial(_LONE_CR.sub, _HIDDEN_CR), io.TextIOWrapper(stream, "utf-8-sig", newline="\n"))
+    width, row = 0, []
     try:
-        text, lone_crs = _LONE_CR.subn(_HIDDEN_CR, data.decode("utf-8-sig"))
+        # The added empty line comes out as an empty row, unless an open quote swallows it.
+        for row in csv.reader(chain(lines, ["\n"])):
+            width = width or len(row)
+            if len(row) > width:
+                raise DamagedFile("a record has more fields than the header")
+            if _HIDDEN_CR in "".join(row):
+                yield [field.replace(_HIDDEN_CR, "\r") for field in row]
+            elif row:
+                yield row
     except UnicodeDecodeError:
         raise DamagedFile("not valid UTF-8") from None
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
-    # The added empty line comes out as an empty row, unless an open quote swallows it.
-    rows = list(csv.reader(chain(io.StringIO(text, newline="\n"), ["\n"])))
-    if rows[-1]:
+    if row:
         raise DamagedFile("a quote is left open")
-    rows = [row for row in rows if row]
-    if not rows:
+    if not width:
         raise DamagedFile("no header")
-    if max(map(len, rows)) > len(rows[0]):
-        raise DamagedFile("a record has more fields than the header")
-    if lone_crs:
-        rows = [[field.replace(_HIDDEN_CR, "\r") for field in row] for row in rows]
-    return rows[0], rows[1:]
 
 
-def parse_member(data: bytes, member: str) -> tuple[list[str], list[list[str]]]:
-    """The header and records of one CSV file in a ZIP archive."""
+def member_rows(stream: BinaryIO, member: str) -> Iterator[list[str]]:
+    """`csv_rows` of one file in a ZIP archive."""
     try:
-        with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            return parse_csv(archive.read(member))
+        with zipfile.ZipFile(stream) as archive, archive.open(member) as unpacked:
+            yield from csv_rows(unpacked)
     except KeyError:
         raise DamagedFile(f"{member} is absent") from None
     except DamagedFile as damage:
@@ -84,17 +90,30 @@ def parse_member(data: bytes, member: str) -> tuple[list[str], list[list[str]]]:
         raise DamagedFile("the archive can't be opened") from None
 
 
-def file_pages(data: bytes, members: Sequence[str]) -> list[tuple]:
-    """A CSV file, or the given members of an archive, as rows of `PAGE_SCHEMA`."""
+def file_pages(data: bytes, members: Sequence[str]) -> Iterable[tuple]:
+    """A CSV file, or the given members of an archive, as rows of `PAGE_SCHEMA`.
+
+    Damage may show only in the last line, so nothing is passed on before the end. A file that is too long to
+    hold until then is parsed a second time.
+    """
+    pages = _pages(data, members)
     try:
-        sheets = {member: parse_member(data, member) for member in members} or {None: parse_csv(data)}
+        held = list(islice(pages, _HELD_PAGES))
+        further_pages = sum(1 for _ in pages)
     except DamagedFile as damage:
         return [(str(damage), None, None, 0, [])]
-    return [
-        (None, member, header, start, records[start : start + PAGE_RECORDS])
-        for member, (header, records) in sheets.items()
-        for start in range(0, max(len(records), 1), PAGE_RECORDS)
-    ]
+    return _pages(data, members) if further_pages else held
+
+
+def _pages(data: bytes, members: Sequence[str]) -> Iterator[tuple]:
+    for member in members or [None]:
+        rows = member_rows(io.BytesIO(data), member) if member else csv_rows(io.BytesIO(data))
+        header, before = next(rows), 0
+        while records := list(islice(rows, PAGE_RECORDS)):
+            yield None, member, header, before, records
+            before += len(records)
+        if not before:
+            yield None, member, header, 0, []
 
 
 def decode_batches(batches: Iterable[pa.RecordBatch], members: Mapping[str, Sequence[str]]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from collections.abc import Iterable, Mapping
 
 import duckdb
 import pyarrow as pa
@@ -53,3 +54,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     found = result.toArrow()
     assert _columns(found) == _columns(expected), f"{_columns(found)} instead of {_columns(expected)}"
     assert_same_rows(bag(found), bag(expected))
+
+
+def assert_has_records(result: DataFrame, expected: Iterable[Mapping]) -> None:
+    """The result's rows are the expected ones, as far as its columns go."""
+    names = result.columns
+    assert_same_rows(bag(result.toArrow()), Counter(tuple(row[name] for name in names) for row in expected))
