@@ -22,7 +22,7 @@ from rollbook.plans.corrections.reassignment import Reassignment, reassign_resul
 from rollbook.session import get_session
 from rollbook.sources.files import DISTRICT_FOLDER, FileSet
 from rollbook.sources.layouts import ACCOMMODATIONS, MASTER
-from rollbook.sources.storage import publish
+from rollbook.sources.storage import discard_intermediates, publish
 from rollbook.sources.tables import Table, open_stored
 from rollbook.streaming.accommodations import start_edit_alerts, start_editor_sittings, start_purges
 from rollbook.streaming.assessments import start_deduplication, start_intake
@@ -111,7 +111,9 @@ def _add_command(commands, name: str, action: Callable, extracts: Sequence[str]
     command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
     command.set_defaults(action=action)
     for source in (*extracts, *tables):
-        command.add_argument(f"--{source.replace('_', '-')}", required=True, help=_TABLE if source in tables else _EXTRACT)
+        command.add_argument(
+            f"--{source.replace('_', '-')}", required=True, help=_TABLE if source in tables else _EXTRACT
+        )
     if extracts:
         command.add_argument("--district", help="the inputs are delivered files of this one district")
         command.add_argument("--single-line", action="store_true", help="no field has a line break: split large files")
@@ -179,9 +181,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or get_session()
     try:
-        options.action(SparkSession.getActiveSession() or get_session(), options)
+        options.action(spark, options)
     except JobError as error:
         print(f"rollbook: {error}", file=sys.stderr)
         return 1
+    finally:
+        discard_intermediates(spark)
     return 0

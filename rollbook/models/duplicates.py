@@ -73,16 +73,23 @@ def score_pairs(master: DataFrame, tickets: DataFrame, output: str) -> DataFrame
     pairs = candidate_pairs(master)
     for side in "ab":
         pairs = lookup(pairs, children.toDF(f"student_id_{side}", f"child_{side}"), [f"student_id_{side}"])
-    labels = {"ticketed": holds(F.col("child_a") == F.col("child_b")), "held_out": F.col("student_id_a") % HOLD_OUT_EVERY == 0}
+    labels = {
+        "ticketed": holds(F.col("child_a") == F.col("child_b")),
+        "held_out": F.col("student_id_a") % HOLD_OUT_EVERY == 0,
+    }
     pairs = materialize(pairs.withColumns(labels))
 
     features = feature_vector([F.col(name) for name in _evidence()])
     model = fit_logistic(pairs.where(~F.col("held_out")), features, "ticketed")
     scored = with_probability(model, pairs, features, "match_probability")
-    store_model(master.sparkSession, model, roc_report(scored.where("held_out"), "ticketed", "match_probability"), output)
+    store_model(
+        master.sparkSession, model, roc_report(scored.where("held_out"), "ticketed", "match_probability"), output
+    )
     return scored.select("student_id_a", "student_id_b", *labels, "match_probability")
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each pair of look-alike stored students is to be one child."""
-    return score_pairs(read_table(spark, data_dir, MASTER), read_table(spark, data_dir, TICKETS), new_folder(spark, "match-model"))
+    return score_pairs(
+        read_table(spark, data_dir, MASTER), read_table(spark, data_dir, TICKETS), new_folder(spark, "match-model")
+    )

@@ -73,7 +73,9 @@ def predict_exits(history: DataFrame, assessments: DataFrame, output: str, day:
         final_exit(start, end).alias("exit_day"),
         final_exit(F.when(start < today, start), F.when(end < today, end)).alias("known_exit_day"),
     )
-    standing = F.coalesce(loose_score(F.col("oral_plac_nce")), loose_score(F.col("oral_percentile"))) - _MEDIAN_PERCENTILE
+    standing = F.coalesce(
+        loose_score(F.col("oral_plac_nce")), loose_score(F.col("oral_percentile"))
+    ) - _MEDIAN_PERCENTILE
     tests = (
         dated_tests(assessments)
         .withColumn("standing", standing)

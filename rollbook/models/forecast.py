@@ -43,7 +43,14 @@ def score_steps(results: DataFrame, last_year: int) -> DataFrame:
 
 def _features(target_year: Column) -> Column:
     score, year, years = F.col("score"), F.col("test_year"), F.col("years")
-    numbers = [target_year - year, year - F.col("mean_year"), F.col("mean_score") - score, score, 1 / years, score / years]
+    numbers = [
+        target_year - year,
+        year - F.col("mean_year"),
+        F.col("mean_score") - score,
+        score,
+        1 / years,
+        score / years,
+    ]
     return feature_vector(numbers, category=F.col("assessment_type"))
 
 

@@ -30,7 +30,10 @@ def loose_score(text: Column) -> Column:
 
 
 def _with_features(tests: DataFrame) -> DataFrame:
-    bands = {name: F.concat(F.lit(f"{name}="), F.floor(loose_score(F.col(name)) / width)) for name, width in BAND_WIDTHS.items()}
+    bands = {
+        name: F.concat(F.lit(f"{name}="), F.floor(loose_score(F.col(name)) / width))
+        for name, width in BAND_WIDTHS.items()
+    }
     # The same scaled score means a lower level in a higher grade.
     bands["oral_scaled_score"] = F.concat(strip_leading_zeros(F.col("grade_assessed")), bands["oral_scaled_score"])
     banded = tests.withColumn("bands", F.array_compact(F.array(*bands.values())))
@@ -57,11 +60,16 @@ def propose_levels(assessments: DataFrame, output: str) -> DataFrame:
     """
     level = F.col("oral_prof_level")
     tests = assessments.withColumns(
-        {"held_out": contains_pattern(F.col("local_student_id"), r"[05]\z"), "known_level": F.when(level.isin(LEVELS), level)}
+        {
+            "held_out": contains_pattern(F.col("local_student_id"), r"[05]\z"),
+            "known_level": F.when(level.isin(LEVELS), level),
+        }
     )
     model = fit_levels(tests.where(~F.col("held_out")))
     unseen = tests.where(F.col("held_out") | F.col("known_level").isNull())
-    predicted = materialize(predict_levels(model, unseen).select("row_id", "held_out", "known_level", "predicted_level"))
+    predicted = materialize(
+        predict_levels(model, unseen).select("row_id", "held_out", "known_level", "predicted_level")
+    )
 
     right = (F.col("predicted_level") == F.col("known_level")).cast("double")
     report = having(predicted, "known_level").agg(F.count("*").alias("held_out_rows"), F.avg(right).alias("accuracy"))

@@ -1,16 +1,23 @@
 """Following links between ids over any number of steps.
 
-Both operators need a number of passes that is logarithmic in the length of the longest path. Every pass is
-written to the shared folder, which keeps plans short and lets a job outlive its executors.
+Both operators need a number of passes that is logarithmic in the size of the longest chain or largest component.
+Every pass is written to the shared folder, which keeps plans short and lets a job outlive its executors.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators import contraction
 from rollbook.operators.joins import lookup
 from rollbook.operators.shaping import stack
 from rollbook.sources.storage import materialize
 
+cloudpickle.register_pickle_by_value(contraction)
+
+# The jumps of one pass share a single shuffle or broadcast of the nodes.
+JUMPS_PER_PASS = 3
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow each `node` through `successor` to a node whose successor is null or that has no row.
@@ -18,61 +25,61 @@ def follow_chains(links: DataFrame) -> DataFrame:
     `links` has one row per node. Returns `node`, the `last` node of its chain and the number of `hops` to it.
     Both are null if the chain never ends, because it runs into a circle.
 
-    Each pass lets the unfinished nodes jump to where their target has got, which doubles the distance covered.
+    In each pass the unfinished nodes jump to where their targets had got, which multiplies the distance covered.
     An unfinished chain has a node at every distance from its end, so once a pass finishes none, only circles
     are left.
     """
-    ended = F.col("successor").isNull()
-    latest = materialize(
-        links.select(
-            "node", F.coalesce("successor", "node").alias("last"), (~ended).cast("long").alias("hops"), ended.alias("done")
-        )
-    )
-    done = F.col("done")
+    ended, done = F.col("successor").isNull(), F.col("done")
+    first_steps = {"last": F.coalesce("successor", "node"), "hops": (~ended).cast("bigint"), "done": ended}
+    latest = materialize(links.withColumns(first_steps).select("node", *first_steps))
     finished: list[DataFrame] = []
     while True:
-        targets = stack([*finished, latest]).select(
-            F.col("node").alias("last"), F.struct("last", "hops", "done").alias("ahead")
-        )
-        jumped = lookup(latest.where(~done), targets, ["last"]).select(
-            "node",
-            F.coalesce("ahead.last", "last").alias("last"),
-            (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
-            F.coalesce("ahead.done", F.lit(True)).alias("done"),
-        )
+        targets = stack([*finished, latest]).select("node", F.struct(*first_steps)).toDF("last", "ahead")
+        moving = latest.where(~done)
+        for _ in range(JUMPS_PER_PASS):
+            moving = _jump(moving, targets)
         finished.append(latest.where(done))
-        latest = materialize(jumped)
+        latest = materialize(moving)
         arrived, under_way = latest.agg(F.count_if(done), F.count_if(~done)).first()
         if not arrived or not under_way:
-            return stack([*finished, latest]).select(
-                "node", F.when(done, F.col("last")).alias("last"), F.when(done, F.col("hops")).alias("hops")
-            )
+            ends = [F.when(done, F.col(name)).alias(name) for name in ("last", "hops")]
+            return stack([*finished, latest]).select("node", *ends)
+
+
+def _jump(moving: DataFrame, targets: DataFrame) -> DataFrame:
+    """A node that is at its chain's end stays there: the end has no row, or one that leads to itself."""
+    return lookup(moving, targets, ["last"]).select(
+        "node",
+        F.coalesce("ahead.last", "last").alias("last"),
+        (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
+        F.coalesce("ahead.done", F.lit(True)).alias("done"),
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of the undirected edges (`a`, `b`) a `component`, which is the id of one of its members.
 
-    Nodes that are linked to nothing but themselves are left out.
+    Ids are bigints. Nodes that are linked to nothing but themselves are left out.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). In each pass every node moves to the neighbour, or itself, with the least hash, and the graph shrinks
-    by a constant factor. The hash is seeded by the pass, so the result is repeatable.
+    2020): in each pass every node moves to the nearby node with the least hash, and the graph shrinks by a
+    constant factor. Here "nearby" is whatever one partition's edges connect, which saves the many last passes
+    over a small rest. The hash is seeded by the pass, and no task needs all edges of a node.
     """
     moves: list[DataFrame] = []
     remaining = materialize(_distinct_edges(edges))
     while not moves or not remaining.isEmpty():
-        move = materialize(_least_neighbours(remaining, seed=len(moves)))
-        moves.append(move)
+        moves.append(materialize(_least_nearby(remaining, seed=len(moves))))
         for end in ("a", "b"):
-            moved = lookup(remaining, move.withColumnRenamed("node", end), [end], "inner")
+            moved = lookup(remaining, moves[-1].withColumnRenamed("node", end), [end], "inner")
             remaining = moved.drop(end).withColumnRenamed("component", end)
         remaining = materialize(_distinct_edges(remaining))
 
     components = moves.pop()
     for move in reversed(moves):
-        later = components.toDF("component", "final")
-        components = lookup(move, later, ["component"]).select("node", F.coalesce("final", "component").alias("component"))
-    return materialize(components)
+        followed = lookup(move, components.toDF("component", "final"), ["component"])
+        components = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
+    return components
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -80,11 +87,7 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    offers = edges.select(
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(hash_a, hash_b).alias("hash"),
-        F.explode(F.array("a", "b")).alias("node"),
-    )
+def _least_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    offers = hashed.mapInArrow(contraction.local_offers, contraction.OFFER_SCHEMA)
     return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))

@@ -75,7 +75,13 @@ def salt(number: str) -> Column:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left", *, nulls_match: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """A `left` or `inner` join in which the right side, too, may have very many rows for a key.
 
@@ -89,7 +95,9 @@ def salted_join(
     return lookup(copies, salted, [*keys, "_salt"], how, nulls_match=True).drop("_salt")
 
 
-def attach_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], salt_by: str = "row_id") -> DataFrame:
+def attach_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], salt_by: str = "row_id"
+) -> DataFrame:
     """Put each key's minimum, maximum or sum on all of its rows. Rows with a null in the key get nulls.
 
     A window over the key would sort a hot key in one task. Here the window sees one partial total per salt,
@@ -102,7 +110,9 @@ def attach_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Tot
         .agg(*[combine(value).alias(name) for name, (combine, value) in totals.items()])
     )
     whole_key = Window.partitionBy(*map(column, keys))
-    finals = partials.withColumns({name: combine(column(name)).over(whole_key) for name, (combine, _) in totals.items()})
+    finals = partials.withColumns(
+        {name: combine(column(name)).over(whole_key) for name, (combine, _) in totals.items()}
+    )
     return lookup(salted, finals, [*keys, "_salt"]).drop("_salt")
 
 

@@ -12,8 +12,8 @@ from rollbook.operators.joins import Total, lookup
 from rollbook.operators.shaping import stack
 from rollbook.sources.storage import pin
 
-# A block is 2**18 consecutive ids: at most 262,144 rows in a window, and four summary rows per million ids.
-BLOCK_BITS = 18
+# A block is 2**16 consecutive ids: at most 65,536 rows in a window, and 15 summary rows per million ids.
+BLOCK_BITS = 16
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 PLACE_BITS = 33
@@ -29,49 +29,53 @@ def running_totals(
 ) -> DataFrame:
     """Add each key's running minimum, maximum or sum, up to and including the rows of equal `order`.
 
-    `order` is an integer that few rows of a key share. It is cut into blocks, and each block is a window of its
-    own. What the earlier blocks add up to is worked out from one summary row per block, and enters the block's
-    window as an extra first row. `rows` is read twice, so it must be deterministic.
+    `order` is an integer that few rows of a key share.
     """
-    key_columns = [column(key) for key in keys]
-    blocked = rows.withColumns(
-        {"_order": order, "_block": F.shiftright(order, block_bits)} | {name: value for name, (_, value) in totals.items()}
-    )
+    values = rows.withColumns({name: value for name, (_, value) in totals.items()})
     combined = {name: combine(column(name)) for name, (combine, _) in totals.items()}
+    return _run_by_blocks(values.withColumn("_order", order), keys, combined, combined, block_bits)
+
+
+def forward_fill(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    order: str = "row_id",
+    block_bits: int = BLOCK_BITS,
+) -> DataFrame:
+    """Set each named column to the last non-null value, up to this row, of its expression within the key."""
+    so_far = {name: F.last(column(name), ignorenulls=True) for name in values}
+    of_block = {name: F.max_by(column(name), F.when(column(name).isNotNull(), F.col("_order"))) for name in values}
+    return _run_by_blocks(rows.withColumns({**values, "_order": column(order)}), keys, so_far, of_block, block_bits)
+
 
+def _run_by_blocks(
+    rows: DataFrame, keys: Sequence[str], so_far: Mapping[str, Column], of_block: Mapping[str, Column], block_bits: int
+) -> DataFrame:
+    """Evaluate the window functions `so_far` along `_order`, which is cut into blocks that are windows of their own.
+
+    `of_block` sums a block up in one row. From those rows follows what each block takes over from the earlier
+    ones, and that enters its window as an extra first row. `rows` is read twice, so it must be deterministic.
+    """
+    key_columns = [column(key) for key in keys]
+    blocked = rows.withColumn("_block", F.shiftright("_order", block_bits))
     earlier_blocks = Window.partitionBy(*key_columns).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*key_columns, "_block")
-        .agg(*[total.alias(name) for name, total in combined.items()])
-        .withColumns({name: total.over(earlier_blocks) for name, total in combined.items()})
-        .where(any_of(column(name).isNotNull() for name in totals))
+        .agg(*[summary.alias(name) for name, summary in of_block.items()])
+        .withColumns({name: function.over(earlier_blocks) for name, function in so_far.items()})
+        .where(any_of(column(name).isNotNull() for name in so_far))
     )
     # The carried rows have no order, which sorts them first.
-    so_far = Window.partitionBy(*key_columns, "_block").orderBy("_order")
+    within_block = Window.partitionBy(*key_columns, "_block").orderBy("_order")
     return (
         stack([blocked, carried])
-        .withColumns({name: total.over(so_far) for name, total in combined.items()})
+        .withColumns({name: function.over(within_block) for name, function in so_far.items()})
         .where(F.col("_order").isNotNull())
         .drop("_order", "_block")
     )
 
 
-def forward_fill(
-    rows: DataFrame,
-    keys: Sequence[str],
-    values: Mapping[str, Column],
-    order: str = "row_id",
-    block_bits: int = BLOCK_BITS,
-) -> DataFrame:
-    """Set each named column to the last non-null value, up to this row, of its expression within the key."""
-    latest = {
-        name: (F.max, F.when(value.isNotNull(), F.struct(column(order).alias("order"), value.alias("value"))))
-        for name, value in values.items()
-    }
-    filled = running_totals(rows, keys, latest, column(order), block_bits)
-    return filled.withColumns({name: column(name)["value"] for name in values})
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort the whole table and number it from 1. The result's partitions follow that order too.
 

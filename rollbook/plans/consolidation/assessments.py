@@ -146,7 +146,9 @@ def score_columns(mapping: ColumnMapping) -> dict[str, Column]:
     return columns
 
 
-def conform_assessments(records: DataFrame, mapping: ColumnMapping = ORAL_TEST, default_date: str | None = None) -> DataFrame:
+def conform_assessments(
+    records: DataFrame, mapping: ColumnMapping = ORAL_TEST, default_date: str | None = None
+) -> DataFrame:
     """Each record in the standard layout, after its `row_id`. This is a projection and needs no shuffle."""
     values = {
         "row_id": F.col("row_id"),

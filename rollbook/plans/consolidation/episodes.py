@@ -17,7 +17,7 @@ from rollbook.operators.shaping import columns_except, having
 from rollbook.sources.exports import read_export, write_export
 from rollbook.sources.files import FileSet
 from rollbook.sources.layouts import EPISODES, STUDENT
-from rollbook.sources.storage import new_folder
+from rollbook.sources.storage import materialize, new_folder
 from rollbook.sources.tables import Table, open_extract, read_extract, table_path
 
 DELIVERY = ("district", "modified_at", "file_name")
@@ -39,7 +39,7 @@ def delivery_order() -> Column:
 def newest_delivery(episodes: DataFrame, mask: str = EPISODE_FILE_MASK) -> DataFrame:
     """The rows of each district's newest delivery whose file name fits the mask."""
     newest = keep_last(list_deliveries(episodes, mask), ["district"], delivery_order())
-    return lookup(episodes, broadcast_if_small(newest), DELIVERY, "semi")
+    return lookup(episodes, broadcast_if_small(materialize(newest)), DELIVERY, "semi")
 
 
 def latest_episode_order(end: Column) -> Column:
@@ -60,7 +60,9 @@ def reduce_episodes(delivery: DataFrame, earliest_start: bool = False) -> DataFr
     students = delivery.groupBy(*STUDENT).agg(
         F.min_by(record(fields), F.struct(~is_episode, "row_id")).alias("first"),
         (F.min if earliest_start else F.max)("start_date").alias("lep_start_date"),
-        F.max_by(record(DECIDING_FIELDS), F.when(is_episode, latest_episode_order(F.col("end_date")))).alias("deciding"),
+        F.max_by(
+            record(DECIDING_FIELDS), F.when(is_episode, latest_episode_order(F.col("end_date")))
+        ).alias("deciding"),
     )
     current = [F.col("deciding")[name].alias(f"current_{name}") for name in DECIDING_FIELDS]
     return students.select(*STUDENT, "first.*", "lep_start_date", *current)
@@ -114,7 +116,9 @@ def reduce_by_calendar(delivery: DataFrame) -> DataFrame:
 
     `text_order_wrong` marks the students for whom comparing the end dates as text picks another time.
     """
-    dated = delivery.withColumns({"start": parse_timestamp(F.col("start_date")), "end": parse_timestamp(F.col("end_date"))})
+    dated = delivery.withColumns(
+        {"start": parse_timestamp(F.col("start_date")), "end": parse_timestamp(F.col("end_date"))}
+    )
     students = (
         having(dated, "local_student_id", "start")
         .groupBy(*STUDENT)

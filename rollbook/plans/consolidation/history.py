@@ -39,7 +39,9 @@ EXIT_PATTERN = "Monitored|Exited"
 
 def with_typed_dates(history: DataFrame) -> DataFrame:
     """History records with whichever of the three dates they have as timestamps, null where unreadable."""
-    return history.withColumns({name: parse_timestamp(F.col(name)) for name in history.columns if name in HISTORY_DATES})
+    return history.withColumns(
+        {name: parse_timestamp(F.col(name)) for name in history.columns if name in HISTORY_DATES}
+    )
 
 
 def summarize_history(history: DataFrame) -> DataFrame:
@@ -79,9 +81,8 @@ def classify_students(
     students: DataFrame, history: DataFrame, as_of: datetime, exit_rule: learners.ExitRule = learners.monitoring_status
 ) -> DataFrame:
     """Every row of the student file with its history summary, `learner_status` and three service attributes."""
-    current, summary = suffix_shared(
-        drop_columns(students, STALE_FIELDS), summarize_history(history).drop("last_row_id"), STUDENT
-    )
+    summary = summarize_history(history).drop("last_row_id")
+    current, summary = suffix_shared(students.drop(*STALE_FIELDS), summary, STUDENT)
     status = F.col("learner_status")
     attributes = {
         "dyslexic_status": learners.dyslexia_status(F.col("dyslexia_identified"), F.col("dyslexia_dismissal_date")),
@@ -110,11 +111,14 @@ def consolidate_history(
     """
     if active_only:
         students = students.where(F.col("student_status") == ACTIVE_STATUS)
-    kept = classify_students(students, history, as_of, exit_rule).where(F.col("learner_status") != learners.NEVER_IDENTIFIED)
+    # Equal student rows get equal results, so repeats are removed while the rows are still narrow.
+    distinct_students = drop_columns(students, [*STALE_FIELDS, "row_id"]).distinct()
+    classified = classify_students(distinct_students, history, as_of, exit_rule)
+    kept = classified.where(F.col("learner_status") != learners.NEVER_IDENTIFIED)
     if exit_pattern is not None:
         still_counted = ~contains_pattern(F.col("learner_status"), exit_pattern)
         kept = kept.withColumn("years_in_us_schools", F.when(still_counted, F.col("years_in_us_schools")))
-    return kept.drop("row_id").distinct()
+    return kept
 
 
 def export_history(
@@ -144,7 +148,9 @@ def history_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every district's current and former learners, and return their statuses."""
     inputs = [table_path(data_dir, layout) for layout in (STUDENTS, HISTORY)]
     written = export_history(spark, *inputs, AS_OF, new_folder(spark, "history"))
-    return written.select(*STUDENT, "school_code", "grade", "home_lang", "parent_permission_codes", "learner_status").distinct()
+    return written.select(
+        *STUDENT, "school_code", "grade", "home_lang", "parent_permission_codes", "learner_status"
+    ).distinct()
 
 
 def without_remarks(history: DataFrame) -> DataFrame:
@@ -170,8 +176,12 @@ def history_student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_service_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dyslexia status, reportable years and services flag of each exported student."""
-    exported = consolidate_history(read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY)), AS_OF)
-    return exported.select(*STUDENT, "learner_status", "dyslexic_status", "reported_years", "receiving_services").distinct()
+    exported = consolidate_history(
+        read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY)), AS_OF
+    )
+    return exported.select(
+        *STUDENT, "learner_status", "dyslexic_status", "reported_years", "receiving_services"
+    ).distinct()
 
 
 def active_learner_years(spark: SparkSession, data_dir: str, exit_pattern: str = EXIT_PATTERN) -> DataFrame:

@@ -61,12 +61,16 @@ def merge_histories(results: DataFrame, tickets: DataFrame, output: str) -> Corr
     """
     survivors = materialize(having(resolve_merges(tickets), "survivor_id").select("student_id", "survivor_id"))
     owner = F.coalesce("survivor_id", "student_id")
-    merged = lookup(results, survivors, ["student_id"]).withColumns({"_original": F.col("student_id"), "student_id": owner})
+    merged = lookup(results, survivors, ["student_id"]).withColumns(
+        {"_original": F.col("student_id"), "student_id": owner}
+    )
     sets = publish(duplicate_sets(merged), f"{output}/audit")
 
     touched = (
         lookup(merged, sets, TEST)
-        .withColumns({"student_id": F.col("_original"), "removed": holds(F.col("result_id") != F.col("kept_result_id"))})
+        .withColumns(
+            {"student_id": F.col("_original"), "removed": holds(F.col("result_id") != F.col("kept_result_id"))}
+        )
         .where(F.col("survivor_id").isNotNull() | F.col("removed"))
     )
     backup = back_up(touched.select(*results.columns, "survivor_id", "removed"), output)
@@ -87,5 +91,13 @@ def merged_test_history(spark: SparkSession, data_dir: str) -> DataFrame:
         _with_removed_rows(merged)
         .join(earlier_owners, "result_id", "left")
         .withColumn("original_student_id", F.coalesce("earlier_owner", "student_id"))
-        .select("result_id", "student_id", "original_student_id", "assessment_date", "assessment_type", "scale_score", "removed_rows")
+        .select(
+            "result_id",
+            "student_id",
+            "original_student_id",
+            "assessment_date",
+            "assessment_type",
+            "scale_score",
+            "removed_rows",
+        )
     )

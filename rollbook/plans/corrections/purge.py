@@ -59,10 +59,14 @@ def preview_purge(accommodations: DataFrame, master: DataFrame, edit: Edit) -> D
 
 def purge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What undoing `MISTAKEN_EDIT` would delete, for the districts to confirm."""
-    return preview_purge(read_table(spark, data_dir, ACCOMMODATIONS), read_table(spark, data_dir, MASTER), MISTAKEN_EDIT)
+    return preview_purge(
+        read_table(spark, data_dir, ACCOMMODATIONS), read_table(spark, data_dir, MASTER), MISTAKEN_EDIT
+    )
 
 
-def purge_accommodations(spark: SparkSession, accommodations: Table, master: Table, edit: Edit, output: str) -> Correction:
+def purge_accommodations(
+    spark: SparkSession, accommodations: Table, master: Table, edit: Edit, output: str
+) -> Correction:
     """Delete the inactive students' accommodations of one kind that were changed on one day.
 
     The table is published only if its rows and those of the backup add up to the input's.
@@ -118,6 +122,23 @@ def batch_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_purge_tickets(*inputs, new_folder(spark, "purges")).audit
 
 
+def restore_purged(accommodations: DataFrame, backup_rows: DataFrame, output: str) -> DataFrame:
+    """Publish `accommodations` with the given rows of a purge's backup put back."""
+    restored = accommodations.unionByName(backup_rows.select(*accommodations.columns))
+    return publish_table(restored, output, accommodations.count() + backup_rows.count())
+
+
+def purge_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all purge tickets, put back the rows of students whom another record calls active, and return the table."""
+    accommodations, master, tickets = (
+        read_table(spark, data_dir, table) for table in (ACCOMMODATIONS, MASTER, TICKETS)
+    )
+    folder = new_folder(spark, "purge-rollback")
+    purged = apply_purge_tickets(accommodations, master, tickets, f"{folder}/applied")
+    still_needed = matching(purged.backup, master.where(F.col("student_active") == 1), ["student_id"])
+    return restore_purged(purged.table, still_needed, f"{folder}/restored")
+
+
 def find_bulk_edits(accommodations: DataFrame, master: DataFrame, min_students: int = BULK_EDIT_STUDENTS) -> DataFrame:
     """The days on which one editor gave one accommodation to at least `min_students`, and how many were inactive."""
     edit = ("last_changed_by", "edit_day", "accommodation_code")

@@ -80,7 +80,9 @@ def reassign_results(spark: SparkSession, results: Table, move: Reassignment, ou
     backup = back_up(table.where(move.moving()), output)
     with staged(spark, f"{output}/table") as staging:
         written = write_table(move.apply(table), staging)
-        audit = publish(stack_named({"before": take_counts(table), "after": take_counts(written)}, "stage"), f"{output}/audit")
+        audit = publish(
+            stack_named({"before": take_counts(table), "after": take_counts(written)}, "stage"), f"{output}/audit"
+        )
         counts = {row.stage: row for row in audit.collect()}
         before, after = counts["before"], counts["after"]
         expect("rows in the table", after.table_rows, before.table_rows)
@@ -90,7 +92,9 @@ def reassign_results(spark: SparkSession, results: Table, move: Reassignment, ou
 
 def result_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results after moving `MISFILED_TESTS` to their student."""
-    return reassign_results(spark, table_path(data_dir, RESULTS), MISFILED_TESTS, new_folder(spark, "reassignment")).table
+    return reassign_results(
+        spark, table_path(data_dir, RESULTS), MISFILED_TESTS, new_folder(spark, "reassignment")
+    ).table
 
 
 def precheck_tickets(results: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -110,7 +114,8 @@ def precheck_tickets(results: DataFrame, tickets: DataFrame) -> DataFrame:
             F.posexplode(F.array("from_student_id", "to_student_id")).alias("side", "student_id"),
         )
     )
-    stored = matching(results, sides, TEST).groupBy(*TEST).agg(F.count("*").alias("rows"))
+    # Counting first shrinks a hot student's rows. If the tickets are few, Spark filters by them even earlier.
+    stored = matching(results.groupBy(*TEST).agg(F.count("*").alias("rows")), sides, TEST)
     moving, target = (F.coalesce(F.max(F.when(F.col("side") == side, F.col("rows"))), F.lit(0)) for side in (0, 1))
     by_type = (
         lookup(sides, stored, TEST)
@@ -139,7 +144,9 @@ def _set_owners(results: DataFrame, backup: DataFrame, student: str, editor: str
     The join is on the unique result id. The backup's size is known from its files, so Spark broadcasts a small
     one and copies the table without a shuffle.
     """
-    owners = backup.select("result_id", F.struct(F.col(student).alias("student"), F.col(editor).alias("editor")).alias("_owner"))
+    owners = backup.select(
+        "result_id", F.struct(F.col(student).alias("student"), F.col(editor).alias("editor")).alias("_owner")
+    )
     assignments = {"student_id": F.col("_owner.student"), "last_changed_by": F.col("_owner.editor")}
     corrected = update_where(results.join(owners, "result_id", "left"), F.col("_owner").isNotNull(), assignments)
     return publish_table(corrected.select(*results.columns), output, results.count())
@@ -171,7 +178,8 @@ def batch_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def clashing_tickets(original: DataFrame, backup: DataFrame) -> DataFrame:
     """The `request_id` of each applied ticket that gave its new student a test they had in the original table."""
     arrivals = backup.withColumn("student_id", F.col("to_student_id"))
-    return matching(arrivals, matching(original, arrivals, TEST), TEST).select("request_id").distinct()
+    already_held = matching(original.select(*TEST).distinct(), arrivals, TEST)
+    return lookup(arrivals, already_held, TEST, "semi").select("request_id").distinct()
 
 
 def undo_tickets(results: DataFrame, backup: DataFrame, undone: DataFrame, output: str) -> DataFrame:
@@ -211,11 +219,19 @@ def ticket_routes(tickets: DataFrame) -> DataFrame:
     chains = follow_chains(having(linked, "node"))
 
     first_moves = moves.groupBy(*TEST).agg(F.min("request_id").alias("request_id")).select(*TEST, move.alias("node"))
-    last_moves = moves.select(move.alias("last"), F.col("request_id").alias("last_request_id"), "to_student_id", "requested_by")
+    last_moves = moves.select(
+        move.alias("last"), F.col("request_id").alias("last_request_id"), "to_student_id", "requested_by"
+    )
     return (
         first_moves.join(chains, "node")
         .transform(lookup, last_moves, ["last"], "inner")
-        .select(*TEST, (F.col("hops") + 1).cast("int").alias("move_count"), "last_request_id", "to_student_id", "requested_by")
+        .select(
+            *TEST,
+            (F.col("hops") + 1).cast("int").alias("move_count"),
+            "last_request_id",
+            "to_student_id",
+            "requested_by",
+        )
     )
 
 

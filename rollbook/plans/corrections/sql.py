@@ -103,13 +103,20 @@ FROM (SELECT DISTINCT request_id, district FROM correction_requests WHERE reques
 LEFT JOIN ticketed USING (request_id) GROUP BY ALL
 """
 
+PURGE_ROLLBACK = f"""
+WITH {TICKETED_ACCOMMODATIONS}
+SELECT * EXCLUDE (request_id) FROM ticketed
+WHERE request_id IS NULL OR student_id IN (SELECT student_id FROM student_master WHERE student_active = 1)
+"""
+
 BULK_EDIT_DETECTION = """
 SELECT last_changed_by, last_changed::DATE AS edit_day, accommodation_code, count(*) AS record_count,
     count(DISTINCT student_id) AS student_count, count(DISTINCT student_id) FILTER (inactive) AS inactive_students,
     min(last_changed) AS first_edit, max(last_changed) AS last_edit
 FROM (
     SELECT *, student_id IN (SELECT student_id FROM student_master WHERE student_active = 0) AS inactive
-    FROM accommodations WHERE last_changed_by IS NOT NULL AND last_changed IS NOT NULL AND accommodation_code IS NOT NULL
+    FROM accommodations
+    WHERE last_changed_by IS NOT NULL AND last_changed IS NOT NULL AND accommodation_code IS NOT NULL
 ) GROUP BY ALL HAVING student_count >= 25
 """
 

@@ -24,7 +24,9 @@ def find_look_alikes(master: DataFrame) -> DataFrame:
     people = materialize(named.distinct())
 
     namesakes = people.groupBy(*BIRTH_BLOCK, "name").count().where(F.col("count") > 1)
-    equal = namesakes.select(*BIRTH_BLOCK, F.col("name").alias("text_a"), F.col("name").alias("text_b"), F.lit(0).alias("distance"))
+    equal = namesakes.select(
+        *BIRTH_BLOCK, F.col("name").alias("text_a"), F.col("name").alias("text_b"), F.lit(0).alias("distance")
+    )
     pairs = similar_texts(people, BIRTH_BLOCK, "name").unionByName(equal)
     for side in ("a", "b"):
         bearers = people.withColumnsRenamed({"name": f"text_{side}", "student_id": side})

@@ -45,7 +45,9 @@ def ticket_links(tickets: DataFrame) -> DataFrame:
 def _shared_id_links(master: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link each holder of an id to its least holder, which connects n holders by n links instead of n² pairs."""
     holders = master.where(F.col(keys[-1]) != "").select(*keys, F.col("student_id").alias("a"))
-    shared = holders.groupBy(*keys).agg(F.min("a").alias("b"), F.max("a").alias("greatest")).where(F.col("b") < F.col("greatest"))
+    shared = holders.groupBy(*keys).agg(F.min("a").alias("b"), F.max("a").alias("greatest")).where(
+        F.col("b") < F.col("greatest")
+    )
     return lookup(holders, shared, keys, "inner").select("a", "b")
 
 
@@ -69,3 +71,20 @@ def cluster_students(master: DataFrame, tickets: DataFrame) -> DataFrame:
 def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored ids, grouped by child across districts."""
     return cluster_students(read_table(spark, data_dir, MASTER), read_table(spark, data_dir, TICKETS))
+
+
+def find_double_enrolments(master: DataFrame, tickets: DataFrame) -> DataFrame:
+    """For each child who is active in several districts, one row per such district with their least id there."""
+    active = master.where(F.col("student_active") == 1).select("student_id", "district").distinct()
+    enrolments = (
+        active.join(cluster_students(master, tickets), "student_id")
+        .groupBy("cluster_id", "district")
+        .agg(F.min("student_id").alias("student_id"))
+    )
+    counted = attach_totals(enrolments, ["cluster_id"], {"district_count": (F.sum, F.lit(1))}, "student_id")
+    return counted.where(F.col("district_count") > 1)
+
+
+def double_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The children whom a district still counts as active although they are active in another."""
+    return find_double_enrolments(read_table(spark, data_dir, MASTER), read_table(spark, data_dir, TICKETS))

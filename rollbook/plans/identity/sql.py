@@ -47,6 +47,12 @@ reach AS (
 SELECT student_id, min(reached) AS cluster_id, count(DISTINCT reached) AS cluster_size FROM reach GROUP BY ALL
 """
 
+DOUBLE_ENROLMENTS = f"""
+SELECT cluster_id, district, min(student_id) AS student_id, count(*) OVER (PARTITION BY cluster_id) AS district_count
+FROM student_master JOIN ({STUDENT_IDENTITY_CLUSTERS}) USING (student_id) WHERE student_active = 1
+GROUP BY cluster_id, district QUALIFY district_count > 1
+"""
+
 # DuckDB's edit distance counts bytes, so each pair's characters are first renamed to single bytes.
 DUPLICATE_STUDENT_CANDIDATES = """
 WITH people AS (

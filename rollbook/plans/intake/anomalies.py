@@ -16,7 +16,18 @@ from rollbook.plans.consolidation.assessments import RANKED_LEVELS
 from rollbook.plans.consolidation.history import ACTIVE_STATUS
 from rollbook.plans.consolidation.roster import STUDENT_ROLE
 from rollbook.sources.inbox import decode_files, is_first_page, is_of_layout, missing_headers, page_records
-from rollbook.sources.layouts import ASSESSMENTS, DEMOGRAPHICS, EPISODES, FEED_MEMBERS, HISTORY, INBOX, STUDENTS, SUPPLEMENT, USERS, Layout
+from rollbook.sources.layouts import (
+    ASSESSMENTS,
+    DEMOGRAPHICS,
+    EPISODES,
+    FEED_MEMBERS,
+    HISTORY,
+    INBOX,
+    STUDENTS,
+    SUPPLEMENT,
+    USERS,
+    Layout,
+)
 from rollbook.sources.storage import materialize, new_folder, publish
 from rollbook.sources.tables import read_table
 
@@ -24,9 +35,26 @@ from rollbook.sources.tables import read_table
 WATCHED_CODES = (
     (DEMOGRAPHICS, {"record_status": ("active",)}),
     (USERS, {"user_role": (STUDENT_ROLE,)}),
-    (SUPPLEMENT, {"lep_status": tuple(ROSTER_STATUSES), "parent_permission_code": (DENIAL_CODE,), "home_language": ENGLISH_NAMES}),
-    (STUDENTS, {"student_status": (ACTIVE_STATUS,), "native_language": (ENGLISH_CODE,), "dyslexia_identified": ("Yes",)}),
-    (HISTORY, {"lep_status": ("0", "1"), "refused_services": ("TRUE",), "parent_permission_codes": tuple(PERMISSION_STATUSES)}),
+    (
+        SUPPLEMENT,
+        {
+            "lep_status": tuple(ROSTER_STATUSES),
+            "parent_permission_code": (DENIAL_CODE,),
+            "home_language": ENGLISH_NAMES,
+        },
+    ),
+    (
+        STUDENTS,
+        {"student_status": (ACTIVE_STATUS,), "native_language": (ENGLISH_CODE,), "dyslexia_identified": ("Yes",)},
+    ),
+    (
+        HISTORY,
+        {
+            "lep_status": ("0", "1"),
+            "refused_services": ("TRUE",),
+            "parent_permission_codes": tuple(PERMISSION_STATUSES),
+        },
+    ),
     (EPISODES, {"elp_designation": ("Y", "N"), "parent_permission_code": (DENIAL_CODE,)}),
     (ASSESSMENTS, {"oral_prof_level": tuple(RANKED_LEVELS)}),
 )
@@ -101,7 +129,9 @@ def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
     deviation = F.when(established, F.abs(value - usual) / F.hypot("spread", chance))
     improbable = (deviation >= tolerance.deviations) | (F.col("records") == 0)
     abnormal = established & improbable & (F.abs(value - usual) >= tolerance.difference)
-    reason = F.when(is_size, F.format_string("%s: %.0f, usually %.0f", "measure", F.expm1(value), F.expm1(usual))).otherwise(
+    reason = F.when(
+        is_size, F.format_string("%s: %.0f, usually %.0f", "measure", F.expm1(value), F.expm1(usual))
+    ).otherwise(
         F.format_string("%s: %.0f%%, usually %.0f%%", "measure", value * 100, usual * 100)
     )
     return (
@@ -112,7 +142,9 @@ def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
             F.max("baseline_files").alias("baseline_files"),
             F.round(F.max(deviation), 2).alias("deviation"),
             (F.count_if(abnormal) > 0).alias("held_back"),
-            F.nullif(F.array_join(F.sort_array(F.collect_list(F.when(abnormal, reason))), "; "), F.lit("")).alias("reasons"),
+            F.nullif(
+                F.array_join(F.sort_array(F.collect_list(F.when(abnormal, reason))), "; "), F.lit("")
+            ).alias("reasons"),
         )
     )
 

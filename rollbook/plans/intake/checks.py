@@ -96,7 +96,9 @@ def resent_files(files: DataFrame) -> DataFrame:
     """
     digested = files.where(F.length("file_bytes") > 0).withColumn("digest", F.unhex(F.sha2("file_bytes", 256)))
     earliest = {"original": (F.min, F.struct("modified_at", "file_id"))}
-    copies = attach_totals(materialize(digested.drop("file_bytes")), ["district", "feed", "digest"], earliest, "file_id")
+    copies = attach_totals(
+        materialize(digested.drop("file_bytes")), ["district", "feed", "digest"], earliest, "file_id"
+    )
     return copies.where(F.col("file_id") != F.col("original.file_id")).select(
         "file_id",
         "district",

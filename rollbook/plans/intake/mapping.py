@@ -40,10 +40,14 @@ def header_similarity(header: Column, known: Column) -> Column:
     """Dice's coefficient of the letter triples of two headers, whatever their case and punctuation."""
 
     def triples(text: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(F.regexp_replace(F.lower(text), r"[^\p{L}0-9]", ""), F.lit("(?=(...))")))
+        return F.array_distinct(
+            F.regexp_extract_all(F.regexp_replace(F.lower(text), r"[^\p{L}0-9]", ""), F.lit("(?=(...))"))
+        )
 
     ours, theirs = triples(header), triples(known)
-    return F.coalesce(F.try_divide(2 * F.size(F.array_intersect(ours, theirs)), F.size(ours) + F.size(theirs)), F.lit(0.0))
+    return F.coalesce(
+        F.try_divide(2 * F.size(F.array_intersect(ours, theirs)), F.size(ours) + F.size(theirs)), F.lit(0.0)
+    )
 
 
 def learn_profiles(known: DataFrame, fields: list[str]) -> DataFrame:
@@ -53,7 +57,9 @@ def learn_profiles(known: DataFrame, fields: list[str]) -> DataFrame:
     totals = kinds.groupBy("field_name").agg(F.sum("values").alias("total"))
     shares = lookup(kinds, totals, ["field_name"]).withColumn("share", F.col("values") / F.col("total"))
     usual = shares.where(F.col("share") >= _RARE)
-    return usual.groupBy("kind").agg(F.map_from_entries(F.collect_list(F.struct("field_name", "share"))).alias("shares"))
+    return usual.groupBy("kind").agg(
+        F.map_from_entries(F.collect_list(F.struct("field_name", "share"))).alias("shares")
+    )
 
 
 def _score_candidates(pages: DataFrame, profiles: DataFrame, headers: dict[str, str]) -> DataFrame:
@@ -70,7 +76,9 @@ def _score_candidates(pages: DataFrame, profiles: DataFrame, headers: dict[str,
         .groupBy(*FILE_COLUMN, "field")
         .agg(
             F.sum(values * F.log(F.coalesce(share, F.lit(_RARE)))).alias("log_likelihood"),
-            F.coalesce(F.try_divide(F.sum(F.when(share.isNotNull(), values)), F.sum(values)), F.lit(0.0)).alias("familiar"),
+            F.coalesce(
+                F.try_divide(F.sum(F.when(share.isNotNull(), values)), F.sum(values)), F.lit(0.0)
+            ).alias("familiar"),
         )
     )
     same_column = Window.partitionBy("file_id", "position")
@@ -81,12 +89,16 @@ def _score_candidates(pages: DataFrame, profiles: DataFrame, headers: dict[str,
         "value_score": F.col("familiar") * (1 + F.col("odds") / F.sum("odds").over(same_column)) / 2,
     }
     blend = VALUE_WEIGHT * F.col("value_score") + (1 - VALUE_WEIGHT) * F.col("header_score")
-    return odds.withColumns(scores).withColumn("confidence", F.when(F.col("header_name") == listed_header, 1.0).otherwise(blend))
+    return odds.withColumns(scores).withColumn(
+        "confidence", F.when(F.col("header_name") == listed_header, 1.0).otherwise(blend)
+    )
 
 
 def _assign(candidates: DataFrame) -> DataFrame:
     """Pair a file's columns and fields one to one, the most confident first."""
-    candidate = F.struct("confidence", (-F.col("position")).alias("leftmost"), "position", "field", "header_score", "value_score")
+    candidate = F.struct(
+        "confidence", (-F.col("position")).alias("leftmost"), "position", "field", "header_score", "value_score"
+    )
     ranked = (
         candidates.where(F.col("confidence") >= MIN_CONFIDENCE)
         .groupBy("file_id")
@@ -94,7 +106,9 @@ def _assign(candidates: DataFrame) -> DataFrame:
     )
 
     def take_if_free(taken: Column, pair: Column) -> Column:
-        in_use = F.exists(taken, lambda other: (other["position"] == pair["position"]) | (other["field"] == pair["field"]))
+        in_use = F.exists(
+            taken, lambda other: (other["position"] == pair["position"]) | (other["field"] == pair["field"])
+        )
         return F.when(in_use, taken).otherwise(F.array_append(taken, pair))
 
     nothing = F.array().cast(ranked.schema["ranked"].dataType.simpleString())

@@ -35,7 +35,9 @@ def frequent_students(
     )
     frequent = sketched.select("rows", F.inline("top")).where(F.col("count") >= share * F.col("rows"))
     student = F.from_json("item", "array<string>")
-    return frequent.select(*[student[place].alias(name) for place, name in enumerate(STUDENT)], F.col("count").alias("row_estimate"))
+    return frequent.select(
+        *[student[place].alias(name) for place, name in enumerate(STUDENT)], F.col("count").alias("row_estimate")
+    )
 
 
 def approx_placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:

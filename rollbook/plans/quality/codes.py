@@ -89,7 +89,9 @@ def unknown_codes(extract: DataFrame, known: Mapping[str, Sequence[str]]) -> Dat
 
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in all extracts that no rule knows."""
-    reports = {layout.table: unknown_codes(read_extract(spark, data_dir, layout), known) for layout, known in KNOWN_CODES}
+    reports = {
+        layout.table: unknown_codes(read_extract(spark, data_dir, layout), known) for layout, known in KNOWN_CODES
+    }
     return stack_named(reports, "table_name")
 
 

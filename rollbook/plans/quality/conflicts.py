@@ -80,7 +80,9 @@ def episode_anomalies(history: DataFrame) -> DataFrame:
             (end.isNull() & F.col("followed"), "left_open"),
         ]
     )
-    return lookup(episodes, start_days, [*STUDENT, "start"]).select("row_id", F.explode(anomalies).alias("anomaly"), *STUDENT)
+    return lookup(episodes, start_days, [*STUDENT, "start"]).select(
+        "row_id", F.explode(anomalies).alias("anomaly"), *STUDENT
+    )
 
 
 def history_episode_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +97,16 @@ def learner_disagreements(supplement: DataFrame, history: DataFrame, episodes: D
     delivery through any open episode with a learner designation.
     """
     has_status = holds(F.col("lep_status") == "1")
-    open_episode = holds((F.col("elp_designation") == "Y") & F.col("start_date").isNotNull() & F.col("end_date").isNull())
+    open_episode = holds(
+        (F.col("elp_designation") == "Y") & F.col("start_date").isNotNull() & F.col("end_date").isNull()
+    )
     # Each feed's rows, what a row says, and an order in which the deciding row comes last.
     feeds = {
-        "roster_learner": (supplement.withColumnRenamed("per_id", "local_student_id"), has_status, reversed_order("row_id")),
+        "roster_learner": (
+            supplement.withColumnRenamed("per_id", "local_student_id"),
+            has_status,
+            reversed_order("row_id"),
+        ),
         "history_learner": (history, has_status, F.col("row_id")),
         "episode_learner": (newest_delivery(episodes), open_episode, open_episode.cast("bigint")),
     }

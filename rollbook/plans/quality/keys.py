@@ -8,7 +8,16 @@ from rollbook.functions.text import bare_id
 from rollbook.operators.joins import lookup
 from rollbook.operators.shaping import having, stack_named
 from rollbook.plans.consolidation.roster import ROSTER_STUDENT, keyed_supplement, student_accounts
-from rollbook.sources.layouts import ACCOMMODATIONS, ASSESSMENTS, DEMOGRAPHICS, MASTER, RESULTS, STUDENT, SUPPLEMENT, USERS
+from rollbook.sources.layouts import (
+    ACCOMMODATIONS,
+    ASSESSMENTS,
+    DEMOGRAPHICS,
+    MASTER,
+    RESULTS,
+    STUDENT,
+    SUPPLEMENT,
+    USERS,
+)
 from rollbook.sources.tables import read_extract, read_table
 
 
@@ -31,7 +40,9 @@ def reconcile_roster_keys(demographics: DataFrame, supplement: DataFrame, users:
 
 def roster_key_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the roster job would drop, leave without data, or find more than once."""
-    return reconcile_roster_keys(*[read_extract(spark, data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)])
+    return reconcile_roster_keys(
+        *[read_extract(spark, data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)]
+    )
 
 
 def orphaned_ids(rows: DataFrame, master: DataFrame) -> DataFrame:
@@ -50,7 +61,9 @@ def orphaned_ids(rows: DataFrame, master: DataFrame) -> DataFrame:
 def orphan_student_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student ids in test results and accommodations that no stored student has."""
     master = read_table(spark, data_dir, MASTER)
-    orphans = {table.table: orphaned_ids(read_table(spark, data_dir, table), master) for table in (RESULTS, ACCOMMODATIONS)}
+    orphans = {
+        table.table: orphaned_ids(read_table(spark, data_dir, table), master) for table in (RESULTS, ACCOMMODATIONS)
+    }
     return stack_named(orphans, "table_name")
 
 
@@ -63,7 +76,9 @@ def propose_local_ids(extract: DataFrame, master: DataFrame) -> DataFrame:
     stored = having(master, "local_student_id").select(*STUDENT).distinct()
     sent = having(extract, "local_student_id").groupBy(*STUDENT).agg(F.count("*").alias("record_count"))
     bare = bare_id(F.col("local_student_id")).alias("bare")
-    candidates = stored.groupBy("district", bare).agg(F.count("*").alias("found"), F.min("local_student_id").alias("stored_id"))
+    candidates = stored.groupBy("district", bare).agg(
+        F.count("*").alias("found"), F.min("local_student_id").alias("stored_id")
+    )
     unknown = sent.join(stored, list(STUDENT), "anti").select("*", bare)
     return lookup(unknown, candidates, ["district", "bare"]).select(
         *STUDENT,

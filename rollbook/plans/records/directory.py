@@ -10,7 +10,12 @@ from rollbook.sources.layouts import EPISODES, STUDENT, STUDENTS, USERS
 from rollbook.sources.tables import read_extract
 
 # The student file's names for the fields of a roster account.
-ACCOUNT_FIELDS = {"sourced_id": "local_student_id", "given_name": "first_name", "family_name": "last_name", "grades": "grade"}
+ACCOUNT_FIELDS = {
+    "sourced_id": "local_student_id",
+    "given_name": "first_name",
+    "family_name": "last_name",
+    "grades": "grade",
+}
 
 
 def directory_sources(students: DataFrame, users: DataFrame, episodes: DataFrame) -> list[DataFrame]:

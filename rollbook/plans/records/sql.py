@@ -1,7 +1,15 @@
 """What the record-level jobs return, in DuckDB SQL."""
 
-from rollbook.plans.consolidation.sql import HISTORY_SUMMARIES
-from rollbook.sources.sql import CLEAN_EPISODES, CLEAN_HISTORY, CLEAN_STUDENTS, CLEAN_USERS, DATED_HISTORY, NEWEST_EPISODES
+from rollbook.plans.consolidation.sql import HISTORY_SUMMARIES, monitoring_year
+from rollbook.sources.sql import (
+    CLEAN_EPISODES,
+    CLEAN_HISTORY,
+    CLEAN_STUDENTS,
+    CLEAN_USERS,
+    DATED_HISTORY,
+    NEWEST_EPISODES,
+    readable,
+)
 
 STUDENT_HISTORY_JOIN = f"""
 WITH {CLEAN_STUDENTS}, {CLEAN_HISTORY}
@@ -149,6 +157,25 @@ SELECT district, local_student_id,
 FROM contents WHERE list_sort(new_set) <> list_sort(old_set)
 """
 
+EPISODE_STATUS_CHANGES = f"""
+WITH {NEWEST_EPISODES},
+statuses AS (
+    SELECT district, local_student_id, age,
+        CASE WHEN start_date IS NULL THEN 'Non-EB'
+            WHEN parent_permission_code = 'C' THEN 'Parent Denial'
+            WHEN elp_designation IS DISTINCT FROM 'Y' THEN 'Non-EB'
+            WHEN end_date IS NULL THEN 'EB'
+            ELSE {monitoring_year("ended_at")} END AS status
+    FROM (SELECT *, {readable("end_date")} AS ended_at FROM aged_episodes)
+    QUALIFY row_number() OVER (
+        PARTITION BY district, local_student_id, age
+        ORDER BY start_date IS NULL, end_date DESC NULLS FIRST, row_id DESC) = 1
+)
+SELECT district, local_student_id, earlier.status AS old_status, later.status AS new_status
+FROM statuses earlier JOIN statuses later USING (district, local_student_id)
+WHERE earlier.age = 2 AND later.age = 1 AND earlier.status IS DISTINCT FROM later.status
+"""
+
 EPISODE_VERSION_HISTORY = f"""
 WITH {NEWEST_EPISODES},
 states AS (

@@ -5,18 +5,25 @@ nights on which a district has sent a file, not with the size of the files.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.defaults import EPISODE_FILE_MASK
-from rollbook.functions.logic import first_match, holds
+from rollbook.defaults import AS_OF, EPISODE_FILE_MASK
+from rollbook.functions.logic import differs, first_match, holds
 from rollbook.operators.joins import broadcast_if_small, lookup, matching, not_matching
 from rollbook.operators.reduce import keep_last, record
 from rollbook.operators.shaping import having
-from rollbook.plans.consolidation.episodes import DELIVERY, delivery_order, list_deliveries
+from rollbook.plans.consolidation.episodes import (
+    DELIVERY,
+    classify_episodes,
+    delivery_order,
+    list_deliveries,
+    reduce_episodes,
+)
 from rollbook.sources.layouts import EPISODES, STUDENT
-from rollbook.sources.storage import literal_path, new_folder, publish
+from rollbook.sources.storage import literal_path, materialize, new_folder, publish
 from rollbook.sources.tables import read_extract
 
 # What makes two episodes the same, and what makes two versions of a student the same.
@@ -24,18 +31,25 @@ EPISODE_CONTENT = ("start_date", "end_date", "years_in_us_schools", "elp_designa
 STATE = ("elp_designation", "parent_permission_code")
 
 
+def _newest_two(episodes: DataFrame, mask: str) -> DataFrame:
+    """The rows of each district's newest delivery with `age` 1, and of the one before with `age` 2."""
+    age = F.row_number().over(Window.partitionBy("district").orderBy(delivery_order().desc()))
+    deliveries = materialize(list_deliveries(episodes, mask).withColumn("age", age).where(F.col("age") <= 2))
+    return lookup(episodes, broadcast_if_small(deliveries), DELIVERY, "inner")
+
+
 def diff_newest_deliveries(episodes: DataFrame, mask: str = EPISODE_FILE_MASK) -> DataFrame:
     """The students who were `added`, `removed` or `changed` between each district's two newest deliveries."""
-    age = F.row_number().over(Window.partitionBy("district").orderBy(delivery_order().desc()))
-    newest_two = list_deliveries(episodes, mask).withColumn("age", age).where(F.col("age") <= 2)
     in_new, in_old = F.col("in_new"), F.col("in_old")
     students = (
-        lookup(having(episodes, "local_student_id"), broadcast_if_small(newest_two), DELIVERY, "inner")
+        having(_newest_two(episodes, mask), "local_student_id")
         .groupBy(*STUDENT, *EPISODE_CONTENT)
         .agg(F.bool_or(F.col("age") == 1).alias("in_new"), F.bool_or(F.col("age") == 2).alias("in_old"))
         .groupBy(*STUDENT)
         .agg(
-            first_match([(~F.bool_or(in_old), "added"), (~F.bool_or(in_new), "removed")], "changed").alias("change_kind"),
+            first_match(
+                [(~F.bool_or(in_old), "added"), (~F.bool_or(in_new), "removed")], "changed"
+            ).alias("change_kind"),
             F.count_if(~in_old).alias("episodes_added"),
             F.count_if(~in_new).alias("episodes_removed"),
         )
@@ -48,6 +62,23 @@ def episode_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_newest_deliveries(read_extract(spark, data_dir, EPISODES))
 
 
+def diff_statuses(episodes: DataFrame, as_of: datetime, mask: str = EPISODE_FILE_MASK) -> DataFrame:
+    """The students in both of a district's two newest deliveries whom the episode job classifies differently."""
+    rows = having(_newest_two(episodes, mask), "local_student_id")
+
+    def statuses(age: int, name: str) -> DataFrame:
+        students = classify_episodes(reduce_episodes(rows.where(F.col("age") == age)), as_of)
+        return students.select(*STUDENT, F.col("learner_status").alias(name))
+
+    both = statuses(2, "old_status").join(statuses(1, "new_status"), list(STUDENT))
+    return both.where(differs(F.col("old_status"), F.col("new_status")))
+
+
+def episode_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses that importing the newest episode files would overwrite, for the district to confirm."""
+    return diff_statuses(read_extract(spark, data_dir, EPISODES), AS_OF)
+
+
 @dataclass(frozen=True)
 class VersionHistory:
     """Each student's designation and permission code over time.
@@ -71,7 +102,9 @@ def build_versions(episodes: DataFrame, output: str, mask: str = EPISODE_FILE_MA
     return VersionHistory(deliveries, publish(_versions(_states(episodes), deliveries), f"{output}/versions"))
 
 
-def add_deliveries(stored: VersionHistory, episodes: DataFrame, output: str, mask: str = EPISODE_FILE_MASK) -> VersionHistory:
+def add_deliveries(
+    stored: VersionHistory, episodes: DataFrame, output: str, mask: str = EPISODE_FILE_MASK
+) -> VersionHistory:
     """Store at `output` what a rebuild with the further deliveries in `episodes` would, without the older files.
 
     A delivery may be late, or replace one that was added before. The versions of the districts concerned are

@@ -13,11 +13,13 @@ from rollbook.operators.joins import lookup
 from rollbook.operators.shaping import having, stack
 from rollbook.plans.consolidation.assessments import RANKED_LEVELS
 from rollbook.plans.consolidation.history import ACTIVE_STATUS
-from rollbook.plans.reports.programs import episode_days
+from rollbook.plans.reports.programs import episode_days, final_exit
 from rollbook.sources.layouts import ASSESSMENTS, HISTORY, STUDENT, STUDENTS
 from rollbook.sources.storage import materialize
 from rollbook.sources.tables import read_extract
 
+HIGHEST_LEVEL = "Advanced"
+
 
 def dated_tests(assessments: DataFrame) -> DataFrame:
     """The tests that have a student id and a readable date, which is added as `tested_at` and `test_day`."""
@@ -34,9 +36,13 @@ def episodes_in_force(assessments: DataFrame, history: DataFrame) -> DataFrame:
 
     `program_state` is `in_program`, `after_exit`, `before_start` or `no_episode`.
     """
-    tests = materialize(dated_tests(assessments).select("row_id", *STUDENT, _day_number(F.col("test_day")).alias("point")))
+    tests = materialize(
+        dated_tests(assessments).select("row_id", *STUDENT, _day_number(F.col("test_day")).alias("point"))
+    )
     bounds = {"start": _day_number(F.col("start")), "end": _day_number(F.coalesce("end", F.lit(OPEN_END)))}
-    episodes = having(materialize(episode_days(history).withColumns(bounds).select("row_id", *STUDENT, *bounds)), "start")
+    episodes = having(
+        materialize(episode_days(history).withColumns(bounds).select("row_id", *STUDENT, *bounds)), "start"
+    )
 
     covering = best_covering(tests, episodes, STUDENT, rank=F.struct("start", "row_id"))
     first_starts = episodes.groupBy(*STUDENT).agg(F.min("start").alias("first_start"))
@@ -61,33 +67,46 @@ def program_status_at_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes_in_force(read_extract(spark, data_dir, ASSESSMENTS), read_extract(spark, data_dir, HISTORY))
 
 
-def find_untested(students: DataFrame, history: DataFrame, assessments: DataFrame, as_of: datetime) -> DataFrame:
-    """The active current learners without a test in this school year, with their last test before it.
+def current_learners(students: DataFrame, history: DataFrame, assessments: DataFrame, as_of: datetime) -> DataFrame:
+    """The active students whose `last_start` no end follows, with the day and level of their last test so far.
 
-    The three tables are stacked and grouped by student, which takes one shuffle and no join.
+    `tested` says whether that test lies in this school year. The three tables are stacked and grouped by student,
+    which takes one shuffle and no join.
     """
     tests = dated_tests(assessments).where(F.col("test_day") <= F.lit(as_of.date()))
     facts = stack(
         [
             students.where(F.col("student_status") == ACTIVE_STATUS).select(*STUDENT, F.lit(True).alias("active")),
             episode_days(history).select(*STUDENT, "start", "end"),
-            tests.select(*STUDENT, "test_day"),
+            tests.select(*STUDENT, "test_day", "oral_prof_level", F.struct("tested_at", "row_id").alias("test_order")),
         ]
     )
     known = facts.groupBy(*STUDENT).agg(
         F.bool_or("active").alias("active"),
         F.max("start").alias("last_start"),
-        F.max("end").alias("last_end"),
+        final_exit(F.col("start"), F.col("end")).alias("exit_day"),
         F.max("test_day").alias("last_test"),
+        F.max_by("oral_prof_level", "test_order").alias("last_level"),
     )
-    current = F.col("last_start").isNotNull() & ~holds(F.col("last_end") > F.col("last_start"))
+    learners = known.where(F.col("active") & F.col("last_start").isNotNull() & F.col("exit_day").isNull())
     tested = holds(F.col("last_test") >= F.lit(school_year_start(as_of)))
-    return known.where(F.col("active") & current & ~tested).select(*STUDENT, "last_start", "last_test")
+    return learners.select(*STUDENT, "last_start", "last_test", "last_level", tested.alias("tested"))
+
+
+def _current_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    extracts = [read_extract(spark, data_dir, layout) for layout in (STUDENTS, HISTORY, ASSESSMENTS)]
+    return current_learners(*extracts, AS_OF)
 
 
 def untested_learners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learners who are still due their oral test this school year."""
-    return find_untested(*[read_extract(spark, data_dir, layout) for layout in (STUDENTS, HISTORY, ASSESSMENTS)], AS_OF)
+    """The learners who are still due their oral test this school year, with their last earlier one."""
+    return _current_learners(spark, data_dir).where(~F.col("tested")).select(*STUDENT, "last_start", "last_test")
+
+
+def reclassification_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learners who reached the highest level this school year, and whose exit a committee should consider."""
+    ready = F.col("tested") & (F.col("last_level") == HIGHEST_LEVEL)
+    return _current_learners(spark, data_dir).where(ready).select(*STUDENT, "last_start", "last_test")
 
 
 def count_transitions(assessments: DataFrame) -> DataFrame:
@@ -106,7 +125,9 @@ def count_transitions(assessments: DataFrame) -> DataFrame:
     moves = having(yearly.withColumn("from_level", F.when(consecutive, F.lag("to_level").over(by_year))), "from_level")
     origin = ("district", "school_year", "from_level")
     counts = moves.groupBy(*origin, "to_level").agg(F.count("*").alias("student_count"))
-    return counts.withColumn("student_share", F.col("student_count") / F.sum("student_count").over(Window.partitionBy(*origin)))
+    return counts.withColumn(
+        "student_share", F.col("student_count") / F.sum("student_count").over(Window.partitionBy(*origin))
+    )
 
 
 def proficiency_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Who waits for the program, who is in it when, and how long they stay."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,11 +11,13 @@ from rollbook.functions.dates import elapsed_days, first_of_month, month_number,
 from rollbook.operators.intervals import merge_intervals
 from rollbook.operators.joins import join_first_rows
 from rollbook.operators.shaping import having
+from rollbook.plans.consolidation.history import classify_students, without_remarks
 from rollbook.plans.consolidation.roster import ROSTER_STUDENT, keyed_supplement, student_accounts
-from rollbook.sources.layouts import HISTORY, STUDENT, SUPPLEMENT, USERS
+from rollbook.sources.layouts import HISTORY, STUDENT, STUDENTS, SUPPLEMENT, USERS
 from rollbook.sources.tables import read_extract
 
 DAYS_PER_PROGRAM_YEAR = 365
+NOTICE_DAYS = 30
 
 
 def episode_days(history: DataFrame) -> DataFrame:
@@ -51,6 +53,19 @@ def identification_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_backlog(read_extract(spark, data_dir, SUPPLEMENT), read_extract(spark, data_dir, USERS), AS_OF)
 
 
+def foresee_statuses(students: DataFrame, history: DataFrame, as_of: datetime, days: int = NOTICE_DAYS) -> DataFrame:
+    """The students to whom the history job will give a `coming_status` within `days`, if no new record arrives."""
+    coming = learners.history_status(as_of + timedelta(days=days))
+    classified = classify_students(students, without_remarks(history), as_of).withColumn("coming_status", coming)
+    changing = classified.where(F.col("coming_status") != F.col("learner_status"))
+    return changing.select(*STUDENT, "school_code", "learner_status", "coming_status").distinct()
+
+
+def upcoming_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students whose monitoring year or time to be assessed runs out soon, so that schools can act first."""
+    return foresee_statuses(read_extract(spark, data_dir, STUDENTS), read_extract(spark, data_dir, HISTORY), AS_OF)
+
+
 def _covered_days(history: DataFrame, as_of: datetime) -> DataFrame:
     """Episodes cut off at the as-of day, which also ends the open ones."""
     return episode_days(history).select(*STUDENT, "start", F.least("end", F.lit(as_of.date())).alias("end"))

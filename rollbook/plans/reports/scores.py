@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.functions.logic import differs, first_match
 from rollbook.operators.shaping import having
 from rollbook.sources.layouts import MASTER, RESULTS
 from rollbook.sources.storage import new_folder, publish
@@ -30,17 +30,32 @@ def roll_up_scores(results: DataFrame, master: DataFrame) -> DataFrame:
     """Results, distinct students and mean score by type, year and district, with subtotals and a grand total.
 
     `detail_level` is the number of those three that a row is grouped by. The results are first summed per
-    student, so neither the join nor the rollup sees a catch-all student's many rows.
+    student, type and year. Marking one of those rows per student, and one per student and type, turns the exact
+    distinct counts into plain sums.
     """
     per_student = by_type_and_year(results).groupBy("student_id", *TYPE_AND_YEAR).agg(
         F.count("*").alias("results"), F.count("scale_score").alias("scores"), F.sum("scale_score").alias("points")
     )
     districts = master.groupBy("student_id").agg(F.min("district").alias("district"))
+    previous_type = F.lag("assessment_type").over(Window.partitionBy("student_id").orderBy("assessment_type"))
+    marked = per_student.join(districts, "student_id", "left").withColumn("previous_type", previous_type)
+
+    def students_where(first: Column) -> Column:
+        return F.count_if(F.col("student_id").isNotNull() & first)
+
     levels = (*TYPE_AND_YEAR, "district")
-    totals = lookup(per_student, districts, ["student_id"]).rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level"),
+    level = len(levels) - F.bit_count(F.grouping_id())
+    students = first_match(
+        [
+            (level == 0, students_where(F.col("previous_type").isNull())),
+            (level == 1, students_where(differs(F.col("previous_type"), F.col("assessment_type")))),
+        ],
+        default=F.count("student_id"),
+    )
+    totals = marked.rollup(*levels).agg(
+        level.alias("detail_level"),
         F.sum("results").alias("result_count"),
-        F.count_distinct("student_id").alias("student_count"),
+        students.alias("student_count"),
         F.try_divide(F.sum("points"), F.sum("scores")).alias("mean_score"),
     )
     return totals.select("detail_level", *levels, "result_count", "student_count", "mean_score")
@@ -78,7 +93,9 @@ def estimate_students(summaries: DataFrame) -> DataFrame:
 
 def approx_students_tested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per test type and year, and estimate from those how many students were tested."""
-    return estimate_students(publish(sketch_students(read_table(spark, data_dir, RESULTS)), new_folder(spark, "sketches")))
+    return estimate_students(
+        publish(sketch_students(read_table(spark, data_dir, RESULTS)), new_folder(spark, "sketches"))
+    )
 
 
 def estimate_percentiles(results: DataFrame, ranks: Sequence[int] = PERCENTILE_RANKS) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the exact program reports return, in DuckDB SQL."""
 
-from rollbook.plans.consolidation.sql import DAYS_ENROLLED, ENROLMENT_WEEK, FIRST_ROSTER_ROWS
-from rollbook.sources.sql import CLEAN_STUDENTS, DATED_ASSESSMENTS, DATED_HISTORY, TODAY
+from rollbook.plans.consolidation.sql import CLASSIFIED_STUDENTS, DAYS_ENROLLED, ENROLMENT_WEEK, FIRST_ROSTER_ROWS
+from rollbook.sources.sql import CLEAN_STUDENTS, DATED_ASSESSMENTS, DATED_HISTORY, NOW, TODAY
 
 IDENTIFICATION_BACKLOG = f"""
 WITH {FIRST_ROSTER_ROWS},
@@ -16,6 +16,16 @@ SELECT district, school_code, {ENROLMENT_WEEK} AS wait_bucket, count(*) AS stude
 FROM waiting GROUP BY ALL
 """
 
+UPCOMING_STATUS_CHANGES = f"""
+WITH {CLASSIFIED_STUDENTS},
+later AS (
+    WITH {CLASSIFIED_STUDENTS.replace(NOW, f"({NOW} + INTERVAL 30 DAY)")}
+    SELECT row_id, learner_status AS coming_status FROM classified
+)
+SELECT DISTINCT district, local_student_id, school_code, learner_status, coming_status
+FROM classified JOIN later USING (row_id) WHERE coming_status <> learner_status
+"""
+
 PROGRAM_SPELLS = f"""
 WITH {DATED_HISTORY},
 covering AS (
@@ -94,19 +104,27 @@ SELECT row_id, last(episode ORDER BY start_day, episode) FILTER (covers) AS hist
 FROM pairs GROUP BY row_id
 """
 
-UNTESTED_LEARNERS = f"""
-WITH {CLEAN_STUDENTS}, {DATED_HISTORY}, {DATED_ASSESSMENTS},
+_CURRENT_LEARNERS = f"""{CLEAN_STUDENTS}, {DATED_HISTORY}, {DATED_ASSESSMENTS},
 learners AS (
-    SELECT district, local_student_id, max(start_day) AS last_start FROM dated_history GROUP BY ALL
-    HAVING coalesce(max(end_day), last_start) <= last_start
-)
+    SELECT district, local_student_id, max(start_day) AS last_start FROM dated_history
+    SEMI JOIN (SELECT * FROM students WHERE student_status = 'A') USING (district, local_student_id)
+    GROUP BY ALL HAVING coalesce(max(end_day), last_start) <= last_start
+)"""
+
+UNTESTED_LEARNERS = f"""
+WITH {_CURRENT_LEARNERS}
 SELECT district, local_student_id, last_start, max(test_day) FILTER (test_day < DATE '2021-08-01') AS last_test
-FROM learners
-SEMI JOIN (SELECT * FROM students WHERE student_status = 'A') USING (district, local_student_id)
-LEFT JOIN tests USING (district, local_student_id)
+FROM learners LEFT JOIN tests USING (district, local_student_id)
 GROUP BY ALL HAVING count(*) FILTER (test_day BETWEEN DATE '2021-08-01' AND {TODAY}) = 0
 """
 
+RECLASSIFICATION_CANDIDATES = f"""
+WITH {_CURRENT_LEARNERS}
+SELECT district, local_student_id, last_start, max(test_day) AS last_test
+FROM learners JOIN tests USING (district, local_student_id) WHERE test_day BETWEEN DATE '2021-08-01' AND {TODAY}
+GROUP BY ALL HAVING last(oral_prof_level ORDER BY tested_at, row_id) = 'Advanced'
+"""
+
 PROFICIENCY_TRANSITIONS = f"""
 WITH {DATED_ASSESSMENTS},
 yearly AS (

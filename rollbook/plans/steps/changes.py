@@ -14,7 +14,9 @@ from rollbook.sources.tables import read_table
 
 def misfiled_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only take the reassignment's backup, and return it as stored."""
-    return back_up(read_table(spark, data_dir, RESULTS).where(MISFILED_TESTS.moving()), new_folder(spark, "reassignment"))
+    return back_up(
+        read_table(spark, data_dir, RESULTS).where(MISFILED_TESTS.moving()), new_folder(spark, "reassignment")
+    )
 
 
 def reassignment_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,16 +27,23 @@ def reassignment_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accommodations as the purge would leave them. Nothing is written."""
     inactive = inactive_records(read_table(spark, data_dir, MASTER))
-    return delete_matching(read_table(spark, data_dir, ACCOMMODATIONS), MISTAKEN_EDIT.covers(), inactive, ["student_id"])
+    return delete_matching(
+        read_table(spark, data_dir, ACCOMMODATIONS), MISTAKEN_EDIT.covers(), inactive, ["student_id"]
+    )
 
 
 def reassignment_before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """For a person to confirm: the results that would move, and those that the new student would then have."""
     results = read_table(spark, data_dir, RESULTS)
-    stages = {"before": results.where(MISFILED_TESTS.moving()), "after": MISFILED_TESTS.apply(results).where(MISFILED_TESTS.arrived())}
+    stages = {
+        "before": results.where(MISFILED_TESTS.moving()),
+        "after": MISFILED_TESTS.apply(results).where(MISFILED_TESTS.arrived()),
+    }
     return stack_named(stages, "stage")
 
 
 def reassignment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the reassignment, and return the counts on which its table was published."""
-    return reassign_results(spark, read_table(spark, data_dir, RESULTS), MISFILED_TESTS, new_folder(spark, "reassignment")).audit
+    return reassign_results(
+        spark, read_table(spark, data_dir, RESULTS), MISFILED_TESTS, new_folder(spark, "reassignment")
+    ).audit

@@ -40,7 +40,10 @@ def merged_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_rows_with_schooling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history record with its student's greatest years in US schools and first entry into school."""
-    totals = {"max_years": (F.max, valid_years(F.col("years_in_us_schools"))), "entry_date": (F.min, F.col("first_entry_dt"))}
+    totals = {
+        "max_years": (F.max, valid_years(F.col("years_in_us_schools"))),
+        "entry_date": (F.min, F.col("first_entry_dt")),
+    }
     history = with_typed_dates(read_extract(spark, data_dir, layouts.HISTORY))
     return attach_totals(history, STUDENT, totals).select("row_id", *totals)
 

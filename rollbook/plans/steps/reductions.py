@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from rollbook.operators.ordered import forward_fill, nulls_last, number_rows
 from rollbook.operators.reduce import keep_first, keep_last
 from rollbook.operators.shaping import having
-from rollbook.plans.consolidation.episodes import DECIDING_FIELDS, latest_episode_order, newest_delivery, reduce_episodes
+from rollbook.plans.consolidation.episodes import (
+    DECIDING_FIELDS,
+    latest_episode_order,
+    newest_delivery,
+    reduce_episodes,
+)
 from rollbook.plans.consolidation.history import history_student_summary
 from rollbook.plans.records.history import history_rows_with_student_dates
 from rollbook.sources.layouts import EPISODES, HISTORY, STUDENT, STUDENTS, SUPPLEMENT
@@ -69,7 +74,9 @@ def exported_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deciding_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each student's deciding episode says."""
-    return reduce_episodes(_newest_episodes(spark, data_dir)).select(*STUDENT, *[f"current_{name}" for name in DECIDING_FIELDS])
+    return reduce_episodes(_newest_episodes(spark, data_dir)).select(
+        *STUDENT, *[f"current_{name}" for name in DECIDING_FIELDS]
+    )
 
 
 def deciding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

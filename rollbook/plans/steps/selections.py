@@ -9,7 +9,13 @@ from rollbook.functions.dates import on_day
 from rollbook.functions.learners import ENGLISH_NAMES
 from rollbook.functions.logic import all_of, none_of
 from rollbook.operators.shaping import drop_columns, having, split_on_null, stack_named
-from rollbook.plans.consolidation.assessments import ORAL_TEST, UNASSIGNED_IDS, conform_assessments, score_columns, with_faults
+from rollbook.plans.consolidation.assessments import (
+    ORAL_TEST,
+    UNASSIGNED_IDS,
+    conform_assessments,
+    score_columns,
+    with_faults,
+)
 from rollbook.plans.consolidation.history import STALE_FIELDS
 from rollbook.plans.consolidation.roster import keyed_supplement, student_accounts
 from rollbook.plans.corrections.purge import MISTAKEN_EDIT
@@ -24,7 +30,9 @@ from rollbook.sources.tables import open_stored, read_extract, read_table, table
 def archived_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographics member of every roster archive."""
     files, layout = read_table(spark, data_dir, layouts.INBOX), layouts.DEMOGRAPHICS
-    return load_records(files, layout, new_folder(spark, "damaged-files")).select("file_id", "record_no", *layout.fields)
+    return load_records(files, layout, new_folder(spark, "damaged-files")).select(
+        "file_id", "record_no", *layout.fields
+    )
 
 
 def stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +76,9 @@ def filled_score_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assessment_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per oral test record and fault that the check finds in it."""
-    checked = with_faults(read_extract(spark, data_dir, layouts.ASSESSMENTS), read_table(spark, data_dir, layouts.MASTER))
+    checked = with_faults(
+        read_extract(spark, data_dir, layouts.ASSESSMENTS), read_table(spark, data_dir, layouts.MASTER)
+    )
     return checked.select("row_id", "district", "file_path", F.explode("faults").alias("fault"))
 
 
@@ -90,7 +100,9 @@ def other_language_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sent_entry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history records that state an entry into school."""
-    return having(read_extract(spark, data_dir, layouts.HISTORY), "first_entry_dt").select("row_id", *STUDENT, "first_entry_dt")
+    return having(read_extract(spark, data_dir, layouts.HISTORY), "first_entry_dt").select(
+        "row_id", *STUDENT, "first_entry_dt"
+    )
 
 
 def episode_row_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,6 @@ from rollbook.sources.sql import (
     CLEAN_USERS,
     DATED_ASSESSMENTS,
     DATED_HISTORY,
-    NEWEST_EPISODES,
     NOW,
     readable,
 )
@@ -108,7 +107,8 @@ WITH {CLEAN_DEMOGRAPHICS}, {CLEAN_USERS}
 SELECT d.* RENAME (row_id AS row_id_x, record_status AS record_status_x),
     u.* EXCLUDE (district, sourced_id) RENAME (row_id AS row_id_y, record_status AS record_status_y)
 FROM demographics d
-LEFT JOIN users u ON u.district = d.district AND u.sourced_id IS NOT DISTINCT FROM d.sourced_id AND user_role = 'student'
+LEFT JOIN users u
+    ON u.district = d.district AND u.sourced_id IS NOT DISTINCT FROM d.sourced_id AND user_role = 'student'
 """
 
 MERGED_ROSTER = f"WITH {CLASSIFIED_ROSTER} SELECT * FROM merged_roster"

@@ -20,7 +20,9 @@ def _roster(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
 
 
 def _student_rows(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
-    classified = classify_students(read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY)), AS_OF)
+    classified = classify_students(
+        read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY)), AS_OF
+    )
     return classified.select("row_id", *STUDENT, *shown)
 
 

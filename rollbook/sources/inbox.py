@@ -24,7 +24,9 @@ PAGE_COLUMNS = ("damage", "member", "header", "records_before", "records")
 
 def newest_files(files: DataFrame) -> DataFrame:
     """The newest file of each district and feed. It is chosen without reading any file's bytes."""
-    newest = files.groupBy("district", "feed").agg(F.max(F.struct("modified_at", "file_name", "file_id")).alias("newest"))
+    newest = files.groupBy("district", "feed").agg(
+        F.max(F.struct("modified_at", "file_name", "file_id")).alias("newest")
+    )
     return files.join(broadcast_if_small(newest.select("newest.file_id")), "file_id", "semi")
 
 
@@ -35,7 +37,9 @@ def decode_files(files: DataFrame) -> DataFrame:
     A damaged file has that page only, with the reason in `damage`.
     """
     described = files.drop("file_bytes").schema.toDDL()
-    return files.mapInArrow(partial(decoding.decode_batches, members=FEED_MEMBERS), f"{described}, {decoding.PAGE_SCHEMA}")
+    return files.mapInArrow(
+        partial(decoding.decode_batches, members=FEED_MEMBERS), f"{described}, {decoding.PAGE_SCHEMA}"
+    )
 
 
 def file_columns(pages: DataFrame) -> list[str]:
@@ -74,7 +78,9 @@ def page_records(pages: DataFrame, headers: Mapping[str, str], other_fields: str
     if other_fields:
         places["_others"] = F.array_except("header", F.lit(list(headers.values())))
         values = F.transform("_others", lambda name: F.get("record", _place_of(name)))
-        fields.append(F.when(F.size("_others") > 0, F.to_json(F.map_from_arrays("_others", values))).alias(other_fields))
+        fields.append(
+            F.when(F.size("_others") > 0, F.to_json(F.map_from_arrays("_others", values))).alias(other_fields)
+        )
     records = pages.withColumns(places).select("*", F.posexplode("records").alias("place", "record"))
     record_no = F.col("records_before") + F.col("place") + 1
     return records.select(*file_columns(pages), record_no.alias("record_no"), *fields)
@@ -103,5 +109,7 @@ def page_cells(pages: DataFrame) -> DataFrame:
     records = pages.select(*described, "header", F.explode("records").alias("record"))
     cells = records.select(*described, "record", F.posexplode("header").alias("place", "header_name"))
     return cells.select(
-        *described, (F.col("place") + 1).alias("position"), "header_name", F.get("record", F.col("place")).alias("value")
+        *described, (F.col("place") + 1).alias("position"), "header_name", F.get(
+            "record", F.col("place")
+        ).alias("value")
     )

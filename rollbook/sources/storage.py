@@ -22,6 +22,10 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This process's own part of the shared folder.
+_RUN_FOLDER = f"rollbook-{uuid4().hex}"
+_INTERMEDIATES = "intermediates"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -38,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/rollbook-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -60,7 +64,13 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder. Later steps read only the columns they need, and know the size."""
-    return write_table(rows, new_folder(rows.sparkSession, "step"))
+    return write_table(rows, new_folder(rows.sparkSession, f"{_INTERMEDIATES}/table"))
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Remove what `materialize` has written in this process. Call it once all results have been stored."""
+    file_system, own_folder = _locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}/{_INTERMEDIATES}")
+    file_system.delete(own_folder, True)
 
 
 def publish(rows: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Watching changes to accommodations for mistaken edits, and applying purge tickets as they are filed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +22,26 @@ ALERT_HOUR = ("district", "accommodation_code", "window_start")
 SITTING_GAP_MINUTES = 30
 
 
-def _add_up_hours(edits: DataFrame) -> DataFrame:
-    return edits.groupBy(*ALERT_HOUR).agg(
-        F.sum("edit_count").alias("edit_count"), F.min("first_edit").alias("first_edit"), F.max("last_edit").alias("last_edit")
+def _add_up(edits: DataFrame, keys: Sequence[str] = ALERT_HOUR) -> DataFrame:
+    return edits.groupBy(*keys).agg(
+        F.sum("edit_count").alias("edit_count"),
+        F.min("first_edit").alias("first_edit"),
+        F.max("last_edit").alias("last_edit"),
     )
 
 
 def count_inactive_edits(changes: DataFrame, master: DataFrame) -> DataFrame:
-    """Per district, accommodation and clock hour, the changes that were made for inactive students."""
-    districts = inactive_records(master).groupBy("student_id").agg(F.min("district").alias("district"))
-    edits = lookup(having(changes, "last_changed", "accommodation_code"), districts, ["student_id"], "inner")
+    """Per district, accommodation and clock hour, the changes that were made for inactive students.
+
+    Changes are counted per student before the join, so a catch-all student is only a few rows per hour there.
+    """
     time = F.col("last_changed")
-    return _add_up_hours(
-        edits.withColumns({"window_start": slot_start(time, 60), "edit_count": F.lit(1), "first_edit": time, "last_edit": time})
+    edits = having(changes, "last_changed", "accommodation_code").withColumns(
+        {"window_start": slot_start(time, 60), "edit_count": F.lit(1), "first_edit": time, "last_edit": time}
     )
+    per_student = _add_up(edits, ["student_id", "accommodation_code", "window_start"])
+    districts = inactive_records(master).groupBy("student_id").agg(F.min("district").alias("district"))
+    return _add_up(lookup(per_student, districts, ["student_id"], "inner"))
 
 
 def start_edit_alerts(
@@ -41,8 +49,7 @@ def start_edit_alerts(
 ) -> RunningStream:
     """Keep the table `alerts` under `output` at the hours with at least `min_edits` changes for inactive students.
 
-    The table `hours` counts all hours, since a late change may lift one over the limit. Students are looked up
-    per batch, where Spark can split a hot student's rows; in a join of the stream itself it can't.
+    The table `hours` counts all hours, since a late change may lift one over the limit.
     """
     changes = arrivals.read(spark, ACCOMMODATIONS).select("student_id", "accommodation_code", "last_changed")
     schema = count_inactive_edits(changes, master).schema
@@ -50,7 +57,7 @@ def start_edit_alerts(
 
     def merge(batch: DataFrame, number: int) -> None:
         with cached(count_inactive_edits(batch, master)) as arrived:
-            hours.apply(_add_up_hours(stack([arrived, matching(hours.read(spark), arrived, ALERT_HOUR)])), number)
+            hours.apply(_add_up(stack([arrived, matching(hours.read(spark), arrived, ALERT_HOUR)])), number)
             alarming = hours.read(spark).where(F.col("edit_count") >= min_edits)
             alerts.apply(matching(alarming, arrived, ALERT_HOUR), number)
 
@@ -79,27 +86,37 @@ def start_editor_sittings(
     def pieces(rows: DataFrame) -> DataFrame:
         slots = rows.groupBy(*editor, slot_start(F.col("last_changed"), gap_minutes).alias("slot"))
         return slots.agg(
-            F.min("last_changed").alias("session_start"), F.max("last_changed").alias("session_end"), F.count("*").alias("edit_count")
+            F.min("last_changed").alias(
+                "session_start"
+            ), F.max("last_changed").alias("session_end"), F.count("*").alias("edit_count")
         ).drop("slot")
 
     table = UpsertSink(f"{output}/sessions", pieces(changes).schema, sitting)
 
     def merge(batch: DataFrame, number: int) -> None:
         stored = matching(table.read(spark), batch, editor)
-        intervals = stack([pieces(batch), stored]).withColumnsRenamed({name: part for part, name in stored_names.items()})
+        intervals = stack([pieces(batch), stored]).withColumnsRenamed(
+            {name: part for part, name in stored_names.items()}
+        )
         merged = merge_intervals(intervals, editor, F.make_dt_interval(mins=F.lit(gap_minutes)), F.col("weight"))
         with cached(merged.withColumnsRenamed(stored_names).select(*stored.columns)) as sittings:
-            table.apply(not_matching(sittings, stored, stored.columns), number, deletes=not_matching(stored, sittings, sitting))
+            table.apply(
+                not_matching(sittings, stored, stored.columns), number, deletes=not_matching(stored, sittings, sitting)
+            )
 
     return RunningStream(arrivals.start(changes, output, merge), lambda: table.read(spark))
 
 
 def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all accommodation changes, and return every editor's sittings."""
-    return start_editor_sittings(spark, Arrivals.of_table(data_dir, ACCOMMODATIONS), new_folder(spark, "sittings")).finish()
+    return start_editor_sittings(
+        spark, Arrivals.of_table(data_dir, ACCOMMODATIONS), new_folder(spark, "sittings")
+    ).finish()
 
 
-def start_purges(spark: SparkSession, arrivals: Arrivals, accommodations: DataFrame, master: DataFrame, output: str) -> RunningStream:
+def start_purges(
+    spark: SparkSession, arrivals: Arrivals, accommodations: DataFrame, master: DataFrame, output: str
+) -> RunningStream:
     """Apply arriving purge tickets to the table `accommodations` under `output`, after adding their rows to `backup`.
 
     The first start copies the input there and gives each row a key. From then on a batch writes only the rows
@@ -124,4 +141,6 @@ def start_purges(spark: SparkSession, arrivals: Arrivals, accommodations: DataFr
 def stream_purge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all tickets, and return the accommodations that are left."""
     stored = [read_table(spark, data_dir, table) for table in (ACCOMMODATIONS, MASTER)]
-    return start_purges(spark, Arrivals.of_table(data_dir, TICKETS), *stored, new_folder(spark, "purge-stream")).finish()
+    return start_purges(
+        spark, Arrivals.of_table(data_dir, TICKETS), *stored, new_folder(spark, "purge-stream")
+    ).finish()

@@ -32,7 +32,9 @@ class Arrivals:
 
     def read(self, spark: SparkSession, table: Layout | StoredTable) -> DataFrame:
         """The arriving rows under the table's declared schema. An extract's null tokens are nulls."""
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {"maxBytesPerTrigger": self.bytes_per_batch}
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {
+            "maxBytesPerTrigger": self.bytes_per_batch
+        }
         # By default Spark ignores a file that is dated a week before the newest one it has seen.
         rows = spark.readStream.schema(table.schema).options(**limit, maxFileAge="36500d").parquet(self.path)
         return clean_extract(rows, table) if isinstance(table, Layout) else rows

@@ -18,6 +18,9 @@ from rollbook.sources.storage import child_names, exists, literal_path, publish
 
 
 def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
@@ -102,7 +105,10 @@ class UpsertSink:
 
     def _current_folders(self, spark: SparkSession) -> list[str]:
         """The last snapshot, followed by the changes since."""
-        names = sorted((name for name in child_names(spark, self.path) if name.startswith(("snapshot_", "changes_"))), key=self._number)
+        names = sorted(
+            (name for name in child_names(spark, self.path) if name.startswith(("snapshot_", "changes_"))),
+            key=self._number,
+        )
         start = max((place for place, name in enumerate(names) if name.startswith("snapshot_")), default=0)
         return [f"{self.path}/{name}" for name in names[start:]]
 

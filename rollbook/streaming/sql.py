@@ -61,7 +61,9 @@ FROM (
 ) GROUP BY last_changed_by, sitting
 """
 
-STREAM_PURGE_REQUESTS = f"WITH {TICKETED_ACCOMMODATIONS} SELECT * EXCLUDE (request_id) FROM ticketed WHERE request_id IS NULL"
+STREAM_PURGE_REQUESTS = f"""
+WITH {TICKETED_ACCOMMODATIONS} SELECT * EXCLUDE (request_id) FROM ticketed WHERE request_id IS NULL
+"""
 
 STREAM_FEED_FRESHNESS = f"""
 SELECT district, feed, count(*) AS file_count, count(*) FILTER (octet_length(file_bytes) = 0) AS empty_files,

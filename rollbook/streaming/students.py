@@ -40,7 +40,9 @@ def start_history_summary(spark: SparkSession, arrivals: Arrivals, output: str)
 
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole program history, and return the stored summaries."""
-    return start_history_summary(spark, Arrivals.of_table(data_dir, HISTORY), new_folder(spark, "history-summary")).finish()
+    return start_history_summary(
+        spark, Arrivals.of_table(data_dir, HISTORY), new_folder(spark, "history-summary")
+    ).finish()
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:
@@ -53,7 +55,9 @@ def _add_up(tallies: DataFrame) -> DataFrame:
     )
 
 
-def start_current_episodes(spark: SparkSession, arrivals: Arrivals, output: str, mask: str = EPISODE_FILE_MASK) -> RunningStream:
+def start_current_episodes(
+    spark: SparkSession, arrivals: Arrivals, output: str, mask: str = EPISODE_FILE_MASK
+) -> RunningStream:
     """Keep the table `students` under `output` at the students of each district's newest delivery.
 
     A delivery may be spread over batches. A newer one deletes the students it doesn't have, and an older one is
@@ -72,15 +76,21 @@ def start_current_episodes(spark: SparkSession, arrivals: Arrivals, output: str,
         with cached(_add_up(batch)) as arrived:
             stored = matching(table.read(spark), arrived, ["district"])
             known = stack([arrived, stored])
-            newest = known.groupBy("district").agg(F.max(delivery_order()).alias("newest")).select("district", "newest.*")
+            newest = known.groupBy("district").agg(
+                F.max(delivery_order()).alias("newest")
+            ).select("district", "newest.*")
             current = _add_up(lookup(known, newest, DELIVERY, "semi"))
             table.apply(current, number, deletes=lookup(stored, newest, DELIVERY, "anti"))
 
     return RunningStream(
-        arrivals.start(tallies, output, merge), lambda: having(table.read(spark), "local_student_id").drop("last_row_id")
+        arrivals.start(tallies, output, merge), lambda: having(
+            table.read(spark), "local_student_id"
+        ).drop("last_row_id")
     )
 
 
 def stream_current_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all episode snapshots, and return each district's current students."""
-    return start_current_episodes(spark, Arrivals.of_table(data_dir, EPISODES), new_folder(spark, "current-episodes")).finish()
+    return start_current_episodes(
+        spark, Arrivals.of_table(data_dir, EPISODES), new_folder(spark, "current-episodes")
+    ).finish()

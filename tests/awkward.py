@@ -43,7 +43,16 @@ DATES = [
     *("2022-03-01", "2022-03-01 12:00:00", "3/1/2022 12:00:01", "2022-03-02", "2099-12-31", "1/1/1900"),
     *("2021-12-31 12:00:00", "12/31/2021", "2022-01-01", "2021-03-01 12:00:00", "3/1/2021 12:00:01", "2020-02-29"),
     *("2/21/2022 12:00:00", "2/21/2022 12:00:01", "2022-02-14", "2022-02-08", "02/01/2022", "2021-03-14 02:30:00"),
-    *("2021-07-31", "8/1/2021", "2020-08-01", "7/31/2020", "2018-03-01 12:00:00", "9/1/2019", "10/1/2020", "2020-09-30"),
+    *(
+        "2021-07-31",
+        "8/1/2021",
+        "2020-08-01",
+        "7/31/2020",
+        "2018-03-01 12:00:00",
+        "9/1/2019",
+        "10/1/2020",
+        "2020-09-30",
+    ),
 ]
 UNREADABLE_DATES = [
     *("TBD", "2/30/2021", "8/20/19", "12/31/9999", " 2021-01-01", "2021-1-1", "2021-01-01\n", "2021-01-01T00:00:00"),
@@ -77,7 +86,14 @@ CODES = {
     **dict.fromkeys(("sourced_id", "per_id", "local_student_id"), IDS),
 }
 EPISODE_FILES = ["SKR1.csv", "SKR2.csv", "SKR.csv", "skr9.csv", "SKR9.csv.bak"]
-ASSESSMENT_FILES = ["oral/fall (1).csv", "a+b 50%/é.csv", "x-processed/a.csv", "b-processed.csv", "c-Processed.csv", "d.txt"]
+ASSESSMENT_FILES = [
+    "oral/fall (1).csv",
+    "a+b 50%/é.csv",
+    "x-processed/a.csv",
+    "b-processed.csv",
+    "c-Processed.csv",
+    "d.txt",
+]
 TIMES = [
     datetime(2021, 3, 14, 2, 30),
     datetime(2022, 2, 22, 12),
@@ -89,7 +105,19 @@ FAR_TIMES = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(1899, 12, 31),
 STUDENT_IDS = [15812, 15812, 15812, 16096, 16096, 0, -3, 2**62, *range(1, 30)]
 TEST_TYPES = [77, 79, 84, 90, 90, 12]
 EDITORS = ["100", "200", "200 ", "", None]
-NAMES = ["Ana", "ana ", "Anna", "Änna", "Änna", "Hanna", "Lu", "L", "𝔄na", "Maximiliana" * 30, "Maximiliana" * 30 + "s"]
+NAMES = [
+    "Ana",
+    "ana ",
+    "Anna",
+    "Änna",
+    "Änna",
+    "Hanna",
+    "Lu",
+    "L",
+    "𝔄na",
+    "Maximiliana" * 30,
+    "Maximiliana" * 30 + "s",
+]
 
 
 def _field(random: Random, name: str) -> str | None:
@@ -137,7 +165,9 @@ def _csv_file(random: Random, layout: Layout) -> bytes:
     lines = [[_field(random, name) for _, name in columns] for _ in range(random.choice([0, 3, 12, 12, 30]))]
     lines += random.choice([[], [], [[]], [["Total", "3"]]])
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    data = csv_bytes([header for header, _ in columns], lines, quoting=quoting, lineterminator=random.choice(["\n", "\r\n"]))
+    data = csv_bytes(
+        [header for header, _ in columns], lines, quoting=quoting, lineterminator=random.choice(["\n", "\r\n"])
+    )
     damaged = [b"", b"\r\n", data + b"a\xf1o\n", data + b'1,"cut o', data + b"," * 40]
     return random.choice(damaged) if random.random() < 0.1 else random.choice([b"", b"\xef\xbb\xbf"]) + data
 
@@ -149,7 +179,10 @@ def _inbox(random: Random, count: int) -> list[dict]:
     for file in files:
         if file["feed"] == "roster":
             users = random.choice(["users.csv"] * 9 + ["export/users.csv"])
-            members = {"demographics.csv": _csv_file(random, layouts.DEMOGRAPHICS), users: _csv_file(random, layouts.USERS)}
+            members = {
+                "demographics.csv": _csv_file(random, layouts.DEMOGRAPHICS),
+                users: _csv_file(random, layouts.USERS),
+            }
             file["file_bytes"] = zip_bytes(members | {"old/users.csv": b"\xff"})[: random.choice([None] * 9 + [60])]
         else:
             file["file_bytes"] = _csv_file(random, by_feed.get(file["feed"], layouts.USERS))
@@ -218,5 +251,7 @@ def store_awkward_tables(data_dir: Path, seed: int) -> None:
         accommodation_code=[1, 2, None],
         changed_on=[date(2022, 2, 14), date(2022, 2, 15), date(2022, 2, 15), date(2022, 2, 16), date(1, 1, 1), None],
     )
-    numbered = [row | {"request_id": number} for row, number in zip(tickets, _unique_ids(random, len(tickets)), strict=True)]
+    numbered = [
+        row | {"request_id": number} for row, number in zip(tickets, _unique_ids(random, len(tickets)), strict=True)
+    ]
     store(data_dir, layouts.TICKETS, _with_repeats(random, numbered))

@@ -3,6 +3,7 @@
 import io
 import re
 import zipfile
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -53,7 +54,9 @@ class File:
         return zipfile.ZipFile(io.BytesIO(self.file_bytes)).read(layout.member) if layout.member else self.file_bytes
 
     def missing_headers(self) -> int:
-        return sum(name not in self.lines[layout.table][0] for layout in self.layouts for name in layout.headers.values())
+        return sum(
+            name not in self.lines[layout.table][0] for layout in self.layouts for name in layout.headers.values()
+        )
 
     def records(self, layout: Layout) -> list[dict]:
         """Each record's `record_no` and fields, beside the file's own columns."""
@@ -63,7 +66,9 @@ class File:
         for number, line in enumerate(lines, 1):
             sent = dict(reversed(list(zip(header, line, strict=False))))
             kept = {name: value for name, value in sent.items() if value not in layout.null_tokens}
-            found.append(described | {"record_no": number} | {field: kept.get(name) for field, name in layout.headers.items()})
+            found.append(
+                described | {"record_no": number} | {field: kept.get(name) for field, name in layout.headers.items()}
+            )
         return found
 
 
@@ -71,6 +76,10 @@ def inbox(data_dir: str) -> list[File]:
     return [File(**row) for row in pq.read_table(table_path(data_dir, INBOX)).to_pylist()]
 
 
+def all_records(files: Iterable[File], layout: Layout) -> list[dict]:
+    return [record for file in files for record in file.records(layout)]
+
+
 def newest(files: list[File]) -> dict[tuple[str, str], File]:
     """The newest file of each district and feed, of the episode files only among the well-named."""
     ordered = sorted(files, key=lambda file: (file.modified_at, file.file_name, file.file_id))

@@ -35,7 +35,10 @@ def bag(table: pa.Table) -> Counter:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, f"[{field.type.value_type}]" if pa.types.is_list(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, f"[{field.type.value_type}]" if pa.types.is_list(field.type) else str(field.type))
+        for field in table.schema
+    ]
 
 
 def assert_same_rows(found: Counter, expected: Counter) -> None:

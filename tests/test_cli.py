@@ -12,7 +12,8 @@ from tests.builders import deliver, exported_rows, feed_file
     ("command", "written"),
     [
         (
-            "roster --demographics roster_demographics --supplement roster_supplement --users roster_users --as-of 2022-03-02",
+            "roster --demographics roster_demographics --supplement roster_supplement --users roster_users"
+            " --as-of 2022-03-02",
             "for_district=*/run_date=20220302/*.csv",
         ),
         ("history --students sis_students --history program_history --active-only", "students-processed/*/*.csv"),
@@ -20,10 +21,14 @@ from tests.builders import deliver, exported_rows, feed_file
         ("assessments --assessments oral_assessments --student-master student_master", "records/*.parquet"),
         ("nightly --inbox-files inbox_files --work WORK --as-of 2022-03-01T12:00", "20220301T120000/roster/*/*.csv"),
         (
-            "reassign --test-results test_results --from-student 1 --to-student 2 --date 2021-05-01 --types 77 79 --editor e",
+            "reassign --test-results test_results --from-student 1 --to-student 2 --date 2021-05-01"
+            " --types 77 79 --editor e",
+            "table/*.parquet",
+        ),
+        (
+            "purge --accommodations accommodations --student-master student_master --code 1 --day 2022-02-15",
             "table/*.parquet",
         ),
-        ("purge --accommodations accommodations --student-master student_master --code 1 --day 2022-02-15", "table/*.parquet"),
         ("stream edit-alerts --arrivals ARRIVALS --student-master student_master", "alerts/*/*.parquet"),
         ("run monthly_learner_census --data DATA", "*.parquet"),
     ],
@@ -47,4 +52,6 @@ def test_one_districts_files_and_a_refusal(spark, tmp_path, capsys):
 
 def test_the_list_describes_each_ready_made_function(capsys):
     assert main(["list"]) == 0
-    assert "continuous spells" in next(line for line in capsys.readouterr().out.splitlines() if line.startswith("program_spells"))
+    assert "continuous spells" in next(
+        line for line in capsys.readouterr().out.splitlines() if line.startswith("program_spells")
+    )

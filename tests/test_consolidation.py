@@ -38,7 +38,9 @@ def test_roster_students_are_classified(spark):
     )
     grades = {"1": "PK", "2": "09", "3": "0PK", "4": "00", "5": "10", "6": "01", "8": "01"}
     accounts = [("7", "teacher", "05"), *((student, "student", grade) for student, grade in grades.items())]
-    roster = consolidate_roster(demographics, supplement, frame(spark, USERS, "sourced_id user_role grades", *accounts), AS_OF)
+    roster = consolidate_roster(
+        demographics, supplement, frame(spark, USERS, "sourced_id user_role grades", *accounts), AS_OF
+    )
     assert rows_of(roster, "sourced_id eb_status days_in_district grades early_education") == [
         ("1", "EB", None, "PK", "Yes"),
         ("2", "Parent Denial", None, "9", None),
@@ -52,7 +54,9 @@ def test_roster_students_are_classified(spark):
 
 
 def test_the_roster_job_passes_all_fields_from_an_archive_through(spark, tmp_path):
-    demographics = csv_bytes([*DEMOGRAPHICS.headers.values(), "Room No."], [["007", "active", "1/2/2015", "female", "4b"]])
+    demographics = csv_bytes(
+        [*DEMOGRAPHICS.headers.values(), "Room No."], [["007", "active", "1/2/2015", "female", "4b"]]
+    )
     users = feed_file(USERS, "sourced_id record_status user_role", ["007", "tobedeleted", "student"])
     deliver(tmp_path / "in/north/roster.zip", zip_bytes({"demographics.csv": demographics, "users.csv": users}))
     deliver(tmp_path / "in/north/supplement.csv", feed_file(SUPPLEMENT, "per_id lep_status iep", ["007", "1", "N/A"]))
@@ -60,12 +64,22 @@ def test_the_roster_job_passes_all_fields_from_an_archive_through(spark, tmp_pat
     archives, supplements = (FileSet(f"{tmp_path}/in/{{district}}/*.{kind}") for kind in ("zip", "csv"))
     export_roster(spark, archives, supplements, archives, AS_OF, f"{tmp_path}/out")
     [row] = exported_rows(tmp_path / "out/for_district=north/run_date=20220301")
-    expected = {"record_status_x": "active", "record_status_y": "tobedeleted", "Room No.": "4b", "iep": "", "eb_status": "EB"}
+    expected = {
+        "record_status_x": "active",
+        "record_status_y": "tobedeleted",
+        "Room No.": "4b",
+        "iep": "",
+        "eb_status": "EB",
+    }
     assert expected.items() <= row.items()
 
 
 def test_a_roster_rerun_replaces_only_its_own_date(spark, tmp_path):
-    for student, as_of in (("old", AS_OF - timedelta(days=1)), ("replaced", AS_OF), ("new", AS_OF + timedelta(hours=1))):
+    for student, as_of in (
+        ("old", AS_OF - timedelta(days=1)),
+        ("replaced", AS_OF),
+        ("new", AS_OF + timedelta(hours=1)),
+    ):
         demographics = frame(spark, DEMOGRAPHICS, "sourced_id", [student])
         export_roster(spark, demographics, frame(spark, SUPPLEMENT), frame(spark, USERS), as_of, str(tmp_path))
     for run_date, student in (("20220228", "old"), ("20220301", "new")):
@@ -152,7 +166,9 @@ def test_the_episode_job_from_files_to_export(spark, tmp_path):
 
 def test_the_episode_jobs_options(spark):
     episodes = frame(spark, EPISODES, *EPISODES_EXAMPLE)
-    assert ("q", "8/1/2019") in rows_of(reduce_episodes(episodes, earliest_start=True), "local_student_id lep_start_date")
+    assert ("q", "8/1/2019") in rows_of(
+        reduce_episodes(episodes, earliest_start=True), "local_student_id lep_start_date"
+    )
     by_year = consolidate_episodes(episodes, AS_OF, exit_rule=lambda exited_at, as_of: F.year(exited_at).cast("string"))
     assert ("p", "2020") in rows_of(by_year, "local_student_id learner_status")
 
@@ -162,7 +178,11 @@ def test_jobs_stop_before_writing_if_a_column_is_absent(spark, tmp_path):
     roster = frame(spark, DEMOGRAPHICS), frame(spark, SUPPLEMENT).drop("iep"), frame(spark, USERS)
     history = frame(spark, STUDENTS).drop("graduation_date"), frame(spark, HISTORY)
     episodes = [frame(spark, EPISODES).drop("race")]
-    for job, inputs, absent in ((export_roster, roster, "iep"), (export_history, history, "graduation_date"), (export_episodes, episodes, "race")):
+    for job, inputs, absent in (
+        (export_roster, roster, "iep"),
+        (export_history, history, "graduation_date"),
+        (export_episodes, episodes, "race"),
+    ):
         with pytest.raises(MissingColumns, match=absent):
             job(spark, *inputs, AS_OF, str(output))
     assert not output.exists()

@@ -9,7 +9,13 @@ from rollbook.errors import CheckFailed, OutputExists
 from rollbook.plans.corrections import purge
 from rollbook.plans.corrections.duplicates import merge_histories, remove_duplicates
 from rollbook.plans.corrections.purge import MISTAKEN_EDIT, apply_purge_tickets, preview_purge, purge_accommodations
-from rollbook.plans.corrections.reassignment import Reassignment, apply_tickets, reassign_results, replay_tickets, undo_tickets
+from rollbook.plans.corrections.reassignment import (
+    Reassignment,
+    apply_tickets,
+    reassign_results,
+    replay_tickets,
+    undo_tickets,
+)
 from rollbook.plans.corrections.upserts import upsert_oral_results, upsert_students
 from rollbook.sources.layouts import ACCOMMODATIONS, ASSESSMENTS, MASTER, RESULTS, STUDENTS, TICKETS
 from rollbook.sources.tables import read_extract, read_table
@@ -76,7 +82,11 @@ def test_a_reassignment_that_does_not_add_up_is_not_published(spark, results, tm
 @pytest.fixture
 def accommodations_and_master(spark):
     morning = datetime(2022, 2, 15, 8)
-    changes = [(1, 1, datetime(2022, 2, 15, 23, 59, 59))] * 2 + [(1, 1, datetime(2022, 2, 16)), (1, 2, morning), (1, 1, None)]
+    changes = [(1, 1, datetime(2022, 2, 15, 23, 59, 59))] * 2 + [
+        (1, 1, datetime(2022, 2, 16)),
+        (1, 2, morning),
+        (1, 1, None),
+    ]
     changes += [(student, 1, morning) for student in (2, 3, 4, None)]
     return (
         frame(spark, ACCOMMODATIONS, "student_id accommodation_code last_changed", *changes),
@@ -118,7 +128,9 @@ def test_the_audit_lists_every_ticket_and_undoing_them_all_restores_the_table(sp
 
 def test_a_replay_equals_applying_the_tickets_one_by_one(stored, tmp_path):
     table = [row.asDict() for row in stored(RESULTS).collect()]
-    for ticket in sorted(stored(TICKETS).where("request_kind = 'reassign' AND from_student_id <> to_student_id").distinct().collect()):
+    for ticket in sorted(
+        stored(TICKETS).where("request_kind = 'reassign' AND from_student_id <> to_student_id").distinct().collect()
+    ):
         tests = [(ticket.from_student_id, ticket.assessment_date, kind) for kind in ticket.assessment_types or []]
         for row in table:
             test = row["student_id"], row["assessment_date"], row["assessment_type"]
@@ -153,7 +165,9 @@ def assert_settled(upsert, table, tmp_path) -> None:
 
 def test_merging_the_same_students_again_changes_nothing(spark, sample_dir, tmp_path):
     students = read_extract(spark, sample_dir, STUDENTS)
-    assert_settled(lambda table, output: upsert_students(table, students, output), read_table(spark, sample_dir, MASTER), tmp_path)
+    assert_settled(
+        lambda table, output: upsert_students(table, students, output), read_table(spark, sample_dir, MASTER), tmp_path
+    )
 
 
 def test_loading_the_same_results_again_changes_nothing(spark, sample_dir, tmp_path):
@@ -163,7 +177,13 @@ def test_loading_the_same_results_again_changes_nothing(spark, sample_dir, tmp_p
 
 
 def test_results_that_cannot_be_loaded_are_quarantined_with_the_reason(spark, tmp_path):
-    sent = [("1", "5/1/2021", "400"), (None, "5/1/2021", "400"), ("1", "TBD", "400"), ("1", "5/2/2021", "ABS"), ("2", "5/1/2021", "1")]
+    sent = [
+        ("1", "5/1/2021", "400"),
+        (None, "5/1/2021", "400"),
+        ("1", "TBD", "400"),
+        ("1", "5/2/2021", "ABS"),
+        ("2", "5/1/2021", "1"),
+    ]
     assessments = frame(spark, ASSESSMENTS, "local_student_id oral_test_date oral_scaled_score", *sent)
     master = frame(spark, MASTER, "student_id local_student_id", (8, "1"), (7, "1"))
     done = upsert_oral_results(frame(spark, RESULTS), assessments, master, str(tmp_path))

@@ -37,7 +37,9 @@ def by_type_and_year(data_dir: str, measure: str, needed: str, years: str = "yea
 
 
 def test_distinct_students_are_within_three_percent(spark, data_dir):
-    exact = by_type_and_year(data_dir, "[count(*), count(DISTINCT student_id)]", "student_id", "ROLLUP (year(assessment_date))")
+    exact = by_type_and_year(
+        data_dir, "[count(*), count(DISTINCT student_id)]", "student_id", "ROLLUP (year(assessment_date))"
+    )
     estimates = approx_students_tested(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for kind, year, result_count, estimate in estimates:
@@ -51,7 +53,9 @@ def test_summaries_are_bounded_and_extend_to_those_of_a_single_load(spark):
         F.lit("2021-05-01").cast("timestamp_ntz").alias("assessment_date"),
         (F.col("id") < 170_000).alias("loaded_first"),
     )
-    extended = sketch_students(results.where("NOT loaded_first"), earlier=sketch_students(results.where("loaded_first")))
+    extended = sketch_students(
+        results.where("NOT loaded_first"), earlier=sketch_students(results.where("loaded_first"))
+    )
     estimates = rows_of(estimate_students(extended))
     assert estimates == rows_of(estimate_students(sketch_students(results.repartition(3))))
     assert estimates[0] == (77, None, 300_000, pytest.approx(200_000, rel=0.03))
@@ -103,7 +107,10 @@ def test_the_audit_sample_is_complete_fair_and_repeatable(spark, data_dir):
     assert len(set(sample)) == len(sample)
     assert Counter((row[0], row[3]) for row in sample) == {key: min(5, len(members)) for key, members in strata.items()}
     assert all(size == len(strata[district, status]) for district, _, _, status, size in sample)
-    places = [(strata[district, status].index((per_id, row_id)) + 0.5) / size for district, per_id, row_id, status, size in sample]
+    places = [
+        (strata[district, status].index((per_id, row_id)) + 0.5) / size
+        for district, per_id, row_id, status, size in sample
+    ]
     assert mean(places) == pytest.approx(0.5, abs=0.04)
     assert rows_of(sample_by_status(supplement.repartition(5))) == sample
     assert rows_of(sample_by_status(supplement, seed=1)) != sample

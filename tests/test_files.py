@@ -17,9 +17,15 @@ both_readers = pytest.mark.parametrize("multiline", [True, False])
 @both_readers
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     listed = list(EPISODES.headers.values())
-    deliver(tmp_path / "north" / "SKR [1] 5% + é.csv", b"\xef\xbb\xbf" + csv_bytes(listed, [["007", 'a "b"'], ["008", "NA"]]))
+    deliver(
+        tmp_path / "north" / "SKR [1] 5% + é.csv",
+        b"\xef\xbb\xbf" + csv_bytes(listed, [["007", 'a "b"'], ["008", "NA"]]),
+    )
     header = [*reversed(listed), "Race", "No. of `Room`", "District", ""]
-    deliver(tmp_path / "south" / "SKR.csv", csv_bytes(header, [["C", "Y", "N/A", " ", "x", "r,1", "009", "r2", "12", "d", "z"]]))
+    deliver(
+        tmp_path / "south" / "SKR.csv",
+        csv_bytes(header, [["C", "Y", "N/A", " ", "x", "r,1", "009", "r2", "12", "d", "z"]]),
+    )
 
     extract = open_extract(spark, FileSet(f"{tmp_path}/{{district}}/*.csv", multiline=multiline), EPISODES)
     assert extract.columns == [*EPISODES.loader_columns, *EPISODES.fields, "No. of `Room`", "District_sent"]
@@ -99,7 +105,9 @@ def test_any_text_survives_an_export(spark, tmp_path):
     table = spark.createDataFrame(rows, "first string, number int, district string, last string")
     write_export(table, str(tmp_path))
     assert rows_of(read_export(spark, str(tmp_path), table.schema)) == sorted(rows)
-    assert sorted((row["first"], int(row["number"]), row["district"], row["last"]) for row in exported_rows(tmp_path)) == sorted(rows)
+    assert sorted(
+        (row["first"], int(row["number"]), row["district"], row["last"]) for row in exported_rows(tmp_path)
+    ) == sorted(rows)
 
 
 def test_an_export_has_a_folder_and_a_header_per_district(spark, tmp_path):

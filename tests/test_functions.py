@@ -57,14 +57,21 @@ def test_masks_have_only_two_wildcards(check):
 def test_conditions_are_never_null(check):
     check(lambda value: logic.none_of(value, ["English"]), {"English": False, "english": True, None: True})
     check(lambda value: logic.differs(value, "C"), {"C": False, "": True, None: True})
-    check(lambda value: text.contains_pattern(value, "Monitored|Exited"), {"Fully_Exited": True, "ELL": False, None: False})
+    check(
+        lambda value: text.contains_pattern(value, "Monitored|Exited"),
+        {"Fully_Exited": True, "ELL": False, None: False},
+    )
 
 
 def test_the_first_rule_that_holds_decides(check):
     def rules(value):
         return [(value > 5, "large"), (value > 0, "positive")]
 
-    check(lambda value: logic.first_match(rules(value), "other"), {9: "large", 1: "positive", 0: "other", None: "other"}, "int")
+    check(
+        lambda value: logic.first_match(rules(value), "other"),
+        {9: "large", 1: "positive", 0: "other", None: "other"},
+        "int",
+    )
     check(lambda value: logic.all_matches(rules(value)), {9: ["large", "positive"], 1: ["positive"], None: []}, "int")
 
 
@@ -86,7 +93,15 @@ def test_readable_dates(check):
 
 def test_dates_are_never_guessed(check):
     unreadable = ["TBD", "2/30/2021", "8/20/19", "12/31/9999", "1899-12-31", " 2021-05-01", "2021-5-1", "20210501"]
-    unreadable += ["2021-05-01\n", "2021-05-01T00:00:00", "2021-05-01 24:00:00", "2021-05-01 10:00", "13/1/2021", "", None]
+    unreadable += [
+        "2021-05-01\n",
+        "2021-05-01T00:00:00",
+        "2021-05-01 24:00:00",
+        "2021-05-01 10:00",
+        "13/1/2021",
+        "",
+        None,
+    ]
     check(dates.parse_timestamp, dict.fromkeys(unreadable))
 
 
@@ -141,7 +156,11 @@ def test_monitoring_years_turn_on_the_anniversary(check):
 def test_anniversaries_around_a_leap_day(check):
     on_leap_day = {datetime(2023, 2, 28, 23): False, datetime(2023, 3, 1): True}
     check(lambda since: dates.within_years(since, datetime(2024, 2, 29), 1), on_leap_day, "timestamp_ntz")
-    check(lambda since: dates.within_years(since, datetime(2021, 2, 28), 1), {datetime(2020, 2, 29): True}, "timestamp_ntz")
+    check(
+        lambda since: dates.within_years(since, datetime(2021, 2, 28), 1),
+        {datetime(2020, 2, 29): True},
+        "timestamp_ntz",
+    )
 
 
 def test_roster_status_codes(check):

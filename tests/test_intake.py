@@ -14,15 +14,11 @@ from rollbook.plans.intake.mapping import layout_mapping_suggestion, suggest_map
 from rollbook.plans.steps.selections import archived_demographics
 from rollbook.sources.layouts import ASSESSMENTS, DEMOGRAPHICS, EPISODES, HISTORY, INBOX, STUDENTS, SUPPLEMENT, USERS
 from rollbook.sources.tables import read_extract, read_table, table_path
-from tests.brute_force import File, inbox, newest, readable
+from tests.brute_force import File, all_records, inbox, newest, readable
 from tests.builders import csv_bytes, feed_file, frame, rows_of
 from tests.comparison import assert_has_records
 
 
-def all_records(files, layout) -> list[dict]:
-    return [record for file in files for record in file.records(layout)]
-
-
 def test_student_files(spark, data_dir):
     assert_has_records(loads.student_files_read(spark, data_dir), all_records(inbox(data_dir), STUDENTS))
 
@@ -52,11 +48,15 @@ def test_roster_archives(spark, data_dir):
 
 
 def test_newest_episode_files(spark, data_dir):
-    assert_has_records(loads.latest_episode_file_read(spark, data_dir), all_records(newest(inbox(data_dir)).values(), EPISODES))
+    assert_has_records(
+        loads.latest_episode_file_read(spark, data_dir), all_records(newest(inbox(data_dir)).values(), EPISODES)
+    )
 
 
 def test_unprocessed_assessment_files(spark, data_dir):
-    waiting = [file for file in inbox(data_dir) if file.file_name.endswith(".csv") and "-processed" not in file.file_name]
+    waiting = [
+        file for file in inbox(data_dir) if file.file_name.endswith(".csv") and "-processed" not in file.file_name
+    ]
     expected = [record | {"source_file": record["file_name"]} for record in all_records(waiting, ASSESSMENTS)]
     assert_has_records(loads.unprocessed_assessment_files_read(spark, data_dir), expected)
 
@@ -74,7 +74,12 @@ def judged(file: File) -> dict:
     short = [len(line) < len(header) for header, *lines in file.lines.values() for line in lines]
     missing = file.missing_headers()
     verdict = "missing_columns" if missing else "ok" if short else "no_records"
-    return vars(file) | {"verdict": verdict, "record_count": len(short), "short_records": sum(short), "missing_headers": missing}
+    return vars(file) | {
+        "verdict": verdict,
+        "record_count": len(short),
+        "short_records": sum(short),
+        "missing_headers": missing,
+    }
 
 
 def test_verdicts(spark, data_dir):
@@ -84,7 +89,9 @@ def test_verdicts(spark, data_dir):
 def test_refused_files_are_quarantined_whole_with_a_reason(spark, awkward_dir, tmp_path):
     checks.validate_deliveries(read_table(spark, awkward_dir, INBOX), str(tmp_path))
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
-    assert_has_records(quarantine.drop("reason"), [file for file in map(judged, inbox(awkward_dir)) if file["verdict"] != "ok"])
+    assert_has_records(
+        quarantine.drop("reason"), [file for file in map(judged, inbox(awkward_dir)) if file["verdict"] != "ok"]
+    )
     assert quarantine.where("reason IS NULL").isEmpty()
 
 
@@ -114,13 +121,17 @@ def test_columns_of_unseen_files_are_recognised_by_their_values_alone(spark, sam
         truth |= {(file_id, position): name for position, name in enumerate(fields, 1)}
 
     known = read_extract(spark, sample_dir, ASSESSMENTS).where(f"district <> '{district}'")
-    found = rows_of(suggest_mappings(frame(spark, INBOX, "feed file_bytes", *files), known), "file_id position suggested_field")
+    found = rows_of(
+        suggest_mappings(frame(spark, INBOX, "feed file_bytes", *files), known), "file_id position suggested_field"
+    )
     assert len(found) == len(truth)
     assert sum(truth[file_id, position] == field for file_id, position, field in found) >= 0.95 * len(truth)
 
 
 def test_headers_decide_where_there_are_no_values(spark, sample_dir):
-    files = frame(spark, INBOX, "feed file_bytes", ("assessment", b"STUDENT ID,oral raw score,Oral_Test_Date,Teacher\n"))
+    files = frame(
+        spark, INBOX, "feed file_bytes", ("assessment", b"STUDENT ID,oral raw score,Oral_Test_Date,Teacher\n")
+    )
     assert rows_of(suggest_mappings(files, read_extract(spark, sample_dir, ASSESSMENTS)), "position layout_column") == [
         (1, "student_local_id"),
         (2, "score4_value"),
@@ -162,7 +173,9 @@ def test_only_the_abnormal_deliveries_are_held_back(spark, tmp_path):
 
 def test_exactly_the_well_formed_deliveries_are_judged(spark, data_dir):
     judgements = abnormal_delivery_detection(spark, data_dir)
-    assert rows_of(judgements, "file_id") == sorted((file.file_id,) for file in inbox(data_dir) if judged(file)["verdict"] == "ok")
+    assert rows_of(judgements, "file_id") == sorted(
+        (file.file_id,) for file in inbox(data_dir) if judged(file)["verdict"] == "ok"
+    )
 
 
 def test_ordinary_deliveries_are_seldom_held_back(spark, large_dir):

@@ -59,7 +59,9 @@ def test_levels_are_accurate_and_the_stored_model_serves_later_files(spark, larg
 
 def test_levels_do_not_depend_on_held_out_labels(spark, sample_dir, tmp_path):
     tests = read_extract(spark, sample_dir, ASSESSMENTS)
-    relabelled = update_where(tests, F.right("local_student_id", F.lit(1)).isin("0", "5"), {"oral_prof_level": "Beginning"})
+    relabelled = update_where(
+        tests, F.right("local_student_id", F.lit(1)).isin("0", "5"), {"oral_prof_level": "Beginning"}
+    )
     expected = rows_of(proficiency_level_model(spark, sample_dir), "row_id predicted_level")
     assert rows_of(propose_levels(relabelled.repartition(3), str(tmp_path)), "row_id predicted_level") == expected
 

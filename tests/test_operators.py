@@ -90,7 +90,7 @@ def test_totals_reach_every_row_of_a_key(spark, random):
     assert rows_of(attach_totals(spark.createDataFrame(rows, KEYED), ["key"], totals)) == sorted(expected)
 
 
-@pytest.mark.parametrize("block_bits", [0, 7, 18])
+@pytest.mark.parametrize("block_bits", [0, 7, 16])
 def test_filling_by_blocks_equals_one_pass(spark, random, block_bits):
     rows = keyed_rows(random)
     known, expected = {}, []
@@ -104,7 +104,9 @@ def test_filling_by_blocks_equals_one_pass(spark, random, block_bits):
 
 def test_running_sums_cross_blocks(spark, random):
     rows = keyed_rows(random)
-    summed = running_totals(spark.createDataFrame(rows, KEYED), ["key"], {"seen": (F.sum, F.lit(1))}, F.col("row_id"), 8)
+    summed = running_totals(
+        spark.createDataFrame(rows, KEYED), ["key"], {"seen": (F.sum, F.lit(1))}, F.col("row_id"), 8
+    )
     expected = [(row_id, sum(other[1] == key and other[0] <= row_id for other in rows)) for row_id, key, _ in rows]
     assert rows_of(summed, "row_id seen") == sorted(expected)
 
@@ -113,17 +115,23 @@ def test_running_sums_cross_blocks(spark, random):
 def test_numbers_run_through_all_partitions_with_nulls_last(spark, configure, random, descending):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = keyed_rows(random)
-    numbered = number_rows(spark.createDataFrame(rows, KEYED), [nulls_last(F.col("value"), descending), "row_id"], "line")
+    numbered = number_rows(
+        spark.createDataFrame(rows, KEYED), [nulls_last(F.col("value"), descending), "row_id"], "line"
+    )
     in_order = sorted(rows, key=lambda row: (row[2] is None, (row[2] or 0) * (-1 if descending else 1), row[0]))
     assert numbered.rdd.getNumPartitions() > 1
-    assert [(row.line, row.row_id) for row in numbered.collect()] == [(line, row[0]) for line, row in enumerate(in_order, 1)]
+    assert [(row.line, row.row_id) for row in numbered.collect()] == [
+        (line, row[0]) for line, row in enumerate(in_order, 1)
+    ]
 
 
 def test_previous_rows_stay_within_their_key(spark, random):
     rows = keyed_rows(random)
     earlier = {row_id: [other[0] for other in rows if other[1] == key and other[0] < row_id] for row_id, key, _ in rows}
     paired = with_previous(spark.createDataFrame(rows, KEYED), ["key"], ["row_id"], ["row_id"])
-    assert dict(rows_of(paired, "row_id previous_row_id")) == {row_id: max(ids) for row_id, ids in earlier.items() if ids}
+    assert dict(rows_of(paired, "row_id previous_row_id")) == {
+        row_id: max(ids) for row_id, ids in earlier.items() if ids
+    }
 
 
 def random_intervals(random: Random, count: int) -> list[tuple]:
@@ -178,9 +186,16 @@ def test_chains_of_any_length_end_unless_they_run_into_a_circle(spark, random):
     assert rows_of(follow_chains(links)) == [(node, *walk(node)) for node in sorted(successors)]
 
 
-def test_components_hold_exactly_the_connected_nodes(spark, random):
+@pytest.mark.parametrize("few_partitions", [True, False])
+def test_components_hold_exactly_the_connected_nodes(spark, configure, random, few_partitions):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": few_partitions})
     path = random.sample(range(1000, 2000), 150)
-    edges = [*zip(path, path[1:], strict=False), *((-1, leaf) for leaf in range(3000, 3050)), (5000, 5000), (5001, None)]
+    edges = [
+        *zip(path, path[1:], strict=False),
+        *((-1, leaf) for leaf in range(3000, 3050)),
+        (5000, 5000),
+        (5001, None),
+    ]
     edges += [(random.randrange(200), random.randrange(200)) for _ in range(120)]
     groups = []
     for edge in edges:
@@ -217,7 +232,9 @@ def test_no_similar_text_is_missed(spark, random, small_block):
             texts.add(variant)
     near = [(one, other) for one, other in combinations(sorted(texts), 2) if abs(len(one) - len(other)) <= 2]
     expected = [(1, *pair, distance) for pair in near if (distance := edit_distance(*pair)) <= 2]
-    rows = spark.createDataFrame([*((1, text) for text in texts), (2, "a"), (None, "a"), (None, "b")], "block int, name string")
+    rows = spark.createDataFrame(
+        [*((1, text) for text in texts), (2, "a"), (None, "a"), (None, "b")], "block int, name string"
+    )
     assert rows_of(similar_texts(rows, ["block"], "name", small_block)) == expected
 
 

@@ -7,7 +7,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rollbook.errors import CheckFailed, JobError, OutputExists
-from rollbook.sources.storage import materialize, publish, publish_once, shared_folder
+from rollbook.sources.storage import (
+    discard_intermediates,
+    exists,
+    materialize,
+    new_folder,
+    publish,
+    publish_once,
+    shared_folder,
+)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -15,6 +23,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_discarding_intermediate_tables_leaves_outputs_alone(spark):
+    intermediate = materialize(spark.range(3))
+    output = publish(intermediate, new_folder(spark, "output"))
+    discard_intermediates(spark)
+    assert output.count() == 3 and not any(exists(spark, path) for path in intermediate.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(JobError, match="spark.checkpoint.dir"):

@@ -60,8 +60,12 @@ def finish_with_stops(start, monkeypatch):
             return result
 
 
-@pytest.mark.parametrize(("start", "arriving", "stored", "statement"), STREAMS, ids=[case[0].__name__ for case in STREAMS])
-def test_batches_and_restarts_change_nothing(spark, data_dir, tmp_path, monkeypatch, start, arriving, stored, statement):
+@pytest.mark.parametrize(
+    ("start", "arriving", "stored", "statement"), STREAMS, ids=[case[0].__name__ for case in STREAMS]
+)
+def test_batches_and_restarts_change_nothing(
+    spark, data_dir, tmp_path, monkeypatch, start, arriving, stored, statement
+):
     arrivals = scatter(data_dir, arriving, tmp_path / "in")
     tables = [read_table(spark, data_dir, table) for table in stored]
     result = finish_with_stops(lambda: start(spark, arrivals, *tables, f"{tmp_path}/out"), monkeypatch)
@@ -75,7 +79,9 @@ def test_batches_and_restarts_change_nothing(spark, data_dir, tmp_path, monkeypa
 def test_purged_rows_are_backed_up_exactly_once(spark, awkward_dir, tmp_path, monkeypatch):
     arrivals = scatter(awkward_dir, TICKETS, tmp_path / "in")
     table, master = read_table(spark, awkward_dir, ACCOMMODATIONS), read_table(spark, awkward_dir, MASTER)
-    left = finish_with_stops(lambda: accommodations.start_purges(spark, arrivals, table, master, f"{tmp_path}/out"), monkeypatch)
+    left = finish_with_stops(
+        lambda: accommodations.start_purges(spark, arrivals, table, master, f"{tmp_path}/out"), monkeypatch
+    )
     backup = spark.read.parquet(f"{tmp_path}/out/backup").select(*table.columns)
     assert not backup.isEmpty() and rows_of(left.union(backup)) == rows_of(table)
 
@@ -83,7 +89,9 @@ def test_purged_rows_are_backed_up_exactly_once(spark, awkward_dir, tmp_path, mo
 def test_the_intake_keeps_accepted_and_refused_records_apart(spark, sample_dir, tmp_path):
     master = read_table(spark, sample_dir, MASTER)
     assessments.start_intake(spark, Arrivals.of_table(sample_dir, ASSESSMENTS), master, str(tmp_path)).finish()
-    accepted, refused = (spark.read.parquet(f"{tmp_path}/{name}").select("verdict").distinct() for name in ("accepted", "quarantine"))
+    accepted, refused = (
+        spark.read.parquet(f"{tmp_path}/{name}").select("verdict").distinct() for name in ("accepted", "quarantine")
+    )
     assert rows_of(accepted) == [("accepted",)]
     assert rows_of(refused) == [("bad_date",), ("missing_id",), ("unknown_student",)]
 
