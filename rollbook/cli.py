@@ -111,9 +111,8 @@ def _add_command(commands, name: str, action: Callable, extracts: Sequence[str]
     command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
     command.set_defaults(action=action)
     for source in (*extracts, *tables):
-        command.add_argument(
-            f"--{source.replace('_', '-')}", required=True, help=_TABLE if source in tables else _EXTRACT
-        )
+        accepted = _TABLE if source in tables else _EXTRACT
+        command.add_argument(f"--{source.replace('_', '-')}", required=True, help=accepted)
     if extracts:
         command.add_argument("--district", help="the inputs are delivered files of this one district")
         command.add_argument("--single-line", action="store_true", help="no field has a line break: split large files")

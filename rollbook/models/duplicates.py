@@ -82,14 +82,12 @@ def score_pairs(master: DataFrame, tickets: DataFrame, output: str) -> DataFrame
     features = feature_vector([F.col(name) for name in _evidence()])
     model = fit_logistic(pairs.where(~F.col("held_out")), features, "ticketed")
     scored = with_probability(model, pairs, features, "match_probability")
-    store_model(
-        master.sparkSession, model, roc_report(scored.where("held_out"), "ticketed", "match_probability"), output
-    )
+    report = roc_report(scored.where("held_out"), "ticketed", "match_probability")
+    store_model(master.sparkSession, model, report, output)
     return scored.select("student_id_a", "student_id_b", *labels, "match_probability")
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each pair of look-alike stored students is to be one child."""
-    return score_pairs(
-        read_table(spark, data_dir, MASTER), read_table(spark, data_dir, TICKETS), new_folder(spark, "match-model")
-    )
+    master, tickets = read_table(spark, data_dir, MASTER), read_table(spark, data_dir, TICKETS)
+    return score_pairs(master, tickets, new_folder(spark, "match-model"))

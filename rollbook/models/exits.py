@@ -19,7 +19,8 @@ from rollbook.sources.storage import materialize, new_folder
 from rollbook.sources.tables import read_extract
 
 PREDICTION_DAY = date(2021, 3, 1)
-_MEDIAN_PERCENTILE = 50
+# The middle of both the percentile and the normal-curve scale. A student without a test counts as average.
+_AVERAGE_SCORE = 50
 
 
 def _tests_before(day: Column) -> Column:
@@ -73,12 +74,10 @@ def predict_exits(history: DataFrame, assessments: DataFrame, output: str, day:
         final_exit(start, end).alias("exit_day"),
         final_exit(F.when(start < today, start), F.when(end < today, end)).alias("known_exit_day"),
     )
-    standing = F.coalesce(
-        loose_score(F.col("oral_plac_nce")), loose_score(F.col("oral_percentile"))
-    ) - _MEDIAN_PERCENTILE
+    score = F.coalesce(loose_score(F.col("oral_plac_nce")), loose_score(F.col("oral_percentile")))
     tests = (
         dated_tests(assessments)
-        .withColumn("standing", standing)
+        .withColumn("standing", score - _AVERAGE_SCORE)
         .groupBy(*STUDENT)
         .agg(_tests_before(today).alias("tests_now"), _tests_before(a_year_ago).alias("tests_then"))
     )

@@ -62,9 +62,8 @@ def forecast_scores(results: DataFrame, output: str, year: int = FORECAST_YEAR)
     steps = materialize(score_steps(results, year))
     completed = holds(F.col("next_year") < year)
     examples = with_prior(steps.where(completed).withColumn("label", F.col("next_score") - F.col("score")), labels=2)
-    model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3).fit(
-        examples.withColumn("features", _features(F.col("next_year")))
-    )
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3)
+    model = regression.fit(examples.withColumn("features", _features(F.col("next_year"))))
     forecasts = model.transform(steps.where(~completed).withColumn("features", _features(F.lit(year)))).select(
         *SERIES,
         F.col("score").alias("previous_score"),

@@ -30,9 +30,8 @@ def local_offers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _offers(edges: pa.Table) -> pa.RecordBatch:
-    nodes, first_seen, ends = np.unique(
-        np.concatenate([edges["a"], edges["b"]]), return_index=True, return_inverse=True
-    )
+    both_ends = np.concatenate([edges["a"], edges["b"]])
+    nodes, first_seen, ends = np.unique(both_ends, return_index=True, return_inverse=True)
     hashes = np.concatenate([edges["hash_a"], edges["hash_b"]])[first_seen]
     by_hash = np.argsort(hashes, kind="stable")
     ranks = np.argsort(by_hash)

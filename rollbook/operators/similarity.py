@@ -35,13 +35,14 @@ def similar_texts(rows: DataFrame, block: Sequence[str], text: str, small_block:
     sizes = texts.groupBy(*block).agg(F.count("text").alias("size")).where(F.col("size") > 1)
     sized = materialize(lookup(texts, sizes, block, "inner"))
     few = sized.where(F.col("size") <= small_block).select(*block, "text", F.lit(0).cast("long").alias("signature"))
-    crowded = sized.where(F.col("size") > small_block)
+    # Each of these texts becomes over a hundred rows, so they are spread evenly first.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = sized.where(F.col("size") > small_block).repartition(tasks, *block, "text")
 
     shorter = stack([few, _signatures(crowded, block, [(0, 0)])]).withColumnRenamed("text", "shorter")
     longer = stack([few, _signatures(crowded, block, _GROWTH_AND_SHIFT)]).withColumnRenamed("text", "longer")
-    in_order = (F.length("shorter") < F.length("longer")) | (
-        (F.length("shorter") == F.length("longer")) & (F.col("shorter") < F.col("longer"))
-    )
+    growth = F.length("longer") - F.length("shorter")
+    in_order = (growth > 0) | ((growth == 0) & (F.col("shorter") < F.col("longer")))
     # The optimizer doesn't see how many signatures a text has, and must not broadcast them by its estimate.
     return (
         longer.join(shorter.hint("merge"), [*block, "signature"])

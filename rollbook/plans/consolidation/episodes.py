@@ -57,12 +57,11 @@ def reduce_episodes(delivery: DataFrame, earliest_start: bool = False) -> DataFr
     """
     is_episode = F.col("start_date").isNotNull()
     fields = columns_except(delivery, *STUDENT, *EPISODES.loader_columns)
+    episode_order = F.when(is_episode, latest_episode_order(F.col("end_date")))
     students = delivery.groupBy(*STUDENT).agg(
         F.min_by(record(fields), F.struct(~is_episode, "row_id")).alias("first"),
         (F.min if earliest_start else F.max)("start_date").alias("lep_start_date"),
-        F.max_by(
-            record(DECIDING_FIELDS), F.when(is_episode, latest_episode_order(F.col("end_date")))
-        ).alias("deciding"),
+        F.max_by(record(DECIDING_FIELDS), episode_order).alias("deciding"),
     )
     current = [F.col("deciding")[name].alias(f"current_{name}") for name in DECIDING_FIELDS]
     return students.select(*STUDENT, "first.*", "lep_start_date", *current)

@@ -148,9 +148,8 @@ def history_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every district's current and former learners, and return their statuses."""
     inputs = [table_path(data_dir, layout) for layout in (STUDENTS, HISTORY)]
     written = export_history(spark, *inputs, AS_OF, new_folder(spark, "history"))
-    return written.select(
-        *STUDENT, "school_code", "grade", "home_lang", "parent_permission_codes", "learner_status"
-    ).distinct()
+    shown = ("school_code", "grade", "home_lang", "parent_permission_codes", "learner_status")
+    return written.select(*STUDENT, *shown).distinct()
 
 
 def without_remarks(history: DataFrame) -> DataFrame:
@@ -176,12 +175,10 @@ def history_student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_service_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dyslexia status, reportable years and services flag of each exported student."""
-    exported = consolidate_history(
-        read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY)), AS_OF
-    )
-    return exported.select(
-        *STUDENT, "learner_status", "dyslexic_status", "reported_years", "receiving_services"
-    ).distinct()
+    students, history = read_extract(spark, data_dir, STUDENTS), read_extract(spark, data_dir, HISTORY)
+    exported = consolidate_history(students, without_remarks(history), AS_OF)
+    shown = ("learner_status", "dyslexic_status", "reported_years", "receiving_services")
+    return exported.select(*STUDENT, *shown).distinct()
 
 
 def active_learner_years(spark: SparkSession, data_dir: str, exit_pattern: str = EXIT_PATTERN) -> DataFrame:

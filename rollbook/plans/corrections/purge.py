@@ -59,9 +59,8 @@ def preview_purge(accommodations: DataFrame, master: DataFrame, edit: Edit) -> D
 
 def purge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What undoing `MISTAKEN_EDIT` would delete, for the districts to confirm."""
-    return preview_purge(
-        read_table(spark, data_dir, ACCOMMODATIONS), read_table(spark, data_dir, MASTER), MISTAKEN_EDIT
-    )
+    accommodations, master = read_table(spark, data_dir, ACCOMMODATIONS), read_table(spark, data_dir, MASTER)
+    return preview_purge(accommodations, master, MISTAKEN_EDIT)
 
 
 def purge_accommodations(

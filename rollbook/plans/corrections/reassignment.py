@@ -80,9 +80,8 @@ def reassign_results(spark: SparkSession, results: Table, move: Reassignment, ou
     backup = back_up(table.where(move.moving()), output)
     with staged(spark, f"{output}/table") as staging:
         written = write_table(move.apply(table), staging)
-        audit = publish(
-            stack_named({"before": take_counts(table), "after": take_counts(written)}, "stage"), f"{output}/audit"
-        )
+        stages = stack_named({"before": take_counts(table), "after": take_counts(written)}, "stage")
+        audit = publish(stages, f"{output}/audit")
         counts = {row.stage: row for row in audit.collect()}
         before, after = counts["before"], counts["after"]
         expect("rows in the table", after.table_rows, before.table_rows)
@@ -92,9 +91,8 @@ def reassign_results(spark: SparkSession, results: Table, move: Reassignment, ou
 
 def result_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results after moving `MISFILED_TESTS` to their student."""
-    return reassign_results(
-        spark, table_path(data_dir, RESULTS), MISFILED_TESTS, new_folder(spark, "reassignment")
-    ).table
+    results = table_path(data_dir, RESULTS)
+    return reassign_results(spark, results, MISFILED_TESTS, new_folder(spark, "reassignment")).table
 
 
 def precheck_tickets(results: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -213,9 +211,9 @@ def ticket_routes(tickets: DataFrame) -> DataFrame:
     moves = materialize(requested_moves(tickets).distinct())
     departures = moves.select(*TEST, "request_id", move.alias("successor"))
     arrivals = moves.withColumn("student_id", F.col("to_student_id")).select(*TEST, "request_id", move.alias("node"))
-    linked = running_totals(
-        stack([departures, arrivals]), TEST, {"successor": (F.min, F.col("successor"))}, reversed_order("request_id")
-    )
+    # Going backwards through the tickets, the least departure so far is the next one.
+    next_departure = {"successor": (F.min, F.col("successor"))}
+    linked = running_totals(stack([departures, arrivals]), TEST, next_departure, reversed_order("request_id"))
     chains = follow_chains(having(linked, "node"))
 
     first_moves = moves.groupBy(*TEST).agg(F.min("request_id").alias("request_id")).select(*TEST, move.alias("node"))

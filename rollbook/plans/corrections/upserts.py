@@ -68,9 +68,8 @@ def upsert_students(master: DataFrame, students: DataFrame, output: str) -> Corr
     offered = lookup(master, source.select(*STUDENT, F.struct(*sent).alias("_offer")), STUDENT)
     updates = {name: F.coalesce(F.col("_offer")[name], name) for name in sent}
     changes = any_of(differs(value, F.col(name)) for name, value in updates.items())
-    return _publish_merge(
-        master, offered, changes, updates, not_matching(source, master, STUDENT), "student_id", output
-    )
+    new_rows = not_matching(source, master, STUDENT)
+    return _publish_merge(master, offered, changes, updates, new_rows, "student_id", output)
 
 
 def student_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,6 @@ def upsert_oral_results(results: DataFrame, assessments: DataFrame, master: Data
 def assessment_result_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results after loading all unprocessed oral test files."""
     results, master = read_table(spark, data_dir, RESULTS), read_table(spark, data_dir, MASTER)
-    loaded = upsert_oral_results(
-        results, read_extract(spark, data_dir, ASSESSMENTS), master, new_folder(spark, "result-upsert")
-    )
+    assessments = read_extract(spark, data_dir, ASSESSMENTS)
+    loaded = upsert_oral_results(results, assessments, master, new_folder(spark, "result-upsert"))
     return loaded.table.drop("last_changed")

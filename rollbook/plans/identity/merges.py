@@ -45,9 +45,8 @@ def ticket_links(tickets: DataFrame) -> DataFrame:
 def _shared_id_links(master: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link each holder of an id to its least holder, which connects n holders by n links instead of n² pairs."""
     holders = master.where(F.col(keys[-1]) != "").select(*keys, F.col("student_id").alias("a"))
-    shared = holders.groupBy(*keys).agg(F.min("a").alias("b"), F.max("a").alias("greatest")).where(
-        F.col("b") < F.col("greatest")
-    )
+    ranges = holders.groupBy(*keys).agg(F.min("a").alias("b"), F.max("a").alias("greatest"))
+    shared = ranges.where(F.col("b") < F.col("greatest"))
     return lookup(holders, shared, keys, "inner").select("a", "b")
 
 

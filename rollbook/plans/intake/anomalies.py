@@ -16,48 +16,25 @@ from rollbook.plans.consolidation.assessments import RANKED_LEVELS
 from rollbook.plans.consolidation.history import ACTIVE_STATUS
 from rollbook.plans.consolidation.roster import STUDENT_ROLE
 from rollbook.sources.inbox import decode_files, is_first_page, is_of_layout, missing_headers, page_records
-from rollbook.sources.layouts import (
-    ASSESSMENTS,
-    DEMOGRAPHICS,
-    EPISODES,
-    FEED_MEMBERS,
-    HISTORY,
-    INBOX,
-    STUDENTS,
-    SUPPLEMENT,
-    USERS,
-    Layout,
-)
+from rollbook.sources.layouts import FEED_MEMBERS, INBOX, LAYOUTS, Layout
 from rollbook.sources.storage import materialize, new_folder, publish
 from rollbook.sources.tables import read_table
 
-# The codes whose shares decide how many students are imported, or are classified as learners.
-WATCHED_CODES = (
-    (DEMOGRAPHICS, {"record_status": ("active",)}),
-    (USERS, {"user_role": (STUDENT_ROLE,)}),
-    (
-        SUPPLEMENT,
-        {
-            "lep_status": tuple(ROSTER_STATUSES),
-            "parent_permission_code": (DENIAL_CODE,),
-            "home_language": ENGLISH_NAMES,
-        },
-    ),
-    (
-        STUDENTS,
-        {"student_status": (ACTIVE_STATUS,), "native_language": (ENGLISH_CODE,), "dyslexia_identified": ("Yes",)},
-    ),
-    (
-        HISTORY,
-        {
-            "lep_status": ("0", "1"),
-            "refused_services": ("TRUE",),
-            "parent_permission_codes": tuple(PERMISSION_STATUSES),
-        },
-    ),
-    (EPISODES, {"elp_designation": ("Y", "N"), "parent_permission_code": (DENIAL_CODE,)}),
-    (ASSESSMENTS, {"oral_prof_level": tuple(RANKED_LEVELS)}),
-)
+# The codes whose shares decide how many students are imported or classified as learners, in any feed with the field.
+WATCHED_CODES = {
+    "record_status": ("active",),
+    "student_status": (ACTIVE_STATUS,),
+    "user_role": (STUDENT_ROLE,),
+    "lep_status": tuple(ROSTER_STATUSES),
+    "elp_designation": ("Y", "N"),
+    "parent_permission_code": (DENIAL_CODE,),
+    "parent_permission_codes": tuple(PERMISSION_STATUSES),
+    "refused_services": ("TRUE",),
+    "home_language": ENGLISH_NAMES,
+    "native_language": (ENGLISH_CODE,),
+    "dyslexia_identified": ("Yes",),
+    "oral_prof_level": tuple(RANKED_LEVELS),
+}
 
 FILE = ("file_id", "district", "feed", "file_name")
 
@@ -80,12 +57,12 @@ class Tolerance:
     baseline_files: int = 5
 
 
-def _measure(pages: DataFrame, layout: Layout, codes: dict[str, tuple[str, ...]]) -> DataFrame:
+def _measure(pages: DataFrame, layout: Layout) -> DataFrame:
     """Per file of the layout and `measure`: its `value`, whether that `is_size`, and the file's `records`."""
     own = pages.where(is_of_layout(layout))
     records = clear_tokens(page_records(own, layout.headers), layout.fields, layout.null_tokens)
     tests = {f"{name} blank": F.col(name).isNull() for name in layout.fields}
-    tests |= {f"{name} = {code}": F.col(name) == code for name, watched in codes.items() for code in watched}
+    tests |= {f"{name} = {code}": F.col(name) == code for name in layout.fields for code in WATCHED_CODES.get(name, ())}
     shares = F.array(*[F.count_if(test) / F.count("*") for test in tests.values()])
     counted = records.groupBy(*FILE).agg(F.count("*").alias("records"), shares.alias("shares"))
     empty = own.where(F.size("records") == 0).select(*FILE, F.lit(0).alias("records"), F.array().alias("shares"))
@@ -110,7 +87,7 @@ def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
     pages = materialize(decode_files(files.where(F.col("feed").isin(*FEED_MEMBERS))))
     well_formed = F.bool_and(F.size(missing_headers()) == 0) & F.bool_or(F.size("records") > 0)
     checked = pages.where(is_first_page()).groupBy("file_id").agg(well_formed.alias("well_formed"))
-    measured = stack(_measure(pages, layout, codes) for layout, codes in WATCHED_CODES)
+    measured = stack(_measure(pages, layout) for layout in LAYOUTS)
     measures = materialize(measured.join(checked.where("well_formed"), "file_id", "semi"))
 
     series = ("district", "feed", "measure")
@@ -129,11 +106,9 @@ def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
     deviation = F.when(established, F.abs(value - usual) / F.hypot("spread", chance))
     improbable = (deviation >= tolerance.deviations) | (F.col("records") == 0)
     abnormal = established & improbable & (F.abs(value - usual) >= tolerance.difference)
-    reason = F.when(
-        is_size, F.format_string("%s: %.0f, usually %.0f", "measure", F.expm1(value), F.expm1(usual))
-    ).otherwise(
-        F.format_string("%s: %.0f%%, usually %.0f%%", "measure", value * 100, usual * 100)
-    )
+    odd_size = F.format_string("%s: %.0f, usually %.0f", "measure", F.expm1(value), F.expm1(usual))
+    odd_share = F.format_string("%s: %.0f%%, usually %.0f%%", "measure", value * 100, usual * 100)
+    reasons = F.collect_list(F.when(abnormal & is_size, odd_size).when(abnormal, odd_share))
     return (
         lookup(measures, baselines, series)
         .groupBy(*FILE)
@@ -142,9 +117,7 @@ def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
             F.max("baseline_files").alias("baseline_files"),
             F.round(F.max(deviation), 2).alias("deviation"),
             (F.count_if(abnormal) > 0).alias("held_back"),
-            F.nullif(
-                F.array_join(F.sort_array(F.collect_list(F.when(abnormal, reason))), "; "), F.lit("")
-            ).alias("reasons"),
+            F.nullif(F.array_join(F.sort_array(reasons), "; "), F.lit("")).alias("reasons"),
         )
     )
 

@@ -67,9 +67,8 @@ def header_changes(files: DataFrame) -> DataFrame:
     pages = decode_files(files.where(F.col("feed").isin(*CSV_FEEDS)))
     headers = materialize(pages.where(is_first_page()).select("district", "feed", "modified_at", "file_id", "header"))
     pairs = with_previous(headers, ["district", "feed"], ["modified_at", "file_id"], ["file_id", "header"])
-    names = pairs.where(F.col("header") != F.col("previous_header")).withColumn(
-        "header_name", F.explode(F.array_union("previous_header", "header"))
-    )
+    changed = pairs.where(F.col("header") != F.col("previous_header"))
+    names = changed.withColumn("header_name", F.explode(F.array_union("previous_header", "header")))
     old, new = (
         F.nullif(F.array_position(header, F.col("header_name")), F.lit(0)).cast("int")
         for header in ("previous_header", "header")
@@ -94,11 +93,10 @@ def resent_files(files: DataFrame) -> DataFrame:
 
     Files are compared by their SHA-256 digests, so their bytes are read once and never shuffled.
     """
-    digested = files.where(F.length("file_bytes") > 0).withColumn("digest", F.unhex(F.sha2("file_bytes", 256)))
+    filled = files.where(F.length("file_bytes") > 0)
+    digested = materialize(filled.withColumn("digest", F.unhex(F.sha2("file_bytes", 256))).drop("file_bytes"))
     earliest = {"original": (F.min, F.struct("modified_at", "file_id"))}
-    copies = attach_totals(
-        materialize(digested.drop("file_bytes")), ["district", "feed", "digest"], earliest, "file_id"
-    )
+    copies = attach_totals(digested, ["district", "feed", "digest"], earliest, salt_by="file_id")
     return copies.where(F.col("file_id") != F.col("original.file_id")).select(
         "file_id",
         "district",

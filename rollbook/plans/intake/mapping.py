@@ -28,9 +28,14 @@ MIN_CONFIDENCE = 0.3
 _RARE = 1e-4
 
 
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
 def value_kind(value: Column) -> Column:
     """What a value is like: a small number itself, a larger one's band, a code's pattern of digits, or a word."""
     number = F.when(value.rlike(r"\A[0-9]{1,3}\z"), value.try_cast("int"))
+    # Grades keep their value, two-digit scores fall into bands of 3, and scaled scores into bands of 20.
     band = first_match([(number <= 12, number), (number < 100, number - number % 3 + 1)], number - number % 20)
     pattern = F.regexp_replace(F.regexp_replace(F.lower(F.trim(value)), "[0-9]", "9"), "9{5,}", "99999")
     return F.coalesce(F.concat(F.lit("#"), band), pattern)
@@ -40,14 +45,11 @@ def header_similarity(header: Column, known: Column) -> Column:
     """Dice's coefficient of the letter triples of two headers, whatever their case and punctuation."""
 
     def triples(text: Column) -> Column:
-        return F.array_distinct(
-            F.regexp_extract_all(F.regexp_replace(F.lower(text), r"[^\p{L}0-9]", ""), F.lit("(?=(...))"))
-        )
+        letters = F.regexp_replace(F.lower(text), r"[^\p{L}0-9]", "")
+        return F.array_distinct(F.regexp_extract_all(letters, F.lit("(?=(...))")))
 
     ours, theirs = triples(header), triples(known)
-    return F.coalesce(
-        F.try_divide(2 * F.size(F.array_intersect(ours, theirs)), F.size(ours) + F.size(theirs)), F.lit(0.0)
-    )
+    return _ratio(2 * F.size(F.array_intersect(ours, theirs)), F.size(ours) + F.size(theirs))
 
 
 def learn_profiles(known: DataFrame, fields: list[str]) -> DataFrame:
@@ -63,7 +65,11 @@ def learn_profiles(known: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def _score_candidates(pages: DataFrame, profiles: DataFrame, headers: dict[str, str]) -> DataFrame:
-    """Per column of a file and field: `header_score`, `value_score` and their blend, `confidence`."""
+    """Per column of a file and field: `header_score`, `value_score` and their blend, `confidence`.
+
+    The value score is the share of the column's values that are familiar in the field. Up to half of it is lost
+    if other fields explain the values better.
+    """
     cells = having(page_cells(pages).withColumn("value", without_tokens("value", ASSESSMENTS.null_tokens)), "value")
     kinds = cells.groupBy(*FILE_COLUMN, value_kind(F.col("value")).alias("kind")).agg(F.count("*").alias("values"))
     # Listing the headers as well keeps the columns that have no values.
@@ -76,9 +82,7 @@ def _score_candidates(pages: DataFrame, profiles: DataFrame, headers: dict[str,
         .groupBy(*FILE_COLUMN, "field")
         .agg(
             F.sum(values * F.log(F.coalesce(share, F.lit(_RARE)))).alias("log_likelihood"),
-            F.coalesce(
-                F.try_divide(F.sum(F.when(share.isNotNull(), values)), F.sum(values)), F.lit(0.0)
-            ).alias("familiar"),
+            _ratio(F.sum(F.when(share.isNotNull(), values)), F.sum(values)).alias("familiar"),
         )
     )
     same_column = Window.partitionBy("file_id", "position")
@@ -89,9 +93,8 @@ def _score_candidates(pages: DataFrame, profiles: DataFrame, headers: dict[str,
         "value_score": F.col("familiar") * (1 + F.col("odds") / F.sum("odds").over(same_column)) / 2,
     }
     blend = VALUE_WEIGHT * F.col("value_score") + (1 - VALUE_WEIGHT) * F.col("header_score")
-    return odds.withColumns(scores).withColumn(
-        "confidence", F.when(F.col("header_name") == listed_header, 1.0).otherwise(blend)
-    )
+    confidence = F.when(F.col("header_name") == listed_header, 1.0).otherwise(blend)
+    return odds.withColumns(scores).withColumn("confidence", confidence)
 
 
 def _assign(candidates: DataFrame) -> DataFrame:

@@ -40,9 +40,8 @@ def reconcile_roster_keys(demographics: DataFrame, supplement: DataFrame, users:
 
 def roster_key_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the roster job would drop, leave without data, or find more than once."""
-    return reconcile_roster_keys(
-        *[read_extract(spark, data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)]
-    )
+    files = [read_extract(spark, data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)]
+    return reconcile_roster_keys(*files)
 
 
 def orphaned_ids(rows: DataFrame, master: DataFrame) -> DataFrame:

@@ -21,9 +21,10 @@ def trace_race_fill(episodes: DataFrame) -> DataFrame:
     filled = forward_fill(episodes, DELIVERY, {"source": source})
     other_student = F.col("source").isNotNull() & differs(F.col("source.local_student_id"), F.col("local_student_id"))
     return filled.select(
-        "row_id", "source.race", F.col("source.row_id").alias("source_row_id"), other_student.alias(
-            "from_other_student"
-        )
+        "row_id",
+        "source.race",
+        F.col("source.row_id").alias("source_row_id"),
+        other_student.alias("from_other_student"),
     )
 
 
@@ -41,9 +42,8 @@ def fill_within_student(episodes: DataFrame, fields: Sequence[str] = REPEATED_FI
     known = {f"_{name}": F.when(identified, F.col(name)) for name in fields}
     filled = forward_fill(episodes, [*DELIVERY, "local_student_id"], known)
     gained = how_many(F.col(name).isNull() & F.col(f"_{name}").isNotNull() for name in fields)
-    return filled.withColumns(
-        {"filled_fields": gained, **{name: F.coalesce(name, f"_{name}") for name in fields}}
-    ).drop(*known)
+    completed = {name: F.coalesce(name, f"_{name}") for name in fields}
+    return filled.withColumns({**completed, "filled_fields": gained}).drop(*known)
 
 
 def episode_fill_within_student(spark: SparkSession, data_dir: str) -> DataFrame:

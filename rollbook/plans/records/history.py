@@ -28,9 +28,9 @@ LASTING_FIELDS = (
 def join_students_to_history(students: DataFrame, history: DataFrame) -> DataFrame:
     """Every student row with each of its history records, or once with nulls. Shared fields come as `_x` and `_y`."""
     left, right = suffix_shared(
-        students.withColumnRenamed(
-            "row_id", "student_row_id"
-        ), history.withColumnRenamed("row_id", "history_row_id"), STUDENT
+        students.withColumnRenamed("row_id", "student_row_id"),
+        history.withColumnRenamed("row_id", "history_row_id"),
+        STUDENT,
     )
     return salted_join(left, right, STUDENT, "history_row_id", nulls_match=True)
 
@@ -79,9 +79,8 @@ def history_newest_episode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_distinct_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the history without the records that were sent again, and return how often each kept one came."""
-    kept = publish(
-        count_copies(read_extract(spark, data_dir, HISTORY)), output or new_folder(spark, "distinct-history")
-    )
+    output = output or new_folder(spark, "distinct-history")
+    kept = publish(count_copies(read_extract(spark, data_dir, HISTORY)), output)
     return kept.select("row_id", *STUDENT, "last_row_id", "copies")
 
 
@@ -90,9 +89,8 @@ def best_known_records(history: DataFrame) -> DataFrame:
 
     `recovered_fields` counts the values that the student's last record alone would have lost.
     """
-    records = having(history, "local_student_id").withColumn(
-        "years_in_us_schools", valid_years(F.col("years_in_us_schools"))
-    )
+    years = valid_years(F.col("years_in_us_schools"))
+    records = having(history, "local_student_id").withColumn("years_in_us_schools", years)
     known_fields = how_many(F.col(name).isNotNull() for name in LASTING_FIELDS)
     students = records.groupBy(*STUDENT).agg(
         *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col("row_id"))).alias(name) for name in LASTING_FIELDS],

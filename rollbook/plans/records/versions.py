@@ -41,15 +41,14 @@ def _newest_two(episodes: DataFrame, mask: str) -> DataFrame:
 def diff_newest_deliveries(episodes: DataFrame, mask: str = EPISODE_FILE_MASK) -> DataFrame:
     """The students who were `added`, `removed` or `changed` between each district's two newest deliveries."""
     in_new, in_old = F.col("in_new"), F.col("in_old")
+    change_kind = first_match([(~F.bool_or(in_old), "added"), (~F.bool_or(in_new), "removed")], default="changed")
     students = (
         having(_newest_two(episodes, mask), "local_student_id")
         .groupBy(*STUDENT, *EPISODE_CONTENT)
         .agg(F.bool_or(F.col("age") == 1).alias("in_new"), F.bool_or(F.col("age") == 2).alias("in_old"))
         .groupBy(*STUDENT)
         .agg(
-            first_match(
-                [(~F.bool_or(in_old), "added"), (~F.bool_or(in_new), "removed")], "changed"
-            ).alias("change_kind"),
+            change_kind.alias("change_kind"),
             F.count_if(~in_old).alias("episodes_added"),
             F.count_if(~in_new).alias("episodes_removed"),
         )
@@ -113,9 +112,8 @@ def add_deliveries(
     arrived = list_deliveries(episodes, mask)
     deliveries = publish(_number(stored.deliveries.select(*DELIVERY).union(arrived).distinct()), f"{output}/deliveries")
 
-    unrolled = matching(stored.versions, arrived, ["district"]).withColumn(
-        "delivery_no", F.explode(F.sequence("first_delivery", "last_delivery"))
-    )
+    touched = matching(stored.versions, arrived, ["district"])
+    unrolled = touched.withColumn("delivery_no", F.explode(F.sequence("first_delivery", "last_delivery")))
     kept = lookup(unrolled, not_matching(stored.deliveries, arrived, DELIVERY), ["district", "delivery_no"], "inner")
     new_states = _states(episodes)
     rebuilt = _versions(new_states.unionByName(kept.select(*new_states.columns)), deliveries)
@@ -137,12 +135,11 @@ def _states(episodes: DataFrame) -> DataFrame:
 
 def _versions(states: DataFrame, deliveries: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*STUDENT).orderBy("delivery_no")
-    continues = (F.lag("delivery_no").over(in_order) == F.col("delivery_no") - 1) & (
-        F.lag(record(STATE)).over(in_order) == record(STATE)
-    )
+    no_gap = F.lag("delivery_no").over(in_order) == F.col("delivery_no") - 1
+    same_state = F.lag(record(STATE)).over(in_order) == record(STATE)
     return (
         lookup(states, deliveries, DELIVERY, "inner")
-        .withColumn("starts", ~holds(continues))
+        .withColumn("starts", ~holds(no_gap & same_state))
         .withColumn("version_no", F.count_if("starts").over(in_order).cast("int"))
         .groupBy(*STUDENT, "version_no", *STATE)
         .agg(

@@ -36,13 +36,11 @@ def episodes_in_force(assessments: DataFrame, history: DataFrame) -> DataFrame:
 
     `program_state` is `in_program`, `after_exit`, `before_start` or `no_episode`.
     """
-    tests = materialize(
-        dated_tests(assessments).select("row_id", *STUDENT, _day_number(F.col("test_day")).alias("point"))
-    )
+    point = _day_number(F.col("test_day"))
+    tests = materialize(dated_tests(assessments).select("row_id", *STUDENT, point.alias("point")))
     bounds = {"start": _day_number(F.col("start")), "end": _day_number(F.coalesce("end", F.lit(OPEN_END)))}
-    episodes = having(
-        materialize(episode_days(history).withColumns(bounds).select("row_id", *STUDENT, *bounds)), "start"
-    )
+    records = materialize(episode_days(history).withColumns(bounds).select("row_id", *STUDENT, *bounds))
+    episodes = having(records, "start")
 
     covering = best_covering(tests, episodes, STUDENT, rank=F.struct("start", "row_id"))
     first_starts = episodes.groupBy(*STUDENT).agg(F.min("start").alias("first_start"))
@@ -125,9 +123,8 @@ def count_transitions(assessments: DataFrame) -> DataFrame:
     moves = having(yearly.withColumn("from_level", F.when(consecutive, F.lag("to_level").over(by_year))), "from_level")
     origin = ("district", "school_year", "from_level")
     counts = moves.groupBy(*origin, "to_level").agg(F.count("*").alias("student_count"))
-    return counts.withColumn(
-        "student_share", F.col("student_count") / F.sum("student_count").over(Window.partitionBy(*origin))
-    )
+    started_alike = F.sum("student_count").over(Window.partitionBy(*origin))
+    return counts.withColumn("student_share", F.col("student_count") / started_alike)
 
 
 def proficiency_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

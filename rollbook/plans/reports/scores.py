@@ -93,9 +93,8 @@ def estimate_students(summaries: DataFrame) -> DataFrame:
 
 def approx_students_tested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per test type and year, and estimate from those how many students were tested."""
-    return estimate_students(
-        publish(sketch_students(read_table(spark, data_dir, RESULTS)), new_folder(spark, "sketches"))
-    )
+    summaries = publish(sketch_students(read_table(spark, data_dir, RESULTS)), new_folder(spark, "sketches"))
+    return estimate_students(summaries)
 
 
 def estimate_percentiles(results: DataFrame, ranks: Sequence[int] = PERCENTILE_RANKS) -> DataFrame:

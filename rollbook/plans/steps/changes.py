@@ -14,9 +14,8 @@ from rollbook.sources.tables import read_table
 
 def misfiled_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only take the reassignment's backup, and return it as stored."""
-    return back_up(
-        read_table(spark, data_dir, RESULTS).where(MISFILED_TESTS.moving()), new_folder(spark, "reassignment")
-    )
+    results = read_table(spark, data_dir, RESULTS)
+    return back_up(results.where(MISFILED_TESTS.moving()), new_folder(spark, "reassignment"))
 
 
 def reassignment_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +26,8 @@ def reassignment_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accommodations as the purge would leave them. Nothing is written."""
     inactive = inactive_records(read_table(spark, data_dir, MASTER))
-    return delete_matching(
-        read_table(spark, data_dir, ACCOMMODATIONS), MISTAKEN_EDIT.covers(), inactive, ["student_id"]
-    )
+    accommodations = read_table(spark, data_dir, ACCOMMODATIONS)
+    return delete_matching(accommodations, MISTAKEN_EDIT.covers(), inactive, ["student_id"])
 
 
 def reassignment_before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +42,5 @@ def reassignment_before_and_after(spark: SparkSession, data_dir: str) -> DataFra
 
 def reassignment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the reassignment, and return the counts on which its table was published."""
-    return reassign_results(
-        spark, read_table(spark, data_dir, RESULTS), MISFILED_TESTS, new_folder(spark, "reassignment")
-    ).audit
+    results = read_table(spark, data_dir, RESULTS)
+    return reassign_results(spark, results, MISFILED_TESTS, new_folder(spark, "reassignment")).audit

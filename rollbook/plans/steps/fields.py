@@ -73,9 +73,8 @@ def enrolment_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_since_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole days since each enrolment."""
     sent = "date_enrolled_district"
-    return _beside(
-        read_extract(spark, data_dir, SUPPLEMENT), sent, days_enrolled=dates.elapsed_days(_time(sent), AS_OF)
-    )
+    days = dates.elapsed_days(_time(sent), AS_OF)
+    return _beside(read_extract(spark, data_dir, SUPPLEMENT), sent, days_enrolled=days)
 
 
 def files_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +106,11 @@ def formatted_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 def changes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accommodations changed on each calendar day, in which the day of a bulk edit stands out."""
     parts = {"change_year": F.year, "change_month": F.month, "change_day": F.dayofmonth}
-    days = read_table(spark, data_dir, ACCOMMODATIONS).groupBy(
-        *[part("last_changed").alias(name) for name, part in parts.items()]
-    )
-    return days.agg(F.count("*").alias("record_count"))
+    day = [part("last_changed").alias(name) for name, part in parts.items()]
+    return read_table(spark, data_dir, ACCOMMODATIONS).groupBy(*day).agg(F.count("*").alias("record_count"))
 
 
 def exit_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each student row's status matches the pattern for having left the program."""
-    return history_statuses(spark, data_dir).withColumn(
-        "exited", contains_pattern(F.col("learner_status"), EXIT_PATTERN)
-    )
+    exited = contains_pattern(F.col("learner_status"), EXIT_PATTERN)
+    return history_statuses(spark, data_dir).withColumn("exited", exited)

@@ -20,8 +20,7 @@ def written_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns of the roster job's files, with the `run_date` of the folder that holds them."""
     output = new_folder(spark, "roster")
-    roster = export_roster(
-        spark, *[table_path(data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)], AS_OF, output
-    )
+    inputs = [table_path(data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)]
+    roster = export_roster(spark, *inputs, AS_OF, output)
     run_date = F.regexp_extract("_metadata.file_path", "/run_date=([0-9]+)/[^/]+$", 1)
     return read_export(spark, output, roster.schema).withColumn("run_date", run_date)

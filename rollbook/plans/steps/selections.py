@@ -76,9 +76,8 @@ def filled_score_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assessment_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per oral test record and fault that the check finds in it."""
-    checked = with_faults(
-        read_extract(spark, data_dir, layouts.ASSESSMENTS), read_table(spark, data_dir, layouts.MASTER)
-    )
+    records = read_extract(spark, data_dir, layouts.ASSESSMENTS)
+    checked = with_faults(records, read_table(spark, data_dir, layouts.MASTER))
     return checked.select("row_id", "district", "file_path", F.explode("faults").alias("fault"))
 
 

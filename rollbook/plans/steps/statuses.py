@@ -20,9 +20,8 @@ def _roster(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
 
 
 def _student_rows(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
-    classified = classify_students(
-        read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY)), AS_OF
-    )
+    students, history = read_extract(spark, data_dir, STUDENTS), read_extract(spark, data_dir, HISTORY)
+    classified = classify_students(students, without_remarks(history), AS_OF)
     return classified.select("row_id", *STUDENT, *shown)
 
 

@@ -37,9 +37,8 @@ def decode_files(files: DataFrame) -> DataFrame:
     A damaged file has that page only, with the reason in `damage`.
     """
     described = files.drop("file_bytes").schema.toDDL()
-    return files.mapInArrow(
-        partial(decoding.decode_batches, members=FEED_MEMBERS), f"{described}, {decoding.PAGE_SCHEMA}"
-    )
+    decode = partial(decoding.decode_batches, members=FEED_MEMBERS)
+    return files.mapInArrow(decode, f"{described}, {decoding.PAGE_SCHEMA}")
 
 
 def file_columns(pages: DataFrame) -> list[str]:
@@ -78,9 +77,8 @@ def page_records(pages: DataFrame, headers: Mapping[str, str], other_fields: str
     if other_fields:
         places["_others"] = F.array_except("header", F.lit(list(headers.values())))
         values = F.transform("_others", lambda name: F.get("record", _place_of(name)))
-        fields.append(
-            F.when(F.size("_others") > 0, F.to_json(F.map_from_arrays("_others", values))).alias(other_fields)
-        )
+        as_json = F.to_json(F.map_from_arrays("_others", values))
+        fields.append(F.when(F.size("_others") > 0, as_json).alias(other_fields))
     records = pages.withColumns(places).select("*", F.posexplode("records").alias("place", "record"))
     record_no = F.col("records_before") + F.col("place") + 1
     return records.select(*file_columns(pages), record_no.alias("record_no"), *fields)
@@ -108,8 +106,5 @@ def page_cells(pages: DataFrame) -> DataFrame:
     described = [*file_columns(pages), "member"]
     records = pages.select(*described, "header", F.explode("records").alias("record"))
     cells = records.select(*described, "record", F.posexplode("header").alias("place", "header_name"))
-    return cells.select(
-        *described, (F.col("place") + 1).alias("position"), "header_name", F.get(
-            "record", F.col("place")
-        ).alias("value")
-    )
+    position, value = F.col("place") + 1, F.get("record", F.col("place"))
+    return cells.select(*described, position.alias("position"), "header_name", value.alias("value"))

@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import slot_start
 from rollbook.operators.intervals import merge_intervals
-from rollbook.operators.joins import lookup, matching, not_matching
+from rollbook.operators.joins import lookup, matching
 from rollbook.operators.shaping import having, stack
 from rollbook.plans.corrections.purge import inactive_records, ticketed_rows
 from rollbook.plans.corrections.tickets import of_kind
 from rollbook.sources.layouts import ACCOMMODATIONS, MASTER, TICKETS
 from rollbook.sources.storage import new_folder
 from rollbook.sources.tables import read_table
-from rollbook.streaming.runner import Arrivals, RunningStream, cached
+from rollbook.streaming.runner import Arrivals, RunningStream, cached, earliest
 from rollbook.streaming.sinks import AppendSink, UpsertSink
 
 ALERT_EDITS = 3
 ALERT_HOUR = ("district", "accommodation_code", "window_start")
+
 SITTING_GAP_MINUTES = 30
+EDITOR = ("last_changed_by",)
+SITTING = (*EDITOR, "session_start")
 
 
 def _add_up(edits: DataFrame, keys: Sequence[str] = ALERT_HOUR) -> DataFrame:
@@ -57,9 +60,13 @@ def start_edit_alerts(
 
     def merge(batch: DataFrame, number: int) -> None:
         with cached(count_inactive_edits(batch, master)) as arrived:
-            hours.apply(_add_up(stack([arrived, matching(hours.read(spark), arrived, ALERT_HOUR)])), number)
-            alarming = hours.read(spark).where(F.col("edit_count") >= min_edits)
-            alerts.apply(matching(alarming, arrived, ALERT_HOUR), number)
+            recent = F.col("window_start") >= earliest(arrived, "window_start")
+
+            def touched_hours() -> DataFrame:
+                return matching(hours.read(spark).where(recent), arrived, ALERT_HOUR)
+
+            hours.apply(_add_up(stack([arrived, touched_hours()])), number)
+            alerts.apply(touched_hours().where(F.col("edit_count") >= min_edits), number)
 
     return RunningStream(arrivals.start(changes, output, merge), lambda: alerts.read(spark))
 
@@ -70,48 +77,47 @@ def stream_inactive_edit_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     return start_edit_alerts(spark, arrivals, master, new_folder(spark, "edit-alerts")).finish()
 
 
+def _pieces_of_sittings(changes: DataFrame, gap_minutes: int) -> DataFrame:
+    """Changes within one slot of the gap's length always share a sitting, so even a bulk job has 48 pieces a day."""
+    slots = changes.groupBy(*EDITOR, slot_start(F.col("last_changed"), gap_minutes).alias("slot")).agg(
+        F.min("last_changed").alias("session_start"),
+        F.max("last_changed").alias("session_end"),
+        F.count("*").alias("edit_count"),
+    )
+    return slots.drop("slot")
+
+
+def _join_pieces(pieces: DataFrame, gap: Column) -> DataFrame:
+    intervals = pieces.withColumnsRenamed({"session_start": "start", "session_end": "end"})
+    merged = merge_intervals(intervals, EDITOR, gap, weight=F.col("edit_count"))
+    return merged.select(*EDITOR, "start", "end", "weight").toDF(*SITTING, "session_end", "edit_count")
+
+
 def start_editor_sittings(
     spark: SparkSession, arrivals: Arrivals, output: str, gap_minutes: int = SITTING_GAP_MINUTES
 ) -> RunningStream:
     """Keep the table `sessions` under `output` at each editor's runs of changes at most `gap_minutes` apart.
 
-    Changes within one slot of that length always share a sitting, so a batch is first reduced to one piece per
-    editor and slot; even a bulk job's account has only 48 a day. The pieces are merged with the editor's stored
-    sittings, and a sitting that a late change joins to another is deleted.
+    A batch is merged with the stored sittings that it can reach. A sitting that a late change joins to an
+    earlier one is deleted, which a session window without a watermark couldn't do.
     """
-    editor, sitting = ["last_changed_by"], ["last_changed_by", "session_start"]
-    changes = having(arrivals.read(spark, ACCOMMODATIONS), *editor, "last_changed").select(*editor, "last_changed")
-    stored_names = {"start": "session_start", "end": "session_end", "weight": "edit_count"}
-
-    def pieces(rows: DataFrame) -> DataFrame:
-        slots = rows.groupBy(*editor, slot_start(F.col("last_changed"), gap_minutes).alias("slot"))
-        return slots.agg(
-            F.min("last_changed").alias(
-                "session_start"
-            ), F.max("last_changed").alias("session_end"), F.count("*").alias("edit_count")
-        ).drop("slot")
-
-    table = UpsertSink(f"{output}/sessions", pieces(changes).schema, sitting)
+    changes = having(arrivals.read(spark, ACCOMMODATIONS), *EDITOR, "last_changed").select(*EDITOR, "last_changed")
+    table = UpsertSink(f"{output}/sessions", _pieces_of_sittings(changes, gap_minutes).schema, SITTING)
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
     def merge(batch: DataFrame, number: int) -> None:
-        stored = matching(table.read(spark), batch, editor)
-        intervals = stack([pieces(batch), stored]).withColumnsRenamed(
-            {name: part for part, name in stored_names.items()}
-        )
-        merged = merge_intervals(intervals, editor, F.make_dt_interval(mins=F.lit(gap_minutes)), F.col("weight"))
-        with cached(merged.withColumnsRenamed(stored_names).select(*stored.columns)) as sittings:
-            table.apply(
-                not_matching(sittings, stored, stored.columns), number, deletes=not_matching(stored, sittings, sitting)
-            )
+        with cached(_pieces_of_sittings(batch, gap_minutes)) as arrived:
+            within_reach = F.col("session_end") >= earliest(arrived, "session_start") - gap
+            stored = matching(table.read(spark).where(within_reach), arrived, EDITOR)
+            table.apply(_join_pieces(stack([arrived, stored]), gap), number, deletes=stored)
 
     return RunningStream(arrivals.start(changes, output, merge), lambda: table.read(spark))
 
 
 def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all accommodation changes, and return every editor's sittings."""
-    return start_editor_sittings(
-        spark, Arrivals.of_table(data_dir, ACCOMMODATIONS), new_folder(spark, "sittings")
-    ).finish()
+    arrivals = Arrivals.of_table(data_dir, ACCOMMODATIONS)
+    return start_editor_sittings(spark, arrivals, new_folder(spark, "sittings")).finish()
 
 
 def start_purges(
@@ -130,7 +136,7 @@ def start_purges(
     backup = AppendSink(f"{output}/backup", keyed.withColumn("request_id", F.lit(None).cast("bigint")).schema)
 
     def purge(tickets: DataFrame, number: int) -> None:
-        stored = table.read(spark)
+        stored = table.read(spark).where(F.col("last_changed") >= earliest(tickets, "changed_on").cast("timestamp_ntz"))
         backup.append(ticketed_rows(stored, master, tickets), number)
         table.apply(stored.where(F.lit(False)), number, deletes=backup.read(spark, number))
 
@@ -141,6 +147,5 @@ def start_purges(
 def stream_purge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all tickets, and return the accommodations that are left."""
     stored = [read_table(spark, data_dir, table) for table in (ACCOMMODATIONS, MASTER)]
-    return start_purges(
-        spark, Arrivals.of_table(data_dir, TICKETS), *stored, new_folder(spark, "purge-stream")
-    ).finish()
+    arrivals = Arrivals.of_table(data_dir, TICKETS)
+    return start_purges(spark, arrivals, *stored, new_folder(spark, "purge-stream")).finish()

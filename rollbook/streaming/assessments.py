@@ -49,9 +49,8 @@ def start_intake(spark: SparkSession, arrivals: Arrivals, master: DataFrame, out
             accepted.append(judged.where(F.col("verdict") == "accepted"), number)
             quarantine.append(judged.where(F.col("verdict") != "accepted"), number)
 
-    return RunningStream(
-        arrivals.start(records, output, route), lambda: accepted.read(spark).union(quarantine.read(spark))
-    )
+    query = arrivals.start(records, output, route)
+    return RunningStream(query, lambda: accepted.read(spark).union(quarantine.read(spark)))
 
 
 def stream_assessment_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +80,5 @@ def start_deduplication(spark: SparkSession, arrivals: Arrivals, output: str) ->
 
 def stream_assessment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all oral test records, and return each result once."""
-    return start_deduplication(
-        spark, Arrivals.of_table(data_dir, ASSESSMENTS), new_folder(spark, "distinct-results")
-    ).finish()
+    arrivals = Arrivals.of_table(data_dir, ASSESSMENTS)
+    return start_deduplication(spark, arrivals, new_folder(spark, "distinct-results")).finish()

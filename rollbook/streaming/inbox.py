@@ -42,6 +42,5 @@ def flag_overdue(feeds: DataFrame, as_of: datetime, days: int = OVERDUE_AFTER_DA
 
 def stream_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole inbox, and return each feed's newest file and whether another is overdue."""
-    return flag_overdue(
-        start_feed_watch(spark, Arrivals.of_table(data_dir, INBOX), new_folder(spark, "feeds")).finish(), AS_OF
-    )
+    feeds = start_feed_watch(spark, Arrivals.of_table(data_dir, INBOX), new_folder(spark, "feeds")).finish()
+    return flag_overdue(feeds, AS_OF)

@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.sources.layouts import Layout, StoredTable
@@ -70,3 +71,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def earliest(batch: DataFrame, name: str) -> Column:
+    """A batch's earliest date or time as a literal, by which the scan of a stored table can skip its older files."""
+    least = batch.agg(F.min(name).cast("string")).first()[0]
+    return F.lit(least).cast(batch.schema[name].dataType)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.defaults import EPISODE_FILE_MASK
 from rollbook.functions.text import matches_mask
 from rollbook.operators.joins import lookup, matching
+from rollbook.operators.reduce import keep_last
 from rollbook.operators.shaping import having, stack
 from rollbook.plans.consolidation.episodes import DELIVERY, delivery_order
 from rollbook.plans.consolidation.history import with_typed_dates
@@ -40,9 +41,8 @@ def start_history_summary(spark: SparkSession, arrivals: Arrivals, output: str)
 
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole program history, and return the stored summaries."""
-    return start_history_summary(
-        spark, Arrivals.of_table(data_dir, HISTORY), new_folder(spark, "history-summary")
-    ).finish()
+    arrivals = Arrivals.of_table(data_dir, HISTORY)
+    return start_history_summary(spark, arrivals, new_folder(spark, "history-summary")).finish()
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:
@@ -76,21 +76,15 @@ def start_current_episodes(
         with cached(_add_up(batch)) as arrived:
             stored = matching(table.read(spark), arrived, ["district"])
             known = stack([arrived, stored])
-            newest = known.groupBy("district").agg(
-                F.max(delivery_order()).alias("newest")
-            ).select("district", "newest.*")
+            newest = keep_last(known.select(*DELIVERY), ["district"], delivery_order())
             current = _add_up(lookup(known, newest, DELIVERY, "semi"))
             table.apply(current, number, deletes=lookup(stored, newest, DELIVERY, "anti"))
 
-    return RunningStream(
-        arrivals.start(tallies, output, merge), lambda: having(
-            table.read(spark), "local_student_id"
-        ).drop("last_row_id")
-    )
+    query = arrivals.start(tallies, output, merge)
+    return RunningStream(query, lambda: having(table.read(spark), "local_student_id").drop("last_row_id"))
 
 
 def stream_current_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all episode snapshots, and return each district's current students."""
-    return start_current_episodes(
-        spark, Arrivals.of_table(data_dir, EPISODES), new_folder(spark, "current-episodes")
-    ).finish()
+    arrivals = Arrivals.of_table(data_dir, EPISODES)
+    return start_current_episodes(spark, arrivals, new_folder(spark, "current-episodes")).finish()
