@@ -1,10 +1,11 @@
-"""The command line. Each command is one function of the session and the parsed options."""
+"""The command line. Each command is one function of the session and the parsed given."""
 
 import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -12,16 +13,27 @@ from pyspark.sql import SparkSession
 from rollbook.catalog import ready_made
 from rollbook.defaults import ASSESSMENT_FILE_MASK, EPISODE_FILE_MASK
 from rollbook.errors import JobError
-from rollbook.plans.consolidation.assessments import run_conformance
-from rollbook.plans.consolidation.episodes import export_episodes
-from rollbook.plans.consolidation.history import export_history
+from rollbook.plans.consolidation.assessments import ORAL_TEST, run_conformance
+from rollbook.plans.consolidation.episodes import EpisodeOptions, export_episodes
+from rollbook.plans.consolidation.history import HistoryOptions, export_history
 from rollbook.plans.consolidation.nightly import run_nightly
 from rollbook.plans.consolidation.roster import export_roster
 from rollbook.plans.corrections.purge import Edit, purge_accommodations
 from rollbook.plans.corrections.reassignment import Reassignment, reassign_results
 from rollbook.session import get_session
+from rollbook.sources.exports import sent_headers
 from rollbook.sources.files import DISTRICT_FOLDER, FileSet
-from rollbook.sources.layouts import ACCOMMODATIONS, MASTER
+from rollbook.sources.layouts import (
+    ACCOMMODATIONS,
+    DEMOGRAPHICS,
+    EPISODES,
+    HISTORY,
+    MASTER,
+    STUDENTS,
+    SUPPLEMENT,
+    USERS,
+    Layout,
+)
 from rollbook.sources.storage import discard_intermediates, publish
 from rollbook.sources.tables import Table, open_stored
 from rollbook.streaming.accommodations import start_edit_alerts, start_editor_sittings, start_purges
@@ -46,106 +58,123 @@ _TABLE = "a table's name or Parquet path"
 _EXTRACT = f"{_TABLE}, or delivered files such as /inbox/{DISTRICT_FOLDER}/*.csv"
 
 
-def _extract(options: Namespace, name: str) -> Table | FileSet:
-    source = getattr(options, name)
-    if options.district is None and DISTRICT_FOLDER not in source:
+def _extract(given: Namespace, name: str) -> Table | FileSet:
+    source = getattr(given, name)
+    if given.district is None and DISTRICT_FOLDER not in source:
         return source
-    return FileSet(source, options.district, multiline=not options.single_line)
+    return FileSet(source, given.district, multiline=not given.single_line)
 
 
-def roster(spark: SparkSession, options: Namespace) -> None:
+def _headers(given: Namespace, *layouts: Layout) -> dict[str, str] | None:
+    return sent_headers(*layouts) if given.sent_headers else None
+
+
+def roster(spark: SparkSession, given: Namespace) -> None:
     """Merge and classify the three roster files."""
-    inputs = [_extract(options, name) for name in ("demographics", "supplement", "users")]
-    export_roster(spark, *inputs, options.as_of, options.output)
+    inputs = [_extract(given, name) for name in ("demographics", "supplement", "users")]
+    export_roster(spark, *inputs, given.as_of, given.output, headers=_headers(given, DEMOGRAPHICS, SUPPLEMENT, USERS))
 
 
-def history(spark: SparkSession, options: Namespace) -> None:
+def history(spark: SparkSession, given: Namespace) -> None:
     """Bring the student file up to date from the program history."""
-    inputs = [_extract(options, name) for name in ("students", "history")]
-    choices = {"active_only": options.active_only, "exit_pattern": options.exit_pattern}
-    export_history(spark, *inputs, options.as_of, options.output, **choices)
+    inputs = [_extract(given, name) for name in ("students", "history")]
+    options, headers = HistoryOptions(given.active_only, given.exit_pattern), _headers(given, STUDENTS, HISTORY)
+    export_history(spark, *inputs, given.as_of, given.output, options=options, headers=headers)
 
 
-def episodes(spark: SparkSession, options: Namespace) -> None:
+def episodes(spark: SparkSession, given: Namespace) -> None:
     """Reduce each district's newest episode file to one row per student."""
-    export_episodes(spark, _extract(options, "episodes"), options.as_of, options.output, options.mask)
+    source, headers = _extract(given, "episodes"), _headers(given, EPISODES)
+    options = EpisodeOptions(given.earliest_start, given.by_calendar, given.own_race_only)
+    export_episodes(spark, source, given.as_of, given.output, mask=given.mask, options=options, headers=headers)
 
 
-def assessments(spark: SparkSession, options: Namespace) -> None:
+def assessments(spark: SparkSession, given: Namespace) -> None:
     """Map the unprocessed oral test files to the standard layout, and check them."""
-    run_conformance(spark, _extract(options, "assessments"), options.student_master, options.output, mask=options.mask)
+    mapping = replace(ORAL_TEST, test_date=None) if given.default_date else ORAL_TEST
+    inputs = _extract(given, "assessments"), given.student_master
+    run_conformance(spark, *inputs, given.output, mask=given.mask, mapping=mapping, default_date=given.default_date)
 
 
-def nightly(spark: SparkSession, options: Namespace) -> None:
+def nightly(spark: SparkSession, given: Namespace) -> None:
     """Run the three consolidation jobs on the inbox. Give the same --as-of again to resume a run."""
-    log = run_nightly(spark, options.inbox_files, options.as_of, options.work, options.output)
+    log = run_nightly(spark, given.inbox_files, given.as_of, given.work, given.output)
     log.groupBy("job", "outcome").count().orderBy("job", "outcome").show()
 
 
-def reassign(spark: SparkSession, options: Namespace) -> None:
+def reassign(spark: SparkSession, given: Namespace) -> None:
     """Move one student's results of a date and some test types to another student."""
-    move = Reassignment(options.from_student, options.to_student, options.date, options.types, options.editor)
-    reassign_results(spark, options.test_results, move, options.output).audit.show()
+    move = Reassignment(given.from_student, given.to_student, given.date, given.types, given.editor)
+    reassign_results(spark, given.test_results, move, given.output).audit.show()
 
 
-def purge(spark: SparkSession, options: Namespace) -> None:
+def purge(spark: SparkSession, given: Namespace) -> None:
     """Delete the inactive students' accommodations of one kind and day."""
-    edit = Edit(options.code, options.day)
-    purged = purge_accommodations(spark, options.accommodations, options.student_master, edit, options.output)
+    edit = Edit(given.code, given.day)
+    purged = purge_accommodations(spark, given.accommodations, given.student_master, edit, given.output)
     print(f"deleted {purged.backup.count()} rows")
 
 
-def stream(spark: SparkSession, options: Namespace) -> None:
+def stream(spark: SparkSession, given: Namespace) -> None:
     """Keep tables current from arriving Parquet files. Give the same --output again to resume."""
-    start, tables = STREAMS[options.stream]
-    stored = [open_stored(spark, getattr(options, table.table), table) for table in tables]
-    start(spark, Arrivals(options.arrivals, options.interval), *stored, options.output).finish()
+    start, tables = STREAMS[given.stream]
+    stored = [open_stored(spark, getattr(given, table.table), table) for table in tables]
+    start(spark, Arrivals(given.arrivals, given.interval), *stored, given.output).finish()
 
 
-def run(spark: SparkSession, options: Namespace) -> None:
+def run(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made job or report on a folder of tables, and store its result as Parquet."""
-    publish(ready_made()[options.name](spark, options.data), options.output)
+    publish(ready_made()[given.name](spark, given.data), given.output)
 
 
-def _add_command(commands, name: str, action: Callable, extracts: Sequence[str] = (), tables: Sequence[str] = ()):
+def _add_command(commands, name: str, action: Callable, tables: Sequence[str] = ()) -> ArgumentParser:
     command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
     command.set_defaults(action=action)
-    for source in (*extracts, *tables):
-        accepted = _TABLE if source in tables else _EXTRACT
-        command.add_argument(f"--{source.replace('_', '-')}", required=True, help=accepted)
-    if extracts:
-        command.add_argument("--district", help="the inputs are delivered files of this one district")
-        command.add_argument("--single-line", action="store_true", help="no field has a line break: split large files")
+    for table in tables:
+        command.add_argument(f"--{table.replace('_', '-')}", required=True, help=_TABLE)
     command.add_argument("--output", required=True, help="the folder to write to")
     return command
 
 
-def _add_as_of(command: ArgumentParser) -> ArgumentParser:
-    now = datetime.now().replace(microsecond=0)
-    command.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="the run's time; by default now")
-    return command
+def _add_extracts(command: ArgumentParser, *names: str) -> None:
+    for name in names:
+        command.add_argument(f"--{name}", required=True, help=_EXTRACT)
+    command.add_argument("--district", help="the inputs are delivered files of this one district")
+    command.add_argument("--single-line", action="store_true", help="no field has a line break: split large files")
 
 
-def build_parser() -> ArgumentParser:
-    """The parser of all commands."""
-    parser = ArgumentParser(prog="rollbook", description="Consolidate, check and correct student records on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _add_export(commands, action: Callable, *extracts: str) -> ArgumentParser:
+    command = _add_command(commands, action.__name__, action)
+    _add_extracts(command, *extracts)
+    command.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="by default now")
+    command.add_argument("--sent-headers", action="store_true", help="write fields under the districts' headers")
+    return command
+
 
-    _add_as_of(_add_command(commands, "roster", roster, ["demographics", "supplement", "users"]))
+def _add_consolidations(commands) -> None:
+    _add_export(commands, roster, "demographics", "supplement", "users")
 
-    command = _add_as_of(_add_command(commands, "history", history, ["students", "history"]))
+    command = _add_export(commands, history, "students", "history")
     command.add_argument("--active-only", action="store_true", help="export only active students")
     command.add_argument("--exit-pattern", help="blank the years in US schools where the status matches this")
 
-    command = _add_as_of(_add_command(commands, "episodes", episodes, ["episodes"]))
+    command = _add_export(commands, episodes, "episodes")
     command.add_argument("--mask", default=EPISODE_FILE_MASK, help="the names of the files that count")
+    command.add_argument("--earliest-start", action="store_true", help="report the least start, not the greatest")
+    command.add_argument("--by-calendar", action="store_true", help="compare dates as times, not as text")
+    command.add_argument("--own-race-only", action="store_true", help="never fill a race from another student")
 
-    command = _add_command(commands, "assessments", assessments, ["assessments"], ["student_master"])
+    command = _add_command(commands, "assessments", assessments, tables=["student_master"])
+    _add_extracts(command, "assessments")
     command.add_argument("--mask", default=ASSESSMENT_FILE_MASK, help="the names of the files that count")
+    command.add_argument("--default-date", help="the files have no date column; give all tests this date")
 
-    command = _add_as_of(_add_command(commands, "nightly", nightly, tables=["inbox_files"]))
+    command = _add_command(commands, "nightly", nightly, tables=["inbox_files"])
+    command.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the time that names the run")
     command.add_argument("--work", required=True, help="the folder for the run's progress and log")
 
+
+def _add_corrections(commands) -> None:
     command = _add_command(commands, "reassign", reassign, tables=["test_results"])
     command.add_argument("--from-student", type=int, required=True)
     command.add_argument("--to-student", type=int, required=True)
@@ -157,12 +186,23 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--code", type=int, required=True, help="the kind of accommodation")
     command.add_argument("--day", type=date.fromisoformat, required=True, help="the day of the last change")
 
+
+def _add_streams(commands) -> None:
     streams = commands.add_parser("stream", help=stream.__doc__).add_subparsers(dest="stream", required=True)
     for name, (_, tables) in STREAMS.items():
         command = _add_command(streams, name, stream, tables=[table.table for table in tables])
         command.add_argument("--arrivals", required=True, help="the folder in which files arrive")
         command.add_argument("--interval", help="such as '10 minutes'; by default take in what is there and stop")
 
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser(prog="rollbook", description="Consolidate, check and correct student records on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    _add_consolidations(commands)
+    _add_corrections(commands)
+    _add_streams(commands)
+
     command = _add_command(commands, "run", run)
     command.add_argument("name", choices=ready_made(), metavar="name", help="one of the names that `list` shows")
     command.add_argument("--data", required=True, help="the folder of tables")
@@ -173,8 +213,8 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
-    options = build_parser().parse_args(arguments)
-    if options.command == "list":
+    given = build_parser().parse_args(arguments)
+    if given.command == "list":
         for name, function in ready_made().items():
             print(f"{name:36} {inspect.getdoc(function).splitlines()[0]}")
         return 0
@@ -182,7 +222,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rollbook").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
     try:
-        options.action(spark, options)
+        given.action(spark, given)
     except JobError as error:
         print(f"rollbook: {error}", file=sys.stderr)
         return 1

@@ -1,7 +1,7 @@
 """Predicting which current learners will exit the program within a year.
 
 The model is trained on the learners of one year earlier, using only what had happened by the day of the
-prediction, and is then judged by the year that followed.
+prediction, and is then scored by the year that followed.
 """
 
 from datetime import date

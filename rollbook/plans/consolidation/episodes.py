@@ -1,5 +1,7 @@
 """The episode job: one classified row per student from a district's newest snapshot of program episodes."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,28 @@ DELIVERY = ("district", "modified_at", "file_name")
 DECIDING_FIELDS = ("end_date", "years_in_us_schools", "elp_designation", "parent_permission_code")
 
 
+@dataclass(frozen=True)
+class EpisodeOptions:
+    """What districts can ask to have done differently."""
+
+    # Report a student's least start instead of the greatest.
+    earliest_start: bool = False
+    # Compare dates as times, with unreadable ones first. As text, `9/1/2019` follows `10/1/2020`.
+    by_calendar: bool = False
+    # Don't let a student whose first row has no race take that of the student above.
+    own_race_only: bool = False
+    exit_rule: learners.ExitRule = learners.monitoring_status
+
+    def comparable(self, sent_date: Column) -> Column:
+        """What a date field is ordered by; null if the field is."""
+        if not self.by_calendar:
+            return sent_date
+        return F.when(sent_date.isNotNull(), F.struct(parse_timestamp(sent_date), sent_date))
+
+
+USUAL_OPTIONS = EpisodeOptions()
+
+
 def list_deliveries(episodes: DataFrame, mask: str = EPISODE_FILE_MASK) -> DataFrame:
     """One row per delivery whose file name fits the mask."""
     return episodes.where(matches_mask(F.col("file_name"), mask)).select(*DELIVERY).distinct()
@@ -47,21 +71,19 @@ def latest_episode_order(end: Column) -> Column:
     return F.struct(end.isNull().alias("open"), end.alias("end"), "row_id")
 
 
-def reduce_episodes(delivery: DataFrame, earliest_start: bool = False) -> DataFrame:
+def reduce_episodes(delivery: DataFrame, options: EpisodeOptions = USUAL_OPTIONS) -> DataFrame:
     """One row per student, in a single aggregation. Only rows with a start date are episodes.
 
     The fields pass through from the student's first episode, or from their first row if they have none.
-    `lep_start_date` is the greatest start, or the least with `earliest_start`, and the `current_` columns come
-    together from the episode that ends last. Dates are compared as the text that was sent;
-    `reduce_by_calendar` shows where that matters.
+    `lep_start_date` is the greatest start, and the `current_` columns come together from the episode that ends
+    last.
     """
-    is_episode = F.col("start_date").isNotNull()
+    start, end = options.comparable(F.col("start_date")), options.comparable(F.col("end_date"))
     fields = columns_except(delivery, *STUDENT, *EPISODES.loader_columns)
-    episode_order = F.when(is_episode, latest_episode_order(F.col("end_date")))
     students = delivery.groupBy(*STUDENT).agg(
-        F.min_by(record(fields), F.struct(~is_episode, "row_id")).alias("first"),
-        (F.min if earliest_start else F.max)("start_date").alias("lep_start_date"),
-        F.max_by(record(DECIDING_FIELDS), episode_order).alias("deciding"),
+        F.min_by(record(fields), F.struct(start.isNull(), "row_id")).alias("first"),
+        (F.min_by if options.earliest_start else F.max_by)("start_date", start).alias("lep_start_date"),
+        F.max_by(record(DECIDING_FIELDS), F.when(start.isNotNull(), latest_episode_order(end))).alias("deciding"),
     )
     current = [F.col("deciding")[name].alias(f"current_{name}") for name in DECIDING_FIELDS]
     return students.select(*STUDENT, "first.*", "lep_start_date", *current)
@@ -81,25 +103,34 @@ def classify_episodes(
     )
 
 
-def consolidate_episodes(
-    delivery: DataFrame, as_of: datetime, exit_rule: learners.ExitRule = learners.monitoring_status
-) -> DataFrame:
-    """Reduce and classify the rows of one delivery per district.
+def fill_race(delivery: DataFrame, options: EpisodeOptions = USUAL_OPTIONS) -> DataFrame:
+    """Carry the race down each district's file, because districts write it only where it changes."""
+    return forward_fill(delivery, STUDENT if options.own_race_only else ["district"], {"race": F.col("race")})
 
-    Districts write a race only where it changes, so it is first carried down the whole file. A student whose
-    first row has none therefore takes that of the student above.
-    """
-    filled = forward_fill(delivery.drop("file_name", "modified_at"), ["district"], {"race": F.col("race")})
-    return classify_episodes(reduce_episodes(filled), as_of, exit_rule)
+
+def consolidate_episodes(delivery: DataFrame, as_of: datetime, options: EpisodeOptions = USUAL_OPTIONS) -> DataFrame:
+    """Fill, reduce and classify the rows of one delivery per district."""
+    return classify_episodes(reduce_episodes(fill_race(delivery, options), options), as_of, options.exit_rule)
 
 
 def export_episodes(
-    spark: SparkSession, episodes: Table | FileSet, as_of: datetime, output: str, mask: str = EPISODE_FILE_MASK
+    spark: SparkSession,
+    episodes: Table | FileSet,
+    as_of: datetime,
+    output: str,
+    *,
+    mask: str = EPISODE_FILE_MASK,
+    options: EpisodeOptions = USUAL_OPTIONS,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run the job, write CSV by district into `episodes-processed` under `output`, and return what was written."""
-    consolidated = consolidate_episodes(newest_delivery(open_extract(spark, episodes, EPISODES, mask), mask), as_of)
+    """Run the job, write CSV by district into `episodes-processed` under `output`, and return what was written.
+
+    `headers` renames columns in the files.
+    """
+    delivery = newest_delivery(open_extract(spark, episodes, EPISODES, mask), mask)
+    consolidated = consolidate_episodes(delivery, as_of, options)
     path = f"{output}/episodes{PROCESSED_MARKER}"
-    write_export(consolidated, path)
+    write_export(consolidated, path, headers=headers)
     return read_export(spark, path, consolidated.schema).fillna({"district": ""})
 
 

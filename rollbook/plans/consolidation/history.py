@@ -1,5 +1,7 @@
 """The history job: the student file, brought up to date from the program history and classified."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,20 @@ ACTIVE_STATUS = "A"
 EXIT_PATTERN = "Monitored|Exited"
 
 
+@dataclass(frozen=True)
+class HistoryOptions:
+    """What districts can ask to have done differently."""
+
+    # Export only the students who are active.
+    active_only: bool = False
+    # Blank the years in US schools wherever the status matches this regular expression.
+    exit_pattern: str | None = None
+    exit_rule: learners.ExitRule = learners.monitoring_status
+
+
+USUAL_OPTIONS = HistoryOptions()
+
+
 def with_typed_dates(history: DataFrame) -> DataFrame:
     """History records with whichever of the three dates they have as timestamps, null where unreadable."""
     return history.withColumns(
@@ -97,26 +113,17 @@ def classify_students(
 
 
 def consolidate_history(
-    students: DataFrame,
-    history: DataFrame,
-    as_of: datetime,
-    *,
-    active_only: bool = False,
-    exit_pattern: str | None = None,
-    exit_rule: learners.ExitRule = learners.monitoring_status,
+    students: DataFrame, history: DataFrame, as_of: datetime, options: HistoryOptions = USUAL_OPTIONS
 ) -> DataFrame:
-    """The distinct classified student rows, without the students who were never identified as learners.
-
-    Some districts ask for `active_only`, or for no years in US schools where the status matches `exit_pattern`.
-    """
-    if active_only:
+    """The distinct classified student rows, without the students who were never identified as learners."""
+    if options.active_only:
         students = students.where(F.col("student_status") == ACTIVE_STATUS)
     # Equal student rows get equal results, so repeats are removed while the rows are still narrow.
     distinct_students = drop_columns(students, [*STALE_FIELDS, "row_id"]).distinct()
-    classified = classify_students(distinct_students, history, as_of, exit_rule)
+    classified = classify_students(distinct_students, history, as_of, options.exit_rule)
     kept = classified.where(F.col("learner_status") != learners.NEVER_IDENTIFIED)
-    if exit_pattern is not None:
-        still_counted = ~contains_pattern(F.col("learner_status"), exit_pattern)
+    if options.exit_pattern is not None:
+        still_counted = ~contains_pattern(F.col("learner_status"), options.exit_pattern)
         kept = kept.withColumn("years_in_us_schools", F.when(still_counted, F.col("years_in_us_schools")))
     return kept
 
@@ -128,19 +135,17 @@ def export_history(
     as_of: datetime,
     output: str,
     *,
-    active_only: bool = False,
-    exit_pattern: str | None = None,
+    options: HistoryOptions = USUAL_OPTIONS,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run the job, write CSV by district into `students-processed` under `output`, and return what was written."""
-    consolidated = consolidate_history(
-        open_extract(spark, students, STUDENTS),
-        open_extract(spark, history, HISTORY),
-        as_of,
-        active_only=active_only,
-        exit_pattern=exit_pattern,
-    )
+    """Run the job, write CSV by district into `students-processed` under `output`, and return what was written.
+
+    `headers` renames columns in the files.
+    """
+    extracts = open_extract(spark, students, STUDENTS), open_extract(spark, history, HISTORY)
+    consolidated = consolidate_history(*extracts, as_of, options)
     path = f"{output}/students{PROCESSED_MARKER}"
-    write_export(consolidated, path)
+    write_export(consolidated, path, headers=headers)
     return read_export(spark, path, consolidated.schema).fillna({"district": ""})
 
 
@@ -183,7 +188,8 @@ def history_service_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_learner_years(spark: SparkSession, data_dir: str, exit_pattern: str = EXIT_PATTERN) -> DataFrame:
     """The active students of the export, with years in US schools only for those who haven't left the program."""
-    students, history = read_extract(spark, data_dir, STUDENTS), without_remarks(read_extract(spark, data_dir, HISTORY))
-    exported = consolidate_history(students, history, AS_OF, active_only=True, exit_pattern=exit_pattern)
+    students, history = read_extract(spark, data_dir, STUDENTS), read_extract(spark, data_dir, HISTORY)
+    options = HistoryOptions(active_only=True, exit_pattern=exit_pattern)
+    exported = consolidate_history(students, without_remarks(history), AS_OF, options)
     exited = contains_pattern(F.col("learner_status"), exit_pattern)
     return exported.select(*STUDENT, "learner_status", exited.alias("exited"), "years_in_us_schools").distinct()

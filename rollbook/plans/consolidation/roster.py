@@ -1,5 +1,6 @@
 """The roster job: one classified row per student from a district's three roster files."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,12 @@ def export_roster(
     users: Table | FileSet,
     as_of: datetime,
     output: str,
+    *,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the job, and write CSV by district and run date. A rerun replaces only the output of its own date.
 
-    For files, `demographics` and `users` both name the ZIP archives.
+    For files, `demographics` and `users` both name the ZIP archives. `headers` renames columns in the files.
     """
     roster = consolidate_roster(
         open_extract(spark, demographics, DEMOGRAPHICS),
@@ -73,7 +76,7 @@ def export_roster(
         open_extract(spark, users, USERS),
         as_of,
     )
-    write_export(roster.withColumn("run_date", F.lit(f"{as_of:%Y%m%d}")), output, ["run_date"])
+    write_export(roster.withColumn("run_date", F.lit(f"{as_of:%Y%m%d}")), output, ["run_date"], headers)
     return roster
 
 

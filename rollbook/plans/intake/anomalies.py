@@ -78,7 +78,7 @@ def _measure(pages: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def rate_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per file that is readable and has all its headers and some records.
 
     `deviation` is that of the file's most unusual measure, `held_back` says whether any is abnormal, and `reasons`
@@ -100,7 +100,7 @@ def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
 
     value, usual, is_size = F.col("value"), F.col("usual"), F.col("is_size")
     # A small file's shares scatter by chance alone.
-    share = F.least(F.greatest(usual, F.lit(_LEAST_SHARE)), F.lit(1 - _LEAST_SHARE))
+    share = F.least(F.greatest((value + usual) / 2, F.lit(_LEAST_SHARE)), F.lit(1 - _LEAST_SHARE))
     chance = F.when(is_size, _LEAST_SIZE_SPREAD).otherwise(F.sqrt(share * (1 - share) / F.col("records")))
     established = F.col("baseline_files") >= tolerance.baseline_files
     deviation = F.when(established, F.abs(value - usual) / F.hypot("spread", chance))
@@ -123,11 +123,11 @@ def judge_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
 
 
 def hold_back_deliveries(files: DataFrame, output: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Store all `judgements` under `output`, and the `held_back` files with their bytes and reasons."""
-    judgements = publish(judge_deliveries(files, tolerance), f"{output}/judgements")
-    held = judgements.where("held_back").select("file_id", "reasons")
+    """Store all `ratings` under `output`, and the `held_back` files with their bytes and reasons."""
+    ratings = publish(rate_deliveries(files, tolerance), f"{output}/ratings")
+    held = ratings.where("held_back").select("file_id", "reasons")
     publish(files.join(held, "file_id"), f"{output}/held_back")
-    return judgements
+    return ratings
 
 
 def abnormal_delivery_detection(spark: SparkSession, data_dir: str) -> DataFrame:

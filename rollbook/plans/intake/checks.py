@@ -15,7 +15,7 @@ from rollbook.sources.tables import read_table
 CSV_FEEDS = tuple(feed for feed, members in FEED_MEMBERS.items() if not members)
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def screen_files(files: DataFrame) -> DataFrame:
     """One row per file with a `verdict`, the `reason` for one that isn't `ok`, and counts of what it holds.
 
     The verdict is the first that applies of `unknown_feed`, `damaged`, `missing_columns`, `no_records` and `ok`.
@@ -50,7 +50,7 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 def validate_deliveries(files: DataFrame, output: str) -> DataFrame:
     """Store all `verdicts` under `output`, and a `quarantine` of the files that aren't ok, with bytes and reason."""
-    verdicts = publish(judge_files(files), f"{output}/verdicts")
+    verdicts = publish(screen_files(files), f"{output}/verdicts")
     refused = verdicts.where(F.col("verdict") != "ok").select("file_id", "verdict", "reason")
     publish(lookup(files, refused, ["file_id"], "inner"), f"{output}/quarantine")
     return verdicts

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import forward_fill, nulls_last, number_rows
+from rollbook.operators.ordered import nulls_last, number_rows
 from rollbook.operators.reduce import keep_first, keep_last
 from rollbook.operators.shaping import having
 from rollbook.plans.consolidation.episodes import (
     DECIDING_FIELDS,
+    fill_race,
     latest_episode_order,
     newest_delivery,
     reduce_episodes,
@@ -87,8 +88,7 @@ def deciding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """The race of each row of the newest deliveries, after the episode job has carried it down."""
-    filled = forward_fill(_newest_episodes(spark, data_dir), ["district"], {"race": F.col("race")})
-    return filled.select("row_id", *STUDENT, "race")
+    return fill_race(_newest_episodes(spark, data_dir)).select("row_id", *STUDENT, "race")
 
 
 def episodes_by_end_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rollbook.streaming.sinks import AppendSink
 RESULT = (*STUDENT, "test_day", "oral_scaled_score", "oral_prof_level")
 
 
-def judge_records(records: DataFrame, master: DataFrame) -> DataFrame:
+def screen_records(records: DataFrame, master: DataFrame) -> DataFrame:
     """The unprocessed records with `source_file`, `test_date`, `performance_level` and a `verdict`."""
     conformed = {
         "source_file": base_name(F.col("file_path")),
@@ -41,13 +41,13 @@ def judge_records(records: DataFrame, master: DataFrame) -> DataFrame:
 def start_intake(spark: SparkSession, arrivals: Arrivals, master: DataFrame, output: str) -> RunningStream:
     """Route every unprocessed record, exactly once, to the table `accepted` or `quarantine` under `output`."""
     records = arrivals.read(spark, ASSESSMENTS)
-    schema = judge_records(records, master).schema
+    schema = screen_records(records, master).schema
     accepted, quarantine = AppendSink(f"{output}/accepted", schema), AppendSink(f"{output}/quarantine", schema)
 
     def route(batch: DataFrame, number: int) -> None:
-        with cached(judge_records(batch, master)) as judged:
-            accepted.append(judged.where(F.col("verdict") == "accepted"), number)
-            quarantine.append(judged.where(F.col("verdict") != "accepted"), number)
+        with cached(screen_records(batch, master)) as screened:
+            accepted.append(screened.where(F.col("verdict") == "accepted"), number)
+            quarantine.append(screened.where(F.col("verdict") != "accepted"), number)
 
     query = arrivals.start(records, output, route)
     return RunningStream(query, lambda: accepted.read(spark).union(quarantine.read(spark)))

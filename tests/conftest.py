@@ -55,7 +55,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Realistic tables that are large enough for sketches to estimate, and for models to be judged."""
+    """Realistic tables that are large enough for sketches to estimate, and for models to be scored."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

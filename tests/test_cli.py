@@ -16,8 +16,11 @@ from tests.builders import deliver, exported_rows, feed_file
             " --as-of 2022-03-02",
             "for_district=*/run_date=20220302/*.csv",
         ),
-        ("history --students sis_students --history program_history --active-only", "students-processed/*/*.csv"),
-        ("episodes --episodes learner_episodes", "episodes-processed/*/*.csv"),
+        (
+            "history --students sis_students --history program_history --active-only --sent-headers",
+            "students-processed/*/*.csv",
+        ),
+        ("episodes --episodes learner_episodes --by-calendar --sent-headers", "episodes-processed/*/*.csv"),
         ("assessments --assessments oral_assessments --student-master student_master", "records/*.parquet"),
         ("nightly --inbox-files inbox_files --work WORK --as-of 2022-03-01T12:00", "20220301T120000/roster/*/*.csv"),
         (

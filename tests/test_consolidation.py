@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from rollbook.defaults import AS_OF
 from rollbook.errors import MissingColumns, NoInput
 from rollbook.plans.consolidation.assessments import ORAL_TEST, STANDARD_LAYOUT, ScoreSlot, run_conformance
-from rollbook.plans.consolidation.episodes import consolidate_episodes, export_episodes, reduce_episodes
-from rollbook.plans.consolidation.history import STALE_FIELDS, consolidate_history, export_history
+from rollbook.plans.consolidation.episodes import EpisodeOptions, consolidate_episodes, export_episodes
+from rollbook.plans.consolidation.history import STALE_FIELDS, HistoryOptions, consolidate_history, export_history
 from rollbook.plans.consolidation.roster import consolidate_roster, export_roster
+from rollbook.sources.exports import sent_headers
 from rollbook.sources.files import FileSet
 from rollbook.sources.layouts import ASSESSMENTS, DEMOGRAPHICS, EPISODES, HISTORY, MASTER, STUDENTS, SUPPLEMENT, USERS
 from tests.builders import csv_bytes, deliver, exported_rows, feed_file, frame, rows_of, zip_bytes
@@ -125,9 +126,8 @@ def test_the_history_job_from_files_to_export(spark, tmp_path):
 
 def test_the_history_jobs_options(spark):
     inputs = frame(spark, STUDENTS, *STUDENTS_EXAMPLE), frame(spark, HISTORY, *HISTORY_EXAMPLE)
-    exported = consolidate_history(
-        *inputs, AS_OF, active_only=True, exit_pattern="Exited|TDNQ", exit_rule=lambda exited_at, as_of: F.lit("Exited")
-    )
+    options = HistoryOptions(active_only=True, exit_pattern="Exited|TDNQ", exit_rule=lambda *_: F.lit("Exited"))
+    exported = consolidate_history(*inputs, AS_OF, options)
     assert rows_of(exported, "local_student_id learner_status years_in_us_schools") == [
         ("a", "ELL", "10"),
         ("b", "Exited", None),
@@ -165,12 +165,27 @@ def test_the_episode_job_from_files_to_export(spark, tmp_path):
 
 
 def test_the_episode_jobs_options(spark):
-    episodes = frame(spark, EPISODES, *EPISODES_EXAMPLE)
-    assert ("q", "8/1/2019") in rows_of(
-        reduce_episodes(episodes, earliest_start=True), "local_student_id lep_start_date"
+    def exit_year(exited_at, _):
+        return F.year(exited_at).cast("string")
+
+    options = EpisodeOptions(earliest_start=True, by_calendar=True, own_race_only=True, exit_rule=exit_year)
+    students = consolidate_episodes(frame(spark, EPISODES, *EPISODES_EXAMPLE), AS_OF, options)
+    assert rows_of(students, "local_student_id race lep_start_date current_end_date learner_status") == [
+        ("p", None, "8/1/2018", "5/30/2021", "2021"),
+        ("q", None, "8/1/2019", None, "EB"),
+        ("s", None, None, None, "Non-EB"),
+        ("t", "r4", "8/1/2020", "5/1/2021", "Parent Denial"),
+    ]
+
+
+def test_fields_can_be_written_under_the_headers_they_came_with(spark, tmp_path):
+    demographics = frame(spark, DEMOGRAPHICS, "sourced_id record_status", ["007", "active"])
+    headers = sent_headers(DEMOGRAPHICS, SUPPLEMENT, USERS) | {"eb_status": "Learner Status"}
+    export_roster(
+        spark, demographics, frame(spark, SUPPLEMENT), frame(spark, USERS), AS_OF, str(tmp_path), headers=headers
     )
-    by_year = consolidate_episodes(episodes, AS_OF, exit_rule=lambda exited_at, as_of: F.year(exited_at).cast("string"))
-    assert ("p", "2020") in rows_of(by_year, "local_student_id learner_status")
+    shown = {"sourcedId": "007", "status_x": "active", "status_y": "", "Learner Status": "Never Identified"}
+    assert shown.items() <= exported_rows(tmp_path)[0].items()
 
 
 def test_jobs_stop_before_writing_if_a_column_is_absent(spark, tmp_path):

@@ -67,7 +67,7 @@ def test_damaged_files_are_reported(spark, data_dir, tmp_path):
     assert damaged and rows_of(spark.read.parquet(f"{tmp_path}/damaged"), "file_id") == damaged
 
 
-def judged(file: File) -> dict:
+def screened(file: File) -> dict:
     if not file.lines:
         verdict = "damaged" if file.layouts else "unknown_feed"
         return vars(file) | {"verdict": verdict, "record_count": None, "short_records": None, "missing_headers": None}
@@ -83,14 +83,14 @@ def judged(file: File) -> dict:
 
 
 def test_verdicts(spark, data_dir):
-    assert_has_records(checks.delivery_validation(spark, data_dir), map(judged, inbox(data_dir)))
+    assert_has_records(checks.delivery_validation(spark, data_dir), map(screened, inbox(data_dir)))
 
 
 def test_refused_files_are_quarantined_whole_with_a_reason(spark, awkward_dir, tmp_path):
     checks.validate_deliveries(read_table(spark, awkward_dir, INBOX), str(tmp_path))
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert_has_records(
-        quarantine.drop("reason"), [file for file in map(judged, inbox(awkward_dir)) if file["verdict"] != "ok"]
+        quarantine.drop("reason"), [file for file in map(screened, inbox(awkward_dir)) if file["verdict"] != "ok"]
     )
     assert quarantine.where("reason IS NULL").isEmpty()
 
@@ -159,10 +159,10 @@ def test_only_the_abnormal_deliveries_are_held_back(spark, tmp_path):
     files += [delivery("north") for _ in range(12)]
     files += [delivery("small", size=20, statuses=["0"]) for _ in range(6)]
     files += [delivery("new"), delivery("new", size=2)]
-    judgements = hold_back_deliveries(frame(spark, INBOX, "district feed file_bytes", *files), str(tmp_path))
+    ratings = hold_back_deliveries(frame(spark, INBOX, "district feed file_bytes", *files), str(tmp_path))
 
-    reasons = dict(rows_of(judgements.where("held_back"), "file_id reasons"))
-    assert judgements.count() == len(files) and list(reasons) == [1, 2, 3]
+    reasons = dict(rows_of(ratings.where("held_back"), "file_id reasons"))
+    assert ratings.count() == len(files) and list(reasons) == [1, 2, 3]
     assert reasons[1].startswith("records: 4")
     assert reasons[2] == "home_language blank: 100%, usually 0%"
     assert "lep_status = 0: 100%" in reasons[3]
@@ -171,13 +171,13 @@ def test_only_the_abnormal_deliveries_are_held_back(spark, tmp_path):
     ]
 
 
-def test_exactly_the_well_formed_deliveries_are_judged(spark, data_dir):
-    judgements = abnormal_delivery_detection(spark, data_dir)
-    assert rows_of(judgements, "file_id") == sorted(
-        (file.file_id,) for file in inbox(data_dir) if judged(file)["verdict"] == "ok"
+def test_exactly_the_well_formed_deliveries_are_rated(spark, data_dir):
+    ratings = abnormal_delivery_detection(spark, data_dir)
+    assert rows_of(ratings, "file_id") == sorted(
+        (file.file_id,) for file in inbox(data_dir) if screened(file)["verdict"] == "ok"
     )
 
 
 def test_ordinary_deliveries_are_seldom_held_back(spark, large_dir):
-    judgements = abnormal_delivery_detection(spark, large_dir)
-    assert judgements.where("held_back").count() <= 0.02 * judgements.count()
+    ratings = abnormal_delivery_detection(spark, large_dir)
+    assert ratings.where("held_back").count() <= 0.02 * ratings.count()
