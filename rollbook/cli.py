@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.catalog import ready_made
 from rollbook.defaults import ASSESSMENT_FILE_MASK, EPISODE_FILE_MASK
@@ -18,30 +18,52 @@ from rollbook.plans.consolidation.episodes import EpisodeOptions, export_episode
 from rollbook.plans.consolidation.history import HistoryOptions, export_history
 from rollbook.plans.consolidation.nightly import run_nightly
 from rollbook.plans.consolidation.roster import export_roster
-from rollbook.plans.corrections.purge import Edit, purge_accommodations
-from rollbook.plans.corrections.reassignment import Reassignment, reassign_results
+from rollbook.plans.corrections.duplicates import merge_histories, remove_duplicates
+from rollbook.plans.corrections.purge import Edit, apply_purge_tickets, purge_accommodations
+from rollbook.plans.corrections.reassignment import Reassignment, apply_tickets, reassign_results, replay_tickets
+from rollbook.plans.corrections.upserts import upsert_oral_results, upsert_students
+from rollbook.plans.intake.anomalies import hold_back_deliveries
+from rollbook.plans.intake.checks import validate_deliveries
 from rollbook.session import get_session
 from rollbook.sources.exports import sent_headers
 from rollbook.sources.files import DISTRICT_FOLDER, FileSet
 from rollbook.sources.layouts import (
     ACCOMMODATIONS,
+    ASSESSMENTS,
     DEMOGRAPHICS,
     EPISODES,
     HISTORY,
+    INBOX,
     MASTER,
+    RESULTS,
     STUDENTS,
     SUPPLEMENT,
+    TICKETS,
     USERS,
     Layout,
+    StoredTable,
 )
 from rollbook.sources.storage import discard_intermediates, publish
-from rollbook.sources.tables import Table, open_stored
+from rollbook.sources.tables import Table, open_extract, open_stored
 from rollbook.streaming.accommodations import start_edit_alerts, start_editor_sittings, start_purges
 from rollbook.streaming.assessments import start_deduplication, start_intake
 from rollbook.streaming.inbox import start_feed_watch
 from rollbook.streaming.runner import Arrivals
 from rollbook.streaming.students import start_current_episodes, start_history_summary
 
+# The jobs that take nothing but tables and an output folder, each with its tables.
+TABLE_JOBS = {
+    "validate-inbox": (validate_deliveries, [INBOX]),
+    "hold-back": (hold_back_deliveries, [INBOX]),
+    "apply-tickets": (apply_tickets, [RESULTS, TICKETS]),
+    "replay-tickets": (replay_tickets, [RESULTS, TICKETS]),
+    "purge-tickets": (apply_purge_tickets, [ACCOMMODATIONS, MASTER, TICKETS]),
+    "remove-duplicates": (remove_duplicates, [RESULTS]),
+    "merge-histories": (merge_histories, [RESULTS, TICKETS]),
+    "upsert-students": (upsert_students, [MASTER, STUDENTS]),
+    "upsert-results": (upsert_oral_results, [RESULTS, ASSESSMENTS, MASTER]),
+}
+
 # Each stream, and the stored tables that it takes after its arrivals.
 STREAMS = {
     "assessment-intake": (start_intake, [MASTER]),
@@ -115,11 +137,23 @@ def purge(spark: SparkSession, given: Namespace) -> None:
     print(f"deleted {purged.backup.count()} rows")
 
 
+def _open_tables(spark: SparkSession, given: Namespace, tables: Sequence[Layout | StoredTable]) -> list[DataFrame]:
+    return [
+        (open_extract if isinstance(table, Layout) else open_stored)(spark, getattr(given, table.table), table)
+        for table in tables
+    ]
+
+
+def table_job(spark: SparkSession, given: Namespace) -> None:
+    """Run one of `TABLE_JOBS`."""
+    job, tables = TABLE_JOBS[given.command]
+    job(*_open_tables(spark, given, tables), given.output)
+
+
 def stream(spark: SparkSession, given: Namespace) -> None:
     """Keep tables current from arriving Parquet files. Give the same --output again to resume."""
     start, tables = STREAMS[given.stream]
-    stored = [open_stored(spark, getattr(given, table.table), table) for table in tables]
-    start(spark, Arrivals(given.arrivals, given.interval), *stored, given.output).finish()
+    start(spark, Arrivals(given.arrivals, given.interval), *_open_tables(spark, given, tables), given.output).finish()
 
 
 def run(spark: SparkSession, given: Namespace) -> None:
@@ -127,11 +161,18 @@ def run(spark: SparkSession, given: Namespace) -> None:
     publish(ready_made()[given.name](spark, given.data), given.output)
 
 
-def _add_command(commands, name: str, action: Callable, tables: Sequence[str] = ()) -> ArgumentParser:
-    command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _add_command(
+    commands, name: str, action: Callable, tables: Sequence[Layout | StoredTable] = (), job: Callable | None = None
+) -> ArgumentParser:
+    """A command with an argument per table, described by its `job` or else by its `action`."""
+    command = commands.add_parser(name, help=_summary(job or action), description=_summary(job or action))
     command.set_defaults(action=action)
     for table in tables:
-        command.add_argument(f"--{table.replace('_', '-')}", required=True, help=_TABLE)
+        command.add_argument(f"--{table.table.replace('_', '-')}", required=True, help=_TABLE)
     command.add_argument("--output", required=True, help="the folder to write to")
     return command
 
@@ -164,33 +205,33 @@ def _add_consolidations(commands) -> None:
     command.add_argument("--by-calendar", action="store_true", help="compare dates as times, not as text")
     command.add_argument("--own-race-only", action="store_true", help="never fill a race from another student")
 
-    command = _add_command(commands, "assessments", assessments, tables=["student_master"])
+    command = _add_command(commands, "assessments", assessments, [MASTER])
     _add_extracts(command, "assessments")
     command.add_argument("--mask", default=ASSESSMENT_FILE_MASK, help="the names of the files that count")
     command.add_argument("--default-date", help="the files have no date column; give all tests this date")
 
-    command = _add_command(commands, "nightly", nightly, tables=["inbox_files"])
+    command = _add_command(commands, "nightly", nightly, [INBOX])
     command.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the time that names the run")
     command.add_argument("--work", required=True, help="the folder for the run's progress and log")
 
 
 def _add_corrections(commands) -> None:
-    command = _add_command(commands, "reassign", reassign, tables=["test_results"])
+    command = _add_command(commands, "reassign", reassign, [RESULTS])
     command.add_argument("--from-student", type=int, required=True)
     command.add_argument("--to-student", type=int, required=True)
     command.add_argument("--date", type=datetime.fromisoformat, required=True, help="the tests' exact date or time")
     command.add_argument("--types", type=int, nargs="+", required=True)
     command.add_argument("--editor", required=True, help="who is recorded as having made the change")
 
-    command = _add_command(commands, "purge", purge, tables=["accommodations", "student_master"])
+    command = _add_command(commands, "purge", purge, [ACCOMMODATIONS, MASTER])
     command.add_argument("--code", type=int, required=True, help="the kind of accommodation")
     command.add_argument("--day", type=date.fromisoformat, required=True, help="the day of the last change")
 
 
 def _add_streams(commands) -> None:
     streams = commands.add_parser("stream", help=stream.__doc__).add_subparsers(dest="stream", required=True)
-    for name, (_, tables) in STREAMS.items():
-        command = _add_command(streams, name, stream, tables=[table.table for table in tables])
+    for name, (start, tables) in STREAMS.items():
+        command = _add_command(streams, name, stream, tables, start)
         command.add_argument("--arrivals", required=True, help="the folder in which files arrive")
         command.add_argument("--interval", help="such as '10 minutes'; by default take in what is there and stop")
 
@@ -198,9 +239,11 @@ def _add_streams(commands) -> None:
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="rollbook", description="Consolidate, check and correct student records on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     _add_consolidations(commands)
     _add_corrections(commands)
+    for name, (job, tables) in TABLE_JOBS.items():
+        _add_command(commands, name, table_job, tables, job)
     _add_streams(commands)
 
     command = _add_command(commands, "run", run)
@@ -216,7 +259,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = build_parser().parse_args(arguments)
     if given.command == "list":
         for name, function in ready_made().items():
-            print(f"{name:36} {inspect.getdoc(function).splitlines()[0]}")
+            print(f"{name:36} {_summary(function)}")
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)

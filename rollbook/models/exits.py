@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import holds
-from rollbook.models.proficiency import loose_score
+from rollbook.functions.text import loose_score
 from rollbook.models.training import feature_vector, fit_logistic, roc_report, store_model, with_probability
-from rollbook.plans.reports.oral_tests import dated_tests
-from rollbook.plans.reports.programs import DAYS_PER_PROGRAM_YEAR, episode_days, final_exit
+from rollbook.plans.timeline import DAYS_PER_PROGRAM_YEAR, dated_tests, episode_days, final_exit
 from rollbook.sources.layouts import ASSESSMENTS, HISTORY, STUDENT
 from rollbook.sources.storage import materialize, new_folder
 from rollbook.sources.tables import read_extract

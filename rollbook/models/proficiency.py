@@ -6,10 +6,10 @@ or junk score simply gives no evidence.
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import contains_pattern, strip_leading_zeros
+from rollbook.functions.text import contains_pattern, loose_score, strip_leading_zeros
 from rollbook.models.training import store_model, with_prior
 from rollbook.operators.shaping import having
 from rollbook.plans.consolidation.assessments import RANKED_LEVELS
@@ -24,11 +24,6 @@ BAND_WIDTHS = {"oral_scaled_score": 10, "oral_raw_score": 2, "oral_percentile":
 _HASHED_BANDS = 2**13
 
 
-def loose_score(text: Column) -> Column:
-    """The number in a score, also in forms like `412.0`, `<1` and `>99`."""
-    return F.regexp_extract(text, r"\A\s*[<>]?([0-9]{1,4})(\.[0-9]*)?\s*\z", 1).try_cast("int")
-
-
 def _with_features(tests: DataFrame) -> DataFrame:
     bands = {
         name: F.concat(F.lit(f"{name}="), F.floor(loose_score(F.col(name)) / width))

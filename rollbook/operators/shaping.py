@@ -52,6 +52,12 @@ def conform(rows: DataFrame, layout: Sequence[str], values: Mapping[str, Column]
     return rows.select(*[values.get(name, unfilled).alias(name) for name in names])
 
 
+def field_values(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per row and field: the other columns, `field_name` and `value`."""
+    others = [column(name) for name in columns_except(rows, *fields)]
+    return rows.unpivot(others, [column(name) for name in fields], "field_name", "value")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name. A column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -16,7 +16,7 @@ from rollbook.operators.joins import broadcast_if_small, lookup
 from rollbook.operators.ordered import forward_fill
 from rollbook.operators.reduce import keep_last, record
 from rollbook.operators.shaping import columns_except, having
-from rollbook.sources.exports import read_export, write_export
+from rollbook.sources.exports import write_and_read_export
 from rollbook.sources.files import FileSet
 from rollbook.sources.layouts import EPISODES, STUDENT
 from rollbook.sources.storage import materialize, new_folder
@@ -129,9 +129,7 @@ def export_episodes(
     """
     delivery = newest_delivery(open_extract(spark, episodes, EPISODES, mask), mask)
     consolidated = consolidate_episodes(delivery, as_of, options)
-    path = f"{output}/episodes{PROCESSED_MARKER}"
-    write_export(consolidated, path, headers=headers)
-    return read_export(spark, path, consolidated.schema).fillna({"district": ""})
+    return write_and_read_export(consolidated, f"{output}/episodes{PROCESSED_MARKER}", headers)
 
 
 def episode_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:

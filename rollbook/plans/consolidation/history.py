@@ -14,7 +14,7 @@ from rollbook.functions.text import contains_pattern
 from rollbook.operators.joins import lookup, suffix_shared
 from rollbook.operators.reduce import record
 from rollbook.operators.shaping import columns_except, drop_columns
-from rollbook.sources.exports import read_export, write_export
+from rollbook.sources.exports import write_and_read_export
 from rollbook.sources.files import FileSet
 from rollbook.sources.layouts import HISTORY, STUDENT, STUDENTS
 from rollbook.sources.storage import new_folder
@@ -144,9 +144,7 @@ def export_history(
     """
     extracts = open_extract(spark, students, STUDENTS), open_extract(spark, history, HISTORY)
     consolidated = consolidate_history(*extracts, as_of, options)
-    path = f"{output}/students{PROCESSED_MARKER}"
-    write_export(consolidated, path, headers=headers)
-    return read_export(spark, path, consolidated.schema).fillna({"district": ""})
+    return write_and_read_export(consolidated, f"{output}/students{PROCESSED_MARKER}", headers)
 
 
 def history_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from rollbook.functions.logic import holds
 from rollbook.operators.joins import lookup
 from rollbook.operators.shaping import having
-from rollbook.plans.corrections.rewrite import Correction, back_up, publish_table
+from rollbook.plans.corrections.rewrite import Correction, back_up, publish_table, write_audit
 from rollbook.plans.corrections.tickets import TEST
 from rollbook.plans.identity.merges import resolve_merges
 from rollbook.sources.layouts import RESULTS, TICKETS
-from rollbook.sources.storage import materialize, new_folder, publish
+from rollbook.sources.storage import materialize, new_folder
 from rollbook.sources.tables import read_table
 
 
@@ -41,7 +41,7 @@ def _with_removed_rows(cleaned: Correction) -> DataFrame:
 
 def remove_duplicates(results: DataFrame, output: str) -> Correction:
     """Remove all but one result of each test. The audit is `duplicate_sets`; the backup names the kept result."""
-    sets = publish(duplicate_sets(results), f"{output}/audit")
+    sets = write_audit(duplicate_sets(results), output)
     members = lookup(results, sets.drop("removed_rows"), TEST, "inner")
     backup = back_up(members.where(F.col("result_id") != F.col("kept_result_id")), output)
     kept = results.join(backup.select("result_id"), "result_id", "anti")
@@ -64,7 +64,7 @@ def merge_histories(results: DataFrame, tickets: DataFrame, output: str) -> Corr
     merged = lookup(results, survivors, ["student_id"]).withColumns(
         {"_original": F.col("student_id"), "student_id": owner}
     )
-    sets = publish(duplicate_sets(merged), f"{output}/audit")
+    sets = write_audit(duplicate_sets(merged), output)
 
     touched = (
         lookup(merged, sets, TEST)

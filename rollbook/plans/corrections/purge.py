@@ -10,10 +10,10 @@ from rollbook.functions.dates import on_day
 from rollbook.operators.changes import delete_matching
 from rollbook.operators.joins import flag_matching, lookup, matching, not_matching
 from rollbook.operators.shaping import having
-from rollbook.plans.corrections.rewrite import Correction, back_up, publish_table
+from rollbook.plans.corrections.rewrite import Correction, back_up, publish_table, write_audit
 from rollbook.plans.corrections.tickets import of_kind
 from rollbook.sources.layouts import ACCOMMODATIONS, MASTER, TICKETS
-from rollbook.sources.storage import new_folder, publish
+from rollbook.sources.storage import new_folder
 from rollbook.sources.tables import Table, open_stored, read_table, table_path
 
 # A purge ticket deletes either all or none of the rows that agree in these.
@@ -109,7 +109,7 @@ def apply_purge_tickets(accommodations: DataFrame, master: DataFrame, tickets: D
         F.count("*").alias("deleted_rows"), F.count_distinct("student_id").alias("student_count")
     )
     filed = of_kind(tickets, "purge").select("request_id", "district").distinct()
-    audit = publish(filed.join(deleted, "request_id", "left").fillna(0), f"{output}/audit")
+    audit = write_audit(filed.join(deleted, "request_id", "left").fillna(0), output)
 
     surviving = not_matching(with_change_day(accommodations), with_change_day(backup), ASSIGNMENT).drop("changed_on")
     return Correction(publish_table(surviving, output, accommodations.count() - backup.count()), backup, audit)

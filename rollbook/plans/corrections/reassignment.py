@@ -14,10 +14,10 @@ from rollbook.operators.joins import flag_matching, lookup, matching
 from rollbook.operators.ordered import running_totals
 from rollbook.operators.reduce import keep_first, reversed_order
 from rollbook.operators.shaping import having, stack, stack_named
-from rollbook.plans.corrections.rewrite import Correction, back_up, expect, publish_table
+from rollbook.plans.corrections.rewrite import Correction, back_up, expect, publish_table, read_audit, write_audit
 from rollbook.plans.corrections.tickets import TEST, is_usable, of_kind, requested_moves
 from rollbook.sources.layouts import RESULTS, TICKETS
-from rollbook.sources.storage import materialize, new_folder, publish, read_written, staged, write_table
+from rollbook.sources.storage import materialize, new_folder
 from rollbook.sources.tables import Table, open_stored, read_table, table_path
 
 
@@ -50,6 +50,14 @@ class Reassignment:
         """The results after the move. Nothing is removed, even if the new student has the same test."""
         return update_where(results, self.moving(), {"student_id": self.to_student, "last_changed_by": self.editor})
 
+    def count_rows(self, results: DataFrame) -> DataFrame:
+        """One row with the numbers of all results, of those to move, and of the new student's such results."""
+        return results.agg(
+            F.count("*").alias("table_rows"),
+            F.count_if(self.moving()).alias("matching_rows"),
+            F.count_if(self.arrived()).alias("target_rows"),
+        )
+
     def _is_test_of(self, student: int) -> Column:
         return (
             (F.col("student_id") == student)
@@ -68,25 +76,16 @@ def reassign_results(spark: SparkSession, results: Table, move: Reassignment, ou
     The table is published only if it has as many rows as before, and the new student has gained exactly the rows
     in the backup.
     """
-
-    def take_counts(rows: DataFrame) -> DataFrame:
-        return rows.agg(
-            F.count("*").alias("table_rows"),
-            F.count_if(move.moving()).alias("matching_rows"),
-            F.count_if(move.arrived()).alias("target_rows"),
-        )
-
     table = open_stored(spark, results, RESULTS)
     backup = back_up(table.where(move.moving()), output)
-    with staged(spark, f"{output}/table") as staging:
-        written = write_table(move.apply(table), staging)
-        stages = stack_named({"before": take_counts(table), "after": take_counts(written)}, "stage")
-        audit = publish(stages, f"{output}/audit")
-        counts = {row.stage: row for row in audit.collect()}
-        before, after = counts["before"], counts["after"]
-        expect("rows in the table", after.table_rows, before.table_rows)
-        expect("such results of the new student", after.target_rows, before.target_rows + backup.count())
-    return Correction(read_written(spark, f"{output}/table", table.schema), backup, audit)
+
+    def audit(written: DataFrame) -> None:
+        counts = stack_named({"before": move.count_rows(table), "after": move.count_rows(written)}, "stage")
+        target_rows = dict(write_audit(counts, output).select("stage", "target_rows").collect())
+        expect("such results of the new student", target_rows["after"], target_rows["before"] + backup.count())
+
+    corrected = publish_table(move.apply(table), output, table.count(), audit)
+    return Correction(corrected, backup, read_audit(spark, output))
 
 
 def result_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,33 +135,38 @@ def reassignment_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return precheck_tickets(read_table(spark, data_dir, RESULTS), read_table(spark, data_dir, TICKETS))
 
 
-def _set_owners(results: DataFrame, backup: DataFrame, student: str, editor: str, output: str) -> DataFrame:
-    """Publish `results` with the student and editor of each backed-up row taken from the named backup columns.
+def _with_owners(results: DataFrame, backup: DataFrame, student: str, editor: str) -> DataFrame:
+    """`results` with the student and editor of each backed-up row taken from the named columns of the backup.
 
     The join is on the unique result id. The backup's size is known from its files, so Spark broadcasts a small
     one and copies the table without a shuffle.
     """
-    owners = backup.select(
-        "result_id", F.struct(F.col(student).alias("student"), F.col(editor).alias("editor")).alias("_owner")
-    )
-    assignments = {"student_id": F.col("_owner.student"), "last_changed_by": F.col("_owner.editor")}
-    corrected = update_where(results.join(owners, "result_id", "left"), F.col("_owner").isNotNull(), assignments)
-    return publish_table(corrected.select(*results.columns), output, results.count())
+    owners, owner = backup.select("result_id", F.struct(student, editor).alias("_owner")), F.col("_owner")
+    assignments = {"student_id": owner[student], "last_changed_by": owner[editor]}
+    updated = update_where(results.join(owners, "result_id", "left"), owner.isNotNull(), assignments)
+    return updated.select(*results.columns)
 
 
 def apply_tickets(results: DataFrame, tickets: DataFrame, output: str) -> Correction:
     """Apply all reassignment tickets at once. A result moves at most once, by the earliest ticket that names it.
 
-    The backup has each moved row as it was, with its ticket. The audit has every ticket's `moved_rows`.
+    The backup has each row to be moved as it was, with its ticket. The audit has every ticket's `moved_rows`, as
+    found in the written table, which is published only if they are all rows of the backup.
     """
     winners = keep_first(requested_moves(tickets), TEST, "request_id")
     backup = back_up(lookup(results, winners, TEST, "inner"), output)
 
-    filed = of_kind(tickets, "reassign").select("request_id", is_usable().alias("usable")).distinct()
-    moved = backup.groupBy("request_id").agg(F.count("*").alias("moved_rows"))
-    audit = publish(filed.join(moved, "request_id", "left").fillna({"moved_rows": 0}), f"{output}/audit")
-    expect("moved rows in the audit", audit.agg(F.sum("moved_rows")).first()[0] or 0, backup.count())
-    return Correction(_set_owners(results, backup, "to_student_id", "requested_by", output), backup, audit)
+    def audit(written: DataFrame) -> None:
+        planned = backup.select("request_id", "result_id", F.col("to_student_id").alias("student_id"))
+        arrived = written.join(planned, ["result_id", "student_id"])
+        moved = arrived.groupBy("request_id").agg(F.count("*").alias("moved_rows"))
+        filed = of_kind(tickets, "reassign").select("request_id", is_usable().alias("usable")).distinct()
+        counts = write_audit(filed.join(moved, "request_id", "left").fillna({"moved_rows": 0}), output)
+        expect("moved rows in the audit", counts.agg(F.sum("moved_rows")).first()[0] or 0, backup.count())
+
+    corrected = _with_owners(results, backup, "to_student_id", "requested_by")
+    table = publish_table(corrected, output, results.count(), audit)
+    return Correction(table, backup, read_audit(results.sparkSession, output))
 
 
 def batch_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,14 +186,15 @@ def clashing_tickets(original: DataFrame, backup: DataFrame) -> DataFrame:
 
 def undo_tickets(results: DataFrame, backup: DataFrame, undone: DataFrame, output: str) -> DataFrame:
     """Publish `results` with the rows restored from `backup` that the tickets with a `request_id` in `undone` moved."""
-    return _set_owners(results, matching(backup, undone, ["request_id"]), "student_id", "last_changed_by", output)
+    restored = _with_owners(results, matching(backup, undone, ["request_id"]), "student_id", "last_changed_by")
+    return publish_table(restored, output, results.count())
 
 
 def reassignment_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all tickets, undo those that clash, and return where each moved result has ended up."""
     results, folder = read_table(spark, data_dir, RESULTS), new_folder(spark, "rollback")
     applied = apply_tickets(results, read_table(spark, data_dir, TICKETS), f"{folder}/applied")
-    undone = publish(clashing_tickets(results, applied.backup), f"{folder}/restored/audit")
+    undone = write_audit(clashing_tickets(results, applied.backup), f"{folder}/restored")
     restored = undo_tickets(applied.table, applied.backup, undone, f"{folder}/restored")
 
     moved = flag_matching(applied.backup.select("result_id", "request_id"), undone, ["request_id"], "undone")
@@ -239,7 +244,8 @@ def replay_tickets(results: DataFrame, tickets: DataFrame, output: str) -> Corre
     The backup has each moved row as it was, with its route.
     """
     backup = back_up(lookup(results, materialize(ticket_routes(tickets)), TEST, "inner"), output)
-    return Correction(_set_owners(results, backup, "to_student_id", "requested_by", output), backup)
+    corrected = _with_owners(results, backup, "to_student_id", "requested_by")
+    return Correction(publish_table(corrected, output, results.count()), backup)
 
 
 def reassignment_replay(spark: SparkSession, data_dir: str) -> DataFrame:

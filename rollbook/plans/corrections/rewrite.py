@@ -12,10 +12,10 @@ that already has a backup is refused.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.errors import CheckFailed
-from rollbook.sources.storage import publish
+from rollbook.sources.storage import Check, literal_path, publish
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,23 @@ def back_up(rows: DataFrame, output: str) -> DataFrame:
     return publish(rows, f"{output}/backup")
 
 
-def publish_table(rows: DataFrame, output: str, expected_rows: int) -> DataFrame:
-    """Store and return the corrected table, provided that its files hold `expected_rows` rows."""
-    return publish(rows, f"{output}/table", lambda written: expect("rows in the table", written.count(), expected_rows))
+def write_audit(rows: DataFrame, output: str) -> DataFrame:
+    """Store and return the audit."""
+    return publish(rows, f"{output}/audit")
+
+
+def read_audit(spark: SparkSession, output: str) -> DataFrame:
+    """The audit of the correction in `output`."""
+    return spark.read.parquet(literal_path(f"{output}/audit"))
+
+
+def publish_table(rows: DataFrame, output: str, expected_rows: int, *checks: Check) -> DataFrame:
+    """Store and return the corrected table, provided that its files hold `expected_rows` rows and pass `checks`."""
+
+    def count_rows(written: DataFrame) -> None:
+        expect("rows in the table", written.count(), expected_rows)
+
+    return publish(rows, f"{output}/table", *checks, count_rows)
 
 
 def expect(what: str, found: int, expected: int) -> None:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.logic import first_match
 from rollbook.functions.text import label_of, without_tokens
 from rollbook.operators.joins import lookup
-from rollbook.operators.shaping import having, stack
+from rollbook.operators.shaping import field_values, having, stack
 from rollbook.plans.consolidation.assessments import ORAL_TEST, ColumnMapping
-from rollbook.plans.quality.codes import field_values
 from rollbook.sources.inbox import decode_files, header_columns, page_cells
 from rollbook.sources.layouts import ASSESSMENTS, INBOX
 from rollbook.sources.storage import materialize

@@ -10,8 +10,7 @@ from rollbook.defaults import AS_OF
 from rollbook.functions.dates import moment, parse_timestamp
 from rollbook.functions.learners import DENIAL_CODE, ROSTER_STATUSES
 from rollbook.functions.logic import any_of, differs, first_match
-from rollbook.functions.text import column
-from rollbook.operators.shaping import stack_named
+from rollbook.operators.shaping import field_values, stack_named
 from rollbook.plans.consolidation.assessments import RANKED_LEVELS
 from rollbook.plans.consolidation.history import HISTORY_DATES
 from rollbook.sources.layouts import ASSESSMENTS, EPISODES, HISTORY, STUDENTS, SUPPLEMENT
@@ -35,11 +34,6 @@ DATE_FIELDS = (
 )
 
 
-def field_values(extract: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per record and field: `row_id`, `district`, `field_name` and `value`."""
-    return extract.unpivot(["row_id", "district"], [column(name) for name in fields], "field_name", "value")
-
-
 def count_rule_hits(rows: DataFrame, rules: Sequence[Column]) -> DataFrame:
     """Per district and rule, the rows for which it holds and those for which it is the first to hold.
 

@@ -9,7 +9,7 @@ from rollbook.operators.joins import lookup
 from rollbook.operators.reduce import reversed_order
 from rollbook.operators.shaping import columns_except, having, stack_named
 from rollbook.plans.consolidation.episodes import newest_delivery
-from rollbook.plans.reports.programs import episode_days
+from rollbook.plans.timeline import episode_days
 from rollbook.sources.layouts import EPISODES, HISTORY, STUDENT, SUPPLEMENT
 from rollbook.sources.tables import read_extract
 

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.defaults import AS_OF
-from rollbook.functions.dates import FIRST_READABLE_DAY, OPEN_END, parse_timestamp, school_year, school_year_start
+from rollbook.functions.dates import FIRST_READABLE_DAY, OPEN_END, school_year, school_year_start
 from rollbook.functions.logic import first_match, holds
 from rollbook.operators.intervals import best_covering
 from rollbook.operators.joins import lookup
 from rollbook.operators.shaping import having, stack
 from rollbook.plans.consolidation.assessments import RANKED_LEVELS
 from rollbook.plans.consolidation.history import ACTIVE_STATUS
-from rollbook.plans.reports.programs import episode_days, final_exit
+from rollbook.plans.timeline import dated_tests, episode_days, final_exit
 from rollbook.sources.layouts import ASSESSMENTS, HISTORY, STUDENT, STUDENTS
 from rollbook.sources.storage import materialize
 from rollbook.sources.tables import read_extract
@@ -21,12 +21,6 @@ from rollbook.sources.tables import read_extract
 HIGHEST_LEVEL = "Advanced"
 
 
-def dated_tests(assessments: DataFrame) -> DataFrame:
-    """The tests that have a student id and a readable date, which is added as `tested_at` and `test_day`."""
-    dated = assessments.withColumn("tested_at", parse_timestamp(F.col("oral_test_date")))
-    return having(dated, "local_student_id", "tested_at").withColumn("test_day", F.col("tested_at").cast("date"))
-
-
 def _day_number(day: Column) -> Column:
     return F.datediff(day, F.lit(FIRST_READABLE_DAY))
 

@@ -2,35 +2,24 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.defaults import AS_OF
 from rollbook.functions import learners
-from rollbook.functions.dates import elapsed_days, first_of_month, month_number, parse_day, parse_timestamp
+from rollbook.functions.dates import elapsed_days, first_of_month, month_number, parse_timestamp
 from rollbook.operators.intervals import merge_intervals
 from rollbook.operators.joins import join_first_rows
 from rollbook.operators.shaping import having
 from rollbook.plans.consolidation.history import classify_students, without_remarks
 from rollbook.plans.consolidation.roster import ROSTER_STUDENT, keyed_supplement, student_accounts
+from rollbook.plans.timeline import DAYS_PER_PROGRAM_YEAR, episode_days, final_exit
 from rollbook.sources.layouts import HISTORY, STUDENT, STUDENTS, SUPPLEMENT, USERS
 from rollbook.sources.tables import read_extract
 
-DAYS_PER_PROGRAM_YEAR = 365
 NOTICE_DAYS = 30
 
 
-def episode_days(history: DataFrame) -> DataFrame:
-    """The history records that have a student id, with their `start` and `end` as days, null where unreadable."""
-    days = {"start": parse_day(F.col("lep_start_date")), "end": parse_day(F.col("lep_end_date"))}
-    return having(history, "local_student_id").withColumns(days)
-
-
-def final_exit(start: Column, end: Column) -> Column:
-    """An aggregate of a student's episodes: their last end, unless they started again on or after it."""
-    return F.when(F.max(end) > F.max(start), F.max(end))
-
-
 def count_backlog(supplement: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
     """Per school and week since enrolment, the students who wait to be assessed, and their longest wait in days."""
     status = learners.roster_status(F.col("lep_status"), F.col("parent_permission_code"))

@@ -14,7 +14,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rollbook.errors import JobError, OutputExists
 
@@ -26,6 +25,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"rollbook-{uuid4().hex}"
 _INTERMEDIATES = "intermediates"
 
+# Looks at a table as it was written, and raises an error to keep it from being published.
+Check = Callable[[DataFrame], None]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -51,20 +53,11 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as Parquet to a path that doesn't exist yet, and return them as read from there."""
-    rows.write.parquet(path)
-    return read_written(rows.sparkSession, path, rows.schema)
-
-
-def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet table with a known schema at exactly this path."""
-    return spark.read.schema(schema).parquet(literal_path(path))
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder. Later steps read only the columns they need, and know the size."""
-    return write_table(rows, new_folder(rows.sparkSession, f"{_INTERMEDIATES}/table"))
+    path = new_folder(rows.sparkSession, f"{_INTERMEDIATES}/table")
+    rows.write.parquet(path)
+    return _read_back(rows, path)
 
 
 def discard_intermediates(spark: SparkSession) -> None:
@@ -73,14 +66,13 @@ def discard_intermediates(spark: SparkSession) -> None:
     file_system.delete(own_folder, True)
 
 
-def publish(rows: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-    """Store `rows` as a new Parquet table and return it. `check` sees the written files, and raises to refuse them."""
-    spark = rows.sparkSession
-    with staged(spark, path) as staging:
-        written = write_table(rows, staging)
-        if check:
-            check(written)
-    return read_written(spark, path, rows.schema)
+def publish(rows: DataFrame, path: str, *checks: Check) -> DataFrame:
+    """Store `rows` as a new Parquet table, provided that the written files pass `checks`, and return it."""
+    with staged(rows.sparkSession, path) as staging:
+        rows.write.parquet(staging)
+        for check in checks:
+            check(_read_back(rows, staging))
+    return _read_back(rows, path)
 
 
 def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -143,6 +135,10 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = located.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -8,7 +8,7 @@ from rollbook.functions.logic import first_match
 from rollbook.functions.text import base_name, recode
 from rollbook.operators.joins import flag_matching
 from rollbook.plans.consolidation.assessments import RANKED_LEVELS, unprocessed
-from rollbook.plans.reports.oral_tests import dated_tests
+from rollbook.plans.timeline import dated_tests
 from rollbook.sources.layouts import ASSESSMENTS, MASTER, STUDENT
 from rollbook.sources.storage import new_folder
 from rollbook.sources.tables import read_table

@@ -10,6 +10,7 @@ from rollbook.operators.reduce import keep_last
 from rollbook.operators.shaping import having, stack
 from rollbook.plans.consolidation.episodes import DELIVERY, delivery_order
 from rollbook.plans.consolidation.history import with_typed_dates
+from rollbook.plans.timeline import final_exit
 from rollbook.sources.layouts import EPISODES, HISTORY, STUDENT
 from rollbook.sources.storage import new_folder
 from rollbook.streaming.runner import Arrivals, RunningStream, cached
@@ -21,7 +22,6 @@ def start_history_summary(spark: SparkSession, arrivals: Arrivals, output: str)
 
     The state holds each student's latest start and end, so a return that arrives later takes an exit back.
     """
-    last_end = F.max("lep_end_date")
     summaries = (
         with_typed_dates(having(arrivals.read(spark, HISTORY), "local_student_id"))
         .groupBy(*STUDENT)
@@ -32,7 +32,7 @@ def start_history_summary(spark: SparkSession, arrivals: Arrivals, output: str)
             F.count("*").alias("record_count"),
             F.min("first_entry_dt").alias("entry_date"),
             F.min("lep_start_date").alias("first_start"),
-            F.when(last_end > F.max("lep_start_date"), last_end).alias("exit_date"),
+            final_exit(F.col("lep_start_date"), F.col("lep_end_date")).alias("exit_date"),
         )
     )
     table = UpsertSink(f"{output}/summary", summaries.schema, STUDENT)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rollbook.cli import main
+from rollbook.cli import TABLE_JOBS, main
 from rollbook.sources.layouts import EPISODES, LAYOUTS, STORED_TABLES
 from rollbook.sources.tables import table_path
 from tests.builders import deliver, exported_rows, feed_file
@@ -44,6 +44,14 @@ def test_command(spark, sample_dir, tmp_path, command, written):
     assert list((tmp_path / "out").glob(written))
 
 
+@pytest.mark.parametrize("name", TABLE_JOBS)
+def test_table_job(spark, sample_dir, tmp_path, name):
+    tables = [f"--{table.table.replace('_', '-')}={table_path(sample_dir, table)}" for table in TABLE_JOBS[name][1]]
+    assert main([name, *tables, f"--output={tmp_path}"]) == 0
+    assert len({path.parent for path in tmp_path.glob("*/*.parquet")}) >= 2
+    assert main([name, *tables, f"--output={tmp_path}"]) == 1
+
+
 def test_one_districts_files_and_a_refusal(spark, tmp_path, capsys):
     deliver(tmp_path / "SKR1.csv", feed_file(EPISODES, "local_student_id", ["007"]))
     command = ["episodes", "--episodes", f"{tmp_path}/*.csv", "--district", "north", "--output", f"{tmp_path}/out"]

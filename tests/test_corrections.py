@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from rollbook.errors import CheckFailed, OutputExists
-from rollbook.plans.corrections import purge
+from rollbook.plans.corrections import purge, reassignment
 from rollbook.plans.corrections.duplicates import merge_histories, remove_duplicates
 from rollbook.plans.corrections.purge import MISTAKEN_EDIT, apply_purge_tickets, preview_purge, purge_accommodations
 from rollbook.plans.corrections.reassignment import (
@@ -126,6 +126,13 @@ def test_the_audit_lists_every_ticket_and_undoing_them_all_restores_the_table(sp
     assert rows_of(undo_tickets(done.table, backup, filed, f"{tmp_path}/undone")) == rows_of(stored(RESULTS))
 
 
+def test_tickets_whose_moves_are_not_in_the_written_table_are_not_published(stored, tmp_path, monkeypatch):
+    monkeypatch.setattr(reassignment, "update_where", lambda rows, *_: rows)
+    with pytest.raises(CheckFailed, match="audit"):
+        apply_tickets(stored(RESULTS), stored(TICKETS), str(tmp_path))
+    assert not (tmp_path / "table").exists()
+
+
 def test_a_replay_equals_applying_the_tickets_one_by_one(stored, tmp_path):
     table = [row.asDict() for row in stored(RESULTS).collect()]
     for ticket in sorted(
