@@ -79,8 +79,11 @@ def score_pairs(master: DataFrame, tickets: DataFrame, output: str) -> DataFrame
     }
     pairs = materialize(pairs.withColumns(labels))
 
-    features = feature_vector([F.col(name) for name in _evidence()])
-    model = fit_logistic(pairs.where(~F.col("held_out")), features, "ticketed")
+    # The evidence is a few booleans, so the training iterates over its distinct patterns instead of all pairs.
+    evidence = list(_evidence())
+    patterns = pairs.where(~F.col("held_out")).groupBy("ticketed", *evidence).agg(F.count("*").alias("weight"))
+    features = feature_vector([F.col(name) for name in evidence])
+    model = fit_logistic(patterns, features, "ticketed")
     scored = with_probability(model, pairs, features, "match_probability")
     report = roc_report(scored.where("held_out"), "ticketed", "match_probability")
     store_model(master.sparkSession, model, report, output)

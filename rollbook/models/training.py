@@ -24,14 +24,15 @@ def feature_vector(numbers: Sequence[Column], category: Column | None = None, ca
 
 
 def with_prior(examples: DataFrame, labels: int) -> DataFrame:
-    """The `label`led examples with a `weight` of 1, and one almost weightless, blank example per label.
+    """The examples with their `label` and `weight`, by default 1, and an almost weightless blank one per label.
 
-    With this flat prior a model is defined even for a new customer who has no example of some label yet.
+    With this flat prior a model is defined even while there is no example of some label yet.
     """
     prior = examples.sparkSession.range(labels, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
     )
-    weighted = examples.withColumns({"label": F.col("label").cast("double"), "weight": F.lit(1.0)})
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
+    weighted = examples.withColumns({"label": F.col("label").cast("double"), "weight": weight.cast("double")})
     return weighted.unionByName(prior, allowMissingColumns=True)
 
 

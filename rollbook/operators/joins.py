@@ -110,10 +110,8 @@ def attach_totals(
         .agg(*[combine(value).alias(name) for name, (combine, value) in totals.items()])
     )
     whole_key = Window.partitionBy(*map(column, keys))
-    finals = partials.withColumns(
-        {name: combine(column(name)).over(whole_key) for name, (combine, _) in totals.items()}
-    )
-    return lookup(salted, finals, [*keys, "_salt"]).drop("_salt")
+    overall = {name: combine(column(name)).over(whole_key) for name, (combine, _) in totals.items()}
+    return lookup(salted, partials.withColumns(overall), [*keys, "_salt"]).drop("_salt")
 
 
 def suffix_shared(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -15,67 +15,77 @@ MAX_EDITS = 2
 # Up to this many texts in a block are cheaper to compare directly than to find through signatures.
 SMALL_BLOCK = 32
 
-# A text is cut into this many pieces. More pieces give more signatures, but fewer false candidates.
+# The number of deletions grows with the square of a text's length, so a longer text is cut into pieces instead.
+LONG_TEXT = 48
 _PIECES = 7
 
 # How two edits can make a text longer by 0, 1 or 2, and how far the first of them then moves what follows it.
 _GROWTH_AND_SHIFT = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 0), (2, 1), (2, 2))
 
 
-def similar_texts(rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """All pairs of different texts in the same block that are at most two edits apart.
+def similar_texts(rows: DataFrame, block: Sequence[str], name: str, small_block: int = SMALL_BLOCK) -> DataFrame:
+    """All pairs of different texts of the named column that share a block and are at most two edits apart.
 
     Returns the block's columns, `text_a`, the greater `text_b`, and `distance`.
 
-    Two edits touch at most two pieces of a text, so the text without those two pieces is found intact in its
-    partner. Texts are joined on such signatures and then compared in full. No pair is missed, and the work in
-    a crowded block grows with the number of look-alikes instead of the square of its size.
+    In a crowded block every text gets signatures, of which any two such texts have at least one in common. Only
+    texts with a common signature are compared, in full. No pair is missed, however large the block.
     """
-    texts = rows.select(*block, F.col(text).alias("text")).distinct()
-    sizes = texts.groupBy(*block).agg(F.count("text").alias("size")).where(F.col("size") > 1)
+    text, size = F.col("text"), F.col("size")
+    texts = rows.select(*block, F.col(name).alias("text")).distinct()
+    sizes = texts.groupBy(*block).agg(F.count(text).alias("size")).where(size > 1)
     sized = materialize(lookup(texts, sizes, block, "inner"))
-    few = sized.where(F.col("size") <= small_block).select(*block, "text", F.lit(0).cast("long").alias("signature"))
-    # Each of these texts becomes over a hundred rows, so they are spread evenly first.
+
+    # Each text of a crowded block becomes over a hundred rows, so those texts are spread evenly first.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = sized.where(F.col("size") > small_block).repartition(tasks, *block, "text")
+    crowded = sized.where(size > small_block).repartition(tasks, *block, text)
+    signatures = F.array_union(
+        F.when(F.length(text) <= LONG_TEXT + MAX_EDITS, _without_characters(text)).otherwise(F.array()),
+        F.when(F.length(text) > LONG_TEXT, _without_pieces(text)).otherwise(F.array()),
+    )
+    few = sized.where(size <= small_block).withColumn("signature", F.xxhash64(*block))
+    signed = stack([few, crowded.withColumn("signature", F.explode(signatures))]).drop("size")
 
-    shorter = stack([few, _signatures(crowded, block, [(0, 0)])]).withColumnRenamed("text", "shorter")
-    longer = stack([few, _signatures(crowded, block, _GROWTH_AND_SHIFT)]).withColumnRenamed("text", "longer")
-    growth = F.length("longer") - F.length("shorter")
-    in_order = (growth > 0) | ((growth == 0) & (F.col("shorter") < F.col("longer")))
     # The optimizer doesn't see how many signatures a text has, and must not broadcast them by its estimate.
-    return (
-        longer.join(shorter.hint("merge"), [*block, "signature"])
-        .where(in_order)
-        .select(
-            *block,
-            F.least("shorter", "longer").alias("text_a"),
-            F.greatest("shorter", "longer").alias("text_b"),
-            F.levenshtein("shorter", "longer", MAX_EDITS).alias("distance"),
+    one, other = (signed.withColumnRenamed("text", side).hint("merge") for side in ("text_a", "text_b"))
+    candidates = one.join(other, ["signature", *block]).where(F.col("text_a") < F.col("text_b"))
+    compared = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+    return compared.where(F.col("distance") > 0).drop("signature").distinct()
+
+
+def _without_characters(text: Column) -> Column:
+    """Hashes of the text with up to two characters deleted. Deleting the edited ones makes two near texts equal."""
+    past_end = F.length(text) + 1
+
+    def deleting(first: Column) -> Column:
+        rest = F.overlay(text, F.lit(""), first, 1)
+        return F.transform(
+            F.sequence(first, past_end), lambda second: F.xxhash64(F.overlay(rest, F.lit(""), second, 1))
         )
-        .where(F.col("distance") > 0)
-        .distinct()
-    )
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), past_end), deleting))
 
 
-def _signatures(texts: DataFrame, block: Sequence[str], changes: Sequence[tuple[int, int]]) -> DataFrame:
-    """Per text, change and choice of two pieces, a hash of what the text before that change has outside them."""
+def _without_pieces(text: Column) -> Column:
+    """Hashes of what a text that was edited into this one has outside each choice of two of its pieces.
+
+    Two edits touch at most two pieces, so all the rest of the shorter text is found intact in the longer one.
+    """
     cases = [
-        f"({first}, {second}, {growth}, {shift})"
+        f"struct({first} AS first, {second} AS second, {growth} AS growth, {shift} AS shift)"
         for first, second in combinations(range(_PIECES), 2)
-        for growth, shift in changes
-        if shift == 0 or second > first + 1
+        for growth, shift in _GROWTH_AND_SHIFT
     ]
-    chosen = texts.select(*block, "text", F.inline(F.expr(f"array({', '.join(cases)})")))
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
-    length = F.length(text) - F.col("growth")
-
-    def cut(piece: Column) -> Column:
-        return F.floor(piece * length / _PIECES).cast("int")
-
-    head = F.left(text, cut(first))
-    middle = text.substr(cut(first + 1) + F.col("shift") + 1, cut(second) - cut(first + 1))
-    tail = F.right(text, length - cut(second + 1))
-    return chosen.toDF(*block, "text", "first", "second", "growth", "shift").select(
-        *block, "text", F.xxhash64(length, first, second, head, middle, tail).alias("signature")
-    )
+
+    def outside(case: Column) -> Column:
+        first, second, length = case["first"], case["second"], F.length(text) - case["growth"]
+
+        def cut(piece: Column) -> Column:
+            return F.floor(piece * length / _PIECES).cast("int")
+
+        head = F.left(text, cut(first))
+        middle = text.substr(cut(first + 1) + case["shift"] + 1, cut(second) - cut(first + 1))
+        tail = F.right(text, length - cut(second + 1))
+        return F.xxhash64(length, first, second, head, middle, tail)
+
+    return F.transform(F.expr(f"array({', '.join(cases)})"), outside)

@@ -4,18 +4,19 @@ The published table says in `change_kind` what this merge did to each row: `inse
 The next merge overwrites that column.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_timestamp
-from rollbook.functions.logic import any_of, differs, first_match
+from rollbook.functions.logic import any_of, differs, first_match, holds
 from rollbook.functions.text import whole_score
 from rollbook.operators.changes import update_where
 from rollbook.operators.joins import lookup, not_matching
 from rollbook.operators.ordered import number_rows
-from rollbook.operators.reduce import keep_first, keep_last
+from rollbook.operators.reduce import keep_first, keep_last, record
 from rollbook.operators.shaping import having, stack
 from rollbook.plans.consolidation.assessments import unprocessed
 from rollbook.plans.consolidation.history import ACTIVE_STATUS
@@ -29,47 +30,60 @@ ORAL_TEST_TYPE = 90
 IMPORT_EDITOR = "import"
 
 
-def _publish_merge(
-    stored: DataFrame, offered: DataFrame, changes: Column, updates: Mapping[
-        str, Column
-    ], new_rows: DataFrame, id_column: str, output: str
-) -> Correction:
-    """Back up and update the rows of `offered` that meet `changes`, and append `new_rows`.
+@dataclass(frozen=True)
+class Upsert:
+    """How a source with one row per key is merged into a stored table.
 
-    `offered` is the stored table with the values on offer beside each row. The new rows get the next free ids, in
-    the order of their `row_id`.
+    A stored row takes those of its key's `fields` that aren't null in the source. Source rows without a stored
+    match are inserted, and get the next free ids in the order of their `row_id`.
     """
-    backup = back_up(offered.where(changes).select(*stored.columns), output)
-    marked = offered.withColumn("change_kind", F.lit("unchanged"))
-    merged = update_where(marked, changes, {**updates, "change_kind": "updated"}).select(*stored.columns, "change_kind")
-
-    stored_rows, greatest_id = stored.agg(F.count("*"), F.max(id_column)).first()
-    numbered = number_rows(new_rows, ["row_id"], id_column)
-    inserted = numbered.drop("row_id").withColumns(
-        {id_column: F.col(id_column) + (greatest_id or 0), "change_kind": F.lit("inserted")}
-    )
-    return Correction(publish_table(stack([merged, inserted]), output, stored_rows + numbered.count()), backup)
 
+    keys: Sequence[str]
+    fields: Sequence[str]
+    id_column: str
+    # Constants to record in every row that is updated or inserted.
+    stamps: Mapping[str, str]
 
-def upsert_students(master: DataFrame, students: DataFrame, output: str) -> Correction:
-    """Take names and the active flag from each student's first row in the student files, and add new students.
+    def run(self, stored: DataFrame, source: DataFrame, output: str, scope: Column | None = None) -> Correction:
+        """Back up the rows that change and publish the merged table.
 
-    A blank in the file never erases a stored value.
-    """
-    master = master.drop("change_kind")
-    sent = {
-        "given_name": F.col("first_name"),
-        "family_name": F.col("last_name"),
-        "student_active": (F.col("student_status") == ACTIVE_STATUS).cast("int"),
-    }
-    identified = having(students, "local_student_id").withColumns(sent).select("row_id", *STUDENT, *sent)
-    source = materialize(keep_first(identified, STUDENT))
+        If the source can match only the rows in `scope`, all others are copied without a join.
+        """
+        stored, source = stored.drop("change_kind"), materialize(source)
+        in_scope = F.lit(True) if scope is None else holds(scope)
+        offers = source.select(*self.keys, record(self.fields).alias("_offer"))
+        offered = stack([lookup(stored.where(in_scope), offers, self.keys), stored.where(~in_scope)])
+
+        values = {name: F.coalesce(F.col("_offer")[name], name) for name in self.fields}
+        changes = any_of(differs(value, F.col(name)) for name, value in values.items())
+        backup = back_up(offered.where(changes).select(*stored.columns), output)
+        marked = offered.withColumn("change_kind", F.lit("unchanged"))
+        updated = update_where(marked, changes, {**values, **self.stamps, "change_kind": "updated"}).drop("_offer")
+
+        stored_rows, greatest_id = stored.agg(F.count("*"), F.max(self.id_column)).first()
+        inserted = self._as_inserted(not_matching(source, stored.where(in_scope), self.keys), greatest_id or 0)
+        return Correction(publish_table(stack([updated, inserted]), output, stored_rows + inserted.count()), backup)
 
-    offered = lookup(master, source.select(*STUDENT, F.struct(*sent).alias("_offer")), STUDENT)
-    updates = {name: F.coalesce(F.col("_offer")[name], name) for name in sent}
-    changes = any_of(differs(value, F.col(name)) for name, value in updates.items())
-    new_rows = not_matching(source, master, STUDENT)
-    return _publish_merge(master, offered, changes, updates, new_rows, "student_id", output)
+    def _as_inserted(self, new_rows: DataFrame, greatest_id: int) -> DataFrame:
+        constants = [F.lit(value).alias(name) for name, value in {**self.stamps, "change_kind": "inserted"}.items()]
+        new_id = (F.col("rank") + greatest_id).alias(self.id_column)
+        return number_rows(new_rows, ["row_id"], "rank").select(new_id, *self.keys, *self.fields, *constants)
+
+
+STUDENT_UPSERT = Upsert(STUDENT, ("given_name", "family_name", "student_active"), "student_id", stamps={})
+RESULT_UPSERT = Upsert(TEST, ("scale_score",), "result_id", stamps={"last_changed_by": IMPORT_EDITOR})
+
+
+def upsert_students(master: DataFrame, students: DataFrame, output: str) -> Correction:
+    """Take names and the active flag from each student's first row in the student files, and add new students."""
+    sent = having(students, "local_student_id").select(
+        "row_id",
+        *STUDENT,
+        F.col("first_name").alias("given_name"),
+        F.col("last_name").alias("family_name"),
+        (F.col("student_status") == ACTIVE_STATUS).cast("int").alias("student_active"),
+    )
+    return STUDENT_UPSERT.run(master, keep_first(sent, STUDENT), output)
 
 
 def student_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,20 +117,11 @@ def upsert_oral_results(results: DataFrame, assessments: DataFrame, master: Data
     Of a test that was sent several times, the last line of the newest file counts. Records that can't be loaded
     go to `quarantine` under `output`, with the reason.
     """
-    results = results.drop("change_kind")
     records = materialize(as_results(unprocessed(assessments), master))
     publish(having(records, "reason").select(*assessments.columns, "reason"), f"{output}/quarantine")
     usable = records.where(F.col("reason").isNull()).select("row_id", "modified_at", *TEST, "scale_score")
-    source = materialize(keep_last(usable, TEST, F.struct("modified_at", "row_id")).drop("modified_at"))
-
-    # Only the oral tests are joined. The rest of the table, which is most of it, is copied without a shuffle.
-    is_oral = F.col("assessment_type").eqNullSafe(ORAL_TEST_TYPE)
-    offers = source.select(*TEST, F.col("scale_score").alias("_score"))
-    offered = stack([lookup(results.where(is_oral), offers, TEST), results.where(~is_oral)])
-    changes = F.col("_score").isNotNull() & differs(F.col("_score"), F.col("scale_score"))
-    updates = {"scale_score": F.col("_score"), "last_changed_by": F.lit(IMPORT_EDITOR)}
-    new_rows = not_matching(source, results.where(is_oral), TEST).withColumn("last_changed_by", F.lit(IMPORT_EDITOR))
-    return _publish_merge(results, offered, changes, updates, new_rows, "result_id", output)
+    latest = keep_last(usable, TEST, F.struct("modified_at", "row_id"))
+    return RESULT_UPSERT.run(results, latest, output, scope=F.col("assessment_type") == ORAL_TEST_TYPE)
 
 
 def assessment_result_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

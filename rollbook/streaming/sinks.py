@@ -56,8 +56,8 @@ class AppendSink:
 class UpsertSink:
     """A table with one row per key.
 
-    A batch writes only its changes, so its cost doesn't grow with the table. Reading applies the changes to the
-    last snapshot, and after `snapshot_after` batches of changes the next batch writes a new snapshot. Folders
+    A batch writes only its changes, however large the table is. Reading applies the changes to the last
+    snapshot, and after `snapshot_after` batches of changes the next batch writes a new snapshot. Folders
     before the last snapshot are no longer read, and may be expired.
     """
 
@@ -105,10 +105,8 @@ class UpsertSink:
 
     def _current_folders(self, spark: SparkSession) -> list[str]:
         """The last snapshot, followed by the changes since."""
-        names = sorted(
-            (name for name in child_names(spark, self.path) if name.startswith(("snapshot_", "changes_"))),
-            key=self._number,
-        )
+        written = [name for name in child_names(spark, self.path) if name.startswith(("snapshot_", "changes_"))]
+        names = sorted(written, key=self._number)
         start = max((place for place, name in enumerate(names) if name.startswith("snapshot_")), default=0)
         return [f"{self.path}/{name}" for name in names[start:]]
 

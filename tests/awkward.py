@@ -15,7 +15,7 @@ from rollbook.sources.layouts import Layout
 from tests.builders import csv_bytes, store, zip_bytes
 
 DISTRICTS = ["north", "north", "north", "North", "007", "7", "NA", "", " é/%2F=x: "]
-IDS = ["001", "001", "01", "1", "1 ", " 1", "000", "a", "A", "é", "é", *(f"{number:04d}" for number in range(25))]
+IDS = ["001", "001", "01", "1", "1 ", " 1", "000", "a", "A", "é", "e\u0301", *(f"{number:04d}" for number in range(25))]
 BLANKS = [None, None, None, "", " ", "NA", "N/A", "nan", "null", "#N/A N/A", "None"]
 FREE_TEXT = [
     "plain",
@@ -34,9 +34,9 @@ FREE_TEXT = [
     "ends in return\r",
     "#comment",
     "\ttab",
-    "﻿mark",
+    "\ufeffmark",
     "nul\x00byte",
-    "𝔘𝔫𝔦 ✓  ",
+    "𝔘𝔫𝔦 ✓ \u2028",
     "long " * 3000,
 ]
 DATES = [
@@ -110,7 +110,7 @@ NAMES = [
     "ana ",
     "Anna",
     "Änna",
-    "Änna",
+    "A\u0308nna",
     "Hanna",
     "Lu",
     "L",

@@ -17,7 +17,7 @@ _FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))((?:[^,\r\n]|\r(?!\n))*+)(,|\r?
 
 def parse(data: bytes) -> list[list[str]]:
     """The header and the records. Raises `ValueError` for a damaged file."""
-    text, position, lines, line = data.decode().removeprefix("﻿"), 0, [], []
+    text, position, lines, line = data.decode().removeprefix("\ufeff"), 0, [], []
     while position < len(text) or line:
         field = _FIELD.match(text, position)
         if not field:

@@ -135,9 +135,8 @@ def test_tickets_whose_moves_are_not_in_the_written_table_are_not_published(stor
 
 def test_a_replay_equals_applying_the_tickets_one_by_one(stored, tmp_path):
     table = [row.asDict() for row in stored(RESULTS).collect()]
-    for ticket in sorted(
-        stored(TICKETS).where("request_kind = 'reassign' AND from_student_id <> to_student_id").distinct().collect()
-    ):
+    usable = stored(TICKETS).where("request_kind = 'reassign' AND from_student_id <> to_student_id")
+    for ticket in sorted(usable.distinct().collect()):
         tests = [(ticket.from_student_id, ticket.assessment_date, kind) for kind in ticket.assessment_types or []]
         for row in table:
             test = row["student_id"], row["assessment_date"], row["assessment_type"]

@@ -100,14 +100,13 @@ def test_a_table_is_opened_by_name_or_path_and_checked(spark, tmp_path):
 
 def test_any_text_survives_an_export(spark, tmp_path):
     random = Random(1)
-    texts = ["".join(random.choices('a ,"\\\r\n\t#\x00é𝔠﻿', k=random.randint(1, 5))) for _ in range(3000)]
+    texts = ["".join(random.choices('a ,"\\\r\n\t#\x00é𝔠\ufeff', k=random.randint(1, 5))) for _ in range(3000)]
     rows = [(text, number, "north", text) for number, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "first string, number int, district string, last string")
     write_export(table, str(tmp_path))
     assert rows_of(read_export(spark, str(tmp_path), table.schema)) == sorted(rows)
-    assert sorted(
-        (row["first"], int(row["number"]), row["district"], row["last"]) for row in exported_rows(tmp_path)
-    ) == sorted(rows)
+    seen = [(row["first"], int(row["number"]), row["district"], row["last"]) for row in exported_rows(tmp_path)]
+    assert sorted(seen) == sorted(rows)
 
 
 def test_an_export_has_a_folder_and_a_header_per_district(spark, tmp_path):

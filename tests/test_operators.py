@@ -15,7 +15,7 @@ from rollbook.operators.joins import attach_totals, flag_matching, join_first_ro
 from rollbook.operators.ordered import forward_fill, nulls_last, number_rows, running_totals, with_previous
 from rollbook.operators.reduce import count_copies, keep_first, keep_last, priority_union
 from rollbook.operators.shaping import conform, drop_columns
-from rollbook.operators.similarity import similar_texts
+from rollbook.operators.similarity import LONG_TEXT, similar_texts
 from tests.builders import rows_of
 
 KEYED = "row_id bigint, key string, value int"
@@ -222,7 +222,7 @@ def edit_distance(one: str, other: str) -> int:
 def test_no_similar_text_is_missed(spark, random, small_block):
     letters = "ab𝔠 "
     texts = set()
-    for length in (1, 2, 3, 5, 6, 7, 8, 13, 14, 20, 45):
+    for length in (1, 2, 3, 5, 6, 7, 8, 13, 14, 20, 45, LONG_TEXT, LONG_TEXT + 2, 61, 75):
         original = "".join(random.choices(letters, k=length))
         for _ in range(22):
             variant = original
