@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import holds
 from rollbook.functions.text import bare_id, folded_name
-from rollbook.models.training import feature_vector, fit_logistic, roc_report, store_model, with_probability
+from rollbook.models.training import (
+    feature_vector,
+    fit_logistic,
+    roc_report,
+    store_model,
+    store_report,
+    with_probability,
+)
 from rollbook.operators.graph import connected_components
 from rollbook.operators.joins import lookup, salted_join
 from rollbook.operators.shaping import having
@@ -83,10 +90,10 @@ def score_pairs(master: DataFrame, tickets: DataFrame, output: str) -> DataFrame
     evidence = list(_evidence())
     patterns = pairs.where(~F.col("held_out")).groupBy("ticketed", *evidence).agg(F.count("*").alias("weight"))
     features = feature_vector([F.col(name) for name in evidence])
-    model = fit_logistic(patterns, features, "ticketed")
+    model = store_model(master.sparkSession, fit_logistic(patterns, features, "ticketed"), output)
     scored = with_probability(model, pairs, features, "match_probability")
     report = roc_report(scored.where("held_out"), "ticketed", "match_probability")
-    store_model(master.sparkSession, model, report, output)
+    store_report(master.sparkSession, report, output)
     return scored.select("student_id_a", "student_id_b", *labels, "match_probability")
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import holds
 from rollbook.functions.text import loose_score
-from rollbook.models.training import feature_vector, fit_logistic, roc_report, store_model, with_probability
+from rollbook.models.training import (
+    feature_vector,
+    fit_logistic,
+    roc_report,
+    store_model,
+    store_report,
+    with_probability,
+)
 from rollbook.plans.timeline import DAYS_PER_PROGRAM_YEAR, dated_tests, episode_days, final_exit
 from rollbook.sources.layouts import ASSESSMENTS, HISTORY, STUDENT
 from rollbook.sources.storage import materialize, new_folder
@@ -82,9 +89,10 @@ def predict_exits(history: DataFrame, assessments: DataFrame, output: str, day:
     )
     students = materialize(spans.where(F.col("first_start") < today).join(tests, list(STUDENT), "left"))
 
-    model = fit_logistic(_cohort(students, a_year_ago, "known_exit_day", "tests_then"), _features(), "exited")
+    examples = _cohort(students, a_year_ago, "known_exit_day", "tests_then")
+    model = store_model(history.sparkSession, fit_logistic(examples, _features(), "exited"), output)
     scored = with_probability(model, _cohort(students, today, "exit_day", "tests_now"), _features(), "exit_probability")
-    store_model(history.sparkSession, model, roc_report(scored, "exited", "exit_probability"), output)
+    store_report(history.sparkSession, roc_report(scored, "exited", "exit_probability"), output)
     return scored.select(*STUDENT, "exited", "exit_probability")
 
 

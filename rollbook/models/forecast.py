@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import holds
-from rollbook.models.training import feature_vector, store_model, with_prior
+from rollbook.models.training import feature_vector, store_model, store_report, with_prior
 from rollbook.operators.shaping import having
 from rollbook.plans.reports.scores import by_type_and_year
 from rollbook.sources.layouts import RESULTS
@@ -63,7 +63,8 @@ def forecast_scores(results: DataFrame, output: str, year: int = FORECAST_YEAR)
     completed = holds(F.col("next_year") < year)
     examples = with_prior(steps.where(completed).withColumn("label", F.col("next_score") - F.col("score")), labels=2)
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3)
-    model = regression.fit(examples.withColumn("features", _features(F.col("next_year"))))
+    fitted = regression.fit(examples.withColumn("features", _features(F.col("next_year"))))
+    model = store_model(results.sparkSession, fitted, output)
     forecasts = model.transform(steps.where(~completed).withColumn("features", _features(F.lit(year)))).select(
         *SERIES,
         F.col("score").alias("previous_score"),
@@ -75,7 +76,7 @@ def forecast_scores(results: DataFrame, output: str, year: int = FORECAST_YEAR)
         for name in ("predicted_score", "previous_score")
     ]
     report = forecasts.agg(F.count("actual_score").alias("compared_rows"), *errors)
-    store_model(results.sparkSession, model, report.first().asDict(), output)
+    store_report(results.sparkSession, report.first().asDict(), output)
     return forecasts
 
 

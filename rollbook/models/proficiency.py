@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import contains_pattern, loose_score, strip_leading_zeros
-from rollbook.models.training import store_model, with_prior
+from rollbook.models.training import store_model, store_report, with_prior
 from rollbook.operators.shaping import having
 from rollbook.plans.consolidation.assessments import RANKED_LEVELS
 from rollbook.sources.layouts import ASSESSMENTS
@@ -60,7 +60,7 @@ def propose_levels(assessments: DataFrame, output: str) -> DataFrame:
             "known_level": F.when(level.isin(LEVELS), level),
         }
     )
-    model = fit_levels(tests.where(~F.col("held_out")))
+    model = store_model(assessments.sparkSession, fit_levels(tests.where(~F.col("held_out"))), output)
     unseen = tests.where(F.col("held_out") | F.col("known_level").isNull())
     predicted = materialize(
         predict_levels(model, unseen).select("row_id", "held_out", "known_level", "predicted_level")
@@ -68,7 +68,7 @@ def propose_levels(assessments: DataFrame, output: str) -> DataFrame:
 
     right = (F.col("predicted_level") == F.col("known_level")).cast("double")
     report = having(predicted, "known_level").agg(F.count("*").alias("held_out_rows"), F.avg(right).alias("accuracy"))
-    store_model(assessments.sparkSession, model, report.first().asDict(), output)
+    store_report(assessments.sparkSession, report.first().asDict(), output)
     return predicted
 
 

@@ -1,15 +1,22 @@
 """What the models have in common."""
 
+import json
+import logging
 from collections.abc import Mapping, Sequence
+from typing import TypeVar
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sources.storage import publish_figures, staged
+from rollbook.sources.storage import staged
+
+logger = logging.getLogger(__name__)
+
+Fitted = TypeVar("Fitted", bound=Model)
 
 _PRIOR_WEIGHT = 0.01
 
@@ -58,8 +65,20 @@ def roc_report(scored: DataFrame, outcome: str, probability: str) -> dict[str, f
     return {"positives": positives, "negatives": negatives, "area_under_roc": area}
 
 
-def store_model(spark: SparkSession, model: MLWritable, report: Mapping[str, float | None], output: str) -> None:
-    """Store `model` and `report` under `output`."""
+def store_model(spark: SparkSession, model: Fitted, output: str) -> Fitted:
+    """Store the model under `output`, and return it as read from there.
+
+    The stored model is the one that gets scored. Unlike a freshly fitted one, it doesn't carry a training summary,
+    and with that the session, into every task.
+    """
     with staged(spark, f"{output}/model") as staging:
         model.save(staging)
-    publish_figures(spark, f"{output}/report", report)
+    return type(model).load(f"{output}/model")
+
+
+def store_report(spark: SparkSession, report: Mapping[str, float | None], output: str) -> None:
+    """Log a model's measurements, and store them under `output` as one line of JSON."""
+    line = json.dumps(dict(report))
+    logger.info("model in %s: %s", output, line)
+    with staged(spark, f"{output}/report") as staging:
+        spark.range(1, numPartitions=1).select(F.lit(line)).write.text(staging)

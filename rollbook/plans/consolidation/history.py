@@ -63,7 +63,7 @@ def with_typed_dates(history: DataFrame) -> DataFrame:
 def summarize_history(history: DataFrame) -> DataFrame:
     """One row per student, in a single aggregation: their last record, and what their records say together.
 
-    - `max_years` is the greatest number of years in US schools, compared as text as the importer does.
+    - `max_years` is the greatest number of years in US schools, compared as text, so that `9` beats `10`.
     - `entry_date` is the earliest entry into school.
     - `first_start`, `last_start` and `last_end` span the episodes. Records without an id have no episodes.
     - `exited` and `exit_date` are set only if the last end follows the last start: a return cancels an exit.

@@ -1,5 +1,6 @@
 """Spot checks: ids that are too frequent to be one child, and samples to check by hand."""
 
+from collections.abc import Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import lookup
 from rollbook.operators.reduce import keep_first
 from rollbook.operators.shaping import having, stack_named
+from rollbook.operators.sketches import sketch_by
 from rollbook.sources.layouts import ASSESSMENTS, EPISODES, HISTORY, STUDENT, SUPPLEMENT
 from rollbook.sources.tables import read_extract
 
@@ -20,30 +22,33 @@ AUDIT_SAMPLE_SIZE = 5
 
 
 def frequent_students(
-    extract: DataFrame, share: float = PLACEHOLDER_SHARE, tolerance: float = PLACEHOLDER_TOLERANCE
+    extracts: Mapping[str, DataFrame], share: float = PLACEHOLDER_SHARE, tolerance: float = PLACEHOLDER_TOLERANCE
 ) -> DataFrame:
-    """The students who hold about `share` of the rows or more, with a `row_estimate`.
+    """Per `table_name`, the students who hold about `share` of its rows or more, with a `row_estimate`.
 
     Estimates are off by at most `tolerance` of the rows. Each task passes on one sketch of a fixed size, so the
     ids themselves are never shuffled.
     """
-    most, counters = ceil(1 / (share - tolerance)), ceil(_SKETCH_ERROR / tolerance)
-    sketched = (
-        having(extract, "local_student_id")
-        .select(F.to_json(F.array(*STUDENT)).alias("student"))
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(student, {most}, {max(most, counters)})").alias("top"))
-    )
-    frequent = sketched.select("rows", F.inline("top")).where(F.col("count") >= share * F.col("rows"))
-    student = F.from_json("item", "array<string>")
-    return frequent.select(
-        *[student[place].alias(name) for place, name in enumerate(STUDENT)], F.col("count").alias("row_estimate")
+    most = ceil(1 / (share - tolerance))
+    counters = max(most, ceil(_SKETCH_ERROR / tolerance))
+    as_text = F.to_json(F.array(*STUDENT)).alias("student")
+    ids = {table: having(rows, "local_student_id").select(as_text) for table, rows in extracts.items()}
+    sketches = sketch_by(
+        stack_named(ids, "table_name"),
+        ["table_name"],
+        build=F.expr(f"approx_top_k_accumulate(student, {counters})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {counters})"),
     )
+    top = sketches.select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
+    student = [F.from_json("item", "array<string>")[place].alias(name) for place, name in enumerate(STUDENT)]
+    frequent = top.where(F.col("count") >= share * F.col("row_count"))
+    return frequent.select("table_name", *student, F.col("count").alias("row_estimate"))
 
 
 def approx_placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-in ids that the jobs would merge into one giant student."""
-    extracts = {layout.table: read_extract(spark, data_dir, layout) for layout in (HISTORY, EPISODES, ASSESSMENTS)}
-    return stack_named({table: frequent_students(rows) for table, rows in extracts.items()}, "table_name")
+    layouts = (HISTORY, EPISODES, ASSESSMENTS)
+    return frequent_students({layout.table: read_extract(spark, data_dir, layout) for layout in layouts})
 
 
 def sample_by_status(supplement: DataFrame, size: int = AUDIT_SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import differs, first_match
 from rollbook.operators.shaping import having
+from rollbook.operators.sketches import merge_sketches, sketch_by
 from rollbook.sources.layouts import MASTER, RESULTS
 from rollbook.sources.storage import new_folder, publish
 from rollbook.sources.tables import read_table
@@ -17,8 +18,8 @@ TYPE_AND_YEAR = ("assessment_type", "test_year")
 SKETCH_BITS = 14
 
 PERCENTILE_RANKS = (1, 10, 25, 50, 75, 90, 99)
-# An estimated percentile is off by at most one in this many ranks.
-PERCENTILE_ACCURACY = 1000
+# A KLL sketch of this size holds about 12,000 scores, and its ranks are off by less than 0.1 percentage points.
+QUANTILE_SKETCH_SIZE = 4000
 
 
 def by_type_and_year(results: DataFrame) -> DataFrame:
@@ -66,28 +67,26 @@ def score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_scores(read_table(spark, data_dir, RESULTS), read_table(spark, data_dir, MASTER))
 
 
+def _all_students() -> Column:
+    return F.theta_union_agg("sketch", SKETCH_BITS)
+
+
 def sketch_students(results: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per type and year, `result_count` and a theta sketch of the `students`, added to the `earlier` summaries.
+    """Per type and year, the `row_count` and a theta `sketch` of the students, added to the `earlier` summaries.
 
     A theta sketch depends only on the set of students, not on how the rows were partitioned or loaded.
     """
-    summaries = (
-        by_type_and_year(having(results, "student_id"))
-        .groupBy(*TYPE_AND_YEAR)
-        .agg(F.count("*").alias("result_count"), F.theta_sketch_agg("student_id", SKETCH_BITS).alias("students"))
-    )
+    tested = by_type_and_year(having(results, "student_id"))
+    summaries = sketch_by(tested, TYPE_AND_YEAR, F.theta_sketch_agg("student_id", SKETCH_BITS), _all_students())
     if earlier is None:
         return summaries
-    return summaries.unionByName(earlier).groupBy(*TYPE_AND_YEAR).agg(
-        F.sum("result_count").alias("result_count"), F.theta_union_agg("students", SKETCH_BITS).alias("students")
-    )
+    return merge_sketches(summaries.unionByName(earlier), TYPE_AND_YEAR, _all_students())
 
 
 def estimate_students(summaries: DataFrame) -> DataFrame:
     """The estimated distinct students per type and year, and with a null year over all years."""
     return summaries.groupingSets([TYPE_AND_YEAR, ["assessment_type"]], *TYPE_AND_YEAR).agg(
-        F.sum("result_count").alias("result_count"),
-        F.theta_sketch_estimate(F.theta_union_agg("students", SKETCH_BITS)).alias("student_estimate"),
+        F.sum("row_count").alias("result_count"), F.theta_sketch_estimate(_all_students()).alias("student_estimate")
     )
 
 
@@ -98,15 +97,17 @@ def approx_students_tested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_percentiles(results: DataFrame, ranks: Sequence[int] = PERCENTILE_RANKS) -> DataFrame:
-    """Per type, year and percentile rank, a score that occurs at about that rank."""
-    estimates = F.percentile_approx("scale_score", [rank / 100 for rank in ranks], PERCENTILE_ACCURACY)
-    groups = (
-        by_type_and_year(having(results, "scale_score"))
-        .groupBy(*TYPE_AND_YEAR)
-        .agg(F.count("*").alias("score_count"), F.map_from_arrays(F.lit(list(ranks)), estimates).alias("norms"))
+    """Per type, year and percentile rank, a score that occurs at about that rank. The sketch is randomised."""
+    groups = sketch_by(
+        by_type_and_year(having(results, "scale_score")),
+        TYPE_AND_YEAR,
+        build=F.kll_sketch_agg_bigint("scale_score", QUANTILE_SKETCH_SIZE),
+        merge=F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE),
     )
-    norms = groups.select("*", F.explode("norms").alias("percentile_rank", "score_estimate"))
-    return norms.select(*TYPE_AND_YEAR, "percentile_rank", "score_count", "score_estimate")
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit([rank / 100 for rank in ranks]))
+    by_rank = F.map_from_arrays(F.lit(list(ranks)), estimates.cast("array<int>"))
+    norms = groups.select("*", F.explode(by_rank).alias("percentile_rank", "score_estimate"))
+    return norms.select(*TYPE_AND_YEAR, "percentile_rank", F.col("row_count").alias("score_count"), "score_estimate")
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

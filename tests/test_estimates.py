@@ -59,7 +59,7 @@ def test_summaries_are_bounded_and_extend_to_those_of_a_single_load(spark):
     estimates = rows_of(estimate_students(extended))
     assert estimates == rows_of(estimate_students(sketch_students(results.repartition(3))))
     assert estimates[0] == (77, None, 300_000, pytest.approx(200_000, rel=0.03))
-    assert len(extended.first().students) < 129 * 1024
+    assert len(extended.first().sketch) < 129 * 1024
 
 
 def test_estimates_do_not_depend_on_the_order_of_rows(spark, large_dir):
