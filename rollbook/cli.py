@@ -1,4 +1,4 @@
-"""The command line. Each command is one function of the session and the parsed given."""
+"""The command line. Each command is one function of the session and the parsed arguments."""
 
 import inspect
 import logging
@@ -7,11 +7,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.catalog import ready_made
-from rollbook.defaults import ASSESSMENT_FILE_MASK, EPISODE_FILE_MASK
+from rollbook.defaults import ASSESSMENT_FILE_MASK, AS_OF, EPISODE_FILE_MASK
 from rollbook.errors import JobError
 from rollbook.plans.consolidation.assessments import ORAL_TEST, run_conformance
 from rollbook.plans.consolidation.episodes import EpisodeOptions, export_episodes
@@ -158,7 +159,12 @@ def stream(spark: SparkSession, given: Namespace) -> None:
 
 def run(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made job or report on a folder of tables, and store its result as Parquet."""
-    publish(ready_made()[given.name](spark, given.data), given.output)
+    function = ready_made()[given.name]
+    if given.as_of:
+        if "as_of" not in inspect.signature(function).parameters:
+            raise JobError(f"{given.name} takes no as-of time")
+        function = partial(function, as_of=given.as_of)
+    publish(function(spark, given.data), given.output)
 
 
 def _summary(function: Callable) -> str:
@@ -249,6 +255,7 @@ def build_parser() -> ArgumentParser:
     command = _add_command(commands, "run", run)
     command.add_argument("name", choices=ready_made(), metavar="name", help="one of the names that `list` shows")
     command.add_argument("--data", required=True, help="the folder of tables")
+    command.add_argument("--as-of", type=datetime.fromisoformat, help=f"by default {AS_OF}")
 
     commands.add_parser("list", help="Show the ready-made jobs and reports.")
     return parser

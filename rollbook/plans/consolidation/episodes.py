@@ -132,9 +132,9 @@ def export_episodes(
     return write_and_read_export(consolidated, f"{output}/episodes{PROCESSED_MARKER}", headers)
 
 
-def episode_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_consolidation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Export every district's newest episodes, and return each student's deciding episode and status."""
-    written = export_episodes(spark, table_path(data_dir, EPISODES), AS_OF, new_folder(spark, "episodes"))
+    written = export_episodes(spark, table_path(data_dir, EPISODES), as_of, new_folder(spark, "episodes"))
     deciding = [F.col(f"current_{name}").alias(name) for name in DECIDING_FIELDS]
     return written.select(*STUDENT, "race", "lep_start_date", *deciding, "learner_status", "final_permission_code")
 

@@ -147,10 +147,10 @@ def export_history(
     return write_and_read_export(consolidated, f"{output}/students{PROCESSED_MARKER}", headers)
 
 
-def history_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_consolidation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Export every district's current and former learners, and return their statuses."""
     inputs = [table_path(data_dir, layout) for layout in (STUDENTS, HISTORY)]
-    written = export_history(spark, *inputs, AS_OF, new_folder(spark, "history"))
+    written = export_history(spark, *inputs, as_of, new_folder(spark, "history"))
     shown = ("school_code", "grade", "home_lang", "parent_permission_codes", "learner_status")
     return written.select(*STUDENT, *shown).distinct()
 
@@ -176,18 +176,20 @@ def history_student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_service_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_service_attributes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The dyslexia status, reportable years and services flag of each exported student."""
     students, history = read_extract(spark, data_dir, STUDENTS), read_extract(spark, data_dir, HISTORY)
-    exported = consolidate_history(students, without_remarks(history), AS_OF)
+    exported = consolidate_history(students, without_remarks(history), as_of)
     shown = ("learner_status", "dyslexic_status", "reported_years", "receiving_services")
     return exported.select(*STUDENT, *shown).distinct()
 
 
-def active_learner_years(spark: SparkSession, data_dir: str, exit_pattern: str = EXIT_PATTERN) -> DataFrame:
+def active_learner_years(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, exit_pattern: str = EXIT_PATTERN
+) -> DataFrame:
     """The active students of the export, with years in US schools only for those who haven't left the program."""
     students, history = read_extract(spark, data_dir, STUDENTS), read_extract(spark, data_dir, HISTORY)
     options = HistoryOptions(active_only=True, exit_pattern=exit_pattern)
-    exported = consolidate_history(students, without_remarks(history), AS_OF, options)
+    exported = consolidate_history(students, without_remarks(history), as_of, options)
     exited = contains_pattern(F.col("learner_status"), exit_pattern)
     return exported.select(*STUDENT, "learner_status", exited.alias("exited"), "years_in_us_schools").distinct()

@@ -80,10 +80,10 @@ def export_roster(
     return roster
 
 
-def roster_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_consolidation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Export every district's roster, and return each student's status, enrolment week and early-education flag."""
     inputs = [table_path(data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)]
-    roster = export_roster(spark, *inputs, AS_OF, new_folder(spark, "roster"))
+    roster = export_roster(spark, *inputs, as_of, new_folder(spark, "roster"))
     return roster.select(
         *ROSTER_STUDENT, "sex", "school_code", "grades", "eb_status", "days_in_district", "early_education"
     )

@@ -61,17 +61,15 @@ def merge_histories(results: DataFrame, tickets: DataFrame, output: str) -> Corr
     """
     survivors = materialize(having(resolve_merges(tickets), "survivor_id").select("student_id", "survivor_id"))
     owner = F.coalesce("survivor_id", "student_id")
-    merged = lookup(results, survivors, ["student_id"]).withColumns(
-        {"_original": F.col("student_id"), "student_id": owner}
-    )
+    traced = lookup(results, survivors, ["student_id"])
+    merged = traced.withColumns({"_original": F.col("student_id"), "student_id": owner})
     sets = write_audit(duplicate_sets(merged), output)
 
+    removed = holds(F.col("result_id") != F.col("kept_result_id"))
     touched = (
         lookup(merged, sets, TEST)
-        .withColumns(
-            {"student_id": F.col("_original"), "removed": holds(F.col("result_id") != F.col("kept_result_id"))}
-        )
-        .where(F.col("survivor_id").isNotNull() | F.col("removed"))
+        .withColumns({"student_id": F.col("_original"), "removed": removed})
+        .where(F.col("survivor_id").isNotNull() | removed)
     )
     backup = back_up(touched.select(*results.columns, "survivor_id", "removed"), output)
     combined = (

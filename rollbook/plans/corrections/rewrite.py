@@ -1,13 +1,13 @@
 """What all corrections have in common.
 
-A correction never changes its input. It fills an output folder of its own, in this order:
+A correction never changes its input. It fills an output folder of its own:
 
     backup/   the rows it is about to change or remove, as they were
     audit/    its counts, if it keeps any
     table/    the next version of the table
 
-The table is checked as written and only then renamed into place, so it is there wholly or not at all. A folder
-that already has a backup is refused.
+The table comes last. It is checked as written and only then renamed into place, so it is there wholly or not at
+all. A folder that already has a backup is refused.
 """
 
 from dataclasses import dataclass

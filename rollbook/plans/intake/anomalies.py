@@ -57,6 +57,9 @@ class Tolerance:
     baseline_files: int = 5
 
 
+USUAL_TOLERANCE = Tolerance()
+
+
 def _measure(pages: DataFrame, layout: Layout) -> DataFrame:
     """Per file of the layout and `measure`: its `value`, whether that `is_size`, and the file's `records`."""
     own = pages.where(is_of_layout(layout))
@@ -78,18 +81,21 @@ def _measure(pages: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def rate_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """One row per file that is readable and has all its headers and some records.
-
-    `deviation` is that of the file's most unusual measure, `held_back` says whether any is abnormal, and `reasons`
-    names those that are. An archive member without records is abnormal however much sizes vary.
-    """
+def _measure_well_formed(files: DataFrame) -> DataFrame:
     pages = materialize(decode_files(files.where(F.col("feed").isin(*FEED_MEMBERS))))
     well_formed = F.bool_and(F.size(missing_headers()) == 0) & F.bool_or(F.size("records") > 0)
     checked = pages.where(is_first_page()).groupBy("file_id").agg(well_formed.alias("well_formed"))
     measured = stack(_measure(pages, layout) for layout in LAYOUTS)
-    measures = materialize(measured.join(checked.where("well_formed"), "file_id", "semi"))
+    return materialize(measured.join(checked.where("well_formed"), "file_id", "semi"))
 
+
+def rate_deliveries(files: DataFrame, tolerance: Tolerance = USUAL_TOLERANCE) -> DataFrame:
+    """One row per file that is readable and has all its headers and some records.
+
+    `deviation` is that of the file's most unusual measure, `held_back` says whether any is abnormal, and `reasons`
+    names those that are. An archive member without records is abnormal however much sizes vary.
+    """
+    measures = _measure_well_formed(files)
     series = ("district", "feed", "measure")
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
     baselines = measures.groupBy(*series).agg(
@@ -122,7 +128,7 @@ def rate_deliveries(files: DataFrame, tolerance: Tolerance = Tolerance()) -> Dat
     )
 
 
-def hold_back_deliveries(files: DataFrame, output: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def hold_back_deliveries(files: DataFrame, output: str, tolerance: Tolerance = USUAL_TOLERANCE) -> DataFrame:
     """Store all `ratings` under `output`, and the `held_back` files with their bytes and reasons."""
     ratings = publish(rate_deliveries(files, tolerance), f"{output}/ratings")
     held = ratings.where("held_back").select("file_id", "reasons")

@@ -108,10 +108,10 @@ def count_date_formats(extract: DataFrame, fields: Sequence[str], as_of: datetim
     )
 
 
-def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_format_census(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How each district writes each of the dates that the jobs read."""
     censuses = {
-        layout.table: count_date_formats(read_extract(spark, data_dir, layout), fields, AS_OF)
+        layout.table: count_date_formats(read_extract(spark, data_dir, layout), fields, as_of)
         for layout, fields in DATE_FIELDS
     }
     return stack_named(censuses, "table_name")

@@ -73,9 +73,9 @@ def diff_statuses(episodes: DataFrame, as_of: datetime, mask: str = EPISODE_FILE
     return both.where(differs(F.col("old_status"), F.col("new_status")))
 
 
-def episode_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_status_changes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The statuses that importing the newest episode files would overwrite, for the district to confirm."""
-    return diff_statuses(read_extract(spark, data_dir, EPISODES), AS_OF)
+    return diff_statuses(read_extract(spark, data_dir, EPISODES), as_of)
 
 
 @dataclass(frozen=True)

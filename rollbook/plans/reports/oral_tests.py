@@ -85,20 +85,20 @@ def current_learners(students: DataFrame, history: DataFrame, assessments: DataF
     return learners.select(*STUDENT, "last_start", "last_test", "last_level", tested.alias("tested"))
 
 
-def _current_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+def _current_learners(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     extracts = [read_extract(spark, data_dir, layout) for layout in (STUDENTS, HISTORY, ASSESSMENTS)]
-    return current_learners(*extracts, AS_OF)
+    return current_learners(*extracts, as_of)
 
 
-def untested_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+def untested_learners(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The learners who are still due their oral test this school year, with their last earlier one."""
-    return _current_learners(spark, data_dir).where(~F.col("tested")).select(*STUDENT, "last_start", "last_test")
+    return _current_learners(spark, data_dir, as_of).where(~F.col("tested")).select(*STUDENT, "last_start", "last_test")
 
 
-def reclassification_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def reclassification_candidates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The learners who reached the highest level this school year, and whose exit a committee should consider."""
     ready = F.col("tested") & (F.col("last_level") == HIGHEST_LEVEL)
-    return _current_learners(spark, data_dir).where(ready).select(*STUDENT, "last_start", "last_test")
+    return _current_learners(spark, data_dir, as_of).where(ready).select(*STUDENT, "last_start", "last_test")
 
 
 def count_transitions(assessments: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ def count_backlog(supplement: DataFrame, users: DataFrame, as_of: datetime) -> D
     )
 
 
-def identification_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def identification_backlog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each school's students with another language who haven't been assessed yet."""
-    return count_backlog(read_extract(spark, data_dir, SUPPLEMENT), read_extract(spark, data_dir, USERS), AS_OF)
+    return count_backlog(read_extract(spark, data_dir, SUPPLEMENT), read_extract(spark, data_dir, USERS), as_of)
 
 
 def foresee_statuses(students: DataFrame, history: DataFrame, as_of: datetime, days: int = NOTICE_DAYS) -> DataFrame:
@@ -50,9 +50,9 @@ def foresee_statuses(students: DataFrame, history: DataFrame, as_of: datetime, d
     return changing.select(*STUDENT, "school_code", "learner_status", "coming_status").distinct()
 
 
-def upcoming_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_status_changes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The students whose monitoring year or time to be assessed runs out soon, so that schools can act first."""
-    return foresee_statuses(read_extract(spark, data_dir, STUDENTS), read_extract(spark, data_dir, HISTORY), AS_OF)
+    return foresee_statuses(read_extract(spark, data_dir, STUDENTS), read_extract(spark, data_dir, HISTORY), as_of)
 
 
 def _covered_days(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -73,9 +73,9 @@ def merge_spells(history: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def program_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def program_spells(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every student's continuous spells in the program."""
-    return merge_spells(read_extract(spark, data_dir, HISTORY), AS_OF)
+    return merge_spells(read_extract(spark, data_dir, HISTORY), as_of)
 
 
 def take_census(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -113,9 +113,9 @@ def take_census(history: DataFrame, as_of: datetime) -> DataFrame:
     return census.where((F.col("learner_count") > 0) | (F.col("left_count") > 0))
 
 
-def monthly_learner_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_learner_census(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each district's learners on the first day of every month."""
-    return take_census(read_extract(spark, data_dir, HISTORY), AS_OF)
+    return take_census(read_extract(spark, data_dir, HISTORY), as_of)
 
 
 def exit_curve(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -143,6 +143,6 @@ def exit_curve(history: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def time_to_exit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_exit_curve(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How long learners of each home language stay in the program."""
-    return exit_curve(read_extract(spark, data_dir, HISTORY), AS_OF)
+    return exit_curve(read_extract(spark, data_dir, HISTORY), as_of)

@@ -40,7 +40,7 @@ def flag_overdue(feeds: DataFrame, as_of: datetime, days: int = OVERDUE_AFTER_DA
     return feeds.withColumn("overdue", F.col("newest_at") < days_before(as_of, days))
 
 
-def stream_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Stream the whole inbox, and return each feed's newest file and whether another is overdue."""
     feeds = start_feed_watch(spark, Arrivals.of_table(data_dir, INBOX), new_folder(spark, "feeds")).finish()
-    return flag_overdue(feeds, AS_OF)
+    return flag_overdue(feeds, as_of)

@@ -52,6 +52,13 @@ def test_table_job(spark, sample_dir, tmp_path, name):
     assert main([name, *tables, f"--output={tmp_path}"]) == 1
 
 
+def test_a_report_can_be_run_for_another_time(spark, sample_dir, tmp_path):
+    arguments = ["--data", sample_dir, "--as-of", "2020-06-15", "--output", f"{tmp_path}/out"]
+    assert main(["run", "supplement_conflicts", *arguments]) == 1
+    assert main(["run", "monthly_learner_census", *arguments]) == 0
+    assert str(spark.read.parquet(f"{tmp_path}/out").selectExpr("max(census_day)").first()[0]) == "2020-06-01"
+
+
 def test_one_districts_files_and_a_refusal(spark, tmp_path, capsys):
     deliver(tmp_path / "SKR1.csv", feed_file(EPISODES, "local_student_id", ["007"]))
     command = ["episodes", "--episodes", f"{tmp_path}/*.csv", "--district", "north", "--output", f"{tmp_path}/out"]
