@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
 from rollbook.operators.shaping import having, stack
 
 
@@ -53,7 +52,7 @@ def best_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     bounds = levelled.select(*keys, "level", rank.alias("best"), F.explode(F.array(start, end)).alias("point"))
 
     levels = levelled.groupBy(*keys).agg(F.collect_set("level").alias("levels"))
-    probes = lookup(points.select(*keys, "point"), levels, keys, "inner").select(
+    probes = points.select(*keys, "point").distinct().join(levels, list(keys)).select(
         *keys, "point", F.lit(True).alias("asked"), F.explode("levels").alias("level")
     )
 

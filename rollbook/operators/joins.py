@@ -54,6 +54,17 @@ def flag_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, known, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """The opposite of `flag_matching`, for a large `other` that has nearly all keys.
+
+    The distinct keys are compared first, so the rows meet only the few that are missing. Those are usually few
+    enough for Spark to broadcast once it has measured them.
+    """
+    own, known = (table.select(*map(column, keys)).distinct() for table in (rows, other))
+    missing = own.join(known, list(keys), "anti").withColumn(flag, F.lit(True))
+    return lookup(rows, missing, keys, nulls_match=True).withColumn(flag, F.col(flag).isNotNull())
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure `table`, and mark it for broadcast if it fits the limit. A larger one is joined by a shuffle.
 

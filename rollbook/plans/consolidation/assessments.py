@@ -11,7 +11,7 @@ from rollbook.errors import NoInput
 from rollbook.functions.dates import parse_timestamp
 from rollbook.functions.logic import all_matches
 from rollbook.functions.text import base_name, column, matches_mask, prefixed_upper, recode, whole_score
-from rollbook.operators.joins import flag_matching
+from rollbook.operators.joins import flag_unmatched
 from rollbook.operators.shaping import conform, having, stack
 from rollbook.sources.files import FileSet, list_files, read_files
 from rollbook.sources.layouts import ASSESSMENTS, MASTER, STUDENT, Layout
@@ -38,7 +38,7 @@ STANDARD_LAYOUT = (
     "district_db_name",
     "source_file",
 )
-# The importer assigns these ids itself when they are sent as 0.
+# Tests are identified by their names; these ids are always sent as 0.
 UNASSIGNED_IDS = {"test_id": "0", "test_type_id": "0", "test_subject_id": "0"}
 
 # The oral test's levels, under the ranked names that the importer knows them by.
@@ -174,12 +174,12 @@ def with_faults(records: DataFrame, master: DataFrame) -> DataFrame:
     faults = all_matches(
         [
             (~has_id, "missing_id"),
-            (has_id & ~F.col("_known"), "unknown_student"),
+            (has_id & F.col("_unknown"), "unknown_student"),
             (sent_date.isNull(), "missing_date"),
             (sent_date.isNotNull() & parse_timestamp(sent_date).isNull(), "unreadable_date"),
         ]
     )
-    return flag_matching(records, master, STUDENT, "_known").withColumn("faults", faults).drop("_known")
+    return flag_unmatched(records, master, STUDENT, "_unknown").withColumn("faults", faults).drop("_unknown")
 
 
 def check_files(records: DataFrame, master: DataFrame, quarantine: str) -> DataFrame:

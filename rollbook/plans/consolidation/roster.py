@@ -50,9 +50,10 @@ def consolidate_roster(demographics: DataFrame, supplement: DataFrame, users: Da
         merge_roster(demographics, supplement, users)
         .withColumn("grades", strip_leading_zeros(F.col("grades")))
         .withColumn("eb_status", learners.roster_status(F.col("lep_status"), F.col("parent_permission_code")))
-        .withColumn("days_in_district", F.when(waiting, days_enrolled))
-        .withColumn("days_in_district", F.when(waiting, learners.enrolment_week(F.col("days_in_district"))))
+        .withColumn("_days_waited", F.when(waiting, days_enrolled))
+        .withColumn("days_in_district", F.when(waiting, learners.enrolment_week(F.col("_days_waited"))))
         .withColumn("early_education", learners.early_education(status, F.col("grades"), F.col("iep")))
+        .drop("_days_waited")
     )
 
 

@@ -36,7 +36,8 @@ def episodes_in_force(assessments: DataFrame, history: DataFrame) -> DataFrame:
     records = materialize(episode_days(history).withColumns(bounds).select("row_id", *STUDENT, *bounds))
     episodes = having(records, "start")
 
-    covering = best_covering(tests, episodes, STUDENT, rank=F.struct("start", "row_id"))
+    test_days = tests.select(*STUDENT, "point").distinct()
+    covering = best_covering(test_days, episodes, STUDENT, rank=F.struct("start", "row_id"))
     first_starts = episodes.groupBy(*STUDENT).agg(F.min("start").alias("first_start"))
     state = first_match(
         [
@@ -46,7 +47,8 @@ def episodes_in_force(assessments: DataFrame, history: DataFrame) -> DataFrame:
         ],
         default="no_episode",
     )
-    return lookup(lookup(tests, covering, [*STUDENT, "point"]), first_starts, STUDENT).select(
+    answers = test_days.join(first_starts, list(STUDENT)).join(covering, [*STUDENT, "point"], "left")
+    return lookup(tests, answers, [*STUDENT, "point"]).select(
         "row_id",
         F.col("best.row_id").alias("history_row_id"),
         (F.col("point") - F.col("best.start")).alias("days_since_start"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import parse_timestamp
 from rollbook.functions.logic import first_match
 from rollbook.functions.text import base_name, recode
-from rollbook.operators.joins import flag_matching
+from rollbook.operators.joins import flag_unmatched
 from rollbook.plans.consolidation.assessments import RANKED_LEVELS, unprocessed
 from rollbook.plans.timeline import dated_tests
 from rollbook.sources.layouts import ASSESSMENTS, MASTER, STUDENT
@@ -30,12 +30,12 @@ def screen_records(records: DataFrame, master: DataFrame) -> DataFrame:
         [
             (F.col("local_student_id").isNull(), "missing_id"),
             (F.col("test_date").isNull(), "bad_date"),
-            (~F.col("_known"), "unknown_student"),
+            (F.col("_unknown"), "unknown_student"),
         ],
         default="accepted",
     )
-    looked_up = flag_matching(unprocessed(records), master, STUDENT, "_known")
-    return looked_up.withColumns(conformed).withColumn("verdict", verdict).drop("_known")
+    looked_up = flag_unmatched(unprocessed(records), master, STUDENT, "_unknown")
+    return looked_up.withColumns(conformed).withColumn("verdict", verdict).drop("_unknown")
 
 
 def start_intake(spark: SparkSession, arrivals: Arrivals, master: DataFrame, output: str) -> RunningStream:

@@ -11,7 +11,7 @@ from rollbook.errors import MissingColumns
 from rollbook.operators.changes import delete_matching, update_where
 from rollbook.operators.graph import connected_components, follow_chains
 from rollbook.operators.intervals import best_covering, merge_intervals
-from rollbook.operators.joins import attach_totals, flag_matching, join_first_rows, lookup, salted_join
+from rollbook.operators.joins import attach_totals, flag_matching, flag_unmatched, join_first_rows, lookup, salted_join
 from rollbook.operators.ordered import forward_fill, nulls_last, number_rows, running_totals, with_previous
 from rollbook.operators.reduce import count_copies, keep_first, keep_last, priority_union
 from rollbook.operators.shaping import conform, drop_columns
@@ -59,6 +59,7 @@ def test_null_keys_match_only_on_request(spark):
     assert rows_of(lookup(rows, table, ["key"])) == [(None, None), ("", None), ("a", 1), ("b", None)]
     assert rows_of(lookup(rows, table, ["key"], "inner", nulls_match=True)) == [(None, 2), ("a", 1)]
     assert rows_of(flag_matching(rows, table.union(table), ["key"], "known").where("known")) == [("a", True)]
+    assert rows_of(flag_unmatched(rows, table.union(table), ["key"], "unknown").where("NOT unknown")) == [("a", False)]
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
