@@ -1,4 +1,4 @@
-"""The one step that runs in Python workers: from a file's bytes to its header and records.
+"""From a file's bytes to its header and records, in the Python workers.
 
 Spark's own CSV reader can neither open an archive nor tell that a whole file is damaged. This module is sent
 to the workers by value, so it imports nothing else from the package.

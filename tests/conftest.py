@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,10 @@ from rollbook.sources.storage import SHARED_FOLDER_SETTING
 from tests.awkward import store_awkward_tables
 from tests.builders import store
 
+# Spark keeps the machine busy, so the time that one example takes says nothing.
+hypothesis.settings.register_profile("beside_spark", deadline=None, derandomize=True)
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:

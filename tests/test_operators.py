@@ -4,11 +4,15 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollbook.errors import MissingColumns
 from rollbook.operators.changes import delete_matching, update_where
+from rollbook.operators.contraction import local_offers
 from rollbook.operators.graph import connected_components, follow_chains
 from rollbook.operators.intervals import best_covering, merge_intervals
 from rollbook.operators.joins import attach_totals, flag_matching, flag_unmatched, join_first_rows, lookup, salted_join
@@ -187,6 +191,25 @@ def test_chains_of_any_length_end_unless_they_run_into_a_circle(spark, random):
     assert rows_of(follow_chains(links)) == [(node, *walk(node)) for node in sorted(successors)]
 
 
+def connected_groups(edges: list[tuple]) -> list[set]:
+    groups = []
+    for edge in edges:
+        touching = [group for group in groups if group & set(edge)]
+        groups = [group for group in groups if group not in touching] + [set(edge).union(*touching)]
+    return groups
+
+
+@given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9)), min_size=1, max_size=25))
+def test_a_task_offers_each_node_the_least_hash_that_it_is_connected_to(edges):
+    def hashed(node):
+        return node * 7 % 23
+
+    rows = [{"a": a, "b": b, "hash_a": hashed(a), "hash_b": hashed(b)} for a, b in edges]
+    [offers] = local_offers([pa.RecordBatch.from_pylist(rows)])
+    expected = {node: min(group, key=hashed) for group in connected_groups(edges) for node in group}
+    assert {row["node"]: row["offer"] for row in offers.to_pylist()} == expected
+
+
 @pytest.mark.parametrize("few_partitions", [True, False])
 def test_components_hold_exactly_the_connected_nodes(spark, configure, random, few_partitions):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": few_partitions})
@@ -198,11 +221,7 @@ def test_components_hold_exactly_the_connected_nodes(spark, configure, random, f
         (5001, None),
     ]
     edges += [(random.randrange(200), random.randrange(200)) for _ in range(120)]
-    groups = []
-    for edge in edges:
-        if None not in edge and edge[0] != edge[1]:
-            touching = [group for group in groups if group & set(edge)]
-            groups = [group for group in groups if group not in touching] + [set(edge).union(*touching)]
+    groups = connected_groups([edge for edge in edges if None not in edge and edge[0] != edge[1]])
 
     components = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     found = dict(components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect())
