@@ -35,6 +35,16 @@ def clear_tokens(rows: DataFrame, fields: Iterable[str], tokens: Sequence[str])
     return rows.withColumns({name: without_tokens(name, tokens) for name in fields})
 
 
+def with_costly_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are computed once per row, however often later filters test them.
+
+    After a plain `withColumns`, the optimizer would copy the whole expression into each of those filters. It
+    can't push them through a generator.
+    """
+    computed = F.struct(*[value.alias(name) for name, value in values.items()])
+    return rows.select("*", F.inline(F.array(computed)))
+
+
 def having(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of the named columns is null."""
     return rows.where(all_of(column(name).isNotNull() for name in names))

@@ -15,7 +15,7 @@ from rollbook.functions.text import matches_mask
 from rollbook.operators.joins import broadcast_if_small, lookup
 from rollbook.operators.ordered import forward_fill
 from rollbook.operators.reduce import keep_last, record
-from rollbook.operators.shaping import columns_except, having
+from rollbook.operators.shaping import columns_except, having, with_costly_columns
 from rollbook.sources.exports import write_and_read_export
 from rollbook.sources.files import FileSet
 from rollbook.sources.layouts import EPISODES, STUDENT
@@ -144,9 +144,8 @@ def reduce_by_calendar(delivery: DataFrame) -> DataFrame:
 
     `text_order_wrong` marks the students for whom comparing the end dates as text picks another time.
     """
-    dated = delivery.withColumns(
-        {"start": parse_timestamp(F.col("start_date")), "end": parse_timestamp(F.col("end_date"))}
-    )
+    times = {"start": parse_timestamp(F.col("start_date")), "end": parse_timestamp(F.col("end_date"))}
+    dated = with_costly_columns(delivery, times)
     students = (
         having(dated, "local_student_id", "start")
         .groupBy(*STUDENT)

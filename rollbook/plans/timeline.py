@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_day, parse_timestamp
-from rollbook.operators.shaping import having
+from rollbook.operators.shaping import having, with_costly_columns
 
 DAYS_PER_PROGRAM_YEAR = 365
 
@@ -12,7 +12,7 @@ DAYS_PER_PROGRAM_YEAR = 365
 def episode_days(history: DataFrame) -> DataFrame:
     """The history records that have a student id, with their `start` and `end` as days, null where unreadable."""
     days = {"start": parse_day(F.col("lep_start_date")), "end": parse_day(F.col("lep_end_date"))}
-    return having(history, "local_student_id").withColumns(days)
+    return with_costly_columns(having(history, "local_student_id"), days)
 
 
 def final_exit(start: Column, end: Column) -> Column:
@@ -22,5 +22,5 @@ def final_exit(start: Column, end: Column) -> Column:
 
 def dated_tests(assessments: DataFrame) -> DataFrame:
     """The tests that have a student id and a readable date, which is added as `tested_at` and `test_day`."""
-    dated = assessments.withColumn("tested_at", parse_timestamp(F.col("oral_test_date")))
+    dated = with_costly_columns(assessments, {"tested_at": parse_timestamp(F.col("oral_test_date"))})
     return having(dated, "local_student_id", "tested_at").withColumn("test_day", F.col("tested_at").cast("date"))

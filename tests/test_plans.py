@@ -86,6 +86,11 @@ def test_rules_and_dates_need_no_python(plan, name):
     assert not re.search("Python|Arrow|Pandas", plan(name))
 
 
+@pytest.mark.parametrize(("name", "dates"), [("monthly_learner_census", 2), ("proficiency_transitions", 1)])
+def test_a_date_that_is_filtered_on_is_still_parsed_only_once(plan, name, dates):
+    assert plan(name).count("regexp_replace") == dates
+
+
 def test_filters_and_column_choices_reach_the_scan(plan):
     pushed = "".join(re.findall(r"PushedFilters: \[(.*?)\]", plan("purge_preview")))
     assert all(test in pushed for test in ("EqualTo(accommodation_code,1)", "LessThan(last_changed,2022-02-16"))
