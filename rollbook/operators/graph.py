@@ -18,6 +18,9 @@ cloudpickle.register_pickle_by_value(contraction)
 # The jumps of one pass share a single shuffle or broadcast of the nodes.
 JUMPS_PER_PASS = 3
 
+# Thin partitions are merged up to about this size, since a task contracts more the more edges it sees.
+EDGES_PER_TASK = 250_000
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow each `node` through `successor` to a node whose successor is null or that has no row.
@@ -68,8 +71,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     moves: list[DataFrame] = []
     remaining = materialize(_distinct_edges(edges))
-    while not moves or not remaining.isEmpty():
-        moves.append(materialize(_least_nearby(remaining, seed=len(moves))))
+    while (count := remaining.count()) or not moves:
+        in_full_tasks = remaining.coalesce(count // EDGES_PER_TASK + 1)
+        moves.append(materialize(_least_nearby(in_full_tasks, seed=len(moves))))
         for end in ("a", "b"):
             moved = lookup(remaining, moves[-1].withColumnRenamed("node", end), [end], "inner")
             remaining = moved.drop(end).withColumnRenamed("component", end)
