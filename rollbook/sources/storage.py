@@ -7,7 +7,7 @@ import posixpath
 import re
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,6 +118,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small new file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
 def literal_path(path: str) -> str:
     """`path` with the characters escaped that Spark's readers would take for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
