@@ -46,11 +46,7 @@ def beside_findings(docs: DataFrame, findings: DataFrame, how: str, also_by: Seq
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space, in order."""
-    spaced = text
-    for blank in WHITESPACE[1:]:
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    # Splitting at one plain character doesn't start the regular expression engine.
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(text, f"[{WHITESPACE}]"), "")
 
 
 def ascii_lower(text: Column) -> Column:

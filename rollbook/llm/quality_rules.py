@@ -6,27 +6,30 @@ are counted in a corpus; judging a text needs nothing but its own row.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import holds
-from rollbook.llm.corpus import WORD, array_sum, let, whole_text, words_of
+from rollbook.llm.corpus import WHITESPACE, WORD, array_sum, let, whole_text, words_of
 from rollbook.operators.reduce import record
 from rollbook.operators.shaping import having, with_costly_columns
+from rollbook.sources.storage import materialize
 
-# The classes of a word's characters, beside small or caseless letters and a last class for everything else:
-# capitals, digits, and the punctuation of prose.
-PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?¡¿'"()\p{Pd}\p{Pi}\p{Pf}、。，""")
-SYMBOLS = "#*$%&|<>"
+PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 
-REPEAT_WIDTH = 3
+# Small or caseless letters and white space, capitals, the punctuation of prose, and digits. All else is a fifth class.
+CHARACTER_CLASSES = (PLAIN_LETTERS, r"\p{Lu}\p{Lt}", r""".,;:!?¡¿'"()\p{Pd}\p{Pi}\p{Pf}、。，""", r"\p{N}")
 
+SYMBOLS = "#*$%&|<>"
 _SHARE_STEPS = 10_000
 
+# Enough for the words of the longest text that Spark can hold.
+_PLACE_BITS = 30
+
 
 @dataclass(frozen=True)
 class LanguageProfile:
@@ -61,9 +64,9 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.17
-    max_word_distance: float = 0.32
-    chance_allowance: float = 3.0
+    max_class_distance: float = 0.13
+    max_word_distance: float = 0.24
+    chance_allowance: float = 4.0
 
 
 def profile_languages(docs: DataFrame, profiling: Profiling = Profiling()) -> list[LanguageProfile]:
@@ -72,23 +75,17 @@ def profile_languages(docs: DataFrame, profiling: Profiling = Profiling()) -> li
     A character class gets its median share among the texts, so the junk in a corpus doesn't become the norm.
     """
     texts = having(docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")), "lang")
-    split = with_costly_columns(texts, {"words": words_of(F.col("text"))}).where(F.size("words") > 0)
-    counted = with_costly_columns(split, {"classes": _class_counts(F.col("words"))})
-    classes = [F.col("classes")[place] for place in range(len(MARKED_CLASSES) + 2)]
+    counted = with_costly_columns(texts.where(F.col("text") != ""), {"classes": _class_counts(F.col("text"))})
+    classes = [F.col("classes")[place] for place in range(len(CHARACTER_CLASSES) + 1)]
     # In whole steps, an exact median needs only one counter per step.
     medians = F.array(*[F.median(F.ceil(count / sum(classes) * _SHARE_STEPS)) for count in classes])
-    totals = counted.groupBy("lang").agg(F.sum(F.size("words")).alias("total"), medians.alias("medians"))
-    large = totals.where((F.col("total") >= profiling.min_words) & (F.array_max("medians") > 0))
-    languages = large.orderBy(F.desc("total"), "lang").take(profiling.max_languages)
+    typical = counted.groupBy("lang").agg(medians.alias("medians")).where(F.array_max("medians") > 0)
 
-    profiled = texts.where(F.col("lang").isin([language.lang for language in languages]))
-    common = sorted(_common_words(profiled, profiling).collect())
-    profiles = []
-    for lang, total, class_medians in languages:
-        counts = {word: count for own_lang, word, count in common if own_lang == lang}
-        word_shares = _shares([*counts.values(), total - sum(counts.values())])
-        profiles.append(LanguageProfile(lang, _shares(class_medians), tuple(counts), word_shares))
-    return profiles
+    languages = _common_words(texts, profiling).join(typical, "lang").where(F.col("total") >= profiling.min_words)
+    return [
+        LanguageProfile(lang, _shares(steps), tuple(words), _shares([*counts, total - sum(counts)]))
+        for lang, total, words, counts, steps in languages.sort(F.desc("total"), "lang").take(profiling.max_languages)
+    ]
 
 
 def assess(docs: DataFrame, profiles: Sequence[LanguageProfile], limits: Limits = Limits()) -> DataFrame:
@@ -117,7 +114,7 @@ def assess(docs: DataFrame, profiles: Sequence[LanguageProfile], limits: Limits
         "n_repeat_words": _words_in_repeated_windows(words),
     }
     measures = {name: count.cast("bigint") for name, count in counts.items()}
-    measures["nearest"] = F.when(F.size(words) >= max(limits.min_words, 1), _nearest_profile(words, profiles))
+    measures["nearest"] = F.when(F.size(words) >= max(limits.min_words, 1), _nearest_profile(text, words, profiles))
     measured = with_costly_columns(with_costly_columns(rows, {"words": words_of(text)}), measures)
 
     def too_far(distance: str, limit: float) -> Column:
@@ -157,51 +154,78 @@ def _shares(counts: Sequence[int]) -> tuple[float, ...]:
 
 
 def _common_words(texts: DataFrame, profiling: Profiling) -> DataFrame:
-    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    counts = words.where(F.length("word") <= profiling.longest_common_word).groupBy("lang", "word").count()
-    # As a computed column, the test for letters is made once per distinct word.
-    plain = with_costly_columns(counts, {"plain": ~F.col("word").rlike(f"[^{PLAIN_LETTERS}]")}).where("plain")
+    """For each `lang`: the `total` of its words, its common `words` and their `counts`."""
+    word = F.col("word")
+    split = with_costly_columns(texts, {"words": words_of(F.col("text"))}).withColumn("size", F.size("words"))
+    words = split.select("lang", "size", F.posexplode("words").alias("place", "word"))
+    # Each text's first word also carries the text's size, so the long words needn't be counted one by one.
+    short, first = F.length(word) <= profiling.longest_common_word, F.col("place") == 0
+    per_word = words.where(short | first).groupBy("lang", F.when(short, word).alias("word"))
+    counts = materialize(per_word.agg(F.count("*").alias("count"), F.sum(F.when(first, F.col("size"))).alias("sizes")))
+
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    return plain.withColumn("rank", rank).where(F.col("rank") <= profiling.common_words).select(*counts.columns)
+    ranked = counts.where(~word.rlike(f"[^{PLAIN_LETTERS}]")).withColumn("rank", rank)
+    listed = F.sort_array(F.collect_list(F.struct("rank", "word", "count")))
+    common = ranked.where(F.col("rank") <= profiling.common_words).groupBy("lang")
+    totals = counts.groupBy("lang").agg(F.sum("sizes").alias("total"))
+    return totals.join(common.agg(listed["word"].alias("words"), listed["count"].alias("counts")), "lang")
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sort the windows' 64-bit hashes with their places, so that equal windows become neighbours."""
+    """Equal windows of three words become neighbours when sorted.
+
+    Numbers sort many times faster than words do. So all windows are first sorted as numbers, with a rough hash in
+    the upper bits and the place in the lower. Only those that may recur are then sorted and compared by their words.
+    """
+    count, places = F.size(words) - 2, 1 << _PLACE_BITS
+
+    def as_windows(numbers: Column) -> Column:
+        # The first number less the second plus the third, which leaves the middle word's place in the lower bits.
+        differences = F.zip_with(F.slice(numbers, 1, count), F.slice(numbers, 2, count), lambda one, two: one - two)
+        return F.zip_with(differences, F.slice(numbers, 3, count), lambda difference, three: difference + three)
+
+    def spelt_out(number: Column) -> Column:
+        middle = number.bitwiseAND(places - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, middle, 3)).alias("words"), middle.alias("middle"))
+
+    windows = let(F.transform(words, lambda word, place: F.shiftleft(F.crc32(word), _PLACE_BITS) + place), as_windows)
+    suspects = F.transform(_alike_when_sorted(windows, lambda one, other: other < one + places), spelt_out)
+    middles = _alike_when_sorted(suspects, lambda one, other: one["words"] == other["words"], lambda own: own["middle"])
+    covered = F.flatten(F.transform(middles, lambda middle: F.array(middle - 1, middle, middle + 1)))
+    return F.when(count > 1, F.size(F.array_distinct(covered))).otherwise(0)
+
 
-    def covered(ordered: Column) -> Column:
-        hashes, places = ordered["hash"], ordered["place"]
-        pairs = F.arrays_zip(places.alias("one"), F.slice(places, 2, F.size(ordered)).alias("other"))
-        equal = let(hashes, lambda own: F.filter(pairs, lambda _, index: own[index] == F.get(own, index + 1)))
-        starts = let(equal, lambda own: F.array_union(own["one"], own["other"]))
-        spans = F.transform(starts, lambda start: F.array(*[start + step for step in range(REPEAT_WIDTH)]))
-        return F.size(F.array_distinct(F.flatten(spans)))
+def _alike_when_sorted(
+    values: Column, alike: Callable[[Column, Column], Column], pick: Callable[[Column], Column] = lambda own: own
+) -> Column:
+    """What `pick` gives for the values that are `alike` to a neighbour in sorted order, without repeats."""
 
-    def window(place: Column) -> Column:
-        own_hash = F.xxhash64(*[words[place + step] for step in range(REPEAT_WIDTH)])
-        return F.struct(own_hash.alias("hash"), place.alias("place"))
+    def both_if_alike(one: Column, other: Column) -> Column:
+        return F.when(alike(one, other), F.array(pick(one), pick(other))).otherwise(F.array())
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WIDTH), window)
-    return F.when(F.size(words) > REPEAT_WIDTH, let(F.sort_array(windows), covered)).otherwise(0)
+    pairs = let(F.sort_array(values), lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), both_if_alike))
+    return F.array_distinct(F.flatten(pairs))
 
 
-def _class_counts(words: Column) -> Column:
-    """Plain letters are removed first, so that the other classes are counted in the little that is left."""
+def _class_counts(text: Column) -> Column:
+    """The classes are removed one after the other, so each is counted in what the earlier ones have left."""
 
-    def count(characters: Column, rest: Column) -> Column:
-        marked = [F.regexp_count(rest, F.lit(f"[{members}]")) for members in MARKED_CLASSES]
-        return _with_remainder(F.array(F.length(characters) - F.length(rest), *marked), F.length(characters))
+    def counts_from(length: Column, rest: Column, classes: Sequence[str]) -> Column:
+        def with_later(left: Column) -> Column:
+            return F.concat(F.array(length - F.length(left)), counts_from(F.length(left), left, classes[1:]))
 
-    def count_all(characters: Column) -> Column:
-        return let(F.regexp_replace(characters, f"[{PLAIN_LETTERS}]+", ""), lambda rest: count(characters, rest))
+        return let(F.regexp_replace(rest, f"[{classes[0]}]+", ""), with_later) if classes else F.array(length)
 
-    return let(F.concat_ws("", words), count_all)
+    # Most of the first class goes in a quick step of its own: listed characters match faster than properties.
+    unusual = F.regexp_replace(text, f"[{ascii_lowercase}{WHITESPACE}]+", "")
+    return counts_from(F.length(text), unusual, CHARACTER_CLASSES)
 
 
 def _with_remainder(counts: Column, total: Column) -> Column:
     return let(counts, lambda own: F.array_append(own, total - array_sum(own, "int")))
 
 
-def _nearest_profile(words: Column, profiles: Sequence[LanguageProfile]) -> Column:
+def _nearest_profile(text: Column, words: Column, profiles: Sequence[LanguageProfile]) -> Column:
     """A struct of `word_distance`, `class_distance` and `profile_lang`; null without profiles."""
     fields = "lang: string, class_shares: array<double>, common_words: array<string>, word_shares: array<double>"
     known = F.from_json(F.lit(json.dumps([asdict(profile) for profile in profiles])), f"array<struct<{fields}>>")
@@ -209,16 +233,16 @@ def _nearest_profile(words: Column, profiles: Sequence[LanguageProfile]) -> Colu
     candidates = F.filter(known, lambda profile: ~has_own | (profile["lang"] == F.col("lang")))
     all_common = sorted({word for profile in profiles for word in profile.common_words})
 
-    def compare(text: Column, profile: Column) -> Column:
-        hits = text["common"]
+    def compare(own: Column, profile: Column) -> Column:
+        hits = own["common"]
         counts = F.transform(profile["common_words"], lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
         return F.struct(
             jensen_shannon(_with_remainder(counts, F.size(words)), profile["word_shares"]).alias("word_distance"),
-            jensen_shannon(text["classes"], profile["class_shares"]).alias("class_distance"),
+            jensen_shannon(own["classes"], profile["class_shares"]).alias("class_distance"),
             profile["lang"].alias("profile_lang"),
         )
 
     summary = F.struct(
-        F.filter(words, lambda word: word.isin(all_common)).alias("common"), _class_counts(words).alias("classes")
+        F.filter(words, lambda word: word.isin(all_common)).alias("common"), _class_counts(text).alias("classes")
     )
-    return let(summary, lambda text: F.array_min(F.transform(candidates, lambda profile: compare(text, profile))))
+    return let(summary, lambda own: F.array_min(F.transform(candidates, lambda profile: compare(own, profile))))
