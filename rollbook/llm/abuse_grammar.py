@@ -24,6 +24,7 @@ from rollbook.llm.transducers import Arc, Machine, Transducer, compose
 Role = IntEnum("Role", "OTHER BREAK INSULT VIOLENCE INTENT TARGET NEGATION REPORT ATTACK", start=0)
 
 # Everyday words for each role in English, German, French and Spanish. Further insults are learned from labels.
+# Words that mean something else in another of these languages are left out.
 SEED_WORDS = {
     Role.BREAK: ". but however aber sondern mais pero sino",
     Role.INSULT: """
@@ -38,7 +39,7 @@ SEED_WORDS = {
         égorger frapper tuer
         apuñalar golpear matar""",
     Role.INTENT: "going gonna i'll shall we'll will werde werden allons vais vamos voy",
-    Role.TARGET: "you you're your yourself dich dir du euch te toi tu vous eres tú usted",
+    Role.TARGET: "you you're your yourself bist dich dir euch toi tu vous eres tú usted",
     Role.NEGATION: """
         ain't aren't didn't doesn't don't isn't never no nobody not wasn't weren't won't wouldn't
         kein keine nicht nie niemals

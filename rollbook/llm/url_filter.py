@@ -84,8 +84,9 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     """Learn from `url`s that are known to be `blocked` or not. Returns a stored table of rules, perhaps empty.
 
     A rule has its sorted `tokens`, its `support` and `confidence`, and the rarest of its tokens as its index `key`.
-    Rules that only add tokens to another rule are left out. Rows with a null are ignored. A URL that repeats counts
-    once, and as blocked if any of its rows says so.
+    A rule must reach the minimum support even without the URLs that a broader or shorter rule explains, which
+    prunes variants and coincidences. Rows with a null are ignored. A URL that repeats counts once, and as blocked
+    if any of its rows says so.
     """
     per_url = having(labelled, "url", "blocked").groupBy("url").agg(F.max("blocked").alias("blocked"))
     examples = materialize(per_url.select("url", "blocked", url_tokens(F.col("url")).alias("own_tokens")))
@@ -104,8 +105,9 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     measured = _matches(examples, index).groupBy("tokens", "key").agg(*measures)
     confident = materialize(measured.where(F.col("confidence") >= mining.min_confidence))
 
-    implied = _matches(confident.select(F.col("tokens").alias("own_tokens")), confident).where("own_tokens != tokens")
-    return materialize(lookup(confident, implied.select(F.col("own_tokens").alias("tokens")), ["tokens"], "anti"))
+    breadth = F.rank().over(Window.partitionBy("url").orderBy(F.desc("support"), F.size("tokens")))
+    explained = _matches(examples.where("blocked"), confident).withColumn("rank", breadth).where(F.col("rank") == 1)
+    return materialize(explained.groupBy(*confident.columns).count().where(F.col("count") >= needed).drop("count"))
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: DataFrame) -> DataFrame:
