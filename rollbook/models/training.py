@@ -61,7 +61,7 @@ def roc_report(scored: DataFrame, outcome: str, probability: str) -> dict[str, f
     area = None
     if positives and negatives:
         labelled = scored.withColumn("label", F.col(outcome).cast("double"))
-        area = BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(labelled)
+        area = BinaryClassificationEvaluator(rawPredictionCol=probability, numBins=0).evaluate(labelled)
     return {"positives": positives, "negatives": negatives, "area_under_roc": area}
 
 

@@ -14,6 +14,7 @@ from rollbook.models.duplicates import duplicate_match_model, score_pairs
 from rollbook.models.exits import PREDICTION_DAY, exit_likelihood_model, predict_exits
 from rollbook.models.forecast import forecast_scores, next_score_forecast
 from rollbook.models.proficiency import LEVELS, predict_levels, proficiency_level_model, propose_levels
+from rollbook.models.training import roc_report
 from rollbook.operators.changes import update_where
 from rollbook.sources.layouts import ASSESSMENTS, HISTORY, MASTER, RESULTS, TICKETS
 from rollbook.sources.tables import read_extract, read_table
@@ -112,3 +113,9 @@ def test_one_child_ranks_above_twins(spark, large_dir, tmp_path):
     assert area >= 0.72
     assert stored_report(tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.005)
     assert LogisticRegressionModel.load(f"{tmp_path}/model").numClasses == 2
+
+
+def test_the_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
+    outcome = (F.col("id") % 2 == 1).alias("outcome")
+    scored = spark.range(20_000).select(outcome, (F.col("id") / 20_000).alias("chance"))
+    assert roc_report(scored, "outcome", "chance")["area_under_roc"] == pytest.approx(10_001 / 20_000, abs=1e-9)
