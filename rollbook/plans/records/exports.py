@@ -15,6 +15,9 @@ from rollbook.sources.tables import read_table
 
 ARCHIVE_FOLDERS = ("district", "run_date")
 
+# Spark pads a file's number to five digits only. Within a folder of this many, all numbers are equally long.
+FILES_PER_FOLDER = 10_000
+
 
 def history_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the history, exactly as it was sent, as CSV by district, and return what the files give back."""
@@ -25,16 +28,20 @@ def history_csv_export(spark: SparkSession, data_dir: str, output: str | None =
     return read_export(spark, output, history.schema).select("row_id", "district", *fields)
 
 
-def export_by_entry_date(history: DataFrame, output: str, newest_first: bool = True) -> DataFrame:
+def export_by_entry_date(
+    history: DataFrame, output: str, newest_first: bool = True, files_per_folder: int = FILES_PER_FOLDER
+) -> DataFrame:
     """Write all records as CSV, sorted by `entry_date` and numbered in `line_no`, and return them.
 
-    Undated records come last in either direction. Each range of the sort is one file, and the files' names
-    follow the ranges.
+    Undated records come last in either direction. Each range of the sort is one file, and the files' paths
+    follow the ranges, however many there are.
     """
     dated = history.withColumn("entry_date", parse_timestamp(F.col("first_entry_dt")))
     numbered = number_rows(dated, [nulls_last(F.col("entry_date"), newest_first), "row_id"], "line_no")
+    folder = F.format_string("%010d", F.floor(F.spark_partition_id() / files_per_folder))
+    filed = numbered.withColumn("ranges", folder).sortWithinPartitions("ranges", "line_no")
     with staged(history.sparkSession, output) as staging:
-        numbered.write.options(**EXPORT_OPTIONS).csv(staging)
+        filed.write.partitionBy("ranges").options(**EXPORT_OPTIONS).csv(staging)
     return numbered
 
 

@@ -19,11 +19,11 @@ from tests.builders import exported_rows, frame, rows_of
 def test_sorted_files_follow_the_line_numbers_in_name_order(spark, configure, sample_dir, tmp_path, newest_first):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     history = read_table(spark, sample_dir, HISTORY)
-    export_by_entry_date(history, f"{tmp_path}/out", newest_first)
+    export_by_entry_date(history, f"{tmp_path}/out", newest_first, files_per_folder=2)
 
     rows = exported_rows(tmp_path / "out")
     dates = sorted((row["entry_date"] for row in rows if row["entry_date"]), reverse=newest_first)
-    assert len(list((tmp_path / "out").rglob("*.csv"))) > 1
+    assert [len(list(folder.glob("*.csv"))) for folder in (tmp_path / "out").glob("ranges=000000000?")] == [2] * 4
     assert [int(row["line_no"]) for row in rows] == list(range(1, history.count() + 1))
     assert [row["entry_date"] for row in rows] == dates + [""] * (len(rows) - len(dates))
 
