@@ -1,7 +1,8 @@
 """Holding back deliveries that are well-formed, but unlike what the district usually sends.
 
 A file is described by measures: its size, each field's share of blanks, and the share of each watched code. What
-is usual for a measure is its median over the district's files of the feed, which a few bad files don't move.
+is usual for a measure is its median over the district's files of the feed, which a few bad files don't move. A
+district with few files borrows from all districts' files of the feed, so every file gets a score.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.learners import DENIAL_CODE, ENGLISH_CODE, ENGLISH_NAMES, PERMISSION_STATUSES, ROSTER_STATUSES
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import broadcast_if_small, lookup
 from rollbook.operators.shaping import clear_tokens, stack
 from rollbook.plans.consolidation.assessments import RANKED_LEVELS
 from rollbook.plans.consolidation.history import ACTIVE_STATUS
@@ -37,6 +38,7 @@ WATCHED_CODES = {
 }
 
 FILE = ("file_id", "district", "feed", "file_name")
+SERIES = ("district", "feed", "measure")
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
@@ -53,8 +55,9 @@ class Tolerance:
     deviations: float = 5.0
     # The least difference in a share, or in the logarithm of the size.
     difference: float = 0.3
-    # With fewer files than this, nothing is usual yet.
-    baseline_files: int = 5
+    # A district's spread is the feed's typical one for this many of its files, and its own for the rest. Among so
+    # few, one bad file would widen the quartiles enough to hide itself.
+    borrowed_files: int = 4
 
 
 USUAL_TOLERANCE = Tolerance()
@@ -89,6 +92,38 @@ def _measure_well_formed(files: DataFrame) -> DataFrame:
     return materialize(measured.join(checked.where("well_formed"), "file_id", "semi"))
 
 
+def _baselines(measures: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Per district and measure: its `baseline_files`, what is `usual`, and the `spread` to be expected around that.
+
+    Districts scatter around their feed's level, and files around their district's. The more other files a district
+    has, the more its own median counts, and the less uncertain that is. A first file is thus held against the whole
+    feed, with all the room that districts differ by.
+    """
+    files, feed_measure = F.col("baseline_files"), ["feed", "measure"]
+    # The two values in the middle differ if the number of files is even.
+    quantiles = F.percentile_approx("value", [0.25, 0.5, 0.5 + 1e-9, 0.75])
+    spread = (quantiles[3] - quantiles[0]) / _QUARTILE_RANGE
+    districts = measures.groupBy(*SERIES).agg(
+        F.count("*").alias("baseline_files"), quantiles[1].alias("low"), quantiles[2].alias("high"), spread.alias("own")
+    )
+    levels = measures.groupBy(*feed_measure).agg(quantiles[1].alias("level"), spread.alias("between"))
+    typical_spread = F.percentile_approx(F.when(files > 2, F.col("own")), 0.5)
+    pooled = districts.groupBy(*feed_measure).agg(typical_spread.alias("pooled"))
+    feeds = broadcast_if_small(materialize(levels.join(pooled, feed_measure)))
+
+    level, between = F.col("level"), F.hypot("between", _LEAST_SIZE_SPREAD)
+    trust = F.greatest(1 - tolerance.borrowed_files / files, F.lit(0.0))
+    within = trust * F.col("own") + (1 - trust) * F.coalesce("pooled", "between")
+    own_weight = F.coalesce(F.try_divide((files - 1) * between**2, (files - 1) * between**2 + within**2), F.lit(0.0))
+    median = F.least(F.greatest(level, "low"), "high")
+    return lookup(districts, feeds, feed_measure).select(
+        *SERIES,
+        files,
+        (level + own_weight * (median - level)).alias("usual"),
+        F.sqrt(within**2 + (1 - own_weight) * between**2).alias("spread"),
+    )
+
+
 def rate_deliveries(files: DataFrame, tolerance: Tolerance = USUAL_TOLERANCE) -> DataFrame:
     """One row per file that is readable and has all its headers and some records.
 
@@ -96,27 +131,18 @@ def rate_deliveries(files: DataFrame, tolerance: Tolerance = USUAL_TOLERANCE) ->
     names those that are. An archive member without records is abnormal however much sizes vary.
     """
     measures = _measure_well_formed(files)
-    series = ("district", "feed", "measure")
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
-    baselines = measures.groupBy(*series).agg(
-        F.count("*").alias("baseline_files"),
-        quartiles[1].alias("usual"),
-        ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE).alias("spread"),
-    )
-
     value, usual, is_size = F.col("value"), F.col("usual"), F.col("is_size")
     # A small file's shares scatter by chance alone.
     share = F.least(F.greatest((value + usual) / 2, F.lit(_LEAST_SHARE)), F.lit(1 - _LEAST_SHARE))
     chance = F.when(is_size, _LEAST_SIZE_SPREAD).otherwise(F.sqrt(share * (1 - share) / F.col("records")))
-    established = F.col("baseline_files") >= tolerance.baseline_files
-    deviation = F.when(established, F.abs(value - usual) / F.hypot("spread", chance))
+    deviation = F.abs(value - usual) / F.hypot("spread", chance)
     improbable = (deviation >= tolerance.deviations) | (F.col("records") == 0)
-    abnormal = established & improbable & (F.abs(value - usual) >= tolerance.difference)
+    abnormal = improbable & (F.abs(value - usual) >= tolerance.difference)
     odd_size = F.format_string("%s: %.0f, usually %.0f", "measure", F.expm1(value), F.expm1(usual))
     odd_share = F.format_string("%s: %.0f%%, usually %.0f%%", "measure", value * 100, usual * 100)
     reasons = F.collect_list(F.when(abnormal & is_size, odd_size).when(abnormal, odd_share))
     return (
-        lookup(measures, baselines, series)
+        lookup(measures, _baselines(measures, tolerance), SERIES)
         .groupBy(*FILE)
         .agg(
             F.sum(F.when(is_size, F.col("records"))).alias("record_count"),

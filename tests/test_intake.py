@@ -158,22 +158,23 @@ def test_only_the_abnormal_deliveries_are_held_back(spark, tmp_path):
     files = [delivery("north", size=40), delivery("north", language=None), delivery("north", statuses=["0"])]
     files += [delivery("north") for _ in range(12)]
     files += [delivery("small", size=20, statuses=["0"]) for _ in range(6)]
-    files += [delivery("new"), delivery("new", size=2)]
+    files += [delivery("first", size=100), delivery("new"), delivery("new", size=2)]
     ratings = hold_back_deliveries(frame(spark, INBOX, "district feed file_bytes", *files), str(tmp_path))
 
     reasons = dict(rows_of(ratings.where("held_back"), "file_id reasons"))
-    assert ratings.count() == len(files) and list(reasons) == [1, 2, 3]
+    assert ratings.count() == len(files) and list(reasons) == [1, 2, 3, len(files)]
+    assert ratings.where("deviation IS NULL").isEmpty() and reasons[len(files)].startswith("records: ")
     assert reasons[1].startswith("records: 4")
     assert reasons[2] == "home_language blank: 100%, usually 0%"
     assert "lep_status = 0: 100%" in reasons[3]
     assert rows_of(spark.read.parquet(f"{tmp_path}/held_back"), "file_id file_bytes") == [
-        (number, data) for number, (_, _, data) in enumerate(files[:3], 1)
+        (number, data) for number, (_, _, data) in enumerate(files, 1) if number in reasons
     ]
 
 
 def test_exactly_the_well_formed_deliveries_are_rated(spark, data_dir):
     ratings = abnormal_delivery_detection(spark, data_dir)
-    assert rows_of(ratings, "file_id") == sorted(
+    assert rows_of(ratings.where("deviation >= 0"), "file_id") == sorted(
         (file.file_id,) for file in inbox(data_dir) if screened(file)["verdict"] == "ok"
     )
 
