@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import holds
 from rollbook.functions.text import column
-from rollbook.operators.joins import not_matching
+from rollbook.operators.joins import salted_lookup
 from rollbook.operators.shaping import require_columns
 
 
@@ -26,9 +26,14 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, A
     )
 
 
-def delete_matching(rows: DataFrame, condition: Column, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def delete_matching(
+    rows: DataFrame, condition: Column, other: DataFrame, keys: Sequence[str], salt_by: Sequence[str] = ()
+) -> DataFrame:
     """What is left without the rows for which `condition` holds and whose key occurs in `other`.
 
-    Only the rows that meet the condition are joined, so the bulk of the table is never shuffled.
+    Only the rows that meet the condition are joined, so the bulk of the table is never shuffled. They are
+    spread by the columns `salt_by`, or else by all.
     """
-    return rows.where(~holds(condition)).unionByName(not_matching(rows.where(condition), other, keys))
+    doomed = other.select(*map(column, keys)).distinct()
+    spared = salted_lookup(rows.where(condition), doomed, keys, "anti", salt_by or rows.columns)
+    return rows.where(~holds(condition)).unionByName(spared)

@@ -76,6 +76,12 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(table) if size <= limit_bytes else table
 
 
+def sized_for_lookup(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """`broadcast_if_small` for a stored table that may well be huge. If its files exceed the limit, it isn't read."""
+    file_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored if file_bytes > limit_bytes else broadcast_if_small(stored, limit_bytes)
+
+
 def salt(number: str) -> Column:
     """One of `SALTS` values, from an integer id column, and the same whenever a task is run again.
 
@@ -106,6 +112,18 @@ def salted_join(
     return lookup(copies, salted, [*keys, "_salt"], how, nulls_match=True).drop("_salt")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]
+) -> DataFrame:
+    """A `lookup` that spreads a hot key by the columns `salt_by`, even if its rows all lie in one input split.
+
+    The table's rows are copied only for the salts that their key really has. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*map(column, salt_by)), F.lit(SALTS)))
+    copies = lookup(salted.select(*map(column, keys), "_salt").distinct(), table, keys, "inner")
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def attach_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], salt_by: str = "row_id"
 ) -> DataFrame:

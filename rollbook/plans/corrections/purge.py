@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import on_day
 from rollbook.operators.changes import delete_matching
-from rollbook.operators.joins import flag_matching, lookup, matching, not_matching
-from rollbook.operators.shaping import having
+from rollbook.operators.joins import broadcast_if_small, flag_matching, lookup, matching, salted_lookup
+from rollbook.operators.shaping import columns_except, having, split_on_null
 from rollbook.plans.corrections.rewrite import Correction, back_up, publish_table, write_audit
 from rollbook.plans.corrections.tickets import of_kind
 from rollbook.sources.layouts import ACCOMMODATIONS, MASTER, TICKETS
-from rollbook.sources.storage import new_folder
+from rollbook.sources.storage import materialize, new_folder
 from rollbook.sources.tables import Table, open_stored, read_table, table_path
 
+EDIT = ("accommodation_code", "changed_on")
+
 # A purge ticket deletes either all or none of the rows that agree in these.
-ASSIGNMENT = ("student_id", "accommodation_code", "changed_on")
+ASSIGNMENT = ("student_id", *EDIT)
+
+# What tells the rows of one assignment apart, without reading the long remarks.
+_SALT_BY = ("last_changed", "last_changed_by", "assessment_type")
 
 BULK_EDIT_STUDENTS = 25
 
@@ -49,12 +54,10 @@ def with_change_day(accommodations: DataFrame) -> DataFrame:
 
 
 def preview_purge(accommodations: DataFrame, master: DataFrame, edit: Edit) -> DataFrame:
-    """The rows that the purge would delete, once per inactive record of their student and with its `district`.
-
-    Both sides come straight from filtered scans, so adaptive execution can split a hot student on either.
-    """
-    edited = accommodations.where(edit.covers())
-    return inactive_records(master).select("student_id", "district").join(edited, "student_id")
+    """The rows that the purge would delete, once per inactive record of their student and with its `district`."""
+    inactive = inactive_records(master).select("student_id", "district")
+    shown = salted_lookup(accommodations.where(edit.covers()), inactive, ["student_id"], "inner", _SALT_BY)
+    return shown.select(*inactive.columns, *columns_except(accommodations, "student_id"))
 
 
 def purge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +74,9 @@ def purge_accommodations(
     The table is published only if its rows and those of the backup add up to the input's.
     """
     table = open_stored(spark, accommodations, ACCOMMODATIONS)
-    inactive = inactive_records(open_stored(spark, master, MASTER))
-    backup = back_up(matching(table.where(edit.covers()), inactive, ["student_id"]), output)
-    surviving = delete_matching(table, edit.covers(), backup, ["student_id"])
+    inactive = inactive_records(open_stored(spark, master, MASTER)).select("student_id").distinct()
+    backup = back_up(salted_lookup(table.where(edit.covers()), inactive, ["student_id"], "semi", _SALT_BY), output)
+    surviving = delete_matching(table, edit.covers(), backup, ["student_id"], _SALT_BY)
     return Correction(publish_table(surviving, output, table.count() - backup.count()), backup)
 
 
@@ -83,35 +86,50 @@ def accommodation_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return purge_accommodations(spark, *inputs, MISTAKEN_EDIT, new_folder(spark, "purge")).table
 
 
-def ticketed_rows(accommodations: DataFrame, master: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The accommodations that purge tickets delete, each with the earliest `request_id` that does.
+def _ticketed_edits(tickets: DataFrame) -> DataFrame:
+    """The kinds and days that purge tickets name. The calendar keeps them few, however many tickets there are."""
+    return broadcast_if_small(materialize(of_kind(tickets, "purge").select(*EDIT).distinct()))
+
+
+def _judged_rows(accommodations: DataFrame, master: DataFrame, tickets: DataFrame, edits: DataFrame) -> DataFrame:
+    """The rows of the `edits`, each with the earliest `request_id` that deletes it, or null.
 
     A ticket names a kind, a day, and the district in which the student must be inactive. It is decided once per
     `ASSIGNMENT`, so neither repeated rows nor a student known to several districts multiply anything.
     """
-    edit = ("accommodation_code", "changed_on")
-    purges = of_kind(tickets, "purge").groupBy("district", *edit).agg(F.min("request_id").alias("request_id"))
+    purges = of_kind(tickets, "purge").groupBy("district", *EDIT).agg(F.min("request_id").alias("request_id"))
     inactive = inactive_records(master).select("student_id", "district").distinct()
-    named = matching(with_change_day(accommodations), purges, edit)
+    named = materialize(lookup(with_change_day(accommodations), edits, EDIT, "semi"))
     decided = (
         lookup(named.select(*ASSIGNMENT).distinct(), inactive, ["student_id"], "inner")
-        .transform(lookup, purges, ["district", *edit], "inner")
+        .transform(lookup, purges, ["district", *EDIT], "inner")
         .groupBy(*ASSIGNMENT)
         .agg(F.min("request_id").alias("request_id"))
     )
-    return lookup(named, decided, ASSIGNMENT, "inner").drop("changed_on")
+    return salted_lookup(named, decided, ASSIGNMENT, "left", _SALT_BY).drop("changed_on")
+
+
+def ticketed_rows(accommodations: DataFrame, master: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The accommodations that purge tickets delete, each with the earliest `request_id` that does."""
+    return having(_judged_rows(accommodations, master, tickets, _ticketed_edits(tickets)), "request_id")
 
 
 def apply_purge_tickets(accommodations: DataFrame, master: DataFrame, tickets: DataFrame, output: str) -> Correction:
-    """Apply all purge tickets in one rewrite. The audit has each ticket's `deleted_rows` and `student_count`."""
-    backup = back_up(ticketed_rows(accommodations, master, tickets), output)
+    """Apply all purge tickets in one rewrite. The audit has each ticket's `deleted_rows` and `student_count`.
+
+    The rows of kinds and days that no ticket names are copied without a shuffle.
+    """
+    edits = _ticketed_edits(tickets)
+    doomed, spared = split_on_null(materialize(_judged_rows(accommodations, master, tickets, edits)), "request_id")
+    backup = back_up(doomed, output)
     deleted = backup.groupBy("request_id").agg(
         F.count("*").alias("deleted_rows"), F.count_distinct("student_id").alias("student_count")
     )
     filed = of_kind(tickets, "purge").select("request_id", "district").distinct()
     audit = write_audit(filed.join(deleted, "request_id", "left").fillna(0), output)
 
-    surviving = not_matching(with_change_day(accommodations), with_change_day(backup), ASSIGNMENT).drop("changed_on")
+    unnamed = lookup(with_change_day(accommodations), edits, EDIT, "anti").drop("changed_on")
+    surviving = unnamed.unionByName(spared.drop("request_id"))
     return Correction(publish_table(surviving, output, accommodations.count() - backup.count()), backup, audit)
 
 

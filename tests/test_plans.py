@@ -3,13 +3,14 @@
 import io
 import re
 from contextlib import redirect_stdout
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.catalog import ready_made
-from rollbook.operators.joins import broadcast_if_small, lookup, salted_join
+from rollbook.operators.joins import broadcast_if_small, lookup, salted_join, salted_lookup
 
 FUNCTIONS = ready_made()
 
@@ -120,6 +121,24 @@ def test_a_salted_join_spreads_a_key_that_is_hot_on_the_right(spark, configure,
     assert sum(sizes) == 100_000 and max(sizes) < 20_000
 
 
+def test_a_salted_lookup_spreads_a_hot_key_that_lies_in_one_split(spark, configure, skewed):
+    configure({"spark.sql.adaptive.enabled": False})
+    found = salted_lookup(skewed.coalesce(1), spark.range(1).toDF("key"), ["key"], "semi", ["id"])
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 20_000
+
+
+def test_the_ticket_purge_never_shuffles_the_whole_table(spark, sample_dir, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    FUNCTIONS["batch_purge"](spark, sample_dir)
+    steps = [line for line in "".join(plans).splitlines() if not re.search("- (Project|Filter) ", line)]
+    readers = [above for above, line in pairwise(steps) if "accommodations.parquet" in line]
+    assert len(readers) == 2 and all("BroadcastHashJoin" in reader for reader in readers)
+    assert re.search(r"SortMergeJoin .*_salt.*LeftOuter", "".join(plans))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, skewed):
     table = spark.range(1000).toDF("key")
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, broadcast_if_small(table), ["key"], "semi"))
