@@ -59,27 +59,29 @@ def _jump(moving: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give every `node` of the undirected edges (`a`, `b`) a `component`, which is the id of one of its members.
 
     Ids are bigints. Nodes that are linked to nothing but themselves are left out.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020): in each pass every node moves to the nearby node with the least hash, and the graph shrinks by a
-    constant factor. Here "nearby" is whatever one partition's edges connect, which saves the many last passes
-    over a small rest. The hash is seeded by the pass, and no task needs all edges of a node.
+    constant factor. Here "nearby" is whatever one partition's edges connect. The hash is seeded by the pass,
+    and no task needs all edges of a node. Once at most `edges_per_task` are left, one task finishes them, which
+    saves the many last passes over a small rest.
     """
     moves: list[DataFrame] = []
     remaining = materialize(_distinct_edges(edges))
-    while (count := remaining.count()) or not moves:
-        in_full_tasks = remaining.coalesce(count // EDGES_PER_TASK + 1)
-        moves.append(materialize(_least_nearby(in_full_tasks, seed=len(moves))))
+    while (count := remaining.count()) > min(edges_per_task, contraction.EDGES_AT_A_TIME):
+        offers = _local_offers(remaining.coalesce(count // edges_per_task + 1), seed=len(moves))
+        moves.append(materialize(offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))))
         for end in ("a", "b"):
             moved = lookup(remaining, moves[-1].withColumnRenamed("node", end), [end], "inner")
             remaining = moved.drop(end).withColumnRenamed("component", end)
         remaining = materialize(_distinct_edges(remaining))
 
-    components = moves.pop()
+    last_offers = _local_offers(remaining.coalesce(1), seed=len(moves))
+    components = materialize(last_offers.select("node", F.col("offer").alias("component")))
     for move in reversed(moves):
         followed = lookup(move, components.toDF("component", "final"), ["component"])
         components = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
@@ -91,7 +93,6 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _least_nearby(edges: DataFrame, seed: int) -> DataFrame:
+def _local_offers(edges: DataFrame, seed: int) -> DataFrame:
     hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-    offers = hashed.mapInArrow(contraction.local_offers, contraction.OFFER_SCHEMA)
-    return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))
+    return hashed.mapInArrow(contraction.local_offers, contraction.OFFER_SCHEMA)

@@ -211,7 +211,8 @@ def test_a_task_offers_each_node_the_least_hash_that_it_is_connected_to(edges):
 
 
 @pytest.mark.parametrize("few_partitions", [True, False])
-def test_components_hold_exactly_the_connected_nodes(spark, configure, random, few_partitions):
+@pytest.mark.parametrize("edges_per_task", [20, 1000])
+def test_components_hold_exactly_the_connected_nodes(spark, configure, random, few_partitions, edges_per_task):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": few_partitions})
     path = random.sample(range(1000, 2000), 150)
     edges = [
@@ -223,7 +224,7 @@ def test_components_hold_exactly_the_connected_nodes(spark, configure, random, f
     edges += [(random.randrange(200), random.randrange(200)) for _ in range(120)]
     groups = connected_groups([edge for edge in edges if None not in edge and edge[0] != edge[1]])
 
-    components = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    components = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task)
     found = dict(components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect())
     assert sorted(found.values()) == sorted(map(sorted, groups))
     assert all(component in members for component, members in found.items())
