@@ -12,20 +12,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.catalog import ready_made
-from rollbook.defaults import ASSESSMENT_FILE_MASK, AS_OF, EPISODE_FILE_MASK
+from rollbook.defaults import AS_OF, EPISODE_FILE_MASK
 from rollbook.errors import JobError
-from rollbook.plans.consolidation.assessments import ORAL_TEST, run_conformance
+from rollbook.plans.consolidation.assessments import ORAL_TEST, ColumnMapping, run_conformance
+from rollbook.plans.consolidation.backfill import backfill_roster
 from rollbook.plans.consolidation.episodes import EpisodeOptions, export_episodes
 from rollbook.plans.consolidation.history import HistoryOptions, export_history
+from rollbook.plans.consolidation.imports import import_mapped_tests, load_mappings, run_assessment_inbox
 from rollbook.plans.consolidation.nightly import run_nightly
 from rollbook.plans.consolidation.roster import export_roster
 from rollbook.plans.corrections.duplicates import merge_histories, remove_duplicates
+from rollbook.plans.corrections.merging import merge_students
 from rollbook.plans.corrections.purge import Edit, apply_purge_tickets, purge_accommodations
 from rollbook.plans.corrections.reassignment import Reassignment, apply_tickets, reassign_results, replay_tickets
 from rollbook.plans.corrections.upserts import upsert_oral_results, upsert_students
 from rollbook.plans.intake.anomalies import hold_back_deliveries
 from rollbook.plans.intake.checks import validate_deliveries
 from rollbook.session import get_session
+from rollbook.sources.deliveries import Inbox
 from rollbook.sources.exports import sent_headers
 from rollbook.sources.files import DISTRICT_FOLDER, FileSet
 from rollbook.sources.layouts import (
@@ -61,6 +65,7 @@ TABLE_JOBS = {
     "purge-tickets": (apply_purge_tickets, [ACCOMMODATIONS, MASTER, TICKETS]),
     "remove-duplicates": (remove_duplicates, [RESULTS]),
     "merge-histories": (merge_histories, [RESULTS, TICKETS]),
+    "merge-students": (merge_students, [MASTER, RESULTS, ACCOMMODATIONS, TICKETS]),
     "upsert-students": (upsert_students, [MASTER, STUDENTS]),
     "upsert-results": (upsert_oral_results, [RESULTS, ASSESSMENTS, MASTER]),
 }
@@ -85,7 +90,7 @@ def _extract(given: Namespace, name: str) -> Table | FileSet:
     source = getattr(given, name)
     if given.district is None and DISTRICT_FOLDER not in source:
         return source
-    return FileSet(source, given.district, multiline=not given.single_line)
+    return FileSet(source, given.district)
 
 
 def _headers(given: Namespace, *layouts: Layout) -> dict[str, str] | None:
@@ -112,19 +117,51 @@ def episodes(spark: SparkSession, given: Namespace) -> None:
     export_episodes(spark, source, given.as_of, given.output, mask=given.mask, options=options, headers=headers)
 
 
+def _inbox(given: Namespace) -> Inbox:
+    return given.inbox_files or {feed: FileSet(path) for feed, path in given.folders}
+
+
+def _mapping(given: Namespace) -> ColumnMapping:
+    [mapping, *others] = load_mappings(given.mapping) if given.mapping else [ORAL_TEST]
+    if others:
+        raise JobError(f"{given.command} takes one mapping; import-tests takes several")
+    return mapping
+
+
 def assessments(spark: SparkSession, given: Namespace) -> None:
-    """Map the unprocessed oral test files to the standard layout, and check them."""
-    mapping = replace(ORAL_TEST, test_date=None) if given.default_date else ORAL_TEST
-    inputs = _extract(given, "assessments"), given.student_master
-    run_conformance(spark, *inputs, given.output, mask=given.mask, mapping=mapping, default_date=given.default_date)
+    """Map a test's unprocessed files to the standard layout, and check them."""
+    mapping = _mapping(given)
+    if given.default_date:
+        mapping = replace(mapping, test_date=None, default_date=given.default_date)
+    inputs, mask = (_extract(given, "assessments"), given.student_master), given.mask or mapping.mask
+    run_conformance(spark, *inputs, given.output, mask=mask, mapping=mapping, headers=dict(given.headers))
+
+
+def assessment_inbox(spark: SparkSession, given: Namespace) -> None:
+    """Export the accepted records of all unprocessed test files. Give the same --output again to resume."""
+    inputs = _inbox(given), given.student_master
+    report = run_assessment_inbox(spark, *inputs, given.output, _mapping(given), dict(given.headers))
+    report.groupBy("outcome").count().show()
+
+
+def import_tests(spark: SparkSession, given: Namespace) -> None:
+    """Export the files of several tests, each by its entry in a mapping file."""
+    files = {ASSESSMENTS.feed: FileSet(given.files, given.district)}
+    report = import_mapped_tests(spark, files, load_mappings(given.mapping), given.output, dict(given.headers))
+    report.groupBy("outcome").count().show()
 
 
 def nightly(spark: SparkSession, given: Namespace) -> None:
     """Run the three consolidation jobs on the inbox. Give the same --as-of again to resume a run."""
-    log = run_nightly(spark, given.inbox_files, given.as_of, given.work, given.output)
+    log = run_nightly(spark, _inbox(given), given.as_of, given.work, given.output, as_sent=given.sent_headers)
     log.groupBy("job", "outcome").count().orderBy("job", "outcome").show()
 
 
+def backfill(spark: SparkSession, given: Namespace) -> None:
+    """Rebuild the dated roster exports of past days, each from the files of its own day."""
+    backfill_roster(spark, _inbox(given), given.output, given.log, given.first_day, given.last_day)
+
+
 def reassign(spark: SparkSession, given: Namespace) -> None:
     """Move one student's results of a date and some test types to another student."""
     move = Reassignment(given.from_student, given.to_student, given.date, given.types, given.editor)
@@ -187,7 +224,23 @@ def _add_extracts(command: ArgumentParser, *names: str) -> None:
     for name in names:
         command.add_argument(f"--{name}", required=True, help=_EXTRACT)
     command.add_argument("--district", help="the inputs are delivered files of this one district")
-    command.add_argument("--single-line", action="store_true", help="no field has a line break: split large files")
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _add_inbox(command: ArgumentParser) -> ArgumentParser:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--inbox-files", help=_TABLE)
+    source.add_argument("--folders", type=_pair, nargs="+", help=f"such as roster=/inbox/{DISTRICT_FOLDER}/*.zip")
+    return command
+
+
+def _add_mapping(command: ArgumentParser, required: bool = False) -> None:
+    command.add_argument("--mapping", required=required, help="a JSON file that says how the files fill the layout")
+    command.add_argument("--headers", type=_pair, nargs="+", default=[], help="such as test_date=TestDate")
 
 
 def _add_export(commands, action: Callable, *extracts: str) -> ArgumentParser:
@@ -213,12 +266,28 @@ def _add_consolidations(commands) -> None:
 
     command = _add_command(commands, "assessments", assessments, [MASTER])
     _add_extracts(command, "assessments")
-    command.add_argument("--mask", default=ASSESSMENT_FILE_MASK, help="the names of the files that count")
+    _add_mapping(command)
+    command.add_argument("--mask", help="the names of the files that count; by default the mapping's")
     command.add_argument("--default-date", help="the files have no date column; give all tests this date")
 
-    command = _add_command(commands, "nightly", nightly, [INBOX])
+    command = _add_command(commands, "import-tests", import_tests)
+    _add_mapping(command, required=True)
+    command.add_argument("--files", required=True, help=f"such as /inbox/{DISTRICT_FOLDER}/*")
+    command.add_argument("--district", help="the files are of this one district")
+
+
+def _add_inbox_runs(commands) -> None:
+    _add_mapping(_add_inbox(_add_command(commands, "assessment-inbox", assessment_inbox, [MASTER])))
+
+    command = _add_inbox(_add_command(commands, "nightly", nightly))
     command.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the time that names the run")
     command.add_argument("--work", required=True, help="the folder for the run's progress and log")
+    command.add_argument("--sent-headers", action="store_true", help="write fields under the districts' headers")
+
+    command = _add_inbox(_add_command(commands, "backfill", backfill))
+    command.add_argument("--log", required=True, help="a new folder for the run log")
+    command.add_argument("--first-day", type=date.fromisoformat, default=date.min)
+    command.add_argument("--last-day", type=date.fromisoformat, default=date.max)
 
 
 def _add_corrections(commands) -> None:
@@ -247,6 +316,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rollbook", description="Consolidate, check and correct student records on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     _add_consolidations(commands)
+    _add_inbox_runs(commands)
     _add_corrections(commands)
     for name, (job, tables) in TABLE_JOBS.items():
         _add_command(commands, name, table_job, tables, job)

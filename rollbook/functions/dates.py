@@ -74,6 +74,12 @@ def within_years(since: Column, as_of: datetime, years: int) -> Column:
     return since > moment(as_of.replace(year=year))
 
 
+def completed_years(since: Column, day: Column) -> Column:
+    """The anniversaries of one date up to another. In common years, that of 29 February is 1 March."""
+    before_anniversary = F.month(day) * 100 + F.day(day) < F.month(since) * 100 + F.day(since)
+    return F.year(day) - F.year(since) - before_anniversary.cast("int")
+
+
 def school_year(day: Column) -> Column:
     """The school year of a date, named by the calendar year in which it starts."""
     return F.year(day) - (F.month(day) < SCHOOL_YEAR_FIRST_MONTH).cast("int")

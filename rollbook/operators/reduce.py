@@ -50,3 +50,9 @@ def priority_union(tables: Sequence[DataFrame], keys: Sequence[str], order: str
     """One row per key: the first row of the first table that has the key."""
     ranked = stack(table.withColumn("_priority", F.lit(place)) for place, table in enumerate(tables))
     return keep_first(ranked, keys, F.struct("_priority", order)).drop("_priority")
+
+
+def earliest(rows: DataFrame, name: str) -> Column:
+    """The earliest date or time in a column as a literal, by which the scan of another table can skip older files."""
+    least = rows.agg(F.min(name).cast("string")).first()[0]
+    return F.lit(least).cast(rows.schema[name].dataType)

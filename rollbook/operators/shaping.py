@@ -30,6 +30,11 @@ def columns_except(rows: DataFrame, *names: str) -> list[str]:
     return [name for name in rows.columns if name not in names]
 
 
+def renamed(rows: DataFrame, names: Mapping[str, str] | None) -> DataFrame:
+    """Rename the listed columns all at once, so that two may swap their names."""
+    return rows.toDF(*[(names or {}).get(name, name) for name in rows.columns])
+
+
 def clear_tokens(rows: DataFrame, fields: Iterable[str], tokens: Sequence[str]) -> DataFrame:
     """Turn the texts that stand for a missing value into nulls."""
     return rows.withColumns({name: without_tokens(name, tokens) for name in fields})

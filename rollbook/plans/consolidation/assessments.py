@@ -1,6 +1,6 @@
 """The assessment job: test vendors' files mapped to the importer's seven-score layout, and checked."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from rollbook.defaults import ASSESSMENT_FILE_MASK, PROCESSED_MARKER
 from rollbook.errors import NoInput
 from rollbook.functions.dates import parse_timestamp
-from rollbook.functions.logic import all_matches
+from rollbook.functions.logic import all_matches, all_of, any_of
 from rollbook.functions.text import base_name, column, matches_mask, prefixed_upper, recode, whole_score
-from rollbook.operators.joins import flag_unmatched
-from rollbook.operators.shaping import conform, having, stack
-from rollbook.sources.files import FileSet, list_files, read_files
-from rollbook.sources.layouts import ASSESSMENTS, MASTER, STUDENT, Layout
-from rollbook.sources.storage import new_folder, publish
+from rollbook.operators.joins import broadcast_if_small, flag_unmatched, lookup
+from rollbook.operators.shaping import conform, having, renamed, stack
+from rollbook.sources.deliveries import Inbox, bad_files, decode_chosen, list_inbox, numbered_records, stop_if_any
+from rollbook.sources.files import FileSet
+from rollbook.sources.layouts import ASSESSMENTS, MASTER, Layout
+from rollbook.sources.storage import materialize, new_folder, publish
 from rollbook.sources.tables import Table, open_extract, open_stored, read_extract, read_table, table_path
 
 ASSESSMENT_FILE = ("district", "file_path", "modified_at")
@@ -78,7 +79,7 @@ class ColumnMapping:
     """How one test's files fill the standard layout.
 
     A source is a field of the assessment extract, or else a header of the files. One that is `None` leaves its
-    column null.
+    column null. Files may have a local id, a state id or both. The `carried` fields follow the layout as they are.
     """
 
     test_name: str
@@ -90,11 +91,25 @@ class ColumnMapping:
     grade: str | None = "grade_assessed"
     test_date: str | None = "oral_test_date"
     database_prefix: str = "DB-"
+    mask: str = ASSESSMENT_FILE_MASK
+    default_date: str | None = None
+    carried: tuple[str, ...] = ()
+
+    @property
+    def ids(self) -> dict[str, str]:
+        """The source of each id that the files have, by its name among the stored students."""
+        both = {"local_student_id": self.local_id, "state_student_id": self.state_id}
+        return {stored: source for stored, source in both.items() if source}
+
+    def date(self, default_date: str | None = None) -> Column:
+        """The test date as sent. Only without a date column is it the given default, or else the mapping's own."""
+        return mapped(self.test_date, default_date or self.default_date)
 
     def layout(self) -> Layout:
         """The layout of files that have the mapped columns."""
         sources = [self.local_id, self.state_id, self.grade, self.test_date, *(slot.source for slot in self.slots)]
-        return replace(ASSESSMENTS, headers={name: ASSESSMENTS.headers.get(name, name) for name in sources if name})
+        needed = [name for name in (*sources, *self.carried) if name]
+        return replace(ASSESSMENTS, headers={name: ASSESSMENTS.headers.get(name, name) for name in needed})
 
 
 # The oral language test that districts send.
@@ -147,47 +162,66 @@ def score_columns(mapping: ColumnMapping) -> dict[str, Column]:
 
 
 def conform_assessments(
-    records: DataFrame, mapping: ColumnMapping = ORAL_TEST, default_date: str | None = None
+    records: DataFrame, mapping: ColumnMapping = ORAL_TEST, default_date: str | None = None, beside: Sequence[str] = ()
 ) -> DataFrame:
-    """Each record in the standard layout, after its `row_id`. This is a projection and needs no shuffle."""
+    """Each record in the standard layout, between its `row_id` and the columns `beside`. This needs no shuffle."""
     values = {
         "row_id": F.col("row_id"),
         "student_local_id": mapped(mapping.local_id),
         "student_state_id": mapped(mapping.state_id),
         "student_grade_level": mapped(mapping.grade),
         "test_grade_level": mapped(mapping.grade),
-        "test_date": mapped(mapping.test_date, default_date),
+        "test_date": mapping.date(default_date),
         "test_name": F.lit(mapping.test_name),
         "test_type_name": F.lit(mapping.test_type_name),
         "test_subject_name": F.lit(mapping.test_subject_name),
         "district_db_name": prefixed_upper(mapping.database_prefix, F.col("district")),
-        "source_file": base_name(F.col("file_path")),
+        "source_file": F.col("file_name") if "file_name" in records.columns else base_name(F.col("file_path")),
         **{name: F.lit(value) for name, value in UNASSIGNED_IDS.items()},
         **score_columns(mapping),
+        **{name: column(name) for name in (*mapping.carried, *beside)},
     }
     return conform(records, ["row_id", *STANDARD_LAYOUT], values)
 
 
-def with_faults(records: DataFrame, master: DataFrame) -> DataFrame:
-    """Add `faults`, the list of all of `FAULT_COUNTS` that a record has."""
-    has_id, sent_date = F.col("local_student_id").isNotNull(), F.col("oral_test_date")
-    faults = all_matches(
+def faults_of(mapping: ColumnMapping, default_date: str | None, unknown: Column) -> Column:
+    """The list of all of `FAULT_COUNTS` that a record has, given whether the stored students lack its ids."""
+    has_id = any_of(column(source).isNotNull() for source in mapping.ids.values())
+    sent_date = mapping.date(default_date)
+    return all_matches(
         [
             (~has_id, "missing_id"),
-            (has_id & F.col("_unknown"), "unknown_student"),
+            (has_id & unknown, "unknown_student"),
             (sent_date.isNull(), "missing_date"),
             (sent_date.isNotNull() & parse_timestamp(sent_date).isNull(), "unreadable_date"),
         ]
     )
-    return flag_unmatched(records, master, STUDENT, "_unknown").withColumn("faults", faults).drop("_unknown")
 
 
-def check_files(records: DataFrame, master: DataFrame, quarantine: str) -> DataFrame:
+def with_faults(
+    records: DataFrame, master: DataFrame, mapping: ColumnMapping = ORAL_TEST, default_date: str | None = None
+) -> DataFrame:
+    """Add the `faults` of each record. One of its ids that the district's stored students have is enough."""
+    flags = {stored: f"_unknown_{stored}" for stored in mapping.ids}
+    for stored, source in mapping.ids.items():
+        known = master.select("district", F.col(stored).alias(source))
+        records = flag_unmatched(records, known, ["district", source], flags[stored])
+    faults = faults_of(mapping, default_date, all_of(map(F.col, flags.values())))
+    return records.withColumn("faults", faults).drop(*flags.values())
+
+
+def check_files(
+    records: DataFrame,
+    master: DataFrame,
+    quarantine: str,
+    mapping: ColumnMapping = ORAL_TEST,
+    default_date: str | None = None,
+) -> DataFrame:
     """Write the faulty records to `quarantine`, and return per file how many there are of each kind.
 
     The faults are counted from the quarantine, so the stored students are looked up only once.
     """
-    faulty = publish(with_faults(records, master).where(F.size("faults") > 0), quarantine)
+    faulty = publish(with_faults(records, master, mapping, default_date).where(F.size("faults") > 0), quarantine)
     is_record = F.col("faults").isNull()
     return (
         stack([records.select(*ASSESSMENT_FILE), faulty.select(*ASSESSMENT_FILE, "faults")])
@@ -201,14 +235,18 @@ def check_files(records: DataFrame, master: DataFrame, quarantine: str) -> DataF
     )
 
 
-def open_unprocessed(spark: SparkSession, source: Table | FileSet, layout: Layout, mask: str) -> DataFrame:
-    """The cleaned records of all unprocessed files. Processed files are never opened."""
-    if isinstance(source, FileSet):
-        source = read_files(unprocessed(list_files(spark, source), mask), layout, source.multiline)
-    records = unprocessed(open_extract(spark, source, layout), mask)
-    if records.isEmpty():
-        raise NoInput(f"no unprocessed assessment file with records fits {mask}")
-    return records
+def unprocessed_pages(spark: SparkSession, inbox: Inbox, mask: str = ASSESSMENT_FILE_MASK) -> DataFrame:
+    """The pages of all unprocessed assessment files, of which there must be one."""
+    waiting = unprocessed(list_inbox(spark, inbox).where(F.col("feed") == ASSESSMENTS.feed), mask)
+    if waiting.isEmpty():
+        raise NoInput(f"no unprocessed assessment file fits {mask}")
+    return decode_chosen(inbox, waiting)
+
+
+def sound_records(pages: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The records of the stored pages' usable files, and the `bad_files`."""
+    bad = bad_files(pages, [layout])
+    return numbered_records(lookup(pages, broadcast_if_small(bad.select("file_id")), ["file_id"], "anti"), layout), bad
 
 
 def run_conformance(
@@ -220,21 +258,26 @@ def run_conformance(
     mask: str = ASSESSMENT_FILE_MASK,
     mapping: ColumnMapping = ORAL_TEST,
     default_date: str | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> Conformance:
     """Run the job, and store `records`, `report` and `quarantine` under `output`.
 
-    `default_date` is the test date for a mapping without a date column. Faulty records stay among the records;
-    the report says which files are fit to load.
+    `default_date` is the test date for a mapping without a date column, and `headers` renames the columns of the
+    records. Faulty records stay among the records; the report says which files are fit to load. A file that is
+    damaged or lacks a mapped column is left out, and the job ends in an error once the others are stored.
     """
-    records = open_unprocessed(spark, assessments, mapping.layout(), mask)
-    checked = records.withColumns(
-        {"local_student_id": mapped(mapping.local_id), "oral_test_date": mapped(mapping.test_date, default_date)}
-    )
-    report = check_files(checked, open_stored(spark, master, MASTER), f"{output}/quarantine")
-    return Conformance(
-        report=publish(report, f"{output}/report"),
-        records=publish(conform_assessments(records, mapping, default_date), f"{output}/records"),
-    )
+    if isinstance(assessments, FileSet):
+        pages = materialize(unprocessed_pages(spark, {ASSESSMENTS.feed: assessments}, mask))
+        records, bad = sound_records(pages, mapping.layout())
+    else:
+        records, bad = unprocessed(open_extract(spark, assessments, mapping.layout()), mask), None
+        if records.isEmpty():
+            raise NoInput(f"no unprocessed assessment file with records fits {mask}")
+    report = check_files(records, open_stored(spark, master, MASTER), f"{output}/quarantine", mapping, default_date)
+    conformed = renamed(conform_assessments(records, mapping, default_date), headers)
+    done = Conformance(report=publish(report, f"{output}/report"), records=publish(conformed, f"{output}/records"))
+    stop_if_any(bad)
+    return done
 
 
 def assessment_conformance(spark: SparkSession, data_dir: str) -> DataFrame:

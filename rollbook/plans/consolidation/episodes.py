@@ -16,11 +16,11 @@ from rollbook.operators.joins import broadcast_if_small, lookup
 from rollbook.operators.ordered import forward_fill
 from rollbook.operators.reduce import keep_last, record
 from rollbook.operators.shaping import columns_except, having, with_costly_columns
-from rollbook.sources.exports import write_and_read_export
+from rollbook.sources.deliveries import open_inputs
 from rollbook.sources.files import FileSet
 from rollbook.sources.layouts import EPISODES, STUDENT
 from rollbook.sources.storage import materialize, new_folder
-from rollbook.sources.tables import Table, open_extract, read_extract, table_path
+from rollbook.sources.tables import Table, read_extract, table_path
 
 DELIVERY = ("district", "modified_at", "file_name")
 
@@ -125,11 +125,12 @@ def export_episodes(
 ) -> DataFrame:
     """Run the job, write CSV by district into `episodes-processed` under `output`, and return what was written.
 
-    `headers` renames columns in the files.
+    `headers` renames columns in the files. A district whose newest file is bad is left out, and the job ends in an
+    error once the others are exported.
     """
-    delivery = newest_delivery(open_extract(spark, episodes, EPISODES, mask), mask)
-    consolidated = consolidate_episodes(delivery, as_of, options)
-    return write_and_read_export(consolidated, f"{output}/episodes{PROCESSED_MARKER}", headers)
+    inputs = open_inputs(spark, [episodes], [EPISODES], mask)
+    consolidated = consolidate_episodes(newest_delivery(*inputs.extracts, mask), as_of, options)
+    return inputs.export(consolidated, f"{output}/episodes{PROCESSED_MARKER}", headers)
 
 
 def episode_consolidation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -14,11 +14,11 @@ from rollbook.functions.text import contains_pattern
 from rollbook.operators.joins import lookup, suffix_shared
 from rollbook.operators.reduce import record
 from rollbook.operators.shaping import columns_except, drop_columns
-from rollbook.sources.exports import write_and_read_export
+from rollbook.sources.deliveries import open_inputs
 from rollbook.sources.files import FileSet
 from rollbook.sources.layouts import HISTORY, STUDENT, STUDENTS
 from rollbook.sources.storage import new_folder
-from rollbook.sources.tables import Table, open_extract, read_extract, table_path
+from rollbook.sources.tables import Table, read_extract, table_path
 
 HISTORY_DATES = ("lep_start_date", "lep_end_date", "first_entry_dt")
 
@@ -140,11 +140,12 @@ def export_history(
 ) -> DataFrame:
     """Run the job, write CSV by district into `students-processed` under `output`, and return what was written.
 
-    `headers` renames columns in the files.
+    `headers` renames columns in the files. A district with a bad file is left out, and the job ends in an error
+    once the others are exported.
     """
-    extracts = open_extract(spark, students, STUDENTS), open_extract(spark, history, HISTORY)
-    consolidated = consolidate_history(*extracts, as_of, options)
-    return write_and_read_export(consolidated, f"{output}/students{PROCESSED_MARKER}", headers)
+    inputs = open_inputs(spark, [students, history], [STUDENTS, HISTORY])
+    consolidated = consolidate_history(*inputs.extracts, as_of, options)
+    return inputs.export(consolidated, f"{output}/students{PROCESSED_MARKER}", headers, filtered=True)
 
 
 def history_consolidation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -1,9 +1,9 @@
 """The roster job: one classified row per student from a district's three roster files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import AS_OF
@@ -11,12 +11,13 @@ from rollbook.functions import learners
 from rollbook.functions.dates import elapsed_days, parse_timestamp
 from rollbook.functions.text import strip_leading_zeros
 from rollbook.operators.joins import join_first_rows
-from rollbook.sources.exports import write_export
+from rollbook.sources.deliveries import open_inputs
 from rollbook.sources.files import FileSet
 from rollbook.sources.layouts import DEMOGRAPHICS, SUPPLEMENT, USERS
 from rollbook.sources.storage import new_folder
-from rollbook.sources.tables import Table, open_extract, table_path
+from rollbook.sources.tables import Table, table_path
 
+ROSTER_LAYOUTS = (DEMOGRAPHICS, SUPPLEMENT, USERS)
 ROSTER_STUDENT = ("district", "sourced_id")
 STUDENT_ROLE = "student"
 
@@ -31,13 +32,15 @@ def keyed_supplement(supplement: DataFrame) -> DataFrame:
     return supplement.withColumnRenamed("per_id", "sourced_id")
 
 
-def merge_roster(demographics: DataFrame, supplement: DataFrame, users: DataFrame) -> DataFrame:
+def merge_roster(
+    demographics: DataFrame, supplement: DataFrame, users: DataFrame, keys: Sequence[str] = ROSTER_STUDENT
+) -> DataFrame:
     """Everyone in the demographics file once, with their first supplement row and first student account."""
-    return join_first_rows([demographics, keyed_supplement(supplement), student_accounts(users)], ROSTER_STUDENT)
+    return join_first_rows([demographics, keyed_supplement(supplement), student_accounts(users)], keys)
 
 
-def consolidate_roster(demographics: DataFrame, supplement: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
-    """The merged roster, with grades stripped of leading zeros and three derived columns.
+def classify_roster(merged: DataFrame, as_of: datetime, days_later: Column | int = 0) -> DataFrame:
+    """The merged roster, with grades stripped of leading zeros and three derived columns, `days_later` than `as_of`.
 
     `eb_status` is the learner status. `days_in_district` is the week since enrolment of a student who still
     waits to be assessed. `early_education` tells whether a learner in pre-kindergarten has a special-education
@@ -45,10 +48,9 @@ def consolidate_roster(demographics: DataFrame, supplement: DataFrame, users: Da
     """
     status = F.col("eb_status")
     waiting = learners.awaits_assessment(status, F.col("home_language"), F.col("student_language"))
-    days_enrolled = elapsed_days(parse_timestamp(F.col("date_enrolled_district")), as_of)
+    days_enrolled = elapsed_days(parse_timestamp(F.col("date_enrolled_district")), as_of) + days_later
     return (
-        merge_roster(demographics, supplement, users)
-        .withColumn("grades", strip_leading_zeros(F.col("grades")))
+        merged.withColumn("grades", strip_leading_zeros(F.col("grades")))
         .withColumn("eb_status", learners.roster_status(F.col("lep_status"), F.col("parent_permission_code")))
         .withColumn("_days_waited", F.when(waiting, days_enrolled))
         .withColumn("days_in_district", F.when(waiting, learners.enrolment_week(F.col("_days_waited"))))
@@ -57,6 +59,11 @@ def consolidate_roster(demographics: DataFrame, supplement: DataFrame, users: Da
     )
 
 
+def consolidate_roster(demographics: DataFrame, supplement: DataFrame, users: DataFrame, as_of: datetime) -> DataFrame:
+    """Merge and classify the three roster extracts."""
+    return classify_roster(merge_roster(demographics, supplement, users), as_of)
+
+
 def export_roster(
     spark: SparkSession,
     demographics: Table | FileSet,
@@ -70,20 +77,15 @@ def export_roster(
     """Run the job, and write CSV by district and run date. A rerun replaces only the output of its own date.
 
     For files, `demographics` and `users` both name the ZIP archives. `headers` renames columns in the files.
+    A district with a bad file is left out, and the job ends in an error once the others are exported.
     """
-    roster = consolidate_roster(
-        open_extract(spark, demographics, DEMOGRAPHICS),
-        open_extract(spark, supplement, SUPPLEMENT),
-        open_extract(spark, users, USERS),
-        as_of,
-    )
-    write_export(roster.withColumn("run_date", F.lit(f"{as_of:%Y%m%d}")), output, ["run_date"], headers)
-    return roster
+    inputs = open_inputs(spark, [demographics, supplement, users], ROSTER_LAYOUTS)
+    return inputs.export(consolidate_roster(*inputs.extracts, as_of), output, headers, {"run_date": f"{as_of:%Y%m%d}"})
 
 
 def roster_consolidation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Export every district's roster, and return each student's status, enrolment week and early-education flag."""
-    inputs = [table_path(data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)]
+    inputs = [table_path(data_dir, layout) for layout in ROSTER_LAYOUTS]
     roster = export_roster(spark, *inputs, as_of, new_folder(spark, "roster"))
     return roster.select(
         *ROSTER_STUDENT, "sex", "school_code", "grades", "eb_status", "days_in_district", "early_education"

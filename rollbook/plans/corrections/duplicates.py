@@ -54,12 +54,16 @@ def duplicate_result_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_removed_rows(cleaned).select("result_id", *TEST, "scale_score", "removed_rows")
 
 
-def merge_histories(results: DataFrame, tickets: DataFrame, output: str) -> Correction:
-    """Move all results of retired ids to the surviving id, and keep one result per test, in one rewrite.
+def surviving_ids(tickets: DataFrame) -> DataFrame:
+    """A stored table of each retired `student_id` with its `survivor_id`. Ids in a circle of tickets aren't retired."""
+    return materialize(having(resolve_merges(tickets), "survivor_id").select("student_id", "survivor_id"))
+
+
+def merged_results(results: DataFrame, survivors: DataFrame, output: str) -> tuple[Correction, int]:
+    """Store the backup and the audit of a merge. Returns them with the unpublished table, and the rows it must have.
 
-    The backup has the rows that moved or were removed, as they were, with `survivor_id` and `removed`.
+    The backup has the rows that move or are removed, as they were, with `survivor_id` and `removed`.
     """
-    survivors = materialize(having(resolve_merges(tickets), "survivor_id").select("student_id", "survivor_id"))
     owner = F.coalesce("survivor_id", "student_id")
     traced = lookup(results, survivors, ["student_id"])
     merged = traced.withColumns({"_original": F.col("student_id"), "student_id": owner})
@@ -77,7 +81,13 @@ def merge_histories(results: DataFrame, tickets: DataFrame, output: str) -> Corr
         .where(~holds(F.col("removed")))
         .withColumn("student_id", owner)
     )
-    return Correction(publish_table(combined.select(*results.columns), output, _rows_left(results, sets)), backup, sets)
+    return Correction(combined.select(*results.columns), backup, sets), _rows_left(results, sets)
+
+
+def merge_histories(results: DataFrame, tickets: DataFrame, output: str) -> Correction:
+    """Move all results of retired ids to the surviving id, and keep one result per test, in one rewrite."""
+    merged, expected_rows = merged_results(results, surviving_ids(tickets), output)
+    return Correction(publish_table(merged.table, output, expected_rows), merged.backup, merged.audit)
 
 
 def merged_test_history(spark: SparkSession, data_dir: str) -> DataFrame:

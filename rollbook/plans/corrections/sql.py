@@ -184,3 +184,30 @@ SELECT (SELECT coalesce(max(result_id), 0) FROM test_results) + row_number() OVE
     student_id, assessment_date, assessment_type, score, 'import', 'inserted'
 FROM winners ANTI JOIN test_results USING (student_id, assessment_date, assessment_type)
 """
+
+
+def _preferred(value: str) -> str:
+    return f"first({value} ORDER BY student_id <> owner, student_id, {value}) FILTER ({value} IS NOT NULL)"
+
+
+STUDENT_RECORD_MERGE = f"""
+WITH RECURSIVE {RESOLVED_CHAINS},
+students AS (
+    SELECT *, coalesce(survivor_id, student_id) AS owner FROM student_master LEFT JOIN resolved USING (student_id)
+),
+homes AS (SELECT owner, {_preferred("district")} AS home FROM students GROUP BY owner),
+results AS (SELECT student_id AS owner, count(*) AS results FROM ({MERGED_TEST_HISTORY}) GROUP BY ALL),
+supports AS (
+    SELECT coalesce(survivor_id, student_id) AS owner, count(*) AS supports
+    FROM accommodations LEFT JOIN resolved USING (student_id) GROUP BY ALL
+)
+SELECT owner AS student_id, home AS district,
+    {_preferred("if(district = home, nullif(local_student_id, ''), NULL)")} AS local_student_id,
+    {_preferred("nullif(state_student_id, '')")} AS state_student_id,
+    {_preferred("nullif(given_name, '')")} AS given_name, {_preferred("nullif(family_name, '')")} AS family_name,
+    {_preferred("birth_date")} AS birth_date, max(student_active) AS student_active,
+    count(DISTINCT student_id) AS merged_ids, coalesce(max(results.results), 0) AS result_count,
+    coalesce(max(supports.supports), 0) AS accommodation_count
+FROM students JOIN homes USING (owner) LEFT JOIN results USING (owner) LEFT JOIN supports USING (owner)
+GROUP BY owner, home
+"""

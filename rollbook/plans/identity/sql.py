@@ -1,5 +1,7 @@
 """What the identity jobs return, in DuckDB SQL."""
 
+from rollbook.plans.consolidation.sql import HISTORY_STUDENT_SUMMARY, ROSTER_CONSOLIDATION
+
 USABLE_TICKETS = """usable AS (
     SELECT DISTINCT * FROM correction_requests WHERE request_kind = 'reassign' AND from_student_id <> to_student_id
 )"""
@@ -73,3 +75,18 @@ SELECT student_id_a, student_id_b, min(levenshtein(
 ))::INT AS name_distance
 FROM pairs GROUP BY ALL HAVING name_distance <= 2
 """
+
+TRANSFER_HISTORY_LOOKUP = f"""
+WITH linked AS (
+    SELECT DISTINCT a.district, a.local_student_id AS sourced_id, h.district AS source_district,
+        h.local_student_id AS source_local_id, first_start, last_start, exit_date
+    FROM student_master a JOIN student_master b USING (state_student_id)
+    JOIN ({HISTORY_STUDENT_SUMMARY}) h ON h.district = b.district AND h.local_student_id = b.local_student_id
+    WHERE state_student_id <> '' AND a.district <> b.district AND first_start IS NOT NULL
+)
+SELECT district, sourced_id, eb_status, count(*) OVER student AS source_count, source_district, source_local_id,
+    first_start, exit_date
+FROM ({ROSTER_CONSOLIDATION}) JOIN linked USING (district, sourced_id)
+WINDOW student AS (PARTITION BY district, sourced_id)
+QUALIFY row_number() OVER (student ORDER BY last_start DESC, source_district, source_local_id) = 1
+"""

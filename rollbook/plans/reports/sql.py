@@ -1,6 +1,12 @@
 """What the exact program reports return, in DuckDB SQL."""
 
-from rollbook.plans.consolidation.sql import CLASSIFIED_STUDENTS, DAYS_ENROLLED, ENROLMENT_WEEK, FIRST_ROSTER_ROWS
+from rollbook.plans.consolidation.sql import (
+    CLASSIFIED_STUDENTS,
+    DAYS_ENROLLED,
+    ENROLMENT_WEEK,
+    FIRST_ROSTER_ROWS,
+    HISTORY_STUDENT_SUMMARY,
+)
 from rollbook.sources.sql import CLEAN_STUDENTS, DATED_ASSESSMENTS, DATED_HISTORY, NOW, TODAY
 
 IDENTIFICATION_BACKLOG = f"""
@@ -154,3 +160,28 @@ SELECT (3 - grouping(assessment_type) - grouping(test_year) - grouping(district)
     avg(scale_score) AS mean_score
 FROM results GROUP BY ROLLUP (assessment_type, test_year, district) HAVING count(*) > 0
 """
+
+FORMER_LEARNER_OUTCOMES = f"""
+WITH owners AS (
+    SELECT * FROM student_master WHERE local_student_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY district, local_student_id) = 1
+),
+staged AS (
+    SELECT *, assessment_date::DATE AS day, exit_date::DATE AS exit_day,
+        (strftime(day, '%Y%m%d')::INT - strftime(exit_day, '%Y%m%d')::INT) // 10000 AS years,
+        CASE WHEN first_start IS NULL THEN 'Never Served' WHEN day < first_start::DATE THEN 'Before Program'
+            WHEN exit_day IS NULL OR day <= exit_day THEN 'Not Exited'
+            WHEN years < 4 THEN 'Monitored_Year_' || (years + 1) ELSE 'Fully_Exited' END AS stage
+    FROM test_results JOIN owners USING (student_id)
+    LEFT JOIN ({HISTORY_STUDENT_SUMMARY}) USING (district, local_student_id)
+    WHERE assessment_type IS NOT NULL AND assessment_date IS NOT NULL AND scale_score IS NOT NULL
+        AND district IN (SELECT district FROM program_history)
+)
+SELECT *, max(mean_score) FILTER (stage = 'Never Served') OVER (PARTITION BY district, assessment_type, test_year)
+    AS peer_score
+FROM (
+    SELECT district, assessment_type, year(day)::INT AS test_year, stage, count(*) AS result_count,
+        count(DISTINCT student_id) AS student_count, avg(scale_score) AS mean_score
+    FROM staged GROUP BY ALL
+)
+"""

@@ -1,5 +1,7 @@
 """What the jobs make of single fields, beside the fields as they were sent."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +47,9 @@ def ranked_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _beside(read_extract(spark, data_dir, ASSESSMENTS), "oral_prof_level", ranked_level=ranked)
 
 
-def mapped_test_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapped_test_dates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each oral test's date under a mapping with a date column, and under one that falls back on the run's day."""
-    run_day = AS_OF.date().isoformat()
+    run_day = as_of.date().isoformat()
     choices = {"with_column": mapped(ORAL_TEST.test_date, run_day), "without_column": mapped(None, run_day)}
     return _beside(read_extract(spark, data_dir, ASSESSMENTS), **choices)
 
@@ -70,22 +72,22 @@ def enrolment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return _beside(read_extract(spark, data_dir, SUPPLEMENT), sent, enrolled_at=_time(sent))
 
 
-def days_since_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_since_enrolment(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The whole days since each enrolment."""
     sent = "date_enrolled_district"
-    days = dates.elapsed_days(_time(sent), AS_OF)
+    days = dates.elapsed_days(_time(sent), as_of)
     return _beside(read_extract(spark, data_dir, SUPPLEMENT), sent, days_enrolled=days)
 
 
-def files_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each delivered file against the run's one as-of time."""
-    files = read_table(spark, data_dir, INBOX).select("file_id", "modified_at", dates.moment(AS_OF).alias("as_of"))
+    files = read_table(spark, data_dir, INBOX).select("file_id", "modified_at", dates.moment(as_of).alias("as_of"))
     return files.withColumn("arrived", F.col("modified_at") <= F.col("as_of"))
 
 
-def assessment_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessment_deadlines(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each entry into school lies before the cutoff by which a student must have been assessed."""
-    cutoff = dates.days_before(AS_OF, DAYS_TO_ASSESS)
+    cutoff = dates.days_before(as_of, DAYS_TO_ASSESS)
     passed = dates.is_after(cutoff, _time("first_entry_dt"))
     return _beside(read_extract(spark, data_dir, HISTORY), "first_entry_dt", cutoff=cutoff, deadline_passed=passed)
 
@@ -110,7 +112,7 @@ def changes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ACCOMMODATIONS).groupBy(*day).agg(F.count("*").alias("record_count"))
 
 
-def exit_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def exit_pattern_matches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each student row's status matches the pattern for having left the program."""
     exited = contains_pattern(F.col("learner_status"), EXIT_PATTERN)
-    return history_statuses(spark, data_dir).withColumn("exited", exited)
+    return history_statuses(spark, data_dir, as_of).withColumn("exited", exited)

@@ -1,5 +1,7 @@
 """The exports as the importer sees them, read back from their files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +14,16 @@ from rollbook.sources.storage import new_folder
 from rollbook.sources.tables import table_path
 
 
-def written_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def written_episodes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """All columns of the episode job's files."""
-    return export_episodes(spark, table_path(data_dir, EPISODES), AS_OF, new_folder(spark, "episodes"))
+    output = new_folder(spark, "episodes")
+    return read_export(spark, output, export_episodes(spark, table_path(data_dir, EPISODES), as_of, output).schema)
 
 
-def written_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def written_roster(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """All columns of the roster job's files, with the `run_date` of the folder that holds them."""
     output = new_folder(spark, "roster")
     inputs = [table_path(data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)]
-    roster = export_roster(spark, *inputs, AS_OF, output)
+    roster = export_roster(spark, *inputs, as_of, output)
     run_date = F.regexp_extract("_metadata.file_path", "/run_date=([0-9]+)/[^/]+$", 1)
     return read_export(spark, output, roster.schema).withColumn("run_date", run_date)

@@ -1,5 +1,7 @@
 """The outcome of each classification rule, also for the students whom a job then leaves out."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +16,20 @@ from rollbook.sources.layouts import DEMOGRAPHICS, EPISODES, HISTORY, STUDENT, S
 from rollbook.sources.tables import read_extract
 
 
-def _roster(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
+def _roster(spark: SparkSession, data_dir: str, as_of: datetime, *shown: str) -> DataFrame:
     files = [read_extract(spark, data_dir, layout) for layout in (DEMOGRAPHICS, SUPPLEMENT, USERS)]
-    return consolidate_roster(*files, AS_OF).select(*ROSTER_STUDENT, *shown)
+    return consolidate_roster(*files, as_of).select(*ROSTER_STUDENT, *shown)
 
 
-def _student_rows(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
+def _student_rows(spark: SparkSession, data_dir: str, as_of: datetime, *shown: str) -> DataFrame:
     students, history = read_extract(spark, data_dir, STUDENTS), read_extract(spark, data_dir, HISTORY)
-    classified = classify_students(students, without_remarks(history), AS_OF)
+    classified = classify_students(students, without_remarks(history), as_of)
     return classified.select("row_id", *STUDENT, *shown)
 
 
-def _episode_students(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
+def _episode_students(spark: SparkSession, data_dir: str, as_of: datetime, *shown: str) -> DataFrame:
     students = reduce_episodes(newest_delivery(read_extract(spark, data_dir, EPISODES)))
-    return classify_episodes(students, AS_OF).select(*STUDENT, *shown)
+    return classify_episodes(students, as_of).select(*STUDENT, *shown)
 
 
 def deciding_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,57 +38,57 @@ def deciding_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, data_dir, SUPPLEMENT).select("row_id", "district", rule_no.alias("rule_no"))
 
 
-def roster_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_statuses(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each roster student's status, with the two codes that it follows from."""
-    return _roster(spark, data_dir, "lep_status", "parent_permission_code", "eb_status")
+    return _roster(spark, data_dir, as_of, "lep_status", "parent_permission_code", "eb_status")
 
 
-def enrolment_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrolment_weeks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each roster student's week since enrolment, if they wait to be assessed."""
-    return _roster(spark, data_dir, "date_enrolled_district", "days_in_district")
+    return _roster(spark, data_dir, as_of, "date_enrolled_district", "days_in_district")
 
 
-def early_education_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_education_flags(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each roster student's early-education flag."""
-    return _roster(spark, data_dir, "grades", "iep", "early_education")
+    return _roster(spark, data_dir, as_of, "grades", "iep", "early_education")
 
 
-def credit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_flags(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each student row's bilingual credit; null without history."""
-    return _student_rows(spark, data_dir, "bilingual_credit")
+    return _student_rows(spark, data_dir, as_of, "bilingual_credit")
 
 
-def history_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_statuses(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each student row's learner status."""
-    return _student_rows(spark, data_dir, "learner_status")
+    return _student_rows(spark, data_dir, as_of, "learner_status")
 
 
-def dyslexia_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def dyslexia_statuses(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each student row's dyslexia status."""
-    return _student_rows(spark, data_dir, "dyslexia_identified", "dyslexic_status")
+    return _student_rows(spark, data_dir, as_of, "dyslexia_identified", "dyslexic_status")
 
 
-def reportable_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def reportable_years(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each student row's years in US schools, before and after they are masked by status and grade."""
-    return _student_rows(spark, data_dir, "max_years", "reported_years")
+    return _student_rows(spark, data_dir, as_of, "max_years", "reported_years")
 
 
-def service_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_flags(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether the student of each row receives services."""
-    return _student_rows(spark, data_dir, "parent_permission_codes", "receiving_services")
+    return _student_rows(spark, data_dir, as_of, "parent_permission_codes", "receiving_services")
 
 
-def episode_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_statuses(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each student's status by their deciding episode."""
-    return _episode_students(spark, data_dir, "learner_status")
+    return _episode_students(spark, data_dir, as_of, "learner_status")
 
 
-def imported_permission_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def imported_permission_codes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each student's permission code, as sent and as imported."""
-    return _episode_students(spark, data_dir, "current_parent_permission_code", "final_permission_code")
+    return _episode_students(spark, data_dir, as_of, "current_parent_permission_code", "final_permission_code")
 
 
-def monitoring_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitoring_years(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The monitoring year of every student who has exited."""
     exited = summarize_history(without_remarks(read_extract(spark, data_dir, HISTORY))).where("exited")
-    return exited.select(*STUDENT, "exit_date", monitoring_status(F.col("last_end"), AS_OF).alias("monitoring_year"))
+    return exited.select(*STUDENT, "exit_date", monitoring_status(F.col("last_end"), as_of).alias("monitoring_year"))

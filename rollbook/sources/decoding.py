@@ -32,6 +32,10 @@ PAGE_RECORDS = 2000
 _HELD_PAGES = 50
 _LONGEST_FIELD = 2**31 - 1
 
+NO_HEADER = "no header"
+OPEN_QUOTE = "a quote is left open"
+SURPLUS_FIELD = "a record has more fields than the header"
+
 _ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
@@ -54,17 +58,14 @@ class DamagedFile(Exception):
     """No record of the file can be trusted. The message says why."""
 
 
-def csv_rows(stream: BinaryIO) -> Iterator[list[str]]:
-    """A CSV file's header, and then its records. Empty lines are no records; short records stay short."""
+def plain_rows(stream: BinaryIO, encoding: str) -> Iterator[list[str]]:
+    """The rows of some CSV text. Empty lines are no rows."""
     csv.field_size_limit(_LONGEST_FIELD)
-    lines = map(partial(_LONE_CR.sub, _HIDDEN_CR), io.TextIOWrapper(stream, "utf-8-sig", newline="\n"))
-    width, row = 0, []
+    lines = map(partial(_LONE_CR.sub, _HIDDEN_CR), io.TextIOWrapper(stream, encoding, newline="\n"))
+    row = []
     try:
         # The added empty line comes out as an empty row, unless an open quote swallows it.
         for row in csv.reader(chain(lines, ["\n"])):
-            width = width or len(row)
-            if len(row) > width:
-                raise DamagedFile("a record has more fields than the header")
             if _HIDDEN_CR in "".join(row):
                 yield [field.replace(_HIDDEN_CR, "\r") for field in row]
             elif row:
@@ -72,9 +73,19 @@ def csv_rows(stream: BinaryIO) -> Iterator[list[str]]:
     except UnicodeDecodeError:
         raise DamagedFile("not valid UTF-8") from None
     if row:
-        raise DamagedFile("a quote is left open")
+        raise DamagedFile(OPEN_QUOTE)
+
+
+def csv_rows(stream: BinaryIO) -> Iterator[list[str]]:
+    """A CSV file's header, and then its records. Short records stay short."""
+    width = 0
+    for row in plain_rows(stream, "utf-8-sig"):
+        width = width or len(row)
+        if len(row) > width:
+            raise DamagedFile(SURPLUS_FIELD)
+        yield row
     if not width:
-        raise DamagedFile("no header")
+        raise DamagedFile(NO_HEADER)
 
 
 def member_rows(stream: BinaryIO, member: str) -> Iterator[list[str]]:

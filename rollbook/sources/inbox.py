@@ -4,7 +4,7 @@ Files are decoded on the executors into pages of records. Everything after that,
 file's own header, is a Spark expression.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -13,21 +13,37 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.logic import first_match
 from rollbook.operators.joins import broadcast_if_small
+from rollbook.operators.reduce import earliest, keep_last
 from rollbook.operators.shaping import columns_except, having
 from rollbook.sources import decoding
 from rollbook.sources.layouts import FEED_MEMBERS, LAYOUTS, Layout
+from rollbook.sources.storage import materialize
 
 cloudpickle.register_pickle_by_value(decoding)
 
 PAGE_COLUMNS = ("damage", "member", "header", "records_before", "records")
 
 
+def file_order(files: DataFrame) -> Column:
+    """The order of deliveries. Names don't follow time, and only break ties."""
+    return F.struct(*[name for name in ("modified_at", "file_name", "file_path", "file_id") if name in files.columns])
+
+
+def newest_listed(listing: DataFrame) -> DataFrame:
+    """The row of each district's newest file of each feed, in a table without the files' bytes."""
+    return keep_last(listing, ["district", "feed"], file_order(listing))
+
+
+def chosen_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The `files` that are listed in `chosen`. The scan skips the bytes of all that are older than any of those."""
+    wanted = materialize(chosen.select("file_id", "modified_at"))
+    recent = files.where(F.col("modified_at") >= earliest(wanted, "modified_at"))
+    return recent.join(broadcast_if_small(wanted.select("file_id")), "file_id", "semi")
+
+
 def newest_files(files: DataFrame) -> DataFrame:
     """The newest file of each district and feed. It is chosen without reading any file's bytes."""
-    newest = files.groupBy("district", "feed").agg(
-        F.max(F.struct("modified_at", "file_name", "file_id")).alias("newest")
-    )
-    return files.join(broadcast_if_small(newest.select("newest.file_id")), "file_id", "semi")
+    return chosen_files(files, newest_listed(files.drop("file_bytes")))
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -61,35 +77,33 @@ def is_of_layout(layout: Layout) -> Column:
     return (F.col("feed") == layout.feed) & F.col("member").eqNullSafe(layout.member)
 
 
-def missing_headers() -> Column:
+def missing_headers(layouts: Sequence[Layout] = LAYOUTS) -> Column:
     """The headers that a page's layout lists but its file lacks."""
-    listed = first_match([(is_of_layout(layout), F.lit(list(layout.headers.values()))) for layout in LAYOUTS])
+    listed = first_match([(is_of_layout(layout), F.lit(list(layout.headers.values()))) for layout in layouts])
     return F.array_except(listed, "header")
 
 
-def page_records(pages: DataFrame, headers: Mapping[str, str], other_fields: str | None = None) -> DataFrame:
+def added_headers(headers: Mapping[str, str]) -> Column:
+    """The names in a page's header beyond `headers`, each once. A column without a name has none."""
+    return F.array_except("header", F.lit([*headers.values(), ""]))
+
+
+def page_records(pages: DataFrame, headers: Mapping[str, str], added_fields: str | None = None) -> DataFrame:
     """One row per record: the file's columns, `record_no` from 1, and a text column for each entry of `headers`.
 
     A field is null if its header is absent or the record is too short; of a repeated header the first counts.
-    With `other_fields`, a column of that name keeps the fields under all further headers as a JSON object.
+    With `added_fields`, a column of that name has the array of the fields under the `added_headers`.
     """
-    places, fields = find_fields(headers)
-    if other_fields:
-        places["_others"] = F.array_except("header", F.lit(list(headers.values())))
-        values = F.transform("_others", lambda name: F.get("record", _place_of(name)))
-        as_json = F.to_json(F.map_from_arrays("_others", values))
-        fields.append(F.when(F.size("_others") > 0, as_json).alias(other_fields))
+    places = {f"_at{index}": _place_of(header) for index, header in enumerate(headers.values())}
+    fields = [F.get("record", F.col(place)).alias(name) for name, place in zip(headers, places, strict=True)]
+    if added_fields:
+        places["_added"] = F.transform(added_headers(headers), _place_of)
+        fields.append(F.transform("_added", lambda place: F.get("record", place)).alias(added_fields))
     records = pages.withColumns(places).select("*", F.posexplode("records").alias("place", "record"))
     record_no = F.col("records_before") + F.col("place") + 1
     return records.select(*file_columns(pages), record_no.alias("record_no"), *fields)
 
 
-def find_fields(headers: Mapping[str, str]) -> tuple[dict[str, Column], list[Column]]:
-    """Columns that locate the headers once per file, and the named fields that use them on each `record`."""
-    places = {f"_at{index}": _place_of(header) for index, header in enumerate(headers.values())}
-    return places, [F.get("record", F.col(place)).alias(name) for name, place in zip(headers, places, strict=True)]
-
-
 def _place_of(header: Column | str) -> Column:
     return F.array_position("header", header).cast("int") - 1
 

@@ -6,11 +6,12 @@ Paths go through Hadoop's file system layer, so they may name any storage that t
 import posixpath
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.errors import JobError, OutputExists
 
@@ -48,10 +49,10 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder. Later steps read only the columns they need, and know the size."""
     path = new_folder(rows.sparkSession, f"{_INTERMEDIATES}/table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*folders).parquet(path)
     return _read_back(rows, path)
 
 
@@ -61,10 +62,10 @@ def discard_intermediates(spark: SparkSession) -> None:
     file_system.delete(own_folder, True)
 
 
-def publish(rows: DataFrame, path: str, *checks: Check) -> DataFrame:
+def publish(rows: DataFrame, path: str, *checks: Check, folders: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as a new Parquet table, provided that the written files pass `checks`, and return it."""
     with staged(rows.sparkSession, path) as staging:
-        rows.write.parquet(staging)
+        rows.write.partitionBy(*folders).parquet(staging)
         for check in checks:
             check(_read_back(rows, staging))
     return _read_back(rows, path)
@@ -118,6 +119,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
+def indexed_files(scan: DataFrame) -> DataFrame:
+    """Every file that Spark has listed for a scan, with its `uri` as in `_metadata`. None passes through Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("uri"))
+
+
+def file_status(spark: SparkSession, uri: str) -> tuple[str, int]:
+    """The plain path of the file with this URI, and its modification time in milliseconds."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+    file_system, located = _locate(spark, path)
+    return path, file_system.getFileStatus(located).getModificationTime()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a small new file."""
     file_system, located = _locate(spark, path)

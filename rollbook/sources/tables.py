@@ -1,9 +1,8 @@
-"""Opening the inputs of a job, whether they are DataFrames, catalog tables, Parquet or delivered files."""
+"""Opening the inputs of a job, whether they are DataFrames, catalog tables or Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.shaping import clear_tokens, require_columns
-from rollbook.sources.files import FileSet, read_newest_files
 from rollbook.sources.layouts import LOADER_COLUMNS, Layout, StoredTable
 
 # A DataFrame, the name of a catalog table, or the path of a Parquet table.
@@ -43,10 +42,7 @@ def open_stored(spark: SparkSession, source: Table, table: StoredTable) -> DataF
     return require_columns(open_table(spark, source), table.types, table.table)
 
 
-def open_extract(spark: SparkSession, source: Table | FileSet, layout: Layout, mask: str = "*") -> DataFrame:
-    """A cleaned extract, from a table or from each district's newest file that fits `mask`.
-
-    All of the layout's columns must be there. Further fields pass through.
-    """
-    rows = read_newest_files(spark, source, layout, mask) if isinstance(source, FileSet) else open_table(spark, source)
-    return clean_extract(require_columns(rows, [*layout.loader_columns, *layout.fields], layout.table), layout)
+def open_extract(spark: SparkSession, source: Table, layout: Layout) -> DataFrame:
+    """A cleaned extract. All of the layout's columns must be there, and further fields pass through."""
+    rows = require_columns(open_table(spark, source), [*layout.loader_columns, *layout.fields], layout.table)
+    return clean_extract(rows, layout)

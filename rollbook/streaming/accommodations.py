@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import slot_start
 from rollbook.operators.intervals import merge_intervals
 from rollbook.operators.joins import lookup, matching
+from rollbook.operators.reduce import earliest
 from rollbook.operators.shaping import having, stack
 from rollbook.plans.corrections.purge import inactive_records, ticketed_rows
 from rollbook.plans.corrections.tickets import of_kind
 from rollbook.sources.layouts import ACCOMMODATIONS, MASTER, TICKETS
-from rollbook.sources.storage import new_folder
+from rollbook.sources.storage import materialize, new_folder
 from rollbook.sources.tables import read_table
-from rollbook.streaming.runner import Arrivals, RunningStream, cached, earliest
+from rollbook.streaming.runner import Arrivals, RunningStream, cached
 from rollbook.streaming.sinks import AppendSink, UpsertSink
 
 ALERT_EDITS = 3
@@ -33,8 +34,13 @@ def _add_up(edits: DataFrame, keys: Sequence[str] = ALERT_HOUR) -> DataFrame:
     )
 
 
-def count_inactive_edits(changes: DataFrame, master: DataFrame) -> DataFrame:
-    """Per district, accommodation and clock hour, the changes that were made for inactive students.
+def inactive_students(master: DataFrame) -> DataFrame:
+    """Each student whom a stored row calls inactive, with the least `district` that does."""
+    return inactive_records(master).groupBy("student_id").agg(F.min("district").alias("district"))
+
+
+def count_inactive_edits(changes: DataFrame, inactive: DataFrame) -> DataFrame:
+    """Per district, accommodation and clock hour, the changes that were made for the `inactive_students`.
 
     Changes are counted per student before the join, so a catch-all student is only a few rows per hour there.
     """
@@ -43,8 +49,7 @@ def count_inactive_edits(changes: DataFrame, master: DataFrame) -> DataFrame:
         {"window_start": slot_start(time, 60), "edit_count": F.lit(1), "first_edit": time, "last_edit": time}
     )
     per_student = _add_up(edits, ["student_id", "accommodation_code", "window_start"])
-    districts = inactive_records(master).groupBy("student_id").agg(F.min("district").alias("district"))
-    return _add_up(lookup(per_student, districts, ["student_id"], "inner"))
+    return _add_up(lookup(per_student, inactive, ["student_id"], "inner"))
 
 
 def start_edit_alerts(
@@ -55,11 +60,12 @@ def start_edit_alerts(
     The table `hours` counts all hours, since a late change may lift one over the limit.
     """
     changes = arrivals.read(spark, ACCOMMODATIONS).select("student_id", "accommodation_code", "last_changed")
-    schema = count_inactive_edits(changes, master).schema
+    inactive = materialize(inactive_students(master))
+    schema = count_inactive_edits(changes, inactive).schema
     hours, alerts = (UpsertSink(f"{output}/{name}", schema, ALERT_HOUR) for name in ("hours", "alerts"))
 
     def merge(batch: DataFrame, number: int) -> None:
-        with cached(count_inactive_edits(batch, master)) as arrived:
+        with cached(count_inactive_edits(batch, inactive)) as arrived:
             recent = F.col("window_start") >= earliest(arrived, "window_start")
 
             def touched_hours() -> DataFrame:
@@ -134,10 +140,11 @@ def start_purges(
     if not table.has(spark, before_first_batch):
         table.apply(keyed, before_first_batch)
     backup = AppendSink(f"{output}/backup", keyed.withColumn("request_id", F.lit(None).cast("bigint")).schema)
+    inactive = materialize(inactive_records(master).select("student_id", "district", "student_active").distinct())
 
     def purge(tickets: DataFrame, number: int) -> None:
         stored = table.read(spark).where(F.col("last_changed") >= earliest(tickets, "changed_on").cast("timestamp_ntz"))
-        backup.append(ticketed_rows(stored, master, tickets), number)
+        backup.append(ticketed_rows(stored, inactive, tickets), number)
         table.apply(stored.where(F.lit(False)), number, deletes=backup.read(spark, number))
 
     query = arrivals.start(of_kind(arrivals.read(spark, TICKETS), "purge"), output, purge)

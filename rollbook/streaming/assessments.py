@@ -10,7 +10,7 @@ from rollbook.operators.joins import flag_unmatched
 from rollbook.plans.consolidation.assessments import RANKED_LEVELS, unprocessed
 from rollbook.plans.timeline import dated_tests
 from rollbook.sources.layouts import ASSESSMENTS, MASTER, STUDENT
-from rollbook.sources.storage import new_folder
+from rollbook.sources.storage import materialize, new_folder
 from rollbook.sources.tables import read_table
 from rollbook.streaming.runner import Arrivals, RunningStream, cached
 from rollbook.streaming.sinks import AppendSink
@@ -41,11 +41,12 @@ def screen_records(records: DataFrame, master: DataFrame) -> DataFrame:
 def start_intake(spark: SparkSession, arrivals: Arrivals, master: DataFrame, output: str) -> RunningStream:
     """Route every unprocessed record, exactly once, to the table `accepted` or `quarantine` under `output`."""
     records = arrivals.read(spark, ASSESSMENTS)
-    schema = screen_records(records, master).schema
+    known = materialize(master.select(*STUDENT).distinct())
+    schema = screen_records(records, known).schema
     accepted, quarantine = AppendSink(f"{output}/accepted", schema), AppendSink(f"{output}/quarantine", schema)
 
     def route(batch: DataFrame, number: int) -> None:
-        with cached(screen_records(batch, master)) as screened:
+        with cached(screen_records(batch, known)) as screened:
             accepted.append(screened.where(F.col("verdict") == "accepted"), number)
             quarantine.append(screened.where(F.col("verdict") != "accepted"), number)
 

@@ -7,7 +7,7 @@ restart finds its folder and is skipped.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,11 +17,13 @@ from rollbook.operators.shaping import stack
 from rollbook.sources.storage import child_names, exists, literal_path, publish
 
 
-def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+def _read(spark: SparkSession, schema: StructType, paths: Sequence[str], files: Column | None = None) -> DataFrame:
+    """The rows under `paths`. Only those files are opened whose metadata meets the condition `files`."""
     if not paths:
         # The limit tells the optimizer that there are no rows, so it drops the joins with them.
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+    rows = spark.read.schema(schema).parquet(*map(literal_path, paths), recursiveFileLookup=True)
+    return rows if files is None else rows.where(files)
 
 
 def _drain(rows: DataFrame) -> None:
@@ -46,7 +48,7 @@ class AppendSink:
     def read(self, spark: SparkSession, batch: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""
         path = self.path if batch is None else self._folder(batch)
-        return _read(spark, self.schema, [path] if exists(spark, path) else []).drop("batch")
+        return _read(spark, self.schema, [path] if exists(spark, path) else [])
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -65,6 +67,8 @@ class UpsertSink:
     schema: StructType
     keys: Sequence[str]
     snapshot_after: int = 30
+    # With this many folders for the values of the first key, a batch can read just those that it touches.
+    buckets: int = 0
 
     def has(self, spark: SparkSession, batch: int) -> bool:
         """Whether the batch has been applied."""
@@ -79,27 +83,40 @@ class UpsertSink:
         folders = self._current_folders(spark)
         upserts = upserts.select(*self.schema.names)
         if not folders:
-            publish(upserts, f"{self.path}/snapshot_{batch}")
+            self._publish(upserts, f"snapshot_{batch}")
             return
         changes = upserts.withColumn("_live", F.lit(True))
         if deletes is not None:
             changes = stack([changes, deletes.select(*self.keys, F.lit(False).alias("_live"))])
         changes = changes.withColumn("_batch", F.lit(batch).cast("bigint"))
         if len(folders) > self.snapshot_after:
-            publish(self._merged(spark, folders, changes), f"{self.path}/snapshot_{batch}")
+            self._publish(self._merged(spark, folders, None, changes), f"snapshot_{batch}")
         else:
-            publish(changes, f"{self.path}/changes_{batch}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table after the last batch that was applied."""
-        folders = self._current_folders(spark)
-        return self._merged(spark, folders) if len(folders) > 1 else _read(spark, self.schema, folders)
-
-    def _merged(self, spark: SparkSession, folders: Sequence[str], *unsaved: DataFrame) -> DataFrame:
+            self._publish(changes, f"changes_{batch}")
+
+    def read(self, spark: SparkSession, touched_by: DataFrame | None = None) -> DataFrame:
+        """The table after the last batch that was applied, or only those of its buckets that are `touched_by` rows."""
+        folders, files = self._current_folders(spark), None
+        if folders and self.buckets and touched_by is not None:
+            touched = [str(bucket) for bucket, in touched_by.select(self._bucket()).distinct().collect()]
+            files = F.regexp_extract("_metadata.file_path", "/bucket=([0-9]+)/[^/]+$", 1).isin(touched)
+        return self._merged(spark, folders, files) if len(folders) > 1 else _read(spark, self.schema, folders, files)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))
+
+    def _publish(self, rows: DataFrame, name: str) -> None:
+        if self.buckets:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        publish(rows, f"{self.path}/{name}", folders=["bucket"] if self.buckets else [])
+
+    def _merged(
+        self, spark: SparkSession, folders: Sequence[str], files: Column | None, *unsaved: DataFrame
+    ) -> DataFrame:
         change_schema = StructType(list(self.schema)).add("_live", "boolean").add("_batch", "long")
-        changes = stack([_read(spark, change_schema, folders[1:]), *unsaved])
+        changes = stack([_read(spark, change_schema, folders[1:], files), *unsaved])
         latest = keep_last(changes, self.keys, F.struct("_batch", "_live"))
-        snapshot = _read(spark, self.schema, folders[:1])
+        snapshot = _read(spark, self.schema, folders[:1], files)
         unchanged = lookup(snapshot, changes.select(*self.keys), self.keys, "anti", nulls_match=True)
         return unchanged.unionByName(latest.where("_live").drop("_live", "_batch"))
 

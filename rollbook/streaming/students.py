@@ -16,6 +16,9 @@ from rollbook.sources.storage import new_folder
 from rollbook.streaming.runner import Arrivals, RunningStream, cached
 from rollbook.streaming.sinks import UpsertSink
 
+# The folders that current students are stored in, by district. A stored table can't change this number.
+DISTRICT_BUCKETS = 256
+
 
 def start_history_summary(spark: SparkSession, arrivals: Arrivals, output: str) -> RunningStream:
     """Keep the table `summary` under `output` at one row per student, upserting those whom a batch changes.
@@ -70,11 +73,11 @@ def start_current_episodes(
         .withColumns({"record_count": F.lit(1), "open_episodes": is_open.cast("int"), "last_row_id": F.col("row_id")})
         .select(*DELIVERY, "local_student_id", "record_count", "open_episodes", "elp_designation", "last_row_id")
     )
-    table = UpsertSink(f"{output}/students", _add_up(tallies).schema, STUDENT)
+    table = UpsertSink(f"{output}/students", _add_up(tallies).schema, STUDENT, buckets=DISTRICT_BUCKETS)
 
     def merge(batch: DataFrame, number: int) -> None:
         with cached(_add_up(batch)) as arrived:
-            stored = matching(table.read(spark), arrived, ["district"])
+            stored = matching(table.read(spark, touched_by=arrived), arrived, ["district"])
             known = stack([arrived, stored])
             newest = keep_last(known.select(*DELIVERY), ["district"], delivery_order())
             current = _add_up(lookup(known, newest, DELIVERY, "semi"))

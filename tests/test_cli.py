@@ -32,6 +32,8 @@ from tests.builders import deliver, exported_rows, feed_file
             "purge --accommodations accommodations --student-master student_master --code 1 --day 2022-02-15",
             "table/*.parquet",
         ),
+        ("assessment-inbox --inbox-files inbox_files --student-master student_master", "export/*/*.csv"),
+        ("backfill --inbox-files inbox_files --log WORK --first-day 2022-01-01", "*/run_date=2022*/*.csv"),
         ("stream edit-alerts --arrivals ARRIVALS --student-master student_master", "alerts/*/*.parquet"),
         ("run monthly_learner_census --data DATA", "*.parquet"),
     ],
@@ -48,7 +50,7 @@ def test_command(spark, sample_dir, tmp_path, command, written):
 def test_table_job(spark, sample_dir, tmp_path, name):
     tables = [f"--{table.table.replace('_', '-')}={table_path(sample_dir, table)}" for table in TABLE_JOBS[name][1]]
     assert main([name, *tables, f"--output={tmp_path}"]) == 0
-    assert len({path.parent for path in tmp_path.glob("*/*.parquet")}) >= 2
+    assert len({path.parent for path in tmp_path.glob("*/**/*.parquet")}) >= 2
     assert main([name, *tables, f"--output={tmp_path}"]) == 1
 
 
@@ -64,7 +66,7 @@ def test_one_districts_files_and_a_refusal(spark, tmp_path, capsys):
     command = ["episodes", "--episodes", f"{tmp_path}/*.csv", "--district", "north", "--output", f"{tmp_path}/out"]
     assert main([*command, "--mask", "other*"]) == 1
     assert "no episodes file" in capsys.readouterr().err
-    assert main([*command, "--single-line"]) == 0
+    assert main(command) == 0
     assert [(row["district"], row["local_student_id"]) for row in exported_rows(tmp_path / "out")] == [("north", "007")]
 
 

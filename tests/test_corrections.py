@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from rollbook.errors import CheckFailed, OutputExists
-from rollbook.plans.corrections import purge, reassignment
+from rollbook.plans.corrections import merging, purge, reassignment
 from rollbook.plans.corrections.duplicates import merge_histories, remove_duplicates
 from rollbook.plans.corrections.purge import MISTAKEN_EDIT, apply_purge_tickets, preview_purge, purge_accommodations
 from rollbook.plans.corrections.reassignment import (
@@ -196,3 +196,16 @@ def test_results_that_cannot_be_loaded_are_quarantined_with_the_reason(spark, tm
     assert rows_of(done.table) == [(1, 7, TEST_DAY, 90, 400, None, "import", "inserted")]
     reasons = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "row_id reason")
     assert reasons == [(2, "missing_id"), (3, "bad_date"), (4, "bad_score"), (5, "unknown_student")]
+
+
+def test_a_merge_that_leaves_a_retired_id_publishes_none_of_the_three_tables(spark, tmp_path, monkeypatch):
+    def unmerged(results, *_):
+        return purge.Correction(results, results), results.count()
+
+    tables = [frame(spark, table, "student_id", [1], [2]) for table in (MASTER, RESULTS, ACCOMMODATIONS)]
+    tickets = frame(spark, TICKETS, "request_kind from_student_id to_student_id", ("reassign", 1, 2))
+    monkeypatch.setattr(merging, "merged_results", unmerged)
+    with pytest.raises(CheckFailed, match="retired ids in test_results"):
+        merging.merge_students(*tables, tickets, str(tmp_path))
+    assert not (tmp_path / "tables").exists()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/accommodations/backup"), "student_id survivor_id") == [(1, 2)]

@@ -5,17 +5,24 @@ from random import Random
 import pytest
 
 from rollbook.errors import BadInput, MissingColumns, NoInput
+from rollbook.sources.deliveries import numbered_records, open_inputs, stop_if_any
 from rollbook.sources.exports import read_export, write_export
-from rollbook.sources.files import FileSet, list_files, read_files
+from rollbook.sources.files import FileSet, decode_listed, list_files
 from rollbook.sources.layouts import EPISODES, MASTER, SUPPLEMENT, USERS
-from rollbook.sources.tables import open_extract, open_stored
+from rollbook.sources.own_columns import added_column, with_headers, write_own_columns
+from rollbook.sources.tables import open_stored
+from tests.brute_force import parse
 from tests.builders import csv_bytes, deliver, exported_rows, feed_file, frame, rows_of, store, zip_bytes
 
-both_readers = pytest.mark.parametrize("multiline", [True, False])
+both_readers = pytest.mark.parametrize("whole_bytes", [10**9, 0], ids=["whole", "in splits"])
+
+
+def open_files(spark, files, layout, mask="*"):
+    return open_inputs(spark, [files], [layout], mask)
 
 
 @both_readers
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, whole_bytes):
     listed = list(EPISODES.headers.values())
     deliver(
         tmp_path / "north" / "SKR [1] 5% + é.csv",
@@ -24,64 +31,132 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     header = [*reversed(listed), "Race", "No. of `Room`", "District", ""]
     deliver(
         tmp_path / "south" / "SKR.csv",
-        csv_bytes(header, [["C", "Y", "N/A", " ", "x", "r,1", "009", "r2", "12", "d", "z"]]),
+        csv_bytes(header, [["C", "Y", "N/A", " ", "x", "r,\n1", "009", "r2", "12", "d", "z"]]),
     )
 
-    extract = open_extract(spark, FileSet(f"{tmp_path}/{{district}}/*.csv", multiline=multiline), EPISODES)
-    assert extract.columns == [*EPISODES.loader_columns, *EPISODES.fields, "No. of `Room`", "District_sent"]
+    inputs = open_files(spark, FileSet(f"{tmp_path}/{{district}}/*.csv", whole_bytes=whole_bytes), EPISODES)
+    [extract] = inputs.extracts
+    assert extract.columns == [*EPISODES.loader_columns, *EPISODES.fields, added_column(EPISODES)]
+    assert rows_of(inputs.due) == [("north", 2, []), ("south", 1, ["No. of `Room`", "District"])]
     assert rows_of(extract.drop("row_id", "modified_at")) == [
-        ("north", "SKR [1] 5% + é.csv", "007", 'a "b"', None, None, None, None, None, None, None),
-        ("north", "SKR [1] 5% + é.csv", "008", None, None, None, None, None, None, None, None),
-        ("south", "SKR.csv", "009", "r,1", "x", None, "N/A", "Y", "C", "12", "d"),
+        ("north", "SKR [1] 5% + é.csv", "007", 'a "b"', None, None, None, None, None, []),
+        ("north", "SKR [1] 5% + é.csv", "008", None, None, None, None, None, None, []),
+        ("south", "SKR.csv", "009", "r,\n1", "x", None, "N/A", "Y", "C", ["12", "d"]),
     ]
 
 
 @both_readers
-def test_row_ids_follow_the_lines_across_splits(spark, configure, tmp_path, multiline):
+def test_row_ids_follow_the_lines_across_splits(spark, configure, tmp_path, whole_bytes):
     configure({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0})
     ids = [f"{number:05d}" for number in range(5000)]
     for name, part in (("a.csv", ids[:4500]), ("b.csv", ids[4500:])):
         deliver(tmp_path / name, feed_file(SUPPLEMENT, "per_id", *zip(part)))
-    extract = read_files(list_files(spark, FileSet(f"{tmp_path}/*.csv", "north")), SUPPLEMENT, multiline)
+    files = FileSet(f"{tmp_path}/*.csv", "north", whole_bytes)
+    extract = numbered_records(decode_listed(list_files(spark, files, SUPPLEMENT.feed), files), SUPPLEMENT)
     numbered = rows_of(extract, "row_id per_id")
     assert [per_id for _, per_id in numbered] == ids
     assert len(dict(numbered)) == len(ids)
 
 
-def test_only_each_districts_newest_file_is_opened(spark, tmp_path):
+@both_readers
+def test_any_bytes_are_read_alike_wherever_splits_fall(spark, configure, tmp_path, whole_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.openCostInBytes": 0})
+    configure({"spark.sql.files.maxPartitionNum": 4})
+    random, files = Random(1), FileSet(f"{tmp_path}/*.csv", "north", whole_bytes)
+    pieces = [b"a", b",", b'"', b'""', b"\n", b"\r\n", b"\rx", "é".encode(), b'\n"' + b"long\n" * 20 + b'"', b"\xff"]
+    weights = [8, 3, 3, 1, 5, 2, 1, 1, 0.3, 0.05]
+    sent = [b"a,b,c,d,e\n" + b"".join(random.choices(pieces, weights, k=random.randrange(90))) for _ in range(40)]
+    sent += [b"", b"\xef\xbb\xbf", b"\n" * 99, b"\n" * 99 + b"a", b"a" + b"\n" * 99 + b"b", b'"' + b"a\n" * 60 + b'"']
+    expected = {}
+    for number, data in enumerate(sent):
+        deliver(tmp_path / f"{number}.csv", data)
+        try:
+            expected[f"{number}.csv"] = parse(data)
+        except ValueError:
+            expected[f"{number}.csv"] = [None]
+
+    found, pages = {}, decode_listed(list_files(spark, files, SUPPLEMENT.feed), files)
+    for name, before, header, records, damage in rows_of(pages, "file_name records_before header records damage"):
+        assert (before == 0) == (name not in found) and (damage is None) == (header is not None)
+        assert before == len(found.setdefault(name, [header])) - 1
+        found[name] += records
+    assert found == expected and 10 < list(expected.values()).count([None]) < 36
+
+
+def test_only_each_districts_newest_file_counts(spark, tmp_path):
     deliver(tmp_path / "north" / "SKR9.csv", b"\xff", modified=1)
     deliver(tmp_path / "north" / "SKR1.csv", feed_file(EPISODES, "local_student_id", ["new"]), modified=2)
     deliver(tmp_path / "north" / "skr2.csv", b"\xff", modified=3)
     deliver(tmp_path / "south" / "SKR1.csv", b"\xff")
     deliver(tmp_path / "south" / "SKR2.csv", feed_file(EPISODES, "local_student_id", ["tie"]))
-    extract = open_extract(spark, FileSet(f"{tmp_path}/{{district}}/*"), EPISODES, mask="SKR*.csv")
-    assert rows_of(extract, "district local_student_id") == [("north", "new"), ("south", "tie")]
+    inputs = open_files(spark, FileSet(f"{tmp_path}/{{district}}/*"), EPISODES, mask="SKR*.csv")
+    assert rows_of(inputs.extracts[0], "district local_student_id") == [("north", "new"), ("south", "tie")]
+    assert inputs.bad.isEmpty()
+
+
+def test_no_older_and_no_large_file_is_read_whole(spark, configure, tmp_path):
+    configure({"spark.sql.sources.binaryFile.maxLength": 500})
+    large = feed_file(SUPPLEMENT, "per_id", *[["large"]] * 100)
+    deliver(tmp_path / "north" / "old.csv", large[:900])
+    deliver(tmp_path / "north" / "new.csv", feed_file(SUPPLEMENT, "per_id", ["small"]), modified=1)
+    deliver(tmp_path / "south" / "new.csv", large)
+    inputs = open_files(spark, FileSet(f"{tmp_path}/{{district}}/*", whole_bytes=1000), SUPPLEMENT)
+    assert rows_of(inputs.extracts[0], "per_id") == [("large",)] * 100 + [("small",)]
 
 
 @both_readers
 @pytest.mark.parametrize(
-    ("data", "error"),
-    [(b"PER_ID,LEP_STATUS\n1,1\n", MissingColumns), (feed_file(SUPPLEMENT) + b"1,2,3,4,5,6,7,stray\n", BadInput)],
-    ids=["missing header", "surplus field"],
+    ("data", "error", "reason"),
+    [
+        (b"PER_ID,LEP_STATUS\n1,1\n", MissingColumns, "lacks DATE_ENROLLED_DISTRICT"),
+        (feed_file(SUPPLEMENT) + b"1,2,3,4,5,6,7,stray\n", BadInput, "a record has more fields"),
+        (feed_file(SUPPLEMENT) + b"1,2,3,4,5,6,7,\n", BadInput, "a record has more fields"),
+        (feed_file(SUPPLEMENT) + b'1,"2,3\n', BadInput, "a quote is left open"),
+        (feed_file(SUPPLEMENT) + b"1\xff,2\n", BadInput, "not valid UTF-8"),
+        (b"", BadInput, "no header"),
+    ],
+    ids=["missing header", "surplus field", "surplus empty field", "open quote", "encoding", "zero bytes"],
 )
-def test_a_faulty_file_stops_the_read_by_name(spark, tmp_path, multiline, data, error):
+def test_a_faulty_file_is_named_and_no_older_one_stands_in(spark, tmp_path, whole_bytes, data, error, reason):
     deliver(tmp_path / "north" / "sound.csv", feed_file(SUPPLEMENT, "per_id", ["1"]))
-    deliver(tmp_path / "south" / "faulty.csv", data)
-    with pytest.raises(error, match="faulty.csv"):
-        open_extract(spark, FileSet(f"{tmp_path}/{{district}}/*.csv", multiline=multiline), SUPPLEMENT)
+    deliver(tmp_path / "south" / "older.csv", feed_file(SUPPLEMENT, "per_id", ["2"]))
+    deliver(tmp_path / "south" / "5% faulty.csv", data, modified=1)
+    inputs = open_files(spark, FileSet(f"{tmp_path}/{{district}}/*.csv", whole_bytes=whole_bytes), SUPPLEMENT)
+    assert rows_of(inputs.extracts[0], "district per_id") == [("north", "1")]
+    with pytest.raises(error, match=f"south/5% faulty.csv: {reason}"):
+        stop_if_any(inputs.bad)
 
 
 def test_an_archive_without_its_other_member_is_damaged(spark, tmp_path):
     deliver(tmp_path / "roster.zip", zip_bytes({"users.csv": feed_file(USERS)}))
     with pytest.raises(BadInput, match="demographics.csv is absent"):
-        open_extract(spark, FileSet(f"{tmp_path}/*.zip", "north"), USERS)
+        stop_if_any(open_files(spark, FileSet(f"{tmp_path}/*.zip", "north"), USERS).bad)
 
 
 def test_there_must_be_a_file(spark, tmp_path):
     deliver(tmp_path / "other.txt", b"x")
     for path, mask in (("*.csv", "*"), ("*.txt", "SKR*")):
         with pytest.raises(NoInput):
-            open_extract(spark, FileSet(f"{tmp_path}/{path}", "north"), EPISODES, mask)
+            open_files(spark, FileSet(f"{tmp_path}/{path}", "north"), EPISODES, mask)
+
+
+def test_a_large_district_is_spread_over_files_that_each_have_its_header(spark, tmp_path):
+    added = f"{added_column(EPISODES)} array<string>"
+    rows = [("north", str(number), ["4b"], "EB") for number in range(900)] + [("south", "1", None, "EB")]
+    table = spark.createDataFrame(rows, f"district string, id string, {added}, status string")
+    due = [("north", 900, ["Room"]), ("south", 1, ["Bus", "status"]), ("west", 0, ["Bus"])]
+    exports = with_headers(spark.createDataFrame(due, f"district string, records int, {added}"), table.columns, None)
+    write_own_columns(table, exports, str(tmp_path), records_per_file=250)
+
+    north = tmp_path / "for_district=north"
+    assert len(list(north.glob("*.csv"))) == 4
+    assert sorted(exported_rows(north), key=lambda row: int(row["id"])) == [
+        {"district": "north", "id": str(number), "Room": "4b", "status": "EB"} for number in range(900)
+    ]
+    assert [path.read_text() for path in sorted(tmp_path.glob("*=[sw]*/*.csv"))] == [
+        "district,id,Bus,status_sent,status\nsouth,1,,,EB\n",
+        "district,id,Bus,status\n",
+    ]
 
 
 def test_files_need_exactly_one_source_for_their_district():

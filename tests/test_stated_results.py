@@ -18,7 +18,7 @@ def statement_of(function: ReadyMade) -> str | None:
 
 FUNCTIONS = ready_made()
 STATED = [name for name, function in FUNCTIONS.items() if statement_of(function)]
-NEEDING_FILES = ["assessment_conformance", "unprocessed_assessment_files_read"]
+NEEDING_FILES = ["assessment_conformance", "assessment_inbox_run", "unprocessed_assessment_files_read"]
 WHOLE_JOBS = [name for name, function in FUNCTIONS.items() if ".steps." not in function.__module__]
 
 

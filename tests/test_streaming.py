@@ -14,7 +14,7 @@ from rollbook.sources.tables import read_table, table_path
 from rollbook.streaming import accommodations, assessments, inbox, sinks, sql, students
 from rollbook.streaming.runner import Arrivals
 from rollbook.streaming.sinks import UpsertSink
-from tests.builders import rows_of
+from tests.builders import arrow_table, records, rows_of
 from tests.comparison import assert_matches_sql, connect
 
 BATCHES = 3
@@ -45,8 +45,8 @@ def scatter(data_dir, table, folder) -> Arrivals:
 def finish_with_stops(start, monkeypatch):
     """Stop the stream right after every write, before it can record its progress, and start it again."""
 
-    def publish_and_stop(rows, path):
-        publish(rows, path)
+    def publish_and_stop(rows, path, **options):
+        publish(rows, path, **options)
         raise InterruptedError("stopped on purpose")
 
     monkeypatch.setattr(sinks, "publish", publish_and_stop)
@@ -109,3 +109,17 @@ def test_an_upsert_sink_behaves_like_a_dictionary_across_snapshots(spark, tmp_pa
         expected = {key: value for key, value in expected.items() if key not in dict(deletes)} | dict(upserts)
         assert sorted(rows_of(sink.read(spark)), key=str) == sorted(expected.items(), key=str)
     assert sorted(path.name for path in tmp_path.glob("snapshot_*")) == ["snapshot_0", "snapshot_3", "snapshot_6"]
+
+
+def test_a_batch_of_one_district_reads_only_that_districts_bucket(spark, tmp_path):
+    def take_in(name, *rows):
+        pq.write_table(arrow_table(EPISODES, records("district local_student_id", *rows)), tmp_path / "in" / name)
+        students.start_current_episodes(spark, Arrivals(f"{tmp_path}/in"), f"{tmp_path}/out").query.awaitTermination()
+
+    (tmp_path / "in").mkdir()
+    take_in("1.parquet", ("north", "1"), ("south", "2"))
+    stored = {pq.ParquetFile(path).read()["district"][0].as_py(): path for path in tmp_path.glob("out/*/*/*/*.parquet")}
+    # The other district's file is corrupted on purpose, so reading it would fail the batch.
+    stored["south"].write_bytes(b"unreadable")
+    take_in("2.parquet", ("north", "1"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/students/changes_1"), "district record_count") == [("north", 2)]
