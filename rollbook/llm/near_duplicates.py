@@ -20,7 +20,7 @@ from rollbook.llm.corpus import DOCUMENT_KEY, beside_findings, document_key, key
 from rollbook.llm.crowded_links import spanning_links
 from rollbook.llm.minhash import SKETCH_TYPE, Resemblance, least_linked, shingle_lists, shingle_sets, sketch
 from rollbook.operators.graph import connected_components
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, sized_for_lookup
 from rollbook.sources.storage import materialize
 
 # The most nodes, and the most bytes of their texts, that one task verifies together.
@@ -58,9 +58,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The first document of each of the `near_duplicate_groups`, once even if its row repeats, with all its columns."""
     groups = near_duplicate_groups(docs, resemblance)
-    firsts = materialize(groups.where(F.col("first") == F.struct(*DOCUMENT_KEY)).groupBy(*DOCUMENT_KEY).count())
-    kept = beside_findings(docs, firsts.where(F.col("count") == 1), "semi").select("row")
-    repeated = firsts.where(F.col("count") > 1)
+    stays = F.bool_or(F.col("first") == F.struct(*DOCUMENT_KEY)).alias("stays")
+    judged = groups.groupBy(*DOCUMENT_KEY).agg(stays, F.count("*").alias("rows"))
+    # The texts meet only the exceptions, which are far fewer than the documents that stay.
+    exceptions = sized_for_lookup(materialize(judged.where("NOT stays OR rows > 1").drop("rows")))
+    kept, repeated = beside_findings(docs, exceptions, "anti").select("row"), exceptions.where("stays")
     if not repeated.isEmpty():
         one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
         kept = kept.union(beside_findings(docs, repeated, "semi").groupBy(*DOCUMENT_KEY).agg(one_row).select("row"))
