@@ -76,10 +76,14 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(table) if size <= limit_bytes else table
 
 
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of a stored table's files. For any other table it is the optimizer's estimate, which errs high."""
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def sized_for_lookup(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """`broadcast_if_small` for a stored table that may well be huge. If its files exceed the limit, it isn't read."""
-    file_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return stored if file_bytes > limit_bytes else broadcast_if_small(stored, limit_bytes)
+    return stored if stored_bytes(stored) > limit_bytes else broadcast_if_small(stored, limit_bytes)
 
 
 def salt(number: str) -> Column:
