@@ -5,11 +5,20 @@ This is the largest differencing method of Karmarkar and Karp, "The differencing
 
 import heapq
 from collections.abc import Sequence
+from typing import NamedTuple
 
 # A window's sum, and the places of its sizes.
 Window = tuple[int, list[int]]
 
 
+class Piece(NamedTuple):
+    """A stretch of the `item` with this place among the sizes."""
+
+    item: int
+    start: int
+    length: int
+
+
 def balance(sizes: Sequence[int], count: int) -> list[Window]:
     """Partition positive sizes into `count` windows, of which the empty ones are left out.
 
@@ -40,16 +49,38 @@ def balance(sizes: Sequence[int], count: int) -> list[Window]:
     return partials[0][3] if partials else []
 
 
-def fit(sizes: Sequence[int], capacity: int, most_windows: int) -> list[Window] | None:
-    """Balanced windows within `capacity`, or None if `most_windows` aren't enough.
+def fit(sizes: Sequence[int], capacity: int, most_windows: int) -> list[list[Piece]]:
+    """Balanced windows within `capacity`, at most `most_windows` of them unless the sizes add up to more.
 
-    The count starts at the least that could do, and rises by growing steps whenever a window exceeds the capacity.
+    Sizes are cut at multiples of the capacity. The count starts at the least that could do, and rises by growing
+    steps whenever a window exceeds the capacity. Only if it may rise no further is the excess cut off instead.
     """
+    pieces = [
+        Piece(item, start, min(size - start, capacity))
+        for item, size in enumerate(sizes)
+        for start in range(0, size, capacity)
+    ]
     count = least = -(-sum(sizes) // capacity)
     while True:
-        windows = balance(sizes, count)
-        if all(total <= capacity for total, _ in windows):
-            return windows
-        if count >= most_windows:
-            return None
+        windows = balance([piece.length for piece in pieces], count)
+        if count >= most_windows or all(total <= capacity for total, _ in windows):
+            return _poured_over([sorted(pieces[place] for place in places) for _, places in sorted(windows)], capacity)
         count = min(count + (count - least) // 2 + 1, most_windows)
+
+
+def _poured_over(rising: list[list[Piece]], capacity: int) -> list[list[Piece]]:
+    """Move what exceeds the capacity into the emptiest windows. `rising` has those first."""
+
+    def fill(window: list[Piece], supply: list[Piece]) -> list[Piece]:
+        room = capacity - sum(piece.length for piece in window)
+        while room and supply:
+            item, start, length = supply.pop()
+            window.append(Piece(item, start, min(length, room)))
+            if length > room:
+                supply.append(Piece(item, start + room, length - room))
+            room -= window[-1].length
+        return window
+
+    trimmed = [fill([], window) for window in rising]
+    offcuts = [piece for left_over in rising for piece in left_over]
+    return sorted(sorted(fill(window, offcuts)) for window in trimmed)

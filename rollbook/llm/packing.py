@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import as_binaries, as_lists, bounds_of
 from rollbook.llm.corpus import DOCUMENT_KEY, keyed_texts
-from rollbook.llm.differencing import fit
+from rollbook.llm.differencing import Piece, fit
 from rollbook.llm.tokenizing import TokenizedDocuments, Vocabulary, map_tokenized
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -28,7 +28,7 @@ class Packing:
     """Sequences of at most `capacity` ids, filled up with `pad_id` unless their length is a power of two.
 
     Documents are cut only at multiples of the capacity, as long as a pool then needs at most `max_waste` more
-    sequences, as a share, than its ids would fill. Otherwise pieces of half that length are tried, and so on.
+    sequences, as a share, than its ids would fill. Otherwise what doesn't fit is cut off and moved.
     """
 
     capacity: int = 4096
@@ -61,29 +61,13 @@ def ids_of_piece(ids: Column, piece: Column) -> Column:
 def _pack_pools(pools: Iterator[TokenizedDocuments], packing: Packing) -> Iterator[pa.RecordBatch]:
     for pool in pools:
         most_windows = math.ceil(len(pool.ids) / packing.capacity * (1 + packing.max_waste))
-        longest = packing.capacity
-        while True:
-            pieces = _cut(np.diff(pool.bounds), longest)
-            if windows := fit(pieces[2].tolist(), packing.capacity, most_windows):
-                break
-            longest //= 2
-        yield _sequences(pool, pieces, sorted(sorted(places) for _, places in windows), packing)
-
-
-def _cut(doc_lengths: np.ndarray, longest: int) -> np.ndarray:
-    """Three rows: the document, the start and the length of each piece."""
-    counts = -(-doc_lengths // longest)
-    documents = np.repeat(np.arange(len(counts)), counts)
-    starts = (np.arange(len(documents)) - bounds_of(counts)[documents]) * longest
-    return np.stack([documents, starts, np.minimum(doc_lengths[documents] - starts, longest)])
-
-
-def _sequences(
-    pool: TokenizedDocuments, pieces: np.ndarray, windows: list[list[int]], packing: Packing
-) -> pa.RecordBatch:
+        yield _sequences(pool, fit(np.diff(pool.bounds).tolist(), packing.capacity, most_windows), packing)
+
+
+def _sequences(pool: TokenizedDocuments, windows: list[list[Piece]], packing: Packing) -> pa.RecordBatch:
     """Lay each window's pieces end to end."""
-    counts = [len(places) for places in windows]
-    documents, starts, lengths = pieces[:, np.concatenate(windows)]
+    counts = [len(window) for window in windows]
+    documents, starts, lengths = np.array([piece for window in windows for piece in window]).T
     piece_bounds, laid = bounds_of(counts), bounds_of(lengths)
     offsets = laid[:-1] - np.repeat(laid[piece_bounds[:-1]], counts)
     filled = np.diff(laid[piece_bounds])

@@ -108,8 +108,20 @@ def test_differencing_gives_the_sums_of_the_plain_method(items, count, seed):
 
 
 def test_the_window_count_rises_until_everything_fits():
-    assert len(fit([6] * 5, 10, most_windows=5)) == 5 and fit([6] * 5, 10, most_windows=4) is None
-    assert sorted(total for total, _ in fit([8, 7, 6, 5, 4], 16, most_windows=9)) == [14, 16]
+    def sums(*arguments) -> list[int]:
+        return sorted(sum(piece.length for piece in window) for window in fit(*arguments))
+
+    assert sums([6] * 5, 10, 9) == [6] * 5 and sums([6] * 5, 10, 3) == [10] * 3
+    assert sums([8, 7, 6, 5, 4], 16, 9) == [14, 16]
+
+
+@given(st.lists(st.integers(1, 40), min_size=1), st.integers(1, 25), st.integers(0, 20))
+def test_any_sizes_fit_with_every_unit_in_one_piece(sizes, capacity, most_windows):
+    windows = fit(sizes, capacity, most_windows)
+    units = [(item, start + step) for window in windows for item, start, length in window for step in range(length)]
+    assert sorted(units) == [(item, step) for item, size in enumerate(sizes) for step in range(size)]
+    assert all(0 < sum(piece.length for piece in window) <= capacity for window in windows)
+    assert len(windows) <= max(most_windows, -(-sum(sizes) // capacity))
 
 
 def test_the_packed_pieces_hold_every_id_once(spark, sample_dir):
