@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, stored_bytes
 from rollbook.operators.reduce import record
 
 WHITESPACE = " \t\n\v\f\r"
@@ -14,12 +14,21 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Ids may be null or repeat, so a document is an id together with a text. Rows that repeat both share all results.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+_SPREAD_LIMIT_BYTES = 32 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, such as `documents`, `labels`, `pages` or `embeddings`."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_if_small(stored: DataFrame) -> DataFrame:
+    """Deal a small table over all cores if it has fewer files than that. Spark can't split a Parquet row group."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    idle_cores = stored_bytes(stored) <= _SPREAD_LIMIT_BYTES and len(stored.inputFiles()) < cores
+    return stored.repartition(cores) if idle_cores else stored
+
+
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

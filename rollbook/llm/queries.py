@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.logic import holds
-from rollbook.llm.corpus import DOCUMENT_KEY, read_corpus_table
+from rollbook.llm.corpus import DOCUMENT_KEY, read_corpus_table, spread_if_small
 from rollbook.llm.examples import labelled_examples
 from rollbook.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from rollbook.llm.minhash import Resemblance
@@ -113,7 +113,7 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that are long and varied enough and resemble their language."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = spread_if_small(read_corpus_table(spark, data_dir, "documents"))
     return assess(docs, profile_languages(docs)).select("row.doc_id", "*").drop("row")
 
 
@@ -148,9 +148,9 @@ def _in_fold(fold: int, of: int) -> Column:
 def _classify(
     spark: SparkSession, data_dir: str, label: str, held_out: Column, train: Callable, score: Callable
 ) -> DataFrame:
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_corpus_table(spark, data_dir, "documents")
     model = train(labelled_examples(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out), label))
-    scored = score(docs, model)
+    scored = score(spread_if_small(docs).select("doc_id", "text"), model)
     evidence = scored.drop("doc_id", "text", "score").columns
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *evidence)
