@@ -7,7 +7,7 @@ column may be null, rows may repeat, and an empty table stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.llm.corpus import read_corpus_table
+from rollbook.llm.corpus import read_corpus_table, spread_if_small
 from rollbook.llm.line_dedup import drop_shared_lines
 from rollbook.llm.mixing import cycling_weights, mix_documents
 from rollbook.llm.near_duplicates import drop_near_duplicates
@@ -18,7 +18,8 @@ from rollbook.sources.storage import materialize
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, short, repetitive, or unlike the rest of their language."""
-    return drop_poor_documents(docs, profile_languages(docs))
+    spread = spread_if_small(docs)
+    return drop_poor_documents(spread, profile_languages(spread))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
