@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import array_sum
 from rollbook.llm.minhash import Resemblance
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, sized_for_lookup
 from rollbook.sources.storage import materialize
 
 
@@ -20,11 +20,11 @@ def spanning_links(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     `sets` is a stored table of distinct `node`s with the `size` and the `shingles` of their sets.
     """
-    prefixes = materialize(_prefixes(sets, resemblance))
-    to_hubs = materialize(_confirmed(_hubs(prefixes), sets, resemblance))
-    with_hub = lookup(prefixes, to_hubs.toDF("node", "hub"), ["node"])
+    prefixes, full_sets = materialize(_prefixes(sets, resemblance)), sized_for_lookup(sets)
+    to_hubs = materialize(_confirmed(_hubs(prefixes), full_sets, resemblance))
+    with_hub = lookup(prefixes, sized_for_lookup(to_hubs).toDF("node", "hub"), ["node"])
     classed = with_hub.select("shingle", "node", "size", "reach", F.coalesce("hub", "node").alias("class"))
-    return to_hubs.union(_confirmed(_pairs_across_classes(materialize(classed)), sets, resemblance))
+    return to_hubs.union(_confirmed(_pairs_across_classes(materialize(classed)), full_sets, resemblance))
 
 
 def _prefixes(sets: DataFrame, resemblance: Resemblance) -> DataFrame:

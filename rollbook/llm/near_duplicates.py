@@ -21,6 +21,7 @@ from rollbook.llm.crowded_links import spanning_links
 from rollbook.llm.minhash import SKETCH_TYPE, Resemblance, least_linked, shingle_lists, shingle_sets, sketch
 from rollbook.operators.graph import connected_components
 from rollbook.operators.joins import lookup, sized_for_lookup
+from rollbook.operators.shaping import having
 from rollbook.sources.storage import materialize
 
 # The most nodes, and the most bytes of their texts, that one task verifies together.
@@ -45,13 +46,14 @@ def near_duplicate_groups(
 
     nodes = materialize(_distinct_sets(sketches))
     members = materialize(_neighbourhoods(nodes, task_nodes))
-    texts = materialize(lookup(keyed_texts(docs), members, DOCUMENT_KEY, "inner", nulls_match=True))
+    texts = materialize(lookup(keyed_texts(docs), sized_for_lookup(members), DOCUMENT_KEY, "inner", nulls_match=True))
     components = _verify_in_tasks(texts.where(~F.col("crowded")), resemblance)
     if not members.where("crowded").isEmpty():
         components = components.union(_verify_crowds(texts.where("crowded"), resemblance))
 
+    firsts = materialize(_first_documents(nodes, materialize(components)))
     first = F.coalesce("first", F.struct(*DOCUMENT_KEY)).alias("first")
-    grouped = lookup(sketches, _first_documents(nodes, materialize(components)), ["fingerprint"])
+    grouped = lookup(sketches, sized_for_lookup(firsts), ["fingerprint"])
     return grouped.select(*DOCUMENT_KEY, F.col("size").alias("n_shingles"), first)
 
 
@@ -70,10 +72,11 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """One `node` for each non-empty set, with the key and the sketch of its first document."""
+    """One `node` for each non-empty set, with its `copies` and the key and the sketch of its first document."""
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY, "bytes", "size", "bands"))
-    per_set = sketches.where(F.col("size") > 0).groupBy("fingerprint").agg(first.alias("first"))
-    return per_set.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first.*")
+    copies = F.count("*").alias("copies")
+    per_set = sketches.where(F.col("size") > 0).groupBy("fingerprint").agg(first.alias("first"), copies)
+    return per_set.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "copies", "first.*")
 
 
 def _neighbourhoods(nodes: DataFrame, task_nodes: int) -> DataFrame:
@@ -81,10 +84,11 @@ def _neighbourhoods(nodes: DataFrame, task_nodes: int) -> DataFrame:
     buckets = nodes.select(F.col("node").alias("a"), F.explode("bands").alias("band"))
     ends = buckets.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last"))
     ties = lookup(buckets, ends.where("b < last").drop("last"), ["band"], "inner")
-    placed = connected_components(ties).withColumnRenamed("component", "neighbourhood")
-    members = lookup(placed, nodes.select("node", *DOCUMENT_KEY, "bytes", "size"), ["node"], "inner")
+    placed = sized_for_lookup(connected_components(ties)).withColumnRenamed("component", "neighbourhood")
+    members = lookup(nodes.select("node", *DOCUMENT_KEY, "bytes", "size"), placed, ["node"], "inner")
     crowded = (F.count("*") > task_nodes) | (F.sum("bytes") > TASK_BYTES)
-    return lookup(members, members.groupBy("neighbourhood").agg(crowded.alias("crowded")), ["neighbourhood"], "inner")
+    crowds = materialize(members.groupBy("neighbourhood").agg(crowded.alias("crowded")).where("crowded"))
+    return lookup(members, sized_for_lookup(crowds), ["neighbourhood"]).fillna({"crowded": False}).drop("bytes")
 
 
 def _verify_in_tasks(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -107,9 +111,9 @@ def _verify_crowds(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _first_documents(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """For each `fingerprint`, the key of the `first` document in its node's component."""
-    ranked = nodes.select("node", "fingerprint", F.struct("no_id", *DOCUMENT_KEY).alias("own"))
-    linked = lookup(components, ranked, ["node"], "inner")
-    least = lookup(components, linked.groupBy("component").agg(F.min("own").alias("least")), ["component"], "inner")
+    """For each `fingerprint` with copies or neighbours, the key of the `first` document in its node's component."""
+    ranked = nodes.select("node", "fingerprint", "copies", F.struct("no_id", *DOCUMENT_KEY).alias("own"))
+    placed = lookup(ranked, sized_for_lookup(components), ["node"]).where("copies > 1 OR component IS NOT NULL")
+    least = having(placed, "component").groupBy("component").agg(F.min("own").alias("least"))
     first = F.coalesce("least", "own").dropFields("no_id")
-    return lookup(ranked, least, ["node"]).select("fingerprint", first.alias("first"))
+    return lookup(placed, least, ["component"]).select("fingerprint", first.alias("first"))
