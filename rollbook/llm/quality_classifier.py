@@ -4,7 +4,7 @@ The update is that of McMahan et al., "Ad click prediction: a view from the tren
 learn side by side, and their states are averaged after each pass (iterative parameter mixing).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -15,14 +15,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import Words, as_lists, run_starts, scramble, text_function, window_hashes
+from rollbook.llm.arrays import (
+    SLICE_BYTES,
+    Words,
+    as_lists,
+    run_starts,
+    scramble,
+    text_function,
+    text_slices,
+    window_hashes,
+)
 from rollbook.llm.corpus import whole_text
 from rollbook.operators.shaping import with_costly_columns
+from rollbook.sources.shipping import ship_package
 from rollbook.sources.storage import materialize
 
 # A shard with few examples goes through them again until it has made this many updates in a pass.
 _UPDATES_PER_PASS = 2_000
 
+_SHARD_SCHEMA = "labels array<double>, bounds array<bigint>, features array<int>, values array<float>"
+
+# The shards' changes are shuffled and summed as sparse blocks of features.
+_BLOCK_FEATURES = 1 << 15
+_CHANGE_SCHEMA = "places array<smallint>, z array<float>, n array<float>, block bigint"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -55,21 +71,19 @@ class QualityModel:
 def train_quality_model(examples: DataFrame, training: Training = Training()) -> QualityModel:
     """Learn from the result of `labelled_examples`. Without examples, the model scores every text 0.5."""
     spark = examples.sparkSession
-    vector_type = "struct<features: array<int>, values: array<float>>"
-    vector = text_function(spark, partial(_stored_vectors, training=training), vector_type)(whole_text())
-    vectors = materialize(examples.select("text_hash", "label", vector.alias("vector")))
-    shards = vectors.count() // training.examples_per_shard + 1
-    sharded = vectors.withColumn("shard", F.pmod("text_hash", F.lit(shards))).groupBy("shard")
+    ship_package(spark)
+    texts = materialize(examples)
+    sharded = texts.withColumn("shard", F.pmod("text_hash", F.lit(texts.count() // training.examples_per_shard + 1)))
+    shards = materialize(sharded.groupBy("shard").applyInArrow(_shard_builder(training), _SHARD_SCHEMA))
+    count = max(shards.count(), 1)
 
-    state = np.zeros((2, (1 << training.feature_bits) + 1))
+    state = np.zeros((2, (1 << training.feature_bits) + 1), np.float32)
     for _ in range(training.passes):
         shared = spark.sparkContext.broadcast(state)
-        changes = sharded.applyInArrow(_shard_learner(shared, training), "feature bigint, z double, n double")
-        summed = changes.groupBy("feature").agg(F.sum("z"), F.sum("n")).toArrow()
-        features, *sums = (values.to_numpy() for values in summed.columns)
-        state[:, features] += np.array(sums) / shards
+        changes = shards.mapInArrow(partial(_learn, shared=shared, training=training), _CHANGE_SCHEMA)
+        _add_changes(state, changes.groupBy("block").applyInArrow(_sum_block, _CHANGE_SCHEMA).toArrow(), 1 / count)
         shared.destroy()
-    return QualityModel(training, _weights(*state, training).astype(np.float32))
+    return QualityModel(training, _weights(*state, training))
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -125,30 +139,58 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
     return scramble((first << 16) | (last << 8) | repeats[:-1])
 
 
-def _stored_vectors(texts: pa.Array, training: Training) -> pa.Array:
-    vectors = _vectorize(texts, training)
-    bounds = np.searchsorted(vectors.texts, np.arange(len(texts) + 1))
-    parts = [as_lists(vectors.features.astype(np.int32), bounds), as_lists(vectors.values.astype(np.float32), bounds)]
-    return pa.StructArray.from_arrays(parts, ["features", "values"])
+def _shard_builder(training: Training) -> Callable[[pa.Table], pa.Table]:
+    """A function that turns a shard's examples into one row with their sparse matrix, so passes needn't regroup it."""
+
+    def build(examples: pa.Table) -> pa.Table:
+        ordered = examples.sort_by("text_hash")
+        texts = ordered["text"].combine_chunks()
+        parts = [(part.start, _vectorize(texts[part], training)) for part in text_slices(texts, SLICE_BYTES)]
+        owners = np.concatenate([start + vectors.texts for start, vectors in parts])
+        return _one_row(
+            labels=ordered["label"].to_numpy(),
+            bounds=np.searchsorted(owners, np.arange(len(texts) + 1)),
+            features=np.concatenate([vectors.features for _, vectors in parts], dtype=np.int32),
+            values=np.concatenate([vectors.values for _, vectors in parts], dtype=np.float32),
+        )
+
+    return build
+
+
+def _one_row(**arrays: np.ndarray) -> pa.Table:
+    return pa.table({name: as_lists(values, np.array([0, len(values)])) for name, values in arrays.items()})
+
+
+def _learn(batches: Iterator[pa.RecordBatch], shared: Broadcast, training: Training) -> Iterator[pa.RecordBatch]:
+    """Make one pass over each shard, and return how that changed the state."""
+    for batch in batches:
+        for shard in zip(*batch.columns, strict=True):
+            labels, bounds, features, values = (field.values.to_numpy() for field in shard)
+            state = shared.value.astype(np.float64)
+            for step in range(max(len(labels), _UPDATES_PER_PASS)):
+                own = slice(bounds[example := step % len(labels)], bounds[example + 1])
+                _update(*state, np.append(features[own], -1), np.append(values[own], 1), labels[example], training)
+            state -= shared.value
+            for block, start in enumerate(range(0, state.shape[1], _BLOCK_FEATURES)):
+                yield from _block_changes(block, state[:, start : start + _BLOCK_FEATURES]).to_batches()
+
+
+def _block_changes(block: int, changes: np.ndarray) -> pa.Table:
+    places = np.flatnonzero(changes.any(axis=0))
+    z, n = changes[:, places].astype(np.float32)
+    return _one_row(places=places.astype(np.int16), z=z, n=n).append_column("block", pa.array([block]))
 
 
-def _shard_learner(shared: Broadcast, training: Training) -> Callable[[pa.Table], pa.Table]:
-    """A function that makes one pass over a shard, and returns how that changed each feature's `z` and `n`."""
+def _add_changes(state: np.ndarray, changes: pa.Table, factor: float = 1, first_block: int = 0) -> None:
+    for places, z, n, block in zip(*changes.columns, strict=True):
+        own = state[:, (block.as_py() - first_block) * _BLOCK_FEATURES :]
+        own[:, places.values.to_numpy()] += factor * np.stack([z.values, n.values])
 
-    def learn(shard: pa.Table) -> pa.Table:
-        state = shared.value.copy()
-        ordered = shard.sort_by("text_hash")
-        examples = [
-            (np.append(vector["features"].values, -1), np.append(vector["values"].values, 1), label)
-            for vector, label in zip(ordered["vector"], ordered["label"].to_numpy(), strict=True)
-        ]
-        for step in range(max(len(examples), _UPDATES_PER_PASS)):
-            _update(*state, *examples[step % len(examples)], training)
-        change = state - shared.value
-        changed = np.flatnonzero(change.any(axis=0))
-        return pa.table({"feature": changed, "z": change[0, changed], "n": change[1, changed]})
 
-    return learn
+def _sum_block(changes: pa.Table) -> pa.Table:
+    block, total = changes["block"][0].as_py(), np.zeros((2, _BLOCK_FEATURES))
+    _add_changes(total, changes, first_block=block)
+    return _block_changes(block, total)
 
 
 def _update(
