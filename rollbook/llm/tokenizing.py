@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -28,14 +29,19 @@ _WORDS_PER_CALL = 1024
 # The UTF-8 bytes that can't begin a white space character.
 _BEGINS_WORD = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
+# The letters of ASCII and Latin-1, which no normalizer combines with each other.
+_PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
+_IS_LETTER, _ENDS_WORD = (np.isin(np.arange(256), list(listed.encode())) for listed in (ascii_letters, ".,;:!?#$%&*"))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON file, which only the submitting machine needs, and the id that ends each document.
 
-    `wordwise` states that no token reaches across the blank before a word, and that a text's beginning isn't
-    special. That holds for byte-level BPE with the usual word pattern and for tokenizers that drop white space.
-    Turn it off for any other; whole texts then go to the library, which is several times slower.
+    `wordwise` states that no token reaches across the blank before a word or into the punctuation after it, and
+    that a text's beginning isn't special. That holds for BPE with the usual word patterns, whether they keep white
+    space or drop it. Turn it off for any other; whole texts then go to the library, which is several times slower.
     """
 
     path: str
@@ -95,6 +101,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._wordwise, self._memory_bytes = end_id, wordwise, memory_bytes
+        self._spelling = _model_spelling(self._tokenizer) if wordwise else {}
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -110,12 +117,14 @@ class Encoder:
         return ids, bounds + np.arange(len(bounds))
 
     def _cuts(self, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, and before each space or line feed that comes directly before a word of its text."""
+        """Cut between texts, before the space or line feed that directly precedes a word, and before a closing mark."""
         cut = np.zeros(len(content) + 1, bool)
         if self._wordwise:
             blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
             cut[blanks] = _BEGINS_WORD[content[blanks + 1]]
             cut[text_bounds - 1] = False
+            marks = np.flatnonzero(_ENDS_WORD.take(content[1:])) + 1
+            cut[marks] = _IS_LETTER[content[marks - 1]]
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
@@ -128,18 +137,45 @@ class Encoder:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
 
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = distinct.take(unknown)
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        new_ids = [self._ask_library(new_words[start : start + _WORDS_PER_CALL].to_pylist()) for start in calls]
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        plain = pc.match_substring_regex(distinct.take(unknown), rf"\A [{_PLAIN_LETTERS}]+\z")
+        is_plain = plain.to_numpy(zero_copy_only=False) & bool(self._spelling)
+        groups = unknown[is_plain], unknown[~is_plain]
+        new_ids = [
+            ask(distinct.take(group[start : start + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False).tolist())
+            for group, ask in zip(groups, (self._ask_model, self._ask_tokenizer), strict=True)
+            for start in range(0, len(group), _WORDS_PER_CALL)
+        ]
+        learned = np.concatenate(groups)
+        places[learned] = len(self._words) + np.arange(len(learned))
+        self._words = pa.concat_arrays([self._words, distinct.take(learned)])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
-    def _ask_library(self, words: list[str]) -> pa.ListArray:
+    def _ask_tokenizer(self, words: list[str]) -> pa.ListArray:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return as_lists(np.array(encoding.ids, np.uint32), bounds_of(lengths))
 
+    def _ask_model(self, plain_words: list[str]) -> pa.ListArray:
+        """Skip the normalizer and the pre-tokenizer, which take most of the library's time."""
+        tokenize, spelt = self._tokenizer.model.tokenize, "\n".join(plain_words).translate(self._spelling).split("\n")
+        return pa.array([[token.id for token in tokenize(word)] for word in spelt], self._ids.type)
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a space and the plain letters reach the tokenizer's model. Empty unless a word of them arrives whole."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    probe = f" {_PLAIN_LETTERS}{_PLAIN_LETTERS[::-1]}"
+    if tokenizer.pre_tokenizer is None or any(set(token.content) <= set(probe) for token in added):
+        return {}
+    spelling = {ord(character): "".join(pieces(character)) for character in set(probe)}
+    return spelling if pieces(probe) == [probe.translate(spelling)] else {}
+
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str, vocabulary: Vocabulary) -> Encoder:
