@@ -39,8 +39,8 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], gap: Column, weig
 def best_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """For each distinct key and `point`, the greatest `rank` among the key's intervals that contain the point.
 
-    Returns the keys, `point` and `best` for the points that are covered. Points and bounds are non-negative
-    integers, such as day numbers.
+    For the keys that have an interval, returns the keys, `point`, their `first_start`, and `best`, which is null if
+    the point isn't covered. Points and bounds are non-negative integers, such as day numbers.
 
     At level n the axis is cut into tiles of 2**n points. An interval belongs to the level of the highest bit in
     which its bounds differ. There it fills an even tile from its start upwards and the next, odd tile from its
@@ -48,12 +48,13 @@ def best_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     swept in that direction, and a running maximum finds the best.
     """
     start, end = F.col("start"), F.col("end")
-    levelled = intervals.where(start <= end).withColumn("level", F.length(F.bin(start.bitwiseXOR(end))) - 1)
-    bounds = levelled.select(*keys, "level", rank.alias("best"), F.explode(F.array(start, end)).alias("point"))
+    levelled = intervals.withColumn("level", F.when(start <= end, F.length(F.bin(start.bitwiseXOR(end))) - 1))
+    both_ends = F.explode(F.array(start, end)).alias("point")
+    bounds = having(levelled, "level").select(*keys, "level", rank.alias("best"), both_ends)
 
-    levels = levelled.groupBy(*keys).agg(F.collect_set("level").alias("levels"))
-    probes = points.select(*keys, "point").distinct().join(levels, list(keys)).select(
-        *keys, "point", F.lit(True).alias("asked"), F.explode("levels").alias("level")
+    per_key = levelled.groupBy(*keys).agg(F.collect_set("level").alias("levels"), F.min(start).alias("first_start"))
+    probes = points.select(*keys, "point").distinct().join(per_key, list(keys)).select(
+        *keys, "point", "first_start", F.explode_outer("levels").alias("level")
     )
 
     tile = F.expr("shiftright(point, level)")
@@ -61,7 +62,7 @@ def best_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     swept = (
         stack([bounds, probes])
         .groupBy(*keys, "level", "point")
-        .agg(F.max("best").alias("best"), F.bool_or("asked").alias("asked"))
+        .agg(F.max("best").alias("best"), F.min("first_start").alias("first_start"))
         .withColumn("best", F.max("best").over(Window.partitionBy(*keys, "level", tile).orderBy(direction)))
     )
-    return having(swept.where("asked"), "best").groupBy(*keys, "point").agg(F.max("best").alias("best"))
+    return having(swept, "first_start").groupBy(*keys, "point", "first_start").agg(F.max("best").alias("best"))

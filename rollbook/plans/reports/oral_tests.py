@@ -34,11 +34,7 @@ def episodes_in_force(assessments: DataFrame, history: DataFrame) -> DataFrame:
     tests = materialize(dated_tests(assessments).select("row_id", *STUDENT, point.alias("point")))
     bounds = {"start": _day_number(F.col("start")), "end": _day_number(F.coalesce("end", F.lit(OPEN_END)))}
     records = materialize(episode_days(history).withColumns(bounds).select("row_id", *STUDENT, *bounds))
-    episodes = having(records, "start")
-
-    test_days = tests.select(*STUDENT, "point").distinct()
-    covering = best_covering(test_days, episodes, STUDENT, rank=F.struct("start", "row_id"))
-    first_starts = episodes.groupBy(*STUDENT).agg(F.min("start").alias("first_start"))
+    answers = best_covering(tests, having(records, "start"), STUDENT, rank=F.struct("start", "row_id"))
     state = first_match(
         [
             (F.col("best").isNotNull(), "in_program"),
@@ -47,7 +43,6 @@ def episodes_in_force(assessments: DataFrame, history: DataFrame) -> DataFrame:
         ],
         default="no_episode",
     )
-    answers = test_days.join(first_starts, list(STUDENT)).join(covering, [*STUDENT, "point"], "left")
     return lookup(tests, answers, [*STUDENT, "point"]).select(
         "row_id",
         F.col("best.row_id").alias("history_row_id"),

@@ -160,8 +160,8 @@ def test_merged_intervals_are_the_runs_of_covered_points(spark, random):
 
 
 def test_the_best_covering_interval_is_found_for_every_point(spark, random):
-    intervals = [*random_intervals(random, 120), (-1, "a", 300, 70000), (500, "b", 40, 30)]
-    points = [(key, point) for key in "abc" for point in range(700)]
+    intervals = [*random_intervals(random, 120), (-1, "a", 300, 70000), (500, "b", 40, 30), (501, "d", 9, 8)]
+    points = [(key, point) for key in "abcd" for point in range(700)]
     covering = {
         (key, point): [number for number, owner, start, end in intervals if owner == key and start <= point <= end]
         for key, point in points
@@ -172,7 +172,10 @@ def test_the_best_covering_interval_is_found_for_every_point(spark, random):
         ["key"],
         rank=F.col("id"),
     )
-    assert rows_of(found) == sorted((*point, max(numbers)) for point, numbers in covering.items() if numbers)
+    firsts = {key: min(start for _, owner, start, _ in intervals if owner == key) for key in "abd"}
+    assert rows_of(found) == [
+        (key, point, firsts[key], max(covering[key, point], default=None)) for key, point in points if key in firsts
+    ]
 
 
 def test_chains_of_any_length_end_unless_they_run_into_a_circle(spark, random):
