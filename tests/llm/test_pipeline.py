@@ -7,6 +7,7 @@ import pytest
 
 from corpus_pipeline import STAGES, run
 from rollbook.llm import queries
+from rollbook.llm.__main__ import main
 from rollbook.llm.corpus import read_corpus_table
 from rollbook.sources.storage import materialize
 from tests.builders import rows_of
@@ -49,3 +50,9 @@ def test_no_step_of_the_native_operators_runs_python_or_pairs_all_rows(spark, sa
     monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
     plans.append(plan_of(query(spark, sample_dir)))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+
+def test_the_command_stores_a_result_and_overwrites_none(spark, sample_dir, tmp_path):
+    command = ["shared_line_removal", "--data", sample_dir, "--output", f"{tmp_path}/out"]
+    assert (main(command), main(command)) == (0, 1)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(stored_rows(sample_dir, "documents", "doc_id"))
