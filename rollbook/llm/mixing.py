@@ -79,7 +79,9 @@ def plan_mix(docs: DataFrame, weight: Column, mix: Mix = Mix()) -> MixPlan:
     documents = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
     sources = materialize(_with_quotas(_targets(documents, weight, mix), mix))
     blocks = _in_blocks(_up_to_targets(_streams(documents, broadcast_if_small(sources), mix)), mix)
-    draws = lookup(blocks, _shard_of_each_block(shard_quotas(sources, mix)), ["urn", "slot"], "inner")
+    # The tree grows from one row, so the optimizer takes it for tiny and would broadcast all blocks of the corpus.
+    dealt = _shard_of_each_block(shard_quotas(sources, mix)).hint("merge")
+    draws = lookup(blocks, dealt, ["urn", "slot"], "inner")
     shuffle_key = F.xxhash64(F.lit(mix.seed), *DOCUMENT_KEY, "source", "epoch").alias("shuffle_key")
     return MixPlan(documents, sources, draws.select(*DOCUMENT_KEY, "source", "epoch", "shard", shuffle_key))
 

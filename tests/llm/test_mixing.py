@@ -18,6 +18,7 @@ from tests.llm.corpora import (
     document_table,
     documents,
     odd_rows,
+    plan_of,
     store_tables,
     stored_rows,
     with_clashing_columns,
@@ -76,6 +77,7 @@ def test_the_tree_deals_every_block_once_and_evenly(spark):
     quotas = np.array([quota for _, quota in rows_of(plan.sources, "urn quota")])
     shards, counts, starts = map(np.array, zip(*rows_of(shard_quotas(plan.sources, mix), "shard counts starts")))
 
+    assert "SortMergeJoin [coalesce(urn" in plan_of(plan.draws)
     assert shards.tolist() == list(range(37)) and (counts.sum(axis=0) == quotas).all()
     assert (starts == counts.cumsum(axis=0) - counts).all() and np.ptp(counts.sum(axis=1)) <= 1
     # Dealing in proportion would give about 0, and a biased draw far more than the degrees of freedom.
