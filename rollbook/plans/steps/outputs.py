@@ -17,7 +17,9 @@ from rollbook.sources.tables import table_path
 def written_episodes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """All columns of the episode job's files."""
     output = new_folder(spark, "episodes")
-    return read_export(spark, output, export_episodes(spark, table_path(data_dir, EPISODES), as_of, output).schema)
+    students = export_episodes(spark, table_path(data_dir, EPISODES), as_of, output)
+    # A district is never null, so an empty field stands for an empty name.
+    return read_export(spark, output, students.schema).fillna({"district": ""})
 
 
 def written_roster(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
