@@ -61,6 +61,12 @@ def test_a_report_can_be_run_for_another_time(spark, sample_dir, tmp_path):
     assert str(spark.read.parquet(f"{tmp_path}/out").selectExpr("max(census_day)").first()[0]) == "2020-06-01"
 
 
+def test_a_single_step_can_be_explained_for_another_time(spark, sample_dir, tmp_path):
+    arguments = ["--data", sample_dir, "--as-of", "2099-01-01", "--output", f"{tmp_path}/out"]
+    assert main(["run", "monitoring_years", *arguments]) == 0
+    assert {row.monitoring_year for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {"Fully_Exited"}
+
+
 def test_one_districts_files_and_a_refusal(spark, tmp_path, capsys):
     deliver(tmp_path / "SKR1.csv", feed_file(EPISODES, "local_student_id", ["007"]))
     command = ["episodes", "--episodes", f"{tmp_path}/*.csv", "--district", "north", "--output", f"{tmp_path}/out"]
