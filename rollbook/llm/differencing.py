@@ -72,6 +72,7 @@ def _poured_over(rising: list[list[Piece]], capacity: int) -> list[list[Piece]]:
     """Move what exceeds the capacity into the emptiest windows. `rising` has those first."""
 
     def fill(window: list[Piece], supply: list[Piece]) -> list[Piece]:
+        """Take out of `supply` as much as the window has room for."""
         room = capacity - sum(piece.length for piece in window)
         while room and supply:
             item, start, length = supply.pop()
