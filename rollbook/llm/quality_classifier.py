@@ -35,7 +35,9 @@ _UPDATES_PER_PASS = 2_000
 
 _SHARD_SCHEMA = "labels array<double>, bounds array<bigint>, features array<int>, values array<float>"
 
-# The shards' changes are shuffled and summed as sparse blocks of features.
+# The shards' changes are shuffled and summed as sparse blocks of features. Most features occur once, in a text that
+# is already classified well; changes below this share of the L1 penalty aren't sent.
+_LEAST_CHANGE = 0.01
 _BLOCK_FEATURES = 1 << 15
 _CHANGE_SCHEMA = "places array<smallint>, z array<float>, n array<float>, block bigint"
 
@@ -77,13 +79,14 @@ def train_quality_model(examples: DataFrame, training: Training = Training()) ->
     shards = materialize(sharded.groupBy("shard").applyInArrow(_shard_builder(training), _SHARD_SCHEMA))
     count = max(shards.count(), 1)
 
-    state = np.zeros((2, (1 << training.feature_bits) + 1), np.float32)
+    state = _blank_state(training)
     for _ in range(training.passes):
-        shared = spark.sparkContext.broadcast(state)
+        known = np.flatnonzero(state.any(axis=0))
+        shared = spark.sparkContext.broadcast((known, state[:, known]))
         changes = shards.mapInArrow(partial(_learn, shared=shared, training=training), _CHANGE_SCHEMA)
         _add_changes(state, changes.groupBy("block").applyInArrow(_sum_block, _CHANGE_SCHEMA).toArrow(), 1 / count)
         shared.destroy()
-    return QualityModel(training, _weights(*state, training))
+    return QualityModel(training, _weights(*state, training).astype(np.float32))
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -161,16 +164,24 @@ def _one_row(**arrays: np.ndarray) -> pa.Table:
     return pa.table({name: as_lists(values, np.array([0, len(values)])) for name, values in arrays.items()})
 
 
+def _blank_state(training: Training) -> np.ndarray:
+    """The rows `z` and `n` of `_update`, with a column for each feature and one for the intercept."""
+    return np.zeros((2, (1 << training.feature_bits) + 1))
+
+
 def _learn(batches: Iterator[pa.RecordBatch], shared: Broadcast, training: Training) -> Iterator[pa.RecordBatch]:
     """Make one pass over each shard, and return how that changed the state."""
+    known, start_values = shared.value
     for batch in batches:
         for shard in zip(*batch.columns, strict=True):
             labels, bounds, features, values = (field.values.to_numpy() for field in shard)
-            state = shared.value.astype(np.float64)
+            state = _blank_state(training)
+            state[:, known] = start_values
             for step in range(max(len(labels), _UPDATES_PER_PASS)):
                 own = slice(bounds[example := step % len(labels)], bounds[example + 1])
                 _update(*state, np.append(features[own], -1), np.append(values[own], 1), labels[example], training)
-            state -= shared.value
+            state[:, known] -= start_values
+            state[:, np.maximum(np.abs(state[0]), np.sqrt(state[1])) < _LEAST_CHANGE * training.l1] = 0
             for block, start in enumerate(range(0, state.shape[1], _BLOCK_FEATURES)):
                 yield from _block_changes(block, state[:, start : start + _BLOCK_FEATURES]).to_batches()
 
