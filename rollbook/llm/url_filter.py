@@ -94,20 +94,28 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     needed = max(math.ceil(mining.min_support * total), mining.min_urls, 1)
 
     held = examples.select("url", "blocked", F.explode("own_tokens").alias("token"))
-    counts = held.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
+    tallies = [F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")]
+    counts = held.groupBy("token").agg(*tallies)
     frequent = broadcast_if_small(materialize(counts.where(F.col("blocked_urls") >= needed)))
 
-    combinations = _frequent_combinations(lookup(held.where("blocked"), frequent, ["token"], "inner"), needed, mining)
+    suspicion = F.struct((F.col("blocked_urls") / F.col("urls")).alias("share"), "token")
+    ranked = F.sort_array(F.collect_list(suspicion), asc=False)["token"].alias("own_tokens")
+    reduced = materialize(lookup(held, frequent, ["token"], "inner").groupBy("url", "blocked").agg(ranked).drop("url"))
+    # Without their rare tokens most URLs look alike, so rules are matched once for each such pattern.
+    patterns = materialize(reduced.groupBy("own_tokens").agg(*tallies))
+
+    combinations = _frequent_combinations(reduced.where("blocked"), needed, mining)
     members = lookup(combinations.withColumn("token", F.explode("tokens")), frequent, ["token"], "inner")
     index = materialize(members.groupBy("tokens").agg(F.min(F.struct("urls", "token"))["token"].alias("key")))
-    blocked = F.count_if("blocked")
-    measures = [(blocked / total).alias("support"), (blocked / F.count("*")).alias("confidence")]
-    measured = _matches(examples, index).groupBy("tokens", "key").agg(*measures)
+    blocked = F.sum("blocked_urls")
+    measures = [(blocked / total).alias("support"), (blocked / F.sum("urls")).alias("confidence")]
+    measured = _matches(patterns, index).groupBy("tokens", "key").agg(*measures)
     confident = materialize(measured.where(F.col("confidence") >= mining.min_confidence))
 
-    breadth = F.rank().over(Window.partitionBy("url").orderBy(F.desc("support"), F.size("tokens")))
-    explained = _matches(examples.where("blocked"), confident).withColumn("rank", breadth).where(F.col("rank") == 1)
-    return materialize(explained.groupBy(*confident.columns).count().where(F.col("count") >= needed).drop("count"))
+    breadth = F.rank().over(Window.partitionBy("own_tokens").orderBy(F.desc("support"), F.size("tokens")))
+    broadest = _matches(patterns, confident).withColumn("rank", breadth).where(F.col("rank") == 1)
+    credited = broadest.groupBy(*confident.columns).agg(blocked.alias("explained"))
+    return materialize(credited.where(F.col("explained") >= needed).drop("explained"))
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: DataFrame) -> DataFrame:
@@ -130,11 +138,9 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: Da
     return judged.select("row", "host", "path", "rule", "verdict", "mined.tokens", "mined.confidence")
 
 
-def _frequent_combinations(blocked_tokens: DataFrame, needed: int, mining: Mining) -> DataFrame:
-    """The sorted `tokens` that at least `needed` blocked URLs have in common."""
-    suspicion = F.struct((F.col("blocked_urls") / F.col("urls")).alias("share"), "token")
-    items = F.slice(F.sort_array(F.collect_list(suspicion), asc=False)["token"], 1, mining.max_tokens)
-    baskets = materialize(blocked_tokens.groupBy("url").agg(items.alias("tokens")).select("tokens"))
+def _frequent_combinations(blocked_urls: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """The sorted `tokens` that `needed` URLs have in common. Their `own_tokens` begin with the most suspicious."""
+    baskets = blocked_urls.select(F.slice("own_tokens", 1, mining.max_tokens).alias("tokens"))
     if not (count := baskets.count()):
         return baskets
     # Half a URL less keeps floating-point error from raising the count that FP-growth derives from the share.
