@@ -25,11 +25,18 @@ def text_function(
     ship_package(spark)
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts, slice_bytes)])
+        results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts, slice_bytes)])
+        return_spare_memory()
+        return results
 
     return F.arrow_udf(by_slices, result_type)
 
 
+def return_spare_memory() -> None:
+    """Arrow keeps the memory that it has freed, which a worker would then hold through all later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     """Consecutive runs of texts, each within `slice_bytes` but for its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

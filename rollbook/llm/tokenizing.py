@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from rollbook.llm.arrays import as_lists, bounds_of, text_bytes, text_slices
+from rollbook.llm.arrays import as_lists, bounds_of, return_spare_memory, text_bytes, text_slices
 from rollbook.sources.shipping import ship_package
 
 # A worker forgets the later three quarters of its words when they and their ids take more than this.
@@ -75,7 +75,9 @@ def map_tokenized(
         encoder = _worker_encoder(definition.value, vocabulary)
         slices = (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES))
         parts = (TokenizedDocuments(rows["doc_id"], *encoder.encode(rows["text"])) for rows in slices)
-        return function(_pools(parts, pool_tokens))
+        for result in function(_pools(parts, pool_tokens)):
+            return_spare_memory()
+            yield result
 
     return texts.select("doc_id", "text").mapInArrow(run, schema)
 
