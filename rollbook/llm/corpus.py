@@ -55,7 +55,10 @@ def beside_findings(docs: DataFrame, findings: DataFrame, how: str, also_by: Seq
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space, in order."""
-    return F.array_remove(F.split(text, f"[{WHITESPACE}]"), "")
+    # Splitting at one plain character needs no regular expression, which repays the replacements several times over.
+    for character in WHITESPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def ascii_lower(text: Column) -> Column:
