@@ -101,7 +101,8 @@ def assess(docs: DataFrame, profiles: Sequence[LanguageProfile], limits: Limits
                           how far it is from that profile, and whose it is
 
     A text is compared with the profile of its `lang`. If that is null or has no profile, it is compared with the
-    one whose words fit best. Without any profile, distances are null and only `base_failed` decides.
+    one whose words fit best. A language too rare for a profile can't be expected to use another's words, so its
+    texts are judged by their characters alone. Without any profile, distances are null and `base_failed` decides.
     """
     text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
     rows = docs.select(record(docs.columns).alias("row"), F.col("lang").cast("string"), whole_text().alias("text"))
@@ -122,7 +123,9 @@ def assess(docs: DataFrame, profiles: Sequence[LanguageProfile], limits: Limits
         return holds(F.col("nearest")[distance] ** 2 > limit**2 + allowance)
 
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
-    strays = too_far("class_distance", limits.max_class_distance) | too_far("word_distance", limits.max_word_distance)
+    borrowed = holds(F.col("lang") != F.col("nearest.profile_lang"))
+    odd_words = too_far("word_distance", limits.max_word_distance) & ~borrowed
+    strays = too_far("class_distance", limits.max_class_distance) | odd_words
     return measured.select(
         "row", *counts, base_failed.alias("base_failed"), (~base_failed & ~strays).alias("kept"), "nearest.*"
     )

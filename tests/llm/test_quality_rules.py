@@ -103,6 +103,12 @@ def test_each_histogram_rejects_its_own_kind_of_junk(spark, profiles):
     assert "Exchange" not in plan_of(verdicts)
 
 
+def test_a_language_without_a_profile_is_judged_by_its_characters_alone(spark, profiles):
+    german, only_english = prose(Random(4), 300, "de"), [profile for profile in profiles if profile.lang == "en"]
+    docs = documents(spark, [(1, german, "de"), (2, german.upper(), "de"), (3, german, None)])
+    assert rows_of(assess(docs, only_english), "row.doc_id kept") == [(1, True), (2, False), (3, False)]
+
+
 @pytest.mark.parametrize("profiled", [True, False])
 def test_odd_rows_are_judged_one_by_one_and_keep_their_columns(spark, profiles, profiled):
     docs = with_clashing_columns(documents(spark, odd_rows()))
