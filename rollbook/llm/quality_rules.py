@@ -6,7 +6,7 @@ are counted in a corpus; judging a text needs nothing but its own row.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from string import ascii_lowercase
 
@@ -112,11 +112,12 @@ def assess(docs: DataFrame, profiles: Sequence[LanguageProfile], limits: Limits
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-        "n_repeat_words": _words_in_repeated_windows(words),
+        "n_repeat_words": _words_in_repeated_windows(words, F.col("windows")),
     }
     measures = {name: count.cast("bigint") for name, count in counts.items()}
     measures["nearest"] = F.when(F.size(words) >= max(limits.min_words, 1), _nearest_profile(text, words, profiles))
-    measured = with_costly_columns(with_costly_columns(rows, {"words": words_of(text)}), measures)
+    split = with_costly_columns(rows, {"words": words_of(text)})
+    measured = with_costly_columns(split.withColumn("windows", _sorted_windows(words)), measures)
 
     def too_far(distance: str, limit: float) -> Column:
         allowance = F.try_divide(F.lit(limits.chance_allowance), n_words)
@@ -174,40 +175,44 @@ def _common_words(texts: DataFrame, profiling: Profiling) -> DataFrame:
     return totals.join(common.agg(listed["word"].alias("words"), listed["count"].alias("counts")), "lang")
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Equal windows of three words become neighbours when sorted.
+def _sorted_windows(words: Column) -> Column:
+    """Each window of three words as a number: a rough hash in the upper bits, its middle word's place in the lower."""
 
-    Numbers sort many times faster than words do. So all windows are first sorted as numbers, with a rough hash in
-    the upper bits and the place in the lower. Only those that may recur are then sorted and compared by their words.
+    def as_windows(numbers: Column) -> Column:
+        def window(first: Column, place: Column) -> Column:
+            # It is never null, but only numbers that are known not to be get Spark's fast sort.
+            return F.coalesce(first - numbers[place + 1] + numbers[place + 2], F.lit(0))
+
+        return F.transform(F.slice(numbers, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
+
+    numbered = F.transform(words, lambda word, place: F.shiftleft(F.crc32(word), _PLACE_BITS).bitwiseOR(place))
+    return F.sort_array(let(numbered, as_windows))
+
+
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """Equal windows of three words are neighbours when sorted.
+
+    Numbers sort many times faster than words do. So only those of the `_sorted_windows` whose hash may be that of
+    a neighbour are spelt out, and then sorted and compared by their words.
     """
-    count, places = F.size(words) - 2, 1 << _PLACE_BITS
+    places = 1 << _PLACE_BITS
 
-    def as_windows(numbers: Column) -> Column:
-        # The first number less the second plus the third, which leaves the middle word's place in the lower bits.
-        differences = F.zip_with(F.slice(numbers, 1, count), F.slice(numbers, 2, count), lambda one, two: one - two)
-        return F.zip_with(differences, F.slice(numbers, 3, count), lambda difference, three: difference + three)
+    def may_recur(number: Column, place: Column) -> Column:
+        return (F.get(windows, place + 1) < number + places) | (F.get(windows, place - 1) > number - places)
 
     def spelt_out(number: Column) -> Column:
         middle = number.bitwiseAND(places - 1).cast("int")
         return F.struct(F.concat_ws(" ", F.slice(words, middle, 3)).alias("words"), middle.alias("middle"))
 
-    windows = let(F.transform(words, lambda word, place: F.shiftleft(F.crc32(word), _PLACE_BITS) + place), as_windows)
-    suspects = F.transform(_alike_when_sorted(windows, lambda one, other: other < one + places), spelt_out)
-    middles = _alike_when_sorted(suspects, lambda one, other: one["words"] == other["words"], lambda own: own["middle"])
-    covered = F.flatten(F.transform(middles, lambda middle: F.array(middle - 1, middle, middle + 1)))
-    return F.when(count > 1, F.size(F.array_distinct(covered))).otherwise(0)
-
+    def recurring(suspects: Column) -> Column:
+        def recurs(own: Column, place: Column) -> Column:
+            return own["words"].isin([F.get(suspects, place + step)["words"] for step in (-1, 1)])
 
-def _alike_when_sorted(
-    values: Column, alike: Callable[[Column, Column], Column], pick: Callable[[Column], Column] = lambda own: own
-) -> Column:
-    """What `pick` gives for the values that are `alike` to a neighbour in sorted order, without repeats."""
+        return F.filter(suspects, recurs)["middle"]
 
-    def both_if_alike(one: Column, other: Column) -> Column:
-        return F.when(alike(one, other), F.array(pick(one), pick(other))).otherwise(F.array())
-
-    pairs = let(F.sort_array(values), lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), both_if_alike))
-    return F.array_distinct(F.flatten(pairs))
+    middles = let(F.sort_array(F.transform(F.filter(windows, may_recur), spelt_out)), recurring)
+    covered = F.flatten(F.transform(middles, lambda middle: F.array(middle - 1, middle, middle + 1)))
+    return F.size(F.array_distinct(covered))
 
 
 def _class_counts(text: Column) -> Column:
