@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.defaults import AS_OF
 from rollbook.functions.dates import OPEN_END, moment
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import flag_matching, lookup
 from rollbook.operators.shaping import having, stack
 from rollbook.plans.consolidation.history import summarize_history, without_remarks
 from rollbook.plans.consolidation.roster import ROSTER_LAYOUTS, ROSTER_STUDENT, consolidate_roster
@@ -61,11 +61,21 @@ def _in_other_districts(holders: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _counted_twice(holders: DataFrame, sources: DataFrame) -> DataFrame:
-    """A negative number of `sources` for each student and source that share more than one state id."""
+    """A negative number of `sources` for each student and source that share more than one state id.
+
+    Such a pair shares an id other than the student's commonest. Pairs are found by those ids and then only tested
+    for the commonest, so the holders of a stand-in id never all meet each other.
+    """
     several = holders.groupBy(*STUDENT).count().where(F.col("count") > 1)
-    students, others = (lookup(rows, several, STUDENT, "semi") for rows in (holders, sources))
-    pairs = lookup(students, others.select(_CHILD, "source"), [_CHILD], "inner").where("source.district != district")
-    return pairs.groupBy(*STUDENT, "source").agg((1 - F.count("*")).alias("sources")).drop("source")
+    others = materialize(lookup(sources, several, STUDENT, "semi").select(_CHILD, "source"))
+    students = lookup(holders, others.groupBy(_CHILD).count(), [_CHILD], "inner")
+    commonest = students.groupBy(*STUDENT).agg(F.max(F.struct("count", _CHILD))[_CHILD].alias("commonest"))
+    rarer = lookup(students, commonest, STUDENT, "inner").where(F.col(_CHILD) != F.col("commonest"))
+
+    pairs = lookup(rarer, others, [_CHILD], "inner").where("source.district != district")
+    shared = pairs.groupBy(*STUDENT, "source", "commonest").count().withColumnRenamed("commonest", _CHILD)
+    tested = flag_matching(shared, others, [_CHILD, "source"], "shares_commonest")
+    return tested.select(*STUDENT, (1 - F.col("count") - F.col("shares_commonest").cast("int")).alias("sources"))
 
 
 def transfer_history_lookup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
