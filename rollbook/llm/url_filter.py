@@ -25,6 +25,9 @@ ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = {"host": 1, "path": 2, "query": 3}
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+# FP-growth lists every subset of a frequent basket, so long URLs go to it in baskets made of runs of this many tokens.
+_RUN_TOKENS = 3
+
 
 class SiteRule(NamedTuple):
     """A verdict on a host and all its subdomains, for the paths that start with `path`."""
@@ -42,15 +45,14 @@ class SiteRule(NamedTuple):
 class Mining:
     """What makes a combination of tokens a rule.
 
-    It is in `min_support` of the labelled URLs as a blocked one, and in `min_urls` at least, and `min_confidence`
-    of the URLs that have it are blocked. FP-growth lists every subset of a frequent combination, so a URL proposes
-    combinations only of its `max_tokens` most suspicious tokens. Support and confidence are counted on all tokens.
+    It has up to `longest_rule` tokens, is in `min_support` of the labelled URLs as a blocked one, and in `min_urls`
+    at least, and `min_confidence` of the URLs that have it are blocked. Every token of a URL counts, however many.
     """
 
     min_support: float = 0.002
     min_urls: int = 5
     min_confidence: float = 0.9
-    max_tokens: int = 8
+    longest_rule: int = 3
 
 
 def url_part(url: Column, part: str) -> Column:
@@ -98,13 +100,13 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     counts = held.groupBy("token").agg(*tallies)
     frequent = broadcast_if_small(materialize(counts.where(F.col("blocked_urls") >= needed)))
 
-    suspicion = F.struct((F.col("blocked_urls") / F.col("urls")).alias("share"), "token")
-    ranked = F.sort_array(F.collect_list(suspicion), asc=False)["token"].alias("own_tokens")
-    reduced = materialize(lookup(held, frequent, ["token"], "inner").groupBy("url", "blocked").agg(ranked).drop("url"))
+    decisive = F.when(F.col("blocked_urls") / F.col("urls") >= mining.min_confidence, F.col("token"))
+    lists = [F.sort_array(F.collect_list("token")).alias("own_tokens"), F.collect_list(decisive).alias("decisive")]
+    reduced = materialize(lookup(held, frequent, ["token"], "inner").groupBy("url", "blocked").agg(*lists).drop("url"))
     # Without their rare tokens most URLs look alike, so rules are matched once for each such pattern.
     patterns = materialize(reduced.groupBy("own_tokens").agg(*tallies))
 
-    combinations = _frequent_combinations(reduced.where("blocked"), needed, mining)
+    combinations = _candidate_rules(reduced.where("blocked"), needed, mining)
     members = lookup(combinations.withColumn("token", F.explode("tokens")), frequent, ["token"], "inner")
     index = materialize(members.groupBy("tokens").agg(F.min(F.struct("urls", "token"))["token"].alias("key")))
     blocked = F.sum("blocked_urls")
@@ -138,14 +140,36 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], block_rules: Da
     return judged.select("row", "host", "path", "rule", "verdict", "mined.tokens", "mined.confidence")
 
 
-def _frequent_combinations(blocked_urls: DataFrame, needed: int, mining: Mining) -> DataFrame:
-    """The sorted `tokens` that `needed` URLs have in common. Their `own_tokens` begin with the most suspicious."""
-    baskets = blocked_urls.select(F.slice("own_tokens", 1, mining.max_tokens).alias("tokens"))
+def _candidate_rules(blocked_urls: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """Sorted `tokens`, among which is every possible rule that `needed` URLs have in common.
+
+    Baskets overlap, so some rarer combinations come along. They fall out when support is counted on the URLs.
+    """
+    baskets = _baskets(blocked_urls, mining.longest_rule)
     if not (count := baskets.count()):
         return baskets
     # Half a URL less keeps floating-point error from raising the count that FP-growth derives from the share.
     model = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / count).fit(baskets)
-    return model.freqItemsets.select(F.sort_array("items").alias("tokens"))
+    short_enough = model.freqItemsets.where(F.size("items") <= mining.longest_rule)
+    return short_enough.select(F.sort_array("items").alias("tokens"))
+
+
+def _baskets(urls: DataFrame, longest_rule: int) -> DataFrame:
+    """Small sets of each URL's `own_tokens`, such that any `longest_rule` of them lie together in at least one.
+
+    A token that is `decisive` by itself stays alone, since a rule that adds to it is narrower and would be pruned.
+    The others are cut into runs, and each choice of `longest_rule` runs is a basket. A short URL has just one.
+    """
+    combinable = F.col("combinable")
+    spare_runs = F.greatest(F.ceil(F.size(combinable) / _RUN_TOKENS) - longest_rule, F.lit(0)).cast("int")
+    chosen = urls.select(F.array_except("own_tokens", "decisive").alias("combinable"))
+    runs, earliest = [], F.lit(0)
+    for step in range(longest_rule):
+        chosen = chosen.withColumn(f"run{step}", F.explode(F.sequence(earliest, spare_runs + step)))
+        runs.append(F.slice(combinable, F.col(f"run{step}") * _RUN_TOKENS + 1, _RUN_TOKENS))
+        earliest = F.col(f"run{step}") + 1
+    alone = urls.select(F.explode("decisive").alias("token")).select(F.array("token"))
+    return chosen.select(F.concat(*runs).alias("tokens")).union(alone)
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

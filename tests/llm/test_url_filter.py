@@ -97,5 +97,17 @@ def test_many_tokens_in_common_do_not_multiply_the_combinations(spark):
     path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rows = [(f"http://a.test/{path}?{number}", True) for number in range(20)]
     rows += [(f"http://a.test/{number}", False) for number in range(20)]
-    rules = mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"), Mining(max_tokens=6))
-    assert [len(found) for found, in rows_of(rules, "tokens")] == [1] * 6
+    rules = mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    assert [len(found) for found, in rows_of(rules, "tokens")] == [1] * 64
+
+
+@pytest.mark.parametrize("telling", [("aa", "zz"), ("aa", "mm", "zz")])
+def test_a_rule_is_found_among_the_least_suspicious_tokens_of_long_urls(spark, telling):
+    """Only all telling tokens together mark a blocked URL. Each alone is more harmless than those of the filler."""
+    filler = "/".join(first + second for first in "cdst" for second in "abcde")
+    rows = [(f"http://a.test/{filler}/{'/'.join(telling)}?{number}", True) for number in range(10)]
+    for some in map("/".join, combinations(telling, len(telling) - 1)):
+        rows += [(f"http://a.test/{filler if number < 10 else ''}/{some}?{number}", False) for number in range(50)]
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean")
+    rules = mine_block_rules(labelled, Mining(longest_rule=len(telling)))
+    assert rows_of(rules, "tokens support confidence") == [([f"path:{token}" for token in telling], 10 / len(rows), 1)]
