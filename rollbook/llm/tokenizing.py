@@ -26,6 +26,9 @@ MEMORY_BYTES = 96 << 20
 _SLICE_BYTES = 8 << 20
 _WORDS_PER_CALL = 1024
 
+# Has every kind of place at which a text is cut into words.
+_TRIAL_TEXT = "One of the words, and  more.\nA line:\n\nit's 12 or 3456! Why?\r\n  Übrig; C# a$ b% R&D x*y \nend\nof it. "
+
 # The UTF-8 bytes that can't begin a white space character.
 _BEGINS_WORD = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -42,6 +45,7 @@ class Vocabulary:
     `wordwise` states that no token reaches across the blank before a word or into the punctuation after it, and
     that a text's beginning isn't special. That holds for BPE with the usual word patterns, whether they keep white
     space or drop it. Turn it off for any other; whole texts then go to the library, which is several times slower.
+    They do so anyway if a trial text shows the statement to be false.
     """
 
     path: str
@@ -102,10 +106,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id, self._wordwise, self._memory_bytes = end_id, wordwise, memory_bytes
+        self._end_id, self.wordwise, self._memory_bytes = end_id, wordwise, memory_bytes
         self._spelling = _model_spelling(self._tokenizer) if wordwise else {}
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        trial_ids = self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
+        if self.encode(pa.array([_TRIAL_TEXT]))[0].tolist() != [*trial_ids, end_id]:
+            self.wordwise, self._spelling = False, {}
+            self._words, self._ids = self._words[:0], self._ids[:0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by the end id, and the bounds of each text in them."""
@@ -121,7 +129,7 @@ class Encoder:
     def _cuts(self, content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Cut between texts, before the space or line feed that directly precedes a word, and before a closing mark."""
         cut = np.zeros(len(content) + 1, bool)
-        if self._wordwise:
+        if self.wordwise:
             blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
             cut[blanks] = _BEGINS_WORD[content[blanks + 1]]
             cut[text_bounds - 1] = False

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from rollbook.errors import BadInput, OutputExists
 from rollbook.llm import rans
@@ -91,6 +91,14 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, texts, wordwise):
     assert [tuple(own.tolist()) for own in np.split(ids, bounds[1:-1])] == [expected_ids(name, text) for text in texts]
 
 
+def test_words_are_remembered_only_if_no_token_reaches_across_them():
+    pieces = ["?", "f", " ", "t", "f ", "f t"]
+    across = Tokenizer(models.BPE({piece: at for at, piece in enumerate(pieces)}, [("f", " "), ("f ", "t")]))
+    ids, _ = Encoder(across.to_str(), END_ID).encode(pa.array(["f t t"]))
+    assert ids.tolist() == [*map(pieces.index, ("f t", " ", "t")), END_ID]
+    assert all(forgetful_encoder(name, True).wordwise for name in (FILE_VOCABULARY, PACKING_VOCABULARY))
+
+
 def plain_differencing(sizes: list[int], count: int) -> list[int]:
     partials = [[size] + [0] * (count - 1) for size in sizes]
     while len(partials) > 1:
