@@ -161,12 +161,9 @@ def score_columns(mapping: ColumnMapping) -> dict[str, Column]:
     return columns
 
 
-def conform_assessments(
-    records: DataFrame, mapping: ColumnMapping = ORAL_TEST, default_date: str | None = None, beside: Sequence[str] = ()
-) -> DataFrame:
-    """Each record in the standard layout, between its `row_id` and the columns `beside`. This needs no shuffle."""
-    values = {
-        "row_id": F.col("row_id"),
+def mapped_columns(mapping: ColumnMapping, default_date: str | None = None) -> dict[str, Column]:
+    """The columns of the layout that a mapping fills."""
+    return {
         "student_local_id": mapped(mapping.local_id),
         "student_state_id": mapped(mapping.state_id),
         "student_grade_level": mapped(mapping.grade),
@@ -176,9 +173,35 @@ def conform_assessments(
         "test_type_name": F.lit(mapping.test_type_name),
         "test_subject_name": F.lit(mapping.test_subject_name),
         "district_db_name": prefixed_upper(mapping.database_prefix, F.col("district")),
-        "source_file": F.col("file_name") if "file_name" in records.columns else base_name(F.col("file_path")),
         **{name: F.lit(value) for name, value in UNASSIGNED_IDS.items()},
         **score_columns(mapping),
+    }
+
+
+def constant_columns(mapping: ColumnMapping) -> dict[str, Column]:
+    """The columns of the layout that are the same on all of a district's records: names, labels and the unmapped."""
+    sources = {
+        "student_local_id": mapping.local_id,
+        "student_state_id": mapping.state_id,
+        "student_grade_level": mapping.grade,
+        "test_grade_level": mapping.grade,
+        "test_date": mapping.test_date,
+    }
+    sent = [name for name, source in sources.items() if source]
+    scores = [f"score{number}_value" for number in range(1, len(mapping.slots) + 1)]
+    varying = {*sent, *scores, *mapping.carried, "source_file"}
+    values, unfilled = mapped_columns(mapping), mapped(None)
+    return {name: values.get(name, unfilled) for name in STANDARD_LAYOUT if name not in varying}
+
+
+def conform_assessments(
+    records: DataFrame, mapping: ColumnMapping = ORAL_TEST, default_date: str | None = None, beside: Sequence[str] = ()
+) -> DataFrame:
+    """Each record in the standard layout, between its `row_id` and the columns `beside`. This needs no shuffle."""
+    values = {
+        "row_id": F.col("row_id"),
+        **mapped_columns(mapping, default_date),
+        "source_file": F.col("file_name") if "file_name" in records.columns else base_name(F.col("file_path")),
         **{name: column(name) for name in (*mapping.carried, *beside)},
     }
     return conform(records, ["row_id", *STANDARD_LAYOUT], values)

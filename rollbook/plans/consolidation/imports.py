@@ -9,7 +9,7 @@ import json
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.errors import BadInput
@@ -26,6 +26,7 @@ from rollbook.plans.consolidation.assessments import (
     ColumnMapping,
     ScoreSlot,
     conform_assessments,
+    constant_columns,
     faults_of,
     sound_records,
     unprocessed_pages,
@@ -102,7 +103,7 @@ def import_records(
 
     screened = publish_once(spark, f"{output}/work/screened", screen)
     accepted = F.col("verdict") == "accepted"
-    _export_once(screened.where(accepted), mapping.carried, f"{output}/export", headers)
+    _export_once(screened.where(accepted), {}, mapping.carried, f"{output}/export", headers)
     publish_once(spark, f"{output}/quarantine", lambda: screened.where(~accepted))
     counts = [
         F.count_if(accepted).alias("accepted_records"),
@@ -115,13 +116,32 @@ def import_records(
     return screened
 
 
-def _export_once(conformed: DataFrame, carried: Sequence[str], path: str, headers: Mapping[str, str] | None) -> None:
+def _export_once(
+    conformed: DataFrame,
+    constants: dict[str, Column],
+    carried: Sequence[str],
+    path: str,
+    headers: Mapping[str, str] | None,
+) -> None:
+    """Write the whole layout. Most of it is `constants`, which are filled in only after the shuffle and the sort."""
+
+    def in_layout(rows: DataFrame) -> DataFrame:
+        filled = rows.withColumn("district", F.col(DISTRICT_PARTITION)).withColumns(constants)
+        return renamed(filled.select(*STANDARD_LAYOUT, *map(column, carried), DISTRICT_PARTITION), headers)
+
     spark = conformed.sparkSession
     if not exists(spark, path):
-        rows = conformed.select(*STANDARD_LAYOUT, *map(column, carried), F.col("district").alias(DISTRICT_PARTITION))
+        rows = conformed.select("*", F.col("district").alias(DISTRICT_PARTITION))
         with staged(spark, path) as staging:
             make_folder(spark, staging)
-            folder_writer(renamed(rows, headers), [DISTRICT_PARTITION]).options(**EXPORT_OPTIONS).csv(staging)
+            folder_writer(rows, [DISTRICT_PARTITION], in_layout).options(**EXPORT_OPTIONS).csv(staging)
+
+
+def _constants_by_mapping(mappings: Sequence[ColumnMapping], mapping_no: Column) -> dict[str, Column]:
+    """The columns that are constant within each of the mappings, with the value of a record's own."""
+    constants = [constant_columns(mapping) for mapping in mappings]
+    shared = [name for name in STANDARD_LAYOUT if all(name in columns for columns in constants)]
+    return {name: F.array(*[columns[name] for columns in constants])[mapping_no] for name in shared}
 
 
 def _outcomes(pages: DataFrame, bad: DataFrame) -> DataFrame:
@@ -182,8 +202,10 @@ def import_mapped_tests(
     conformed, bad = [], [pages.where(mapping_no.isNull()).select("file_id").distinct().withColumns(unmapped)]
     for number, mapping in enumerate(mappings):
         records, refused = sound_records(pages.where(mapping_no == number), mapping.layout())
-        conformed.append(conform_assessments(records, mapping, beside=["district"]))
+        records = records.withColumn("_mapping_no", F.lit(number))
+        conformed.append(conform_assessments(records, mapping, beside=["district", "_mapping_no"]))
         bad.append(refused)
     carried = list(dict.fromkeys(name for mapping in mappings for name in mapping.carried))
-    _export_once(stack(conformed), carried, f"{output}/export", headers)
+    constants = _constants_by_mapping(mappings, F.col("_mapping_no"))
+    _export_once(stack(conformed), constants, carried, f"{output}/export", headers)
     return publish_once(spark, f"{output}/report", lambda: _outcomes(pages, stack(bad)))

@@ -1,7 +1,9 @@
 """The Spark session and the data folders that tests share."""
 
+import io
 import os
 from collections.abc import Iterator
+from contextlib import redirect_stdout
 
 import hypothesis
 import pytest
@@ -53,6 +55,22 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The formatted plan of every table that is written until the end of the test."""
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write.fget
+
+    def record_and_write(rows):
+        with redirect_stdout(io.StringIO()) as shown:
+            rows.explain("formatted")
+        plans.append(shown.getvalue())
+        return write(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(record_and_write))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of a few thousand students."""
