Compare look-alike students after a single shuffle

Symptom: duplicate_student_candidates shuffled many times the size of the student table.
Evidence: The plan had 21 exchanges. All names were shuffled again and again to deduplicate, count and pair them and to get their ids back, and from 33 names on one birth date each became over a hundred signatures.
Fix: similar_texts keeps the id beside the name and compares blocks of up to 1,000 rows in one pass. Only larger blocks need signatures and salted joins, which still spread them over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 740 -> 263 s, shuffle 2.93 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 2753 -> 664 s, shuffle 17.96 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.15 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 436 -> 340 MB; with hot keys, at 1 GB of input CPU 829 -> 266 s, shuffle 2.83 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 109 MB.

@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup
-from rollbook.operators.shaping import stack
+from rollbook.operators.joins import broadcast_if_small, lookup, salted_join
+from rollbook.operators.shaping import columns_except, having, stack
 from rollbook.sources.storage import materialize
 
 MAX_EDITS = 2
 
-# Up to this many texts in a block are cheaper to compare directly than to find through signatures.
-SMALL_BLOCK = 32
+# Up to this many rows in a block are cheaper to compare directly than to find through signatures.
+SMALL_BLOCK = 1000
 
 # The number of deletions grows with the square of a text's length, so a longer text is cut into pieces instead.
 LONG_TEXT = 48
@@ -23,34 +23,76 @@ _PIECES = 7
 _GROWTH_AND_SHIFT = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 0), (2, 1), (2, 2))
 
 
-def similar_texts(rows: DataFrame, block: Sequence[str], name: str, small_block: int = SMALL_BLOCK) -> DataFrame:
+def similar_texts(
+    rows: DataFrame, block: Sequence[str], name: str, small_block: int = SMALL_BLOCK, *, owner: str | None = None
+) -> DataFrame:
     """All pairs of different texts of the named column that share a block and are at most two edits apart.
 
-    Returns the block's columns, `text_a`, the greater `text_b`, and `distance`.
+    Returns the block's columns, `text_a`, the greater `text_b`, and `distance`. With `owner`, an integer id column,
+    it returns the pairs of ids that have such texts or equal ones: `owner_a`, the greater `owner_b`, and their
+    least `distance`.
 
-    In a crowded block every text gets signatures, of which any two such texts have at least one in common. Only
-    texts with a common signature are compared, in full. No pair is missed, however large the block.
+    The rows of a small block are shuffled once and compared directly. In a crowded block every distinct text gets
+    signatures, of which any two such texts have at least one in common. Only texts with a common signature are
+    compared, in full. No pair is missed, however large the block. `rows` is read three times.
     """
-    text, size = F.col("text"), F.col("size")
-    texts = rows.select(*block, F.col(name).alias("text")).distinct()
-    sizes = texts.groupBy(*block).agg(F.count(text).alias("size")).where(size > 1)
-    sized = materialize(lookup(texts, sizes, block, "inner"))
-
-    # Each text of a crowded block becomes over a hundred rows, so those texts are spread evenly first.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = sized.where(size > small_block).repartition(tasks, *block, text)
+    texts = rows.select(*block, F.col(name).alias("text"), *([F.col(owner).alias("owner")] if owner else []))
+    texts = having(texts, *texts.columns)
+    sizes = texts.groupBy(*block).count()
+    crowded_blocks = broadcast_if_small(materialize(sizes.where(F.col("count") > small_block).drop("count")))
+    few = lookup(texts, crowded_blocks, block, "anti")
+    crowded = materialize(lookup(texts, crowded_blocks, block, "semi").distinct())
+
+    direct, by_signature = _direct_pairs(few, block, "owner" if owner else "text"), _signature_pairs(crowded, block)
+    if not owner:
+        return stack([direct.distinct(), by_signature])
+    pairs = stack([direct, _owner_pairs(by_signature, crowded, block)])
+    return pairs.groupBy("owner_a", "owner_b").agg(F.min("distance").alias("distance"))
+
+
+def _direct_pairs(texts: DataFrame, block: Sequence[str], order: str) -> DataFrame:
+    """Compare each row `_b` of a small block with every row `_a` that has a lesser `order`."""
+    fields = columns_except(texts, *block)
+    one, other = ([F.col(name).alias(f"{name}_{side}") for name in fields] for side in "ab")
+    # A self-join would read and sort every row twice. Repartitioning first keeps the struct out of the shuffle.
+    earlier = Window.partitionBy(*block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    listed = texts.repartition(*block).withColumn("earlier", F.collect_list(F.struct(*one)).over(earlier))
+    return _near(listed.select(*block, F.inline("earlier"), *other).where(F.col(f"{order}_a") < F.col(f"{order}_b")))
+
+
+def _signature_pairs(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Compare the distinct texts of a block that have a signature in common."""
+    # Each text becomes over a hundred rows, so the texts are spread evenly first.
+    text, tasks = F.col("text"), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = texts.select(*block, text).repartition(tasks, *block, text).distinct()
     signatures = F.array_union(
         F.when(F.length(text) <= LONG_TEXT + MAX_EDITS, _without_characters(text)).otherwise(F.array()),
         F.when(F.length(text) > LONG_TEXT, _without_pieces(text)).otherwise(F.array()),
     )
-    few = sized.where(size <= small_block).withColumn("signature", F.xxhash64(*block))
-    signed = stack([few, crowded.withColumn("signature", F.explode(signatures))]).drop("size")
+    signed = spread.withColumn("signature", F.explode(signatures))
 
     # The optimizer doesn't see how many signatures a text has, and must not broadcast them by its estimate.
     one, other = (signed.withColumnRenamed("text", side).hint("merge") for side in ("text_a", "text_b"))
     candidates = one.join(other, ["signature", *block]).where(F.col("text_a") < F.col("text_b"))
+    return _near(candidates).drop("signature").distinct()
+
+
+def _near(candidates: DataFrame) -> DataFrame:
     compared = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
-    return compared.where(F.col("distance") > 0).drop("signature").distinct()
+    return compared.where(F.col("distance") >= 0)
+
+
+def _owner_pairs(similar: DataFrame, texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Expand the `similar` texts, and those that several of the distinct rows share, into pairs of their owners."""
+    text = F.col("text")
+    shared = texts.groupBy(*block, text).count().where(F.col("count") > 1)
+    equal = shared.select(*block, text.alias("text_a"), text.alias("text_b"), F.lit(0).alias("distance"))
+    pairs = similar.unionByName(equal)
+    for side in ("a", "b"):
+        owners = texts.withColumnsRenamed({"text": f"text_{side}", "owner": side})
+        pairs = salted_join(pairs, owners, [*block, f"text_{side}"], side, "inner")
+    ordered = [F.least("a", "b").alias("owner_a"), F.greatest("a", "b").alias("owner_b")]
+    return pairs.where(F.col("a") != F.col("b")).select(*ordered, "distance")
 
 
 def _without_characters(text: Column) -> Column:

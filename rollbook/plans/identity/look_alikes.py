@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import folded_name
-from rollbook.operators.joins import salted_join
 from rollbook.operators.shaping import having
 from rollbook.operators.similarity import similar_texts
 from rollbook.sources.layouts import MASTER
@@ -15,27 +14,11 @@ BIRTH_BLOCK = ("district", "birth_date")
 
 
 def find_look_alikes(master: DataFrame) -> DataFrame:
-    """The pairs of ids with the same district and birth date whose full names are at most two edits apart.
-
-    Names are matched first, each spelling once, and only matching spellings are expanded into their ids.
-    """
+    """The pairs of ids with the same district and birth date whose full names are at most two edits apart."""
     full_name = F.concat(folded_name(F.col("given_name")), F.lit(" "), folded_name(F.col("family_name")))
     named = having(master.select("student_id", *BIRTH_BLOCK, full_name.alias("name")), "birth_date", "name")
-    people = materialize(named.distinct())
-
-    namesakes = people.groupBy(*BIRTH_BLOCK, "name").count().where(F.col("count") > 1)
-    equal = namesakes.select(
-        *BIRTH_BLOCK, F.col("name").alias("text_a"), F.col("name").alias("text_b"), F.lit(0).alias("distance")
-    )
-    pairs = similar_texts(people, BIRTH_BLOCK, "name").unionByName(equal)
-    for side in ("a", "b"):
-        bearers = people.withColumnsRenamed({"name": f"text_{side}", "student_id": side})
-        pairs = salted_join(pairs, bearers, [*BIRTH_BLOCK, f"text_{side}"], side, "inner")
-    return (
-        pairs.where(F.col("a") != F.col("b"))
-        .groupBy(F.least("a", "b").alias("student_id_a"), F.greatest("a", "b").alias("student_id_b"))
-        .agg(F.min("distance").alias("name_distance"))
-    )
+    pairs = similar_texts(materialize(named), BIRTH_BLOCK, "name", owner="student_id")
+    return pairs.toDF("student_id_a", "student_id_b", "name_distance")
 
 
 def duplicate_student_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
