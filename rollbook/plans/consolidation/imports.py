@@ -101,9 +101,11 @@ def import_records(
         beside = [*file_key, "stored_student_id", "candidate_count", "faults"]
         return conform_assessments(checked, mapping, beside=beside).withColumn("verdict", verdict)
 
+    # What an earlier attempt has screened is exported as stored, since its mapping may have been another one.
+    constants = {} if exists(spark, f"{output}/work/screened") else constant_columns(mapping)
     screened = publish_once(spark, f"{output}/work/screened", screen)
     accepted = F.col("verdict") == "accepted"
-    _export_once(screened.where(accepted), {}, mapping.carried, f"{output}/export", headers)
+    _export_once(screened.where(accepted), constants, mapping.carried, f"{output}/export", headers)
     publish_once(spark, f"{output}/quarantine", lambda: screened.where(~accepted))
     counts = [
         F.count_if(accepted).alias("accepted_records"),

@@ -3,10 +3,19 @@
 import re
 from dataclasses import replace
 
-from rollbook.plans.consolidation.assessments import STANDARD_LAYOUT, UNASSIGNED_IDS, ColumnMapping, ScoreSlot
-from rollbook.plans.consolidation.imports import import_mapped_tests
-from rollbook.sources.layouts import INBOX
-from tests.builders import csv_bytes, exported_rows, frame
+import pytest
+
+from rollbook.plans.consolidation import imports
+from rollbook.plans.consolidation.assessments import (
+    ORAL_TEST,
+    STANDARD_LAYOUT,
+    UNASSIGNED_IDS,
+    ColumnMapping,
+    ScoreSlot,
+)
+from rollbook.plans.consolidation.imports import import_mapped_tests, import_records
+from rollbook.sources.layouts import ASSESSMENTS, INBOX, MASTER
+from tests.builders import csv_bytes, exported_rows, frame, rows_of
 
 POINTS = ScoreSlot("Points", "Scale", "Pts.")
 FORM = ScoreSlot("Subject", "Level", "Form", {"77": "Reading"})
@@ -16,6 +25,7 @@ SCREENER = ColumnMapping(
 STATE_TEST = ColumnMapping(
     "State", "Spring", "All", (FORM, POINTS), None, "Pupil", "Grade", "Day", "X-", mask="st*", carried=("Room",)
 )
+BY_STATE_ID = replace(ORAL_TEST, local_id=None, state_id="state_id")
 
 
 def inbox_of(spark, *files):
@@ -79,3 +89,41 @@ def test_each_record_is_exported_with_the_names_and_labels_of_its_own_mapping(sp
     for district, rows in expected.items():
         exported = exported_rows(tmp_path / f"export/for_district={district}")
         assert sorted(list(row.items()) for row in exported) == [list(row.items()) for row in rows]
+
+
+@pytest.fixture
+def records_and_master(spark):
+    sent = [("S", "9/1/2021", "Advanced"), ("S", "9/1/2021", "Advanced"), ("T", "2021-09-02", None)]
+    sent += [("S", "TBD", None), ("X", "9/1/2021", None), (None, "9/1/2021", None)]
+    records = frame(spark, ASSESSMENTS, "local_student_id oral_test_date oral_prof_level", *sent)
+    master = frame(spark, MASTER, "student_id state_student_id", (6, "S"), (5, "S"), (5, "S"), (7, "T"), (8, None))
+    return records.withColumnRenamed("local_student_id", "state_id"), master
+
+
+def test_only_the_sent_fields_of_accepted_records_are_shuffled(records_and_master, tmp_path, written_plans):
+    import_records(*records_and_master, BY_STATE_ID, str(tmp_path))
+    sent = {"student_state_id", "student_grade_level", "test_grade_level", "test_date", "source_file"}
+    assert moved_for_export(written_plans) == {*sent, *(f"score{slot}_value" for slot in range(1, 8)), "for_district"}
+
+
+@pytest.mark.parametrize("resumed", [False, True])
+def test_accepted_records_are_exported_just_as_they_were_screened(records_and_master, tmp_path, resumed):
+    def break_off(*_):
+        raise RuntimeError("stopped")
+
+    if resumed:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(imports, "_export_once", break_off)
+            import_records(*records_and_master, replace(BY_STATE_ID, slots=ORAL_TEST.slots[::-1]), str(tmp_path))
+    screened = import_records(*records_and_master, BY_STATE_ID, str(tmp_path))
+
+    assert rows_of(screened, "row_id stored_student_id candidate_count verdict") == [
+        (1, 5, 2, "accepted"),
+        (2, 5, 2, "accepted"),
+        (3, 7, 1, "accepted"),
+        (4, 5, 2, "bad_date"),
+        (5, None, 0, "unknown_student"),
+        (6, None, 0, "missing_id"),
+    ]
+    accepted = rows_of(screened.where("verdict = 'accepted'").select(*STANDARD_LAYOUT).fillna(""))
+    assert sorted(tuple(row.values()) for row in exported_rows(tmp_path / "export")) == accepted
