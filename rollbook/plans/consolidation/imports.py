@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from rollbook.errors import BadInput
 from rollbook.functions.logic import first_match
 from rollbook.functions.text import column, matches_mask
+from rollbook.operators.counting import count_values
 from rollbook.operators.joins import lookup
-from rollbook.operators.shaping import renamed, stack
+from rollbook.operators.shaping import having, renamed, stack
 from rollbook.plans.consolidation.assessments import (
     ASSESSMENT_FILE,
     FAULT_COUNTS,
@@ -63,9 +64,9 @@ def identify_students(records: DataFrame, master: DataFrame, mapping: ColumnMapp
     """
     matches = []
     for stored, source in mapping.ids.items():
-        found = F.struct(F.min("student_id").alias("least"), F.count_distinct("student_id").alias("count"))
+        counted = count_values(having(master, "district", stored), ["district", stored], "student_id")
         matches.append(f"_by_{stored}")
-        holders = master.groupBy("district", stored).agg(found).toDF("district", source, matches[-1])
+        holders = counted.select("district", stored, F.struct("least", "count")).toDF("district", source, matches[-1])
         records = lookup(records, holders, ["district", source])
     match = F.coalesce(*matches, F.lit(None).cast("struct<least: bigint, count: bigint>"))
     identified = {"stored_student_id": match["least"], "candidate_count": F.coalesce(match["count"], F.lit(0))}

@@ -13,9 +13,10 @@ from rollbook.plans.consolidation.assessments import (
     ColumnMapping,
     ScoreSlot,
 )
-from rollbook.plans.consolidation.imports import import_mapped_tests, import_records
+from rollbook.plans.consolidation.imports import identify_students, import_mapped_tests, import_records
 from rollbook.sources.layouts import ASSESSMENTS, INBOX, MASTER
 from tests.builders import csv_bytes, exported_rows, frame, rows_of
+from tests.test_plans import plan_of
 
 POINTS = ScoreSlot("Points", "Scale", "Pts.")
 FORM = ScoreSlot("Subject", "Level", "Form", {"77": "Reading"})
@@ -127,3 +128,10 @@ def test_accepted_records_are_exported_just_as_they_were_screened(records_and_ma
     ]
     accepted = rows_of(screened.where("verdict = 'accepted'").select(*STANDARD_LAYOUT).fillna(""))
     assert sorted(tuple(row.values()) for row in exported_rows(tmp_path / "export")) == accepted
+
+
+def test_stored_students_are_counted_in_one_shuffle_before_the_lookup(spark, configure, records_and_master):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    master = frame(spark, MASTER, "student_id state_student_id", *[(number, f"S{number}") for number in range(4000)])
+    # The other two are the sides of the lookup, which adaptive execution needs to split a hot id.
+    assert plan_of(identify_students(records_and_master[0], master, BY_STATE_ID)).count("Exchange") == 3
