Stop pairing all copies of a repeated student row

Symptom: duplicate_student_candidates grew slow when the same student rows were stored many times.
Evidence: Within a birth date each row was compared with every earlier copy, so the work rose with the square of the repeats.
Fix: Compare each row only with the distinct rows before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 740 -> 263 s, shuffle 2.93 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 2753 -> 664 s, shuffle 17.96 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.15 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 436 -> 340 MB; with hot keys, at 1 GB of input CPU 829 -> 266 s, shuffle 2.83 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 109 MB.

@@ -51,12 +51,12 @@ def similar_texts(
 
 
 def _direct_pairs(texts: DataFrame, block: Sequence[str], order: str) -> DataFrame:
-    """Compare each row `_b` of a small block with every row `_a` that has a lesser `order`."""
+    """Compare each row `_b` of a small block with every distinct row `_a` that has a lesser `order`."""
     fields = columns_except(texts, *block)
     one, other = ([F.col(name).alias(f"{name}_{side}") for name in fields] for side in "ab")
     # A self-join would read and sort every row twice. Repartitioning first keeps the struct out of the shuffle.
     earlier = Window.partitionBy(*block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    listed = texts.repartition(*block).withColumn("earlier", F.collect_list(F.struct(*one)).over(earlier))
+    listed = texts.repartition(*block).withColumn("earlier", F.collect_set(F.struct(*one)).over(earlier))
     return _near(listed.select(*block, F.inline("earlier"), *other).where(F.col(f"{order}_a") < F.col(f"{order}_b")))
 
 

@@ -61,6 +61,11 @@ def test_the_students_of_an_ordinary_birth_date_are_shuffled_once(spark, configu
     assert len(re.findall("Exchange hashpartitioning.*birth_date", plan)) == 1 and "SortMergeJoin" not in plan
 
 
+def test_copies_of_a_row_are_not_all_paired_with_each_other(spark):
+    pairs = find_look_alikes(frame(spark, MASTER, STUDENT, *[(n, "north", BORN, "Ana", "Lee") for n in (1, 2) * 100]))
+    assert "collect_set" in final_plan(pairs) and rows_of(pairs) == [(1, 2, 0)]
+
+
 def test_a_crowded_birth_date_is_not_gathered_in_one_task(spark):
     plan = final_plan(find_look_alikes(born_on_one_day(spark, SMALL_BLOCK + 1)))
     assert "Window" not in plan and re.search(r"Exchange hashpartitioning\(.*text.*REPARTITION_BY_NUM", plan)
